@@ -1,0 +1,35 @@
+"""Sessions: runs of a key's events in which none comes more than a gap after the one before.
+
+Spark's ``session_window`` sorts all events of a key in one task. Here events are first reduced to
+spans, one per key and time slot, so that the sorted work per key grows with the time it covers
+and not with its events. Finished sessions are spans too, and can be merged with new ones.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from txflow.functions.clock import minutes, slot_start
+
+
+def event_spans(
+    events: DataFrame, key: str, time: str, gap_minutes: int, *measures: Column
+) -> DataFrame:
+    """Aggregate events to spans from `session_start` to `session_end` that no session cuts.
+
+    A slot is no longer than the gap, so all of its events belong to the same session.
+    """
+    return (
+        events.groupBy(key, slot_start(F.col(time), gap_minutes).alias("_slot"))
+        .agg(F.min(time).alias("session_start"), F.max(time).alias("session_end"), *measures)
+        .drop("_slot")
+    )
+
+
+def with_merged_start(spans: DataFrame, key: str, gap_minutes: int) -> DataFrame:
+    """Add `merged_start`, the start of the session that each span belongs to. Spans may overlap."""
+    in_time = Window.partitionBy(key).orderBy("session_start")
+    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col("session_start") > reached + minutes(gap_minutes))
+    return spans.withColumn("merged_start", F.when(opens, F.col("session_start"))).withColumn(
+        "merged_start", F.max("merged_start").over(in_time)
+    )
