@@ -15,12 +15,13 @@ _RECORD_VIEWS = Path(__file__).parent / "records" / "sql"
 def equivalent_sql(query: Callable) -> str | None:
     """One self-contained statement for `query`; None if its result is an estimate or a model's."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return _with_views(path.read_text(encoding="utf-8")) if path.exists() else None
+    return with_record_views(path.read_text(encoding="utf-8")) if path.exists() else None
 
 
-def _with_views(statement: str) -> str:
+def with_record_views(statement: str) -> str:
+    """Put the definitions of the parsed records that a statement selects from in front of it."""
     views = [
-        f"{view.stem} AS (\n{_with_views(view.read_text(encoding='utf-8'))})"
+        f"{view.stem} AS (\n{with_record_views(view.read_text(encoding='utf-8'))})"
         for view in sorted(_RECORD_VIEWS.glob("*.sql"))
         if re.search(rf"\b(FROM|JOIN) {view.stem}\b", statement)
     ]

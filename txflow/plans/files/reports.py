@@ -43,7 +43,7 @@ def count_characters(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         pa.table({"file_path": pa.array(paths, pa.string()), "uri": pa.array(uris, pa.string())})
     )
     present = [filesystem.literal_path(path) for path, uri in zip(paths, uris) if uri]
-    characters = F.length(F.replace(F.col("value"), F.lit("﻿")))
+    characters = F.length(F.replace(F.col("value"), F.lit("\ufeff")))
     files = (
         spark.read.text(present, recursiveFileLookup=True)
         .groupBy(F.col("_metadata.file_path").alias("uri"))
