@@ -3,6 +3,8 @@
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -60,6 +62,48 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(actual) == len(expected)
 
 
+def assert_heavy_items(found: list[tuple], truth: dict, min_share: float, max_error: float) -> None:
+    """Rows of item, estimate and total list all heavy items, once, and with bounded estimates."""
+    total = sum(truth.values())
+    items = [item for item, _, _ in found]
+    assert len(items) == len(set(items))
+    assert set(items) >= {item for item, count in truth.items() if count >= min_share * total}
+    for item, estimate, reported_total in found:
+        assert reported_total == total
+        assert (min_share - max_error) * total <= truth[item]
+        assert truth[item] <= estimate <= truth[item] + max_error * total
+
+
+def assert_sketch_estimates(rows: list[tuple], max_error: float) -> None:
+    """Of rows of estimate, truth and total, none is too low and at most 1% exceed the error."""
+    assert all(estimate >= truth for estimate, truth, _ in rows)
+    too_high = sum(estimate > truth + max_error * total for estimate, truth, total in rows)
+    assert too_high <= math.ceil(len(rows) / 100)
+
+
+def power_iteration(edges: list[tuple], damping: float) -> dict[int, float]:
+    """PageRank of edges of source, target and weight, straight from its definition."""
+    nodes = {node for source, target, _ in edges for node in (source, target)}
+    outflow = dict.fromkeys(nodes, 0)
+    for source, _, weight in edges:
+        outflow[source] += weight
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(250):
+        stranded = sum(scores[node] for node in nodes if not outflow[node])
+        passed = dict.fromkeys(nodes, stranded / len(nodes))
+        for source, target, weight in edges:
+            passed[target] += scores[source] * weight / outflow[source]
+        scores = {node: (1 - damping) / len(nodes) + damping * passed[node] for node in nodes}
+    return scores
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def write_files(folder: Path, contents: dict[str, str]) -> str:
     """Write texts as UTF-8 files, line ends untouched, and return the folder."""
     for name, text in contents.items():
