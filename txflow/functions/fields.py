@@ -3,6 +3,9 @@
 Spark's casts are more lenient than the feeds allow: they accept ``inf``, a date without a time or
 a month of one digit. Every conversion here therefore checks the written form first. A field that
 fails gives null and never an error, so that one bad line cannot stop a job.
+
+Trimming and regular expressions cost more than the casts themselves, so where a plain comparison
+shows that they would change nothing, they are skipped.
 """
 
 import re
@@ -18,7 +21,7 @@ PLAIN_DECIMAL = r"[+-]?\d++(?:\.\d++)?"
 _DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _HEXADECIMAL = r"0[xX](?:\p{XDigit}++\.?\p{XDigit}*+|\.\p{XDigit}++)[pP][+-]?\d++"
 NUMBER = rf"[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)"
-ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+ISO_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 TIME_OF_DAY = r"\d\d:\d\d:\d\d"
 RETAIL_DATE = r"\d\d-[A-Za-z]{3}-\d\d"
 
@@ -28,12 +31,15 @@ _PADDING_CHARACTERS = "".join(chr(code) for code in range(0x21))
 
 def split_fields(text: Column, separator: str = ",") -> Column:
     """Cut at every separator, quotes being ordinary characters, and drop trailing empty fields."""
-    return F.split(F.rtrim(text, F.lit(separator)), re.escape(separator))
+    filled = F.when(text.endswith(separator), F.rtrim(text, F.lit(separator))).otherwise(text)
+    return F.split(filled, re.escape(separator))
 
 
 def trimmed(text: Column) -> Column:
     """Remove blanks and control characters, U+0000 to U+0020, from both ends."""
-    return F.btrim(text, F.lit(_PADDING_CHARACTERS))
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = (text >= "!") & (last_byte >= F.lit(b"!"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(_PADDING_CHARACTERS)))
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -42,8 +48,13 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """Read any floating-point literal, padded or not: ``7.``, ``1e3``, ``64d``, ``NaN``."""
-    return F.when(matches(text, PADDING + NUMBER + PADDING), text.try_cast("double"))
+    """Read any floating-point literal, padded or not: ``7.``, ``1e3``, ``64d``, ``NaN``.
+
+    What the cast accepts beyond these are words, so text that opens with a digit needs no check.
+    """
+    opens_with_digit = (text >= "0") & (text < ":")
+    is_number = opens_with_digit | matches(text, PADDING + NUMBER + PADDING)
+    return F.when(is_number, text.try_cast("double"))
 
 
 def to_plain_decimal(text: Column) -> Column:

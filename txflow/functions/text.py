@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txflow.functions.fields import matches
 
 # In Java, \w is an ASCII letter, digit or underscore, so accented letters separate words.
-_WORD = r"\w++"
+_WORD = r"\w+"
 _EMPTY_TOKEN = r"\A(?=\W++\w|\z)"
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}+"
 
