@@ -4,6 +4,7 @@ import pytest
 
 from tests import made_up
 from tests.support import data_dir, start_session
+from txflow import settings
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +19,8 @@ def configure(spark):
     """Change session settings for one test."""
     previous = {}
 
-    def apply(settings):
-        for name, value in settings.items():
+    def apply(changes):
+        for name, value in changes.items():
             previous.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
@@ -33,10 +34,11 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Take the paths that large data takes: nothing is broadcast and partitions are not merged."""
+    """Take the paths of large data: no broadcasts, no group in one task, no merged partitions."""
     configure(
         {
-            "spark.txflow.broadcastLimitBytes": "-1",
+            settings.BROADCAST_LIMIT: "-1",
+            settings.TASK_VALUE_LIMIT: "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, physical_plan
 from txflow.operators.joins import fits_broadcast, join_groups, lookup, with_keys, without_keys
-from txflow.operators.median import exact_median
+from txflow.operators.median import exact_median, median_and_deviation, value_counts
 from txflow.operators.ranking import lowest_rows, numbered, top_per_group
 from txflow.operators.sums import sum_by_type
+from txflow.settings import TASK_VALUE_LIMIT
 
 
 def grouped(rows):
@@ -22,22 +23,38 @@ def grouped(rows):
     return groups
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("partitions", [3, 40])
-def test_exact_median_across_slices(spark, configure, partitions):
-    configure({"spark.sql.shuffle.partitions": partitions})
+def median(values):
+    return statistics.median_low(values) / 2 + statistics.median_high(values) / 2
+
+
+@pytest.fixture(params=[(3, 0), (40, 0), (3, 1000)], ids=["few slices", "many slices", "one task"])
+def skewed_rows(request, as_if_large, configure):
+    partitions, limit = request.param
+    configure({"spark.sql.shuffle.partitions": partitions, TASK_VALUE_LIMIT: limit})
     draw = random.Random(partitions)
     rows = [
-        (draw.choice([0, None, draw.randrange(40)]), draw.choice([None, -0.0, 0.0, draw.gauss(0, 9)]))
+        (draw.choice([0, None, draw.randrange(40)]), draw.choice([None, -0.0, 0.0, draw.gauss()]))
         for _ in range(400)
     ]
-    rows += [(50, float(value)) for value in range(200)] + [(51, 1e308), (51, 1.5e308), (52, None)]
+    rows += [(50, float(value)) for value in range(200)]
+    return rows + [(51, 1e308), (51, 1.5e308), (52, None)]
+
+
+def test_exact_median(spark, skewed_rows):
+    expected = [(key, len(v), max(v), median(v)) for key, v in grouped(skewed_rows).items()]
+    frame = spark.createDataFrame(skewed_rows, "key int, value double")
+    counts = value_counts(frame, ["key"], "value")
+    assert_rows(exact_median(counts, ["key"], "value", F.max("value")), expected)
+
+
+def test_median_deviation(spark, skewed_rows):
+    rows = [row for row in skewed_rows if row[0] is not None]
     expected = [
-        (key, len(values), statistics.median_low(values) / 2 + statistics.median_high(values) / 2)
+        (key, len(values), median(values), median([abs(v - median(values)) for v in values]))
         for key, values in grouped(rows).items()
     ]
-    frame = spark.createDataFrame(rows, "key int, value double")
-    assert_rows(exact_median(frame, ["key"], "value"), expected)
+    counts = value_counts(spark.createDataFrame(rows, "key int, value double"), ["key"], "value")
+    assert_rows(median_and_deviation(counts, "key", "value"), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")

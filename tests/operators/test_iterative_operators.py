@@ -11,6 +11,7 @@ from tests.support import assert_rows, power_iteration
 from txflow.operators.clipping import sigma_clip
 from txflow.operators.k_means import fit_centres, nearest_centre
 from txflow.operators.page_rank import page_rank
+from txflow.settings import TASK_VALUE_LIMIT
 
 
 def clip(values, sigmas):
@@ -23,7 +24,8 @@ def clip(values, sigmas):
 
 
 @pytest.mark.parametrize("task_limit", [1000, 100, 0])
-def test_sigma_clipping(spark, task_limit):
+def test_sigma_clipping(spark, configure, task_limit):
+    configure({TASK_VALUE_LIMIT: task_limit})
     draw = random.Random(3)
     groups = {
         None: [math.floor(draw.lognormvariate(3, 1.1)) * 1.0 for _ in range(1500)] + [-1e300],
@@ -38,7 +40,7 @@ def test_sigma_clipping(spark, task_limit):
         for kept in [clip(values, 4)]
     ]
     frame = spark.createDataFrame(rows, "name string, amount double")
-    assert_rows(sigma_clip(frame, "name", "amount", 4, task_limit), expected)
+    assert_rows(sigma_clip(frame, "name", "amount", 4), expected)
 
 
 @pytest.mark.parametrize(("direct_limit", "damping"), [(1000, 0.85), (0, 0.3)])
@@ -51,7 +53,7 @@ def test_page_rank_with_loops_sources_and_dead_ends(spark, direct_limit, damping
 def cluster(spark, points, partitions):
     rows = [(key, *map(float, point)) for key, point in enumerate(points)]
     frame = spark.createDataFrame(rows, "key int, x double, y double").repartition(partitions)
-    centres = fit_centres(frame, "key", ["x", "y"], 4)
+    centres = fit_centres(frame, ["x", "y"], 4)
     labelled = frame.select("key", nearest_centre(["x", "y"], centres))
     return np.array([label for _, label in sorted(labelled.collect())])
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.made_up import trip_line
 from tests.support import assert_rows, assert_sketch_estimates, power_iteration, run_sql, write_files
 from txflow.plans.taxi import loads, queries
-from txflow.plans.taxi.store import TripStore, backfill_hourly
+from txflow.plans.taxi.backfill import backfill_hourly
+from txflow.plans.taxi.store import TripStore
 
 TABLES = ["sf0.1", "odd", "hostile"]
 PICKUP = "2024-03-10 02:15:00"

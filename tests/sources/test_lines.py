@@ -25,6 +25,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     assert_rows(numbered.where("file_name = 'large.csv' and line_text = 'end'"), [expected[501]])
 
 
+def test_lines_keep_their_numbers_when_the_cluster_shrinks_between_passes(spark, configure, tmp_path):
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    configure({"spark.sql.files.openCostInBytes": 1, "spark.sql.leafNodeDefaultParallelism": 9})
+    texts = [f"line {number}" for number in range(300)]
+    numbered = read_lines(spark, write_files(tmp_path, {"a.csv": "\n".join(texts)}))
+    configure({"spark.sql.leafNodeDefaultParallelism": 2})
+    assert_rows(numbered.drop("file_name"), enumerate(texts, 1))
+
+
 def test_two_files_of_one_name_are_refused(spark, tmp_path):
     write_files(tmp_path, {"monday/sales.csv": "a", "tuesday/sales.csv": "b"})
     with pytest.raises(ValueError, match="sales.csv"):

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 from txflow.storage import filesystem
-from txflow.storage.tables import AppendTable, KeyedTable, SnapshotTable, write_routed
+from txflow.storage.keyed import KeyedTable, superseded_folders
+from txflow.storage.tables import AppendTable, SnapshotTable, write_routed
 from txflow.storage.workspace import materialize
 
 SCHEMA = "key int, value string"
@@ -43,21 +44,47 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, frame, tmp_path):
     assert_rows(table.read(), [(1, "a")])
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
+def test_a_keyed_table_behaves_like_a_dictionary_across_merges(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_width=2)
     draw = random.Random(5)
     states = [{}]
-    for version in range(6):
+    for version in range(7):
         keys = draw.sample([None, *range(12)], 7)
         upserts, deletions = dict.fromkeys(keys[:5], f"v{version}"), dict.fromkeys(keys[5:])
         table.write(frame(upserts.items()), deleted=frame(deletions.items()))
         states.append({k: v for k, v in (states[-1] | upserts).items() if k not in deletions})
 
-    assert len(list(tmp_path.glob("*.full"))) == 2
+    assert sorted(versions_in(folder) for folder in tmp_path.glob("v*-*")) == ["0-1", "0-3", "4-5"]
     probe = spark.createDataFrame([(3,), (5,), (9,)], "key int")
     for version, state in enumerate(states):
         assert_rows(table.read(before=version), state.items())
-        assert_rows(table.lookup(probe, version), [row for row in state.items() if row[0] in (3, 5, 9)])
+        probed = [row for row in state.items() if row[0] in (3, 5, 9)]
+        assert_rows(table.lookup(probe, version), probed)
+
+
+def test_superseded_folders_are_needed_neither_to_read_nor_to_replay(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_width=2)
+    for version in range(6):
+        table.write(frame([(version, "a")]))
+
+    superseded = sorted(map(versions_in, superseded_folders(spark, table.path)))
+    assert superseded == ["0", "0-1", "1", "2", "3"]
+    for rows in (table.read(), table.read(before=5), table.read_version(5)):
+        assert all(versions_in(Path(file).parent) not in superseded for file in rows.inputFiles())
+
+
+def versions_in(folder):
+    return "-".join(str(int(number)) for number in Path(folder).name[1:].split("-"))
+
+
+def test_filters_skip_the_partitions_of_every_version(spark, frame, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, partition_by=["value"])
+    for rows in ([(1, "a"), (2, None)], [], [(3, "a"), (4, "b")]):
+        table.write(frame(rows))
+
+    assert_rows(table.read(), [(1, "a"), (2, None), (3, "a"), (4, "b")])
+    assert_rows(table.read_version(1), [])
+    assert "PartitionFilters: [isnotnull(value" in physical_plan(table.read().where("value = 'b'"))
 
 
 def test_routing_sends_each_row_to_its_first_match(spark, frame, tmp_path):

@@ -15,7 +15,8 @@ from txflow.plans.retail import loads as retail_loads
 from txflow.plans.retail.refresh import MonthlySummary
 from txflow.plans.statuses import publish
 from txflow.plans.taxi import loads as taxi_loads
-from txflow.plans.taxi.store import TripStore, backfill_hourly
+from txflow.plans.taxi.backfill import backfill_hourly
+from txflow.plans.taxi.store import TripStore
 from txflow.plans.text.words import count_text_files
 from txflow.records import HIGH_VALUE_THRESHOLD
 from txflow.sources.lines import read_lines

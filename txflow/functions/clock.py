@@ -4,6 +4,8 @@
 into a daylight saving gap. The expressions here never do.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,16 +17,20 @@ def minutes(count: int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
 
 
+def midnight(day: date) -> Column:
+    """The clock time at which a day begins."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def slot_start(time: Column, slot_minutes: int) -> Column:
     """Start of the slot that holds `time` when each day is cut into slots from midnight."""
     minute_of_day = F.hour(time) * 60 + F.minute(time)
-    midnight = time.cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(mins=minute_of_day - minute_of_day % slot_minutes)
+    return _day_start(time) + F.make_dt_interval(mins=minute_of_day - minute_of_day % slot_minutes)
 
 
 def hour_start(time: Column) -> Column:
     """Start of the clock hour."""
-    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return _day_start(time) + F.make_dt_interval(hours=F.hour(time))
 
 
 def month_start(time: Column) -> Column:
@@ -47,5 +53,9 @@ def as_utc_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
+def _day_start(time: Column) -> Column:
+    return time.cast("date").cast("timestamp_ntz")
+
+
 def _seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")

@@ -35,6 +35,11 @@ def printed(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit("null"))
 
 
+def percent_decoded(address: Column) -> Column:
+    """A path as Spark's file metadata gives it, decoded. A plus sign stands for itself there."""
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
 def greeting(name: Column) -> Column:
     """``Hello, <name>!`` with the name taken verbatim."""
     return F.concat(F.lit("Hello, "), printed(name), F.lit("!"))

@@ -1,88 +1,112 @@
-"""Sigma clipping: removing extreme values again and again until none is left."""
+"""Sigma clipping: removing extreme values again and again until none is left.
+
+Values are divided by a power of two near the largest of them before they are added or squared.
+That is exact, and keeps a single absurd value from overflowing the sums.
+"""
 
 import math
-import sys
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txflow.operators.joins import broadcast_if_small, join_groups
+from txflow.operators.median import value_counts
+from txflow.settings import task_value_limit
 from txflow.storage.workspace import materialize
 
 _RESULT_SCHEMA = "kept bigint, removed bigint, mean double, largest double"
 
 
-def sigma_clip(
-    rows: DataFrame, group: str, value: str, sigmas: float, task_limit: int = 2_000_000
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, group: str, value: str, sigmas: float) -> DataFrame:
     """Per group: how many values are `kept` and `removed`, and the `mean` and `largest` kept.
 
     A pass removes the values more than `sigmas` population standard deviations from the mean of
     those that remain; passes repeat until one removes nothing. Values must be finite.
 
-    The rows are read once and reduced to counts per distinct value. A group with at most
-    `task_limit` distinct values makes all its passes within one task. A larger group, of which
-    there can be only few, makes each pass as a distributed aggregation.
+    The rows are read once and reduced to counts per distinct value. A group with few distinct
+    values makes all its passes within one task. The other groups make each pass together, as
+    distributed aggregations.
     """
     if sigmas < 1:
         raise ValueError("sigmas must be at least 1, or a pass could remove every value")
-    counts = materialize(rows.groupBy(group, F.col(value).alias("value")).count(), "clipping")
-    sizes = counts.groupBy(group).agg(F.count("*").alias("distinct_values"))
-    large_groups = sizes.where(F.col("distinct_values") > task_limit).select(group).collect()
+    counts = value_counts(rows, [group], value).withColumnRenamed(value, "value")
+    sizes = counts.groupBy(group).agg(F.count("*").alias("size"))
+    large_groups = sizes.where(F.col("size") > task_value_limit(rows.sparkSession))
+    if large_groups.isEmpty():
+        return _clip_within_tasks(counts, group, sigmas)
 
-    results = []
-    for (name,) in large_groups:
-        in_group = F.col(group).eqNullSafe(name)
-        results.append(_clip_across_tasks(counts.where(in_group), group, sigmas))
-        counts = counts.where(~in_group)
-    clipped = _clip_within_tasks(counts, group, sigmas)
-    for result in results:
-        clipped = clipped.unionByName(result)
-    return clipped
+    counts = join_groups(counts, _stored(large_groups), [group], "left")
+    small, large = counts.where("size IS NULL"), counts.where("size IS NOT NULL")
+    return _clip_within_tasks(small, group, sigmas).union(_clip_across_tasks(large, group, sigmas))
 
 
 def _clip_within_tasks(counts: DataFrame, group: str, sigmas: float) -> DataFrame:
-    def clip(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        values, weights = frame["value"].to_numpy(), frame["count"].to_numpy()
+    def clip(table: pa.Table) -> pa.Table:
+        values, weights = table["value"].to_numpy(), table["count"].to_numpy()
         total = weights.sum()
         while True:
-            # Scaling by a power of two is exact and keeps the squares from overflowing.
             exponent = math.frexp(np.abs(values).max())[1]
             scaled = np.ldexp(values, -exponent)
             mean = np.average(scaled, weights=weights)
             deviation = math.sqrt(np.average((scaled - mean) ** 2, weights=weights))
             keep = np.abs(scaled - mean) <= sigmas * deviation
             if keep.all():
-                kept = weights.sum()
-                summary = (kept, total - kept, math.ldexp(mean, exponent), values.max())
-                return pd.DataFrame([key + summary])
+                break
             values, weights = values[keep], weights[keep]
+        return pa.table(
+            {
+                group: table[group][:1],
+                "kept": [weights.sum()],
+                "removed": [total - weights.sum()],
+                "mean": [math.ldexp(mean, exponent)],
+                "largest": [values.max()],
+            }
+        )
 
     group_type = counts.schema[group].dataType.simpleString()
-    return counts.groupBy(group).applyInPandas(clip, f"{group} {group_type}, {_RESULT_SCHEMA}")
+    return counts.groupBy(group).applyInArrow(clip, f"{group} {group_type}, {_RESULT_SCHEMA}")
 
 
 def _clip_across_tasks(counts: DataFrame, group: str, sigmas: float) -> DataFrame:
-    """Clip one group. What remains is always a range of values, so two numbers describe it."""
+    """What remains of a group is always a range of values, so one row per group describes it."""
     value, weight = F.col("value"), F.col("count")
-    ends = [F.min(value), F.max(value)]
-    low, high = counts.agg(*ends).first()
+    unit = _power_of_two_near(F.greatest(-F.col("smallest"), F.col("largest")))
+    offset = value / unit - F.col("scaled_mean")
+    ends = [F.min(value).alias("smallest"), F.max(value).alias("largest")]
+
+    def remaining(figures: DataFrame) -> DataFrame:
+        in_range = value.between(F.col("smallest"), F.col("largest"))
+        return join_groups(counts, figures, [group]).where(in_range)
+
+    def with_average(figures: DataFrame, name: str, term: Column) -> DataFrame:
+        average = (F.sum(term * weight) / F.sum(weight)).alias(name)
+        return _stored(remaining(figures).groupBy(*figures.columns).agg(average))
+
+    ranges = _stored(counts.groupBy(group).agg(*ends))
     while True:
-        remaining = counts.where(value.between(low, high))
-        unit = 2.0 ** min(math.frexp(max(-low, high))[1], sys.float_info.max_exp - 1)
-        (mean,) = remaining.agg(F.sum(value / unit * weight) / F.sum(weight)).first()
-        offset = value / unit - mean
-        (variance,) = remaining.agg(F.sum(offset * offset * weight) / F.sum(weight)).first()
-        narrowed = remaining.where(F.abs(offset) <= sigmas * math.sqrt(variance)).agg(*ends).first()
-        if narrowed == (low, high):
+        means = with_average(ranges, "scaled_mean", value / unit)
+        moments = with_average(means, "variance", offset * offset)
+        kept = remaining(moments).where(F.abs(offset) <= sigmas * F.sqrt("variance"))
+        earlier, ranges = ranges, _stored(kept.groupBy(group).agg(*ends))
+        if ranges.exceptAll(earlier).isEmpty():
             break
-        low, high = narrowed
-
-    kept = F.sum(F.when(value.between(low, high), weight))
-    return counts.groupBy(group).agg(
-        kept.alias("kept"),
-        (F.sum(weight) - kept).alias("removed"),
-        F.lit(mean * unit).alias("mean"),
-        F.lit(high).alias("largest"),
+
+    totals = counts.groupBy(group).agg(F.sum(weight).alias("total"))
+    clipped = kept.groupBy(*means.columns).agg(F.sum(weight).alias("kept"))
+    return join_groups(clipped, totals, [group]).select(
+        group,
+        "kept",
+        (F.col("total") - F.col("kept")).alias("removed"),
+        (F.col("scaled_mean") * unit).alias("mean"),
+        "largest",
     )
+
+
+def _power_of_two_near(magnitude: Column) -> Column:
+    return F.coalesce(F.pow(2.0, F.floor(F.log2(magnitude / 2))), F.lit(1.0))
+
+
+def _stored(figures: DataFrame) -> DataFrame:
+    return broadcast_if_small(materialize(figures, "clipping"))

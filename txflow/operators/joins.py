@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from txflow.operators.frequent import heavy_items
+from txflow.settings import broadcast_limit
 
-BROADCAST_LIMIT_SETTING = "spark.txflow.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _HOT_KEY_SHARE = 0.001
 
 
@@ -18,21 +17,26 @@ def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list[Colu
     return [left[name].eqNullSafe(right[name]) for name in key]
 
 
-def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Inner join of two grouped results that also pairs up their null groups."""
+def join_groups(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join with a grouped result that also pairs up the null groups."""
     aliases = {name: f"_right_{name}" for name in key}
     condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), condition).drop(*aliases.values())
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The size in memory of each flat row."""
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, (StringType, BinaryType))]
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
+    return F.expr(" + ".join([f"{8 * (len(rows.columns) + 1)}L", *lengths]))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure flat rows against the broadcast limit. This runs a job, so pass stored rows."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    (size,) = rows.agg(F.sum(row_bytes(rows))).first()
+    return (size or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

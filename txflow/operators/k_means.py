@@ -1,21 +1,26 @@
-"""K-means clustering whose result does not depend on how the rows are partitioned.
+"""K-means clustering in few dimensions whose result does not depend on the partitioning.
 
 MLlib draws its starting centres partition by partition, so the same rows cluster differently on
-a cluster of another size. Here the k-means++ draws (Arthur and Vassilvitskii, 2007) take their
-randomness from a hash of each row's key. Every step is one aggregation over the points, and only
-the centres are collected.
+a cluster of another size. Here one aggregation counts all points into a grid of bounded size, and
+the starting centres are chosen on that grid. They are usually so good that two of Lloyd's steps,
+each an aggregation over all points, finish the search.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Centre = tuple[float, ...]
 
 _MAX_STEPS = 200
-# Centres are cut to this many decimals, which hides the order in which sums were added up.
-_CENTRE_DECIMALS = 12
+# Means are cut to this many decimals, which hides the order in which sums were added up.
+_DECIMALS = 12
+_MAX_CELLS = 40_000
+# The grid spans this many standard deviations either way; points beyond fall into its rim.
+_GRID_REACH = 4
+_SEEDINGS = 8
 
 
 def standardized(rows: DataFrame, features: dict[str, Column]) -> DataFrame:
@@ -30,22 +35,21 @@ def standardized(rows: DataFrame, features: dict[str, Column]) -> DataFrame:
 
 
 def fit_centres(
-    points: DataFrame, key: str, features: Sequence[str], clusters: int, tolerance: float = 0.01
+    points: DataFrame, features: Sequence[str], clusters: int, tolerance: float = 0.01
 ) -> list[Centre]:
-    """Centres for stored `points`, none without points; fewer if distinct points are lacking.
+    """Centres for stored, standardized `points`, none empty; fewer if distinct points are lacking.
 
     The search ends when moving every centre to the mean of its points would reassign at most a
     share `tolerance` of the points.
     """
-    centres = _with_drawn_centres(points, key, features, [], clusters)
+    centres = _filled_up(points, features, _starting_centres(points, features, clusters), clusters)
     earlier: list[Centre] = []
     for _ in range(_MAX_STEPS):
         cluster = nearest_centre(features, centres)
         reassigned = F.count_if(~cluster.eqNullSafe(nearest_centre(features, earlier)))
-        mean = F.array(*[F.round(F.avg(name), _CENTRE_DECIMALS) for name in features])
         groups = (
             points.groupBy(cluster.alias("cluster"))
-            .agg(mean.alias("mean"), F.count("*").alias("size"), reassigned.alias("reassigned"))
+            .agg(*_mean_and_size(features), reassigned.alias("reassigned"))
             .collect()
         )
         means = [tuple(group.mean) for group in sorted(groups)]
@@ -54,7 +58,7 @@ def fit_centres(
         if len(means) == len(centres):
             earlier, centres = centres, means
         else:
-            earlier, centres = [], _with_drawn_centres(points, key, features, means, clusters)
+            earlier, centres = [], _filled_up(points, features, means, clusters)
     raise RuntimeError(f"k-means did not settle within {_MAX_STEPS} steps")
 
 
@@ -64,23 +68,60 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Column
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _with_drawn_centres(
-    points: DataFrame, key: str, features: Sequence[str], centres: list[Centre], clusters: int
+def _starting_centres(points: DataFrame, features: Sequence[str], clusters: int) -> list[Centre]:
+    """The best of several clusterings of the grid cells, each weighted by its points."""
+    steps = int(_MAX_CELLS ** (1 / len(features))) - 2
+    cell = [F.expr(f"width_bucket(`{f}`, -{_GRID_REACH}, {_GRID_REACH}, {steps})") for f in features]
+    cells = sorted(points.groupBy(*cell).agg(*_mean_and_size(features)).collect())
+    if len(cells) <= clusters:
+        return [tuple(cell.mean) for cell in cells]
+    means, sizes = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells])
+    attempts = [_cluster_cells(means, sizes, clusters, seed) for seed in range(_SEEDINGS)]
+    return min(attempts)[1]
+
+
+def _cluster_cells(
+    means: np.ndarray, sizes: np.ndarray, clusters: int, seed: int
+) -> tuple[float, list[Centre]]:
+    """Cost and centres after k-means++ draws (Arthur and Vassilvitskii, 2007) and Lloyd's steps."""
+
+    def distances(centres: list[np.ndarray]) -> np.ndarray:
+        return ((means[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    random = np.random.default_rng(seed)
+    centres, odds = [], sizes
+    while len(centres) < clusters and odds.any():
+        centres.append(random.choice(means, p=odds / odds.sum()))
+        odds = sizes * distances(centres).min(axis=1)
+
+    labels = None
+    for _ in range(_MAX_STEPS):
+        earlier, labels = labels, distances(centres).argmin(axis=1)
+        if np.array_equal(earlier, labels):
+            break
+        centres = [np.average(means, 0, sizes * (labels == label)) for label in np.unique(labels)]
+    return sizes @ distances(centres).min(axis=1), [tuple(centre.tolist()) for centre in centres]
+
+
+def _filled_up(
+    points: DataFrame, features: Sequence[str], centres: list[Centre], clusters: int
 ) -> list[Centre]:
-    """Fill up `centres` with points drawn in proportion to their squared distance from them."""
+    """Make the point farthest from all centres another one, as long as centres are missing."""
     centres = list(centres)
     while len(centres) < clusters:
-        weight = F.array_min(_squared_distances(features, centres)) if centres else F.lit(1.0)
-        uniform = (F.pmod(F.xxhash64(key, F.lit(len(centres))), F.lit(2**52)) + 0.5) / 2**52
-        # The smallest of exponential waiting times with these rates is a weighted draw.
-        waiting_time = F.try_divide(-F.log(uniform), weight)
-        (drawn,) = points.agg(F.min_by(F.array(*features), waiting_time)).first()
-        if drawn is None:
+        distance = F.array_min(_squared_distances(features, centres))
+        (farthest,) = points.where(distance > 0).agg(F.max(F.array(distance, *features))).first()
+        if farthest is None:
             break
-        centres.append(tuple(drawn))
+        centres.append(tuple(farthest[1:]))
     return centres
 
 
+def _mean_and_size(features: Sequence[str]) -> list[Column]:
+    mean = F.array(*[F.round(F.avg(name), _DECIMALS) for name in features])
+    return [mean.alias("mean"), F.count("*").alias("size")]
+
+
 def _squared_distances(features: Sequence[str], centres: Sequence[Centre]) -> Column:
     """One array element per centre, built as SQL text: that is one call into the JVM, not fifty."""
     distances = [

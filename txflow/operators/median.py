@@ -1,27 +1,64 @@
-"""Exact medians for groups of any size."""
+"""Exact medians for groups of any size. For an even count it is the mean of the middle two.
+
+Equal values are counted first, which takes the weight off a hot group. Spark's ``percentile``
+then holds all distinct values of a group in the memory of one task, so it is used only if every
+group was measured to have few. Otherwise the counts are cut into sorted slices of even size. The
+slice totals tell which slice holds the middle of a group, and only that slice is searched.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txflow.operators.joins import join_groups
+from txflow.operators.joins import join_groups, lookup
+from txflow.settings import task_value_limit
 from txflow.storage.workspace import materialize
 
 
-def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group with a non-null `value`: the `count` of such values and their exact `median`.
+def value_counts(rows: DataFrame, group: Sequence[str], value: str, *more: Column) -> DataFrame:
+    """Store the `count` of each group's non-null values, beside any `more` aggregates."""
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*group, value)
+    return materialize(counted.agg(F.count("*").alias("count"), *more), "value-counts")
 
-    For an even count the median is the mean of the middle two. Spark's own ``median`` holds all
-    distinct values of a group in the memory of one task. Here equal values are counted first and
-    the counts are cut into sorted slices of even size. The slice totals tell which slice holds
-    the middle of a group, and only that slice is searched.
-    """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    sliced = materialize(
-        counts.repartitionByRange(*group, value).withColumn("_slice", F.spark_partition_id()),
-        "median",
-    )
+
+def exact_median(counts: DataFrame, group: Sequence[str], value: str, *more: Column) -> DataFrame:
+    """Per group of `value_counts`: its `count`, any `more` aggregates of them, and its `median`."""
+    figures = [F.sum("count").alias("count"), *more]
+    if _groups_fit_a_task(counts, group):
+        return counts.groupBy(*group).agg(*figures, _median_of(F.col(value)).alias("median"))
+    medians = _sliced_median(counts, group, value).drop("count")
+    return join_groups(counts.groupBy(*group).agg(*figures), medians, group)
+
+
+def median_and_deviation(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Per non-null `key` of `value_counts`: `count`, `median`, and the median distance from it."""
+    distance = F.abs(F.col(value) - F.col("median"))
+    if _groups_fit_a_task(counts, [key]):
+        return (
+            counts.withColumn("median", _median_of(F.col(value)).over(Window.partitionBy(key)))
+            .groupBy(key, "median")
+            .agg(F.sum("count").alias("count"), _median_of(distance).alias("deviation"))
+            .select(key, "count", "median", "deviation")
+        )
+    medians = materialize(_sliced_median(counts, [key], value), "medians")
+    distances = lookup(counts, medians.drop("count"), key).withColumn("_distance", distance)
+    deviations = _sliced_median(distances, [key], "_distance")
+    return medians.join(deviations.select(key, F.col("median").alias("deviation")), key)
+
+
+def _groups_fit_a_task(counts: DataFrame, group: Sequence[str]) -> bool:
+    limit = task_value_limit(counts.sparkSession)
+    return counts.groupBy(*group).count().where(F.col("count") > limit).isEmpty()
+
+
+def _median_of(value: Column) -> Column:
+    return F.percentile(value, 0.5, F.col("count"))
+
+
+def _sliced_median(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    in_ranges = counts.select(*group, value, "count").repartitionByRange(*group, value)
+    sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()), "slices")
 
     whole_group = Window.partitionBy(*group)
     middle_slices = (

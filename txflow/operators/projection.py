@@ -11,5 +11,5 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     expression for each mention, so a line would be split once per field. Filters do not move
     below a generator, and a generator of one element stays within generated code.
     """
-    record = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(record)))
+    record = F.inline(F.array(F.struct(*columns.values())))
+    return rows.select("*", record.alias(*columns))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from txflow.functions.fields import to_iso_time
 from txflow.records import is_accepted
 from txflow.records.cards import QUARANTINE_SCHEMA, last_per_number, parse_messages, superseding
-from txflow.storage.tables import KeyedTable
-from txflow.storage.workspace import materialize
+from txflow.storage.keyed import KeyedTable
+from txflow.storage.workspace import cached
 
 LEDGER_SCHEMA = (
     "txn_number string, card_type string, amount double, account_number string, "
@@ -32,7 +32,8 @@ class Ledger:
     def start_from(self, booked: DataFrame) -> None:
         """Store the transactions booked so far, unless the ledger was started before."""
         no_message = {"message_id": F.lit(None), "arrived_at": F.lit(None)}
-        self.rows.write(booked.withColumns(no_message), version=0)
+        if not self.rows.versions():
+            self.rows.write(booked.withColumns(no_message))
 
     def merge(self, messages: DataFrame) -> None:
         """Insert new transactions and replace corrected ones; only those rows are written.
@@ -41,18 +42,18 @@ class Ledger:
         """
         no_number = F.when(F.col("txn_number") == "", "no_txn_number")
         parsed = parse_messages(messages).withColumn("reason", F.coalesce("reason", no_number))
-        typed = {
-            "expiry": to_iso_time(F.col("expiry")),
-            "transaction_time": to_iso_time(F.col("transaction_time")),
-            "msg_value": F.when(~is_accepted(), F.col("msg_value")),
-        }
-        parsed = materialize(parsed.withColumns(typed).drop("amount_text"), "card-changes")
-
         rejects = parsed.where(~is_accepted())
         self.quarantine.write(rejects.join(self.quarantine.read(), "message_id", "left_anti"))
-        changes = last_per_number(parsed.where(is_accepted()))
-        self.rows.write(superseding(changes, self.rows.read()))
+
+        times = {name: to_iso_time(F.col(name)) for name in ("expiry", "transaction_time")}
+        changes = parsed.where(is_accepted()).withColumns(times).select(*self.rows.columns)
+        with cached(last_per_number(changes)) as offered:
+            # Any message beats a row that no message has set, so the scan can skip those.
+            set_by_message = F.col("message_id").isNotNull()
+            held = self.rows.lookup(offered.select("txn_number"), where=set_by_message)
+            self.rows.write(superseding(offered, held))
 
     def read(self) -> DataFrame:
         """The ledger; `last_message_id` is null for rows that no message has touched."""
-        return self.rows.read().drop("arrived_at").withColumnRenamed("message_id", "last_message_id")
+        rows = self.rows.read().drop("arrived_at")
+        return rows.withColumnRenamed("message_id", "last_message_id")

@@ -8,7 +8,7 @@ from txflow.functions.numbers import finite, is_finite, sum_or_zero
 from txflow.operators.clipping import sigma_clip
 from txflow.operators.frequent import heavy_items, merge_shard
 from txflow.operators.joins import join_groups, lookup
-from txflow.operators.median import exact_median
+from txflow.operators.median import exact_median, median_and_deviation, value_counts
 from txflow.operators.ranking import top_per_group
 from txflow.records import HIGH_VALUE_THRESHOLD
 from txflow.storage.workspace import materialize
@@ -20,19 +20,21 @@ _OUTLIER_MARGIN = 0.001
 def type_summary(ledger: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Volume, accounts, total, mean, exact median and high-value count per card type."""
     priced = ledger.where(is_finite("amount"))
-    figures = priced.groupBy("card_type").agg(
-        F.count_distinct("account_number").alias("accounts"),
-        F.sum("amount").alias("total_amount"),
-        F.avg("amount").alias("avg_amount"),
-        F.count_if(F.col("amount") > threshold).alias("high_value_transactions"),
+    group, amount, count = ["card_type"], F.col("amount"), F.col("count")
+    amounts = exact_median(
+        value_counts(priced, group, "amount"),
+        group,
+        "amount",
+        F.sum(amount * count).alias("total_amount"),
+        sum_or_zero(F.when(amount > threshold, count)).alias("high_value_transactions"),
     )
-    medians = exact_median(priced, ["card_type"], "amount")
-    return join_groups(figures, medians, ["card_type"]).select(
+    accounts = priced.groupBy(*group).agg(F.count_distinct("account_number").alias("accounts"))
+    return join_groups(amounts, accounts, group).select(
         "card_type",
-        F.col("count").alias("transactions"),
+        count.alias("transactions"),
         "accounts",
         "total_amount",
-        "avg_amount",
+        (F.col("total_amount") / count).alias("avg_amount"),
         F.col("median").alias("median_amount"),
         "high_value_transactions",
     )
@@ -74,20 +76,12 @@ def amount_outliers(ledger: DataFrame, deviations: float = 10, min_rows: int = 5
     with fewer than `min_rows` finite amounts are not judged.
     """
     account = "account_number"
-    rows = ledger.where(is_finite("amount") & _has_account()).select("txn_number", account, "amount")
-    medians = materialize(
-        exact_median(rows, [account], "amount")
-        .where(F.col("count") >= min_rows)
-        .select(account, F.col("median").alias("median_amount")),
-        "account-medians",
-    )
-    distance = F.abs(F.col("amount") - F.col("median_amount"))
-    distances = lookup(rows, medians, account).withColumn("distance", distance)
+    rows = ledger.select("txn_number", account, "amount").where(is_finite("amount") & _has_account())
     usual = materialize(
-        exact_median(distances, [account, "median_amount"], "distance").select(
-            account, "median_amount", F.col("median").alias("median_deviation")
-        ),
-        "account-deviations",
+        median_and_deviation(value_counts(rows, [account], "amount"), account, "amount")
+        .where(F.col("count") >= min_rows)
+        .selectExpr(account, "median AS median_amount", "deviation AS median_deviation"),
+        "usual-amounts",
     )
     limit = F.col("median_amount") + deviations * F.col("median_deviation")
     return (

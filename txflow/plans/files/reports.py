@@ -1,12 +1,15 @@
 """Reports with one row, or a few, per file."""
 
+import posixpath
 from collections.abc import Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txflow.functions.numbers import sum_or_zero
+from txflow.functions.text import percent_decoded
 from txflow.operators.ranking import top_per_group
 from txflow.records import is_accepted
 from txflow.storage import filesystem
@@ -37,25 +40,23 @@ def count_characters(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     `found` false and null counts, and the other paths are still read. Large files are read by
     many tasks.
     """
-    paths = list(dict.fromkeys(paths))
-    uris = [filesystem.uri_if_exists(spark, path) for path in paths]
-    asked = spark.createDataFrame(
-        pa.table({"file_path": pa.array(paths, pa.string()), "uri": pa.array(uris, pa.string())})
-    )
-    present = [filesystem.literal_path(path) for path, uri in zip(paths, uris) if uri]
+    locations = _locate(spark, paths)
+    asked = {"file_path": list(locations), "location": list(locations.values())}
+    present = {filesystem.literal_path(location) for location in locations.values() if location}
     characters = F.length(F.replace(F.col("value"), F.lit("\ufeff")))
     files = (
-        spark.read.text(present, recursiveFileLookup=True)
+        spark.read.text(sorted(present), recursiveFileLookup=True)
         .groupBy(F.col("_metadata.file_path").alias("uri"))
         .agg(F.count("*").alias("lines"), F.sum(characters).alias("characters"))
     )
 
-    location = _location("uri")
-    file_and_folder = F.array(location, F.regexp_replace(location, r"/[^/]*\z", ""))
+    file = _one_spelling(percent_decoded(F.col("uri")))
+    file_and_folder = F.array(file, F.regexp_replace(file, r"/[^/]*\z", ""))
     parts = files.select(F.explode(file_and_folder).alias("location"), "lines", "characters")
     found = F.col("location").isNotNull()
     return (
-        asked.withColumn("location", location)
+        spark.createDataFrame(pa.table(asked, pa.schema(dict.fromkeys(asked, pa.string()))))
+        .withColumn("location", _one_spelling(F.col("location")))
         .join(parts, "location", "left")
         .groupBy("file_path", found.alias("found"))
         .agg(
@@ -65,6 +66,23 @@ def count_characters(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def _location(uri: str) -> Column:
-    """One spelling for ``file:/a`` and ``file:///a``."""
-    return F.regexp_replace(uri, r"\A([^:/]+):/+", "$1:/")
+def _locate(spark: SparkSession, paths: Sequence[str]) -> dict[str, str | None]:
+    """The absolute form of each path, None if it is missing, for one listing per parent folder."""
+
+    @cache
+    def entries(folder: str) -> dict[str, str]:
+        parent = filesystem.qualified(spark, folder).rstrip("/")
+        return {name: f"{parent}/{name}" for name in filesystem.list_names(spark, folder)}
+
+    def locate(path: str) -> str | None:
+        folder, name = posixpath.split(path)
+        if name in ("", ".", ".."):
+            return filesystem.qualified(spark, path) if filesystem.exists(spark, path) else None
+        return entries(folder or ".").get(name)
+
+    return {path: locate(path) for path in paths}
+
+
+def _one_spelling(location: Column) -> Column:
+    """Write ``file:///a`` as ``file:/a``."""
+    return F.regexp_replace(location, r"\A([^:/]+):/+", "$1:/")

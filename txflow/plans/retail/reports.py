@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txflow.functions.clock import month_start
 from txflow.functions.fields import split_fields
 from txflow.functions.numbers import finite, is_finite, sum_or_zero
-from txflow.operators.median import exact_median
+from txflow.operators.median import exact_median, value_counts
 from txflow.operators.projection import computed_once
 from txflow.records import HIGH_VALUE_THRESHOLD
 from txflow.records.retail import dated_purchases, priced_purchases
@@ -66,7 +66,8 @@ def average_by_month_text(
 
 def median_by_month(purchases: DataFrame) -> DataFrame:
     """The exact median amount of each calendar month."""
-    medians = exact_median(_by_month(purchases), ["month_start"], "tran_amount")
+    counts = value_counts(_by_month(purchases), ["month_start"], "tran_amount")
+    medians = exact_median(counts, ["month_start"], "tran_amount")
     return medians.withColumnsRenamed({"count": "purchases", "median": "median_amount"})
 
 

@@ -30,6 +30,6 @@ def customer_segments(purchases: DataFrame, segments: int = 4) -> DataFrame:
         "recency": F.unix_date("last_date"),
     }
     points = standardized(customers, features)
-    centres = fit_centres(points, "customer_id", list(features), segments)
+    centres = fit_centres(points, list(features), segments)
     segment = nearest_centre(list(features), centres)
     return points.select(*customers.columns, segment.alias("segment"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txflow.functions.text import EMAIL, is_email, printed
 from txflow.operators.joins import with_keys
-from txflow.operators.median import exact_median
+from txflow.operators.median import exact_median, value_counts
 from txflow.operators.ranking import top_per_group
 
 STUDENT = ["student_name", "email"]
@@ -35,8 +35,7 @@ def names_in_country(results: DataFrame, country: str) -> DataFrame:
 
 def totals_by_country(results: DataFrame) -> DataFrame:
     """The exact number of students per country. One who gave several counts in each."""
-    students = results.select("country", *STUDENT).distinct()
-    return students.groupBy("country").agg(F.count("*").alias("students"))
+    return _students_by(results, "country")
 
 
 def average_by_subject(results: DataFrame) -> DataFrame:
@@ -70,16 +69,22 @@ def subject_results(subjects: DataFrame, results: DataFrame) -> DataFrame:
     """Students, mean and exact median score of each given subject, even one without results."""
     subject = "subject_name"
     chosen = with_keys(results, subjects)
-    figures = chosen.groupBy(subject).agg(
-        F.count_distinct(F.struct(*STUDENT)).alias("students"), F.avg("score").alias("avg_score")
-    )
+    students = _students_by(chosen, subject)
+    avg_score = (F.sum(F.col("score") * F.col("count")) / F.sum("count")).alias("avg_score")
+    scores = exact_median(value_counts(chosen, [subject], "score"), [subject], "score", avg_score)
     return (
-        subjects.join(figures, subject, "left")
-        .join(exact_median(chosen, [subject], "score"), subject, "left")
+        subjects.join(students, subject, "left")
+        .join(scores, subject, "left")
         .select(subject, "students", "avg_score", F.col("median").alias("median_score"))
         .fillna({"students": 0})
     )
 
 
+def _students_by(results: DataFrame, group: str) -> DataFrame:
+    """Made distinct over the whole student first, which spreads a hot group over all tasks."""
+    students = results.select(group, *STUDENT).distinct()
+    return students.groupBy(group).agg(F.count("*").alias("students"))
+
+
 def _score_figures() -> list[Column]:
     return [F.count("score").alias("scored"), F.avg("score").alias("avg_score")]

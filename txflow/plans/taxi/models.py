@@ -3,12 +3,12 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txflow.functions.numbers import finite, is_finite
+from txflow.functions.clock import midnight
+from txflow.functions.numbers import finite, is_finite, sum_or_zero
 from txflow.plans.taxi.reports import trip_minutes
 from txflow.storage.workspace import materialize
 
@@ -27,6 +27,9 @@ HOURS_PER_WEEK = 168
 _COLLINEARITY = 1e-12
 # A zone's own history outweighs the citywide pattern once an hour is expected to hold this many.
 _PRIOR_TRIPS = 50.0
+# The tip model tells sizes apart by steps of this natural logarithm, and times by parts of the day.
+_LOG_STEP = 0.2
+_DAY_PART_HOURS = 2
 
 
 def fit_fares(trips: DataFrame) -> DataFrame:
@@ -66,27 +69,23 @@ def score_tips(trips: DataFrame, first_scored_date: date) -> DataFrame:
 
     Only card payments record their tip. The model is a logistic regression on what is known
     before the passenger pays; neither the tip nor the total that includes it is a feature.
+
+    Features are rounded, so the trips are read once and reduced to a count per kind of trip. The
+    regression iterates over those counts, whose number does not grow with the trips.
     """
-    features = _tip_features()
+    traits = _tip_traits()
     paid = trips.where(
         (F.col("payment_type") == CARD_PAYMENT)
         & F.col("pickup_time").isNotNull()
         & is_finite("tip_amount")
-    ).withColumns({**features, "tipped": F.col("tip_amount") > 0})
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(paid)
-    is_earlier = F.col("pickup_time") < _midnight(first_scored_date)
-    training = examples.where(is_earlier).withColumn("label", F.col("tipped").cast("double"))
-    scored = examples.where(~is_earlier)
-
-    size, tipped = training.agg(F.count("*"), F.count_if("tipped")).first()
-    if 0 < tipped < size:
-        # The penalty fades as the trips grow, like a fixed prior on the coefficients.
-        model = LogisticRegression(regParam=10 / size, maxIter=30, tol=1e-4).fit(training)
-        scored = model.transform(scored)
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        probability = F.lit((tipped + 1) / (size + 2))
-    return scored.select("trip_id", "tipped", probability.alias("tip_probability"))
+    ).withColumns({**traits, "tipped": F.col("tip_amount") > 0})
+    is_earlier = F.col("pickup_time") < midnight(first_scored_date)
+    kinds = materialize(paid.where(is_earlier).groupBy(*traits, "tipped").count(), "tip-kinds")
+
+    features = [name for name in traits if name != "day_part"]
+    features += [f"double(day_part = {part})" for part in range(24 // _DAY_PART_HOURS)]
+    probability = _fit_probability(kinds, features).alias("tip_probability")
+    return paid.where(~is_earlier).select("trip_id", "tipped", probability)
 
 
 def forecast_demand(trips: DataFrame, first_date: date, weeks: int = 12) -> DataFrame:
@@ -97,7 +96,7 @@ def forecast_demand(trips: DataFrame, first_date: date, weeks: int = 12) -> Data
     busier the zone is (a gamma-Poisson estimate), so quiet zones do not repeat their noise.
     """
     days = F.datediff("pickup_time", F.lit(first_date.isoformat()))
-    start = _midnight(first_date)
+    start = midnight(first_date)
     one_week = F.make_dt_interval(days=F.lit(7))
     in_span = (F.col("pickup_time") >= start - one_week * weeks) & (
         F.col("pickup_time") < start + one_week
@@ -131,28 +130,44 @@ def forecast_demand(trips: DataFrame, first_date: date, weeks: int = 12) -> Data
     )
 
 
-def _tip_features() -> dict[str, Column]:
-    """Numeric features that are never null: a missing or absurd value is cut to its range."""
-    hour = F.hour("pickup_time")
+def _tip_traits() -> dict[str, Column]:
+    """Small integers that are never null: a missing or absurd value is cut to its range."""
     flags = {
         "dispatched": F.col("trip_type") == DISPATCHED_TRIP,
         "special_rate": F.col("ratecode_id") != STANDARD_RATE,
         "tolled": finite("tolls_amount") > 0,
         "congested": finite("congestion_surcharge") > 0,
-        **{f"from_hour_{first}": hour.between(first, first + 1) for first in range(0, 24, 2)},
+    }
+    sizes = {
+        "miles_step": _within(finite("trip_distance"), MAX_MILES),
+        "fare_step": _within(finite("fare_amount"), MAX_FARE),
+        "minutes_step": _within(trip_minutes(), MAX_MINUTES),
     }
     return {
-        "log_miles": F.log1p(_within(finite("trip_distance"), MAX_MILES)),
-        "log_fare": F.log1p(_within(finite("fare_amount"), MAX_FARE)),
-        "log_minutes": F.log1p(_within(trip_minutes(), MAX_MINUTES)),
-        "passengers": _within(F.col("passenger_count"), 9),
-        **{name: F.when(flag, 1.0).otherwise(0.0) for name, flag in flags.items()},
+        **{name: F.when(flag, 1).otherwise(0) for name, flag in flags.items()},
+        **{name: F.floor(F.log1p(size) / _LOG_STEP) for name, size in sizes.items()},
+        "passengers": F.floor(_within(F.col("passenger_count"), 9)),
+        "day_part": F.floor(F.hour("pickup_time") / _DAY_PART_HOURS),
     }
 
 
-def _within(value: Column, limit: float) -> Column:
-    return F.least(F.greatest(value, F.lit(0.0)), F.lit(float(limit)))
+def _fit_probability(kinds: DataFrame, features: list[str]) -> Column:
+    """How likely `tipped` is, as an expression over `features`, which are SQL expressions too."""
+    tips = sum_or_zero(F.when(F.col("tipped"), F.col("count")))
+    size, tipped = kinds.agg(sum_or_zero("count"), tips).first()
+    if tipped in (0, size):
+        return F.lit((tipped + 1) / (size + 2))
+    examples = kinds.select(
+        array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
+        F.col("tipped").cast("double").alias("label"),
+        "count",
+    )
+    # The penalty fades as the trips grow, like a fixed prior on the coefficients.
+    regression = LogisticRegression(weightCol="count", regParam=10 / size, maxIter=30, tol=1e-4)
+    model = regression.fit(examples)
+    terms = [f"{weight}D * {name}" for weight, name in zip(model.coefficients.toArray(), features)]
+    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
 
 
-def _midnight(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+def _within(value: Column, limit: float) -> Column:
+    return F.least(F.greatest(value, F.lit(0.0)), F.lit(float(limit)))

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from txflow.plans.taxi import loads, models, reports, route_sketches
-from txflow.plans.taxi.store import TripStore, backfill_hourly
+from txflow.plans.taxi.backfill import backfill_hourly
+from txflow.plans.taxi.store import TripStore
 from txflow.sources.tables import read_table, table_path
 from txflow.storage.workspace import work_folder
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txflow.functions.clock import minutes_between
 from txflow.functions.numbers import finite, is_finite
-from txflow.operators.median import exact_median
+from txflow.operators.median import exact_median, value_counts
 from txflow.operators.page_rank import page_rank
 from txflow.operators.ranking import top_per_group
 from txflow.storage.workspace import materialize
@@ -70,11 +70,12 @@ def weekly_profile(trips: DataFrame) -> DataFrame:
         trip_minutes().alias("minutes"),
         "fare_amount",
     )
-    fares = timed.groupBy(*slot).agg(F.avg(finite("fare_amount")).alias("avg_fare"))
-    durations = exact_median(timed, slot, "minutes")
-    return durations.join(fares, slot).withColumnsRenamed(
-        {"count": "trips", "median": "median_minutes"}
-    )
+    fare = finite("fare_amount")
+    subtotals = [F.sum(fare).alias("fare_sum"), F.count(fare).alias("fares")]
+    avg_fare = F.try_divide(F.sum("fare_sum"), F.sum("fares")).alias("avg_fare")
+    counts = value_counts(timed, slot, "minutes", *subtotals)
+    profile = exact_median(counts, slot, "minutes", avg_fare)
+    return profile.selectExpr(*slot, "count AS trips", "median AS median_minutes", "avg_fare")
 
 
 def fare_quantiles(trips: DataFrame, rank_error: float = 0.0005) -> DataFrame:

@@ -1,123 +1,107 @@
-"""The stored trips, and the hourly table that is rebuilt from them."""
-
-from datetime import date, timedelta
+"""The stored trips, which newly landed trips are merged into."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txflow.functions.clock import hour_start
 from txflow.functions.numbers import finite, sum_or_zero
-from txflow.operators.joins import same_key
-from txflow.operators.ranking import numbered
-from txflow.records.trips import TRIP_COLUMNS, TRIP_SCHEMA, trips
+from txflow.operators.ranking import first_per_group
+from txflow.records.trips import TRIP_SCHEMA, trips
 from txflow.sources.lines import read_lines
-from txflow.storage.tables import AppendTable, KeyedTable
+from txflow.storage.tables import AppendTable
 from txflow.storage.workspace import materialize
 
-IDENTITY = ["vendor_id", "pickup_time", "dropoff_time", "pu_location_id", "do_location_id"]
-HOURLY_SCHEMA = "hour_start timestamp_ntz, pu_location_id int, trips bigint, revenue double"
+IDENTITY = ["pickup_time", "dropoff_time", "pu_location_id", "do_location_id", "vendor_id"]
+STORED_SCHEMA = f"trip_id bigint, {TRIP_SCHEMA}, pickup_month int"
 
 _LARGEST_ID = 2**63 - 1
 
 
 class TripStore:
-    """The trips stored below one folder. Rows are only ever added, each with its own `trip_id`."""
+    """The trips stored below one folder. Rows are only ever added, each with its own `trip_id`.
+
+    They are partitioned by `pickup_month`, written as ``yyyyMM``, so that a merge opens only the
+    months that its trips fall into.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.table = AppendTable(spark, f"{folder}/trips", f"trip_id bigint, {TRIP_SCHEMA}")
+        self.table = AppendTable(spark, f"{folder}/trips", STORED_SCHEMA, ["pickup_month"])
 
     def start_from(self, stored: DataFrame) -> None:
         """Store the trips known so far, unless the store was started before."""
-        self.table.write(stored, version=0)
+        self.table.write(_with_month(stored), version=0)
 
     def merge(self, input_path: str) -> DataFrame:
         """Insert each trip of the files whose identity the store lacks, from its first line.
 
         Returns, per pickup date, the trips stored before, those inserted, the trip lines skipped,
-        and the revenue that the store now holds.
+        and the revenue that the store now holds. That report reads the whole store, but only if
+        it is used.
         """
         stored = self.table.read()
-        offered = materialize(_first_lines(trips(read_lines(self.spark, input_path))), "offered")
+        lines = trips(read_lines(self.spark, input_path)).drop("line_text")
+        offered = materialize(_with_month(lines), "offered-trips")
+        new_trips = first_per_group(offered, IDENTITY, ["file_name", "line_no"]).join(
+            _stored_identities(stored, offered), IDENTITY, "left_anti"
+        )
         version = self.table.next_version()
-        self.table.write(_with_unused_ids(_not_stored(offered, stored), stored), version)
+        self.table.write(_with_unused_ids(new_trips, stored), version)
         return _merge_report(stored, self.table.read_version(version), offered)
 
-
-def backfill_hourly(
-    stored: DataFrame, output: str, first_date: date | None = None, last_date: date | None = None
-) -> DataFrame:
-    """Rebuild ``<output>/zone_hours`` for the dates given, both included, or for all of them.
-
-    Rows of those dates that no trip supports any more are removed in the same commit; other dates
-    stay as they are. Returns the whole table.
-    """
-    key = ["hour_start", "pu_location_id"]
-    table = KeyedTable(stored.sparkSession, f"{output}/zone_hours", HOURLY_SCHEMA, key)
-    hours = (
-        stored.where(_on_dates("pickup_time", first_date, last_date))
-        .groupBy(hour_start(F.col("pickup_time")).alias("hour_start"), "pu_location_id")
-        .agg(F.count("*").alias("trips"), sum_or_zero(finite("total_amount")).alias("revenue"))
-    )
-    earlier = table.read().where(_on_dates("hour_start", first_date, last_date))
-    table.write(hours, deleted=earlier.join(hours, same_key(earlier, hours, key), "left_anti"))
-    return table.read()
+    def read(self) -> DataFrame:
+        """All stored trips."""
+        return self.table.read()
 
 
-def _first_lines(trip_lines: DataFrame) -> DataFrame:
-    """Per identity the record of its first line, and the number of its `lines`."""
-    details = [name for name in TRIP_COLUMNS if name not in IDENTITY]
-    first = F.min_by(F.struct(*details), F.struct("file_name", "line_no"))
+def _stored_identities(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Only stored trips of the offered dates are shuffled, and copies of one trip only once."""
+    # The calendar has under four million days, which bounds what is collected and broadcast.
+    days = offered.select("pickup_month", _pickup_date()).distinct().toArrow()
     return (
-        trip_lines.groupBy(*IDENTITY)
-        .agg(first.alias("first"), F.count("*").alias("lines"))
-        .select(*IDENTITY, "first.*", "lines")
+        stored.where(F.col("pickup_month").isin(days["pickup_month"].unique().to_pylist()))
+        .select(*IDENTITY, _pickup_date())
+        .join(F.broadcast(stored.sparkSession.createDataFrame(days)), "pickup_date", "left_semi")
+        .select(*IDENTITY)
+        .distinct()
     )
 
 
-def _not_stored(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Only stored trips of the offered dates are shuffled, and copies of one trip only once."""
-    # The calendar has under four million days, which bounds this broadcast.
-    dates = F.broadcast(offered.select(_pickup_date()).distinct())
-    known = stored.select(*IDENTITY, _pickup_date()).join(dates, "pickup_date", "left_semi")
-    return offered.join(known.select(*IDENTITY).distinct(), IDENTITY, "left_anti")
-
-
 def _with_unused_ids(new_trips: DataFrame, stored: DataFrame) -> DataFrame:
-    """Number new trips on from the highest id, or down from the lowest if no room is left above."""
-    ranked = numbered(new_trips, ["pickup_time", *IDENTITY])
+    """Give new trips ids above the highest, or below the lowest if no room is left above.
+
+    Each task counts within a range of its own, so the ids have gaps but need no global order.
+    """
     lowest, highest = stored.agg(F.min("trip_id"), F.max("trip_id")).first()
-    highest = max(highest or 0, 0)
-    place = F.col("place")
-    trip_id = F.when(place <= _LARGEST_ID - highest, highest + place).otherwise((lowest or 0) - place)
-    return ranked.withColumn("trip_id", trip_id)
+    lowest, highest = min(lowest or 0, 0), max(highest or 0, 0)
+    step = F.col("_step")
+    trip_id = F.when(step <= _LARGEST_ID - highest, highest + step).otherwise(lowest - step)
+    stepped = new_trips.withColumn("_step", F.monotonically_increasing_id() + 1)
+    return stepped.withColumn("trip_id", trip_id)
 
 
 def _merge_report(stored: DataFrame, inserted: DataFrame, offered: DataFrame) -> DataFrame:
-    revenue = finite("total_amount").alias("revenue")
+    def tally(rows: DataFrame, kind: str, revenue: Column) -> DataFrame:
+        return rows.select(_pickup_date(), F.lit(kind).alias("kind"), revenue.alias("revenue"))
+
+    def count(kind: str) -> Column:
+        return F.count_if(F.col("kind") == kind)
+
     tallies = (
-        stored.select(_pickup_date(), F.lit(1).alias("stored"), revenue)
-        .unionByName(inserted.select(_pickup_date(), F.lit(1).alias("inserted"), revenue), True)
-        .unionByName(offered.select(_pickup_date(), "lines"), allowMissingColumns=True)
+        tally(stored, "stored", finite("total_amount"))
+        .union(tally(inserted, "inserted", finite("total_amount")))
+        .union(tally(offered, "offered", F.lit(0.0)))
     )
     return tallies.groupBy("pickup_date").agg(
-        F.count("stored").alias("stored_trips"),
-        F.count("inserted").alias("inserted_trips"),
-        (sum_or_zero("lines") - F.count("inserted")).alias("skipped_lines"),
+        count("stored").alias("stored_trips"),
+        count("inserted").alias("inserted_trips"),
+        (count("offered") - count("inserted")).alias("skipped_lines"),
         sum_or_zero("revenue").alias("revenue"),
     )
 
 
-def _pickup_date() -> Column:
-    return F.col("pickup_time").cast("date").alias("pickup_date")
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("pickup_month", F.year("pickup_time") * 100 + F.month("pickup_time"))
 
 
-def _on_dates(time: str, first_date: date | None, last_date: date | None) -> Column:
-    """Compares the column itself with constants, so that the filter reaches the scan."""
-    condition = F.col(time).isNotNull()
-    if first_date:
-        condition &= F.col(time) >= F.lit(first_date.isoformat()).cast("timestamp_ntz")
-    if last_date:
-        next_day = last_date + timedelta(days=1)
-        condition &= F.col(time) < F.lit(next_day.isoformat()).cast("timestamp_ntz")
-    return condition
+def _pickup_date() -> Column:
+    return F.col("pickup_time").cast("date").alias("pickup_date")

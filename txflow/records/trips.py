@@ -67,18 +67,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     values = {name: _value(index, kind) for index, (name, kind) in enumerate(LAYOUT) if kind}
     rows = computed_once(rows, **values)
 
-    faults = [
-        F.when(F.col(name).isNull(), index)
-        for index, (name, kind) in enumerate(LAYOUT)
-        if kind in _FORMS
-    ]
-    rows = computed_once(rows, _fault=F.coalesce(*faults))
+    checked = [(index, name) for index, (name, kind) in enumerate(LAYOUT) if kind in _FORMS]
+    faults = " ".join(f"WHEN {name} IS NULL THEN {index}" for index, name in checked)
+    rows = computed_once(rows, _fault=F.expr(f"CASE {faults} END"))
+    fault_reasons = ", ".join(f"'{_REASONS.get(kind, '')}'" for _, kind in LAYOUT)
     fault = F.col("_fault")
     reason = (
         F.when(fault.isNull(), None)
         .when(F.col("vendor_id") == HEADER_FIRST_FIELD, "header")
         .when(F.size(split_fields(line)) < len(LAYOUT), "field_count")
-        .otherwise(F.get(F.lit([_REASONS.get(kind) for _, kind in LAYOUT]), fault))
+        .otherwise(F.expr(f"array({fault_reasons})[_fault]"))
     )
     bad_field = F.when(F.col("reason").isin(*_REASONS.values()), fault)
     return (
@@ -103,5 +101,5 @@ def _leading_fields_pattern() -> str:
 
 
 def _value(index: int, kind: str) -> Column:
-    text = F.get("_fields", index)
-    return trimmed(text) if kind == "string" else text.try_cast(kind)
+    text = f"get(_fields, {index})"
+    return trimmed(F.expr(text)) if kind == "string" else F.expr(f"try_cast({text} AS {kind})")

@@ -6,12 +6,13 @@ from pyspark.sql import SparkSession
 def get_session(job_name: str) -> SparkSession:
     """A session for one job. Master, memory and the rest come from ``spark-submit``.
 
-    Started with plain ``python``, the job runs on all local cores. No result depends on the
-    session time zone or on ANSI mode.
+    Started with plain ``python``, the job runs on all local cores. Recording the Python line of
+    every expression is turned off, because it triples the time that a micro-batch takes to plan.
     """
     spark = (
         SparkSession.builder.appName(f"txflow {job_name}")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("WARN")

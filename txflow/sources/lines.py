@@ -11,7 +11,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txflow.functions.text import percent_decoded
 from txflow.operators.joins import broadcast_if_small, without_keys
+from txflow.settings import set_defaults
 from txflow.sources.tables import DEFAULT_FILES_PER_BATCH, is_parquet, watch_folder
 from txflow.storage.filesystem import literal_path
 from txflow.storage.workspace import materialize
@@ -19,6 +21,7 @@ from txflow.storage.workspace import materialize
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 _SPLIT = ["file_name", "split_start"]
+_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,12 @@ def _numbered(text: DataFrame) -> DataFrame:
 
     The lines of one split get consecutive ids. A first pass counts the lines per split, which
     gives the number of each split's first line; the rest follow from their ids.
+
+    Both passes must cut the files alike, but Spark derives the split size from the cores that are
+    alive. That number is therefore fixed for the session, so that executors may come and go.
     """
+    spark = text.sparkSession
+    set_defaults(spark, {_SPLIT_COUNT_SETTING: str(spark.sparkContext.defaultParallelism)})
     _require_distinct_names(text)
     lines = text.select(
         _file_name(),
@@ -91,10 +99,7 @@ def _numbered(text: DataFrame) -> DataFrame:
     )
     index = F.col("id") - F.col("first_id")
     line_no = F.when(index.between(0, F.col("size") - 1), F.col("first_line_no") + index).otherwise(
-        F.raise_error(
-            "the input was split differently in two passes; "
-            "set spark.sql.files.minPartitionNum on a cluster that changes size"
-        )
+        F.raise_error("a file or a spark.sql.files setting changed while lines were numbered")
     )
     return lines.join(broadcast_if_small(splits), _SPLIT, "left").select(
         "file_name", line_no.alias("line_no"), "line_text"
@@ -109,5 +114,4 @@ def _require_distinct_names(text: DataFrame) -> None:
 
 
 def _file_name() -> Column:
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    return percent_decoded(F.col("_metadata.file_name")).alias("file_name")

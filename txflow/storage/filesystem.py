@@ -8,30 +8,34 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of a folder's entries; none if the folder does not exist."""
-    filesystem, location = _resolve(spark, folder)
-    if not filesystem.exists(location):
+    """Sorted names of a folder's entries; none if there is no such folder.
+
+    The names leave the JVM as one string, since fetching them singly takes a millisecond each.
+    """
+    filesystem, location = resolve(spark, folder)
+    if not filesystem.isDirectory(location):
         return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+    entries = filesystem.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rsplit("/", 1)[-1] for path in joined.split("\0") if path)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of everything below a folder."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.getContentSummary(location).getLength()
 
 
-def uri_if_exists(spark: SparkSession, path: str) -> str | None:
-    """The absolute, percent-encoded address of a path; None if nothing is there."""
-    filesystem, location = _resolve(spark, path)
-    if not filesystem.exists(location):
-        return None
-    return filesystem.makeQualified(location).toUri().toString()
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
 
 
 def literal_path(path: str) -> str:
@@ -41,14 +45,14 @@ def literal_path(path: str) -> str:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     filesystem.mkdirs(location)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a fresh name that is removed again when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder
@@ -61,8 +65,8 @@ def pending_path(folder: str) -> str:
 
 def publish(spark: SparkSession, pending: str, target: str) -> None:
     """Make a fully written folder visible under its final name, in one rename."""
-    filesystem, source = _resolve(spark, pending)
-    _, destination = _resolve(spark, target)
+    filesystem, source = resolve(spark, pending)
+    _, destination = resolve(spark, target)
     if filesystem.exists(destination):
         raise FileExistsError(f"{target} was written by another job in the meantime")
     filesystem.mkdirs(destination.getParent())
@@ -70,6 +74,11 @@ def publish(spark: SparkSession, pending: str, target: str) -> None:
         raise OSError(f"could not rename {pending} to {target}")
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

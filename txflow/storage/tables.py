@@ -7,37 +7,41 @@ replayed batch harmless. Like a streaming checkpoint, a table needs a file syste
 renames and has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txflow.operators.joins import broadcast_if_small, same_key
-from txflow.operators.ranking import first_per_group
 from txflow.storage import filesystem
 
-_VERSION_FOLDER = re.compile(r"v(\d{10})(\.full)?")
-_VERSION = "_version"
-_DELETED = "_deleted"
+logger = logging.getLogger(__name__)
+
+_VERSION_FOLDER = re.compile(r"v(\d{10})")
 
 
 class VersionedTable:
-    """What all result tables share: a path, a schema in DDL form, and numbered versions."""
+    """What all result tables share: a path, a schema in DDL form, and numbered versions.
+
+    With `partition_by`, each version has a subfolder per value, which filters can skip.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition_by = partition_by
         self._fields = StructType.fromDDL(schema).fields
         self.columns = [field.name for field in self._fields]
 
     def versions(self) -> list[int]:
         """Numbers of the committed versions, ascending."""
-        return sorted(set(self._folders().values()))
+        matches = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path))
+        return [int(match[1]) for match in matches if match]
 
     def next_version(self) -> int:
         """The number that a write without a number of its own will get."""
@@ -56,30 +60,32 @@ class VersionedTable:
         version = self.next_version() if version is None else version
         self._commit(self._conform(rows), self.version_path(version))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._fields])
+    def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        casts = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields]
+        return rows.selectExpr(*casts, *extra)
 
     def _commit(self, rows: DataFrame, target: str) -> None:
         if not filesystem.exists(self.spark, target):
             pending = filesystem.pending_path(self.path)
-            rows.write.parquet(pending)
-            filesystem.publish(self.spark, pending, target)
-
-    def _folders(self) -> dict[str, int]:
-        matches = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path))
-        return {f"{self.path}/{match[0]}": int(match[1]) for match in matches if match}
+            rows.write.parquet(pending, partitionBy=list(self.partition_by))
+            _publish(self.spark, pending, target)
 
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*folders)
+        # Without this option Spark refuses partitions that lie below more than one version.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        rows = reader.parquet(*folders)
         return rows if folders else rows.limit(0)
 
+    def _read_versions(self, versions: Sequence[int]) -> DataFrame:
+        return self._scan([self.version_path(version) for version in versions], self.schema)
+
 
 class SnapshotTable(VersionedTable):
     """Every version replaces the one before, so rerunning a batch job repeats no rows."""
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        return self._scan(list(self._folders())[-1:], self.schema)
+        return self._read_versions(self.versions()[-1:])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store `rows` and return them as read back from the table."""
@@ -92,97 +98,11 @@ class AppendTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The rows of all versions."""
-        return self._scan(list(self._folders()), self.schema)
+        return self._read_versions(self.versions())
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version added."""
-        return self._scan([self.version_path(version)], self.schema)
-
-
-class KeyedTable(VersionedTable):
-    """One row per key. A version holds only the rows that it inserts, replaces or deletes.
-
-    The cost of a write thus follows the change, not the table. After `compact_after` versions the
-    merged rows are written once more as ``v<number>.full``; readers start from the latest such
-    folder and need nothing older.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        compact_after: int = 64,
-    ):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        self.compact_after = compact_after
-        self._stored_schema = f"{schema}, {_DELETED} boolean, {_VERSION} bigint"
-
-    def write(
-        self, rows: DataFrame, version: int | None = None, deleted: DataFrame | None = None
-    ) -> None:
-        """Insert or replace `rows` and remove the `deleted` rows. No key may come twice."""
-        version = self.next_version() if version is None else version
-        changes = self._mark(rows, version, deleted=False)
-        if deleted is not None:
-            changes = changes.unionByName(self._mark(deleted, version, deleted=True))
-        self._commit(changes, self.version_path(version))
-        if len(self._live_folders(version + 1)) > self.compact_after:
-            merged = self._mark(self.read(before=version + 1), version, deleted=False)
-            self._commit(merged.orderBy(*self.key), f"{self.version_path(version)}.full")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was written."""
-        folders = self._live_folders(before)
-        rows = self._scan(folders[:1], self._stored_schema)
-        if len(folders) > 1:
-            changes = self._scan(folders[1:], self._stored_schema)
-            untouched = rows.join(changes, same_key(rows, changes, self.key), "left_anti")
-            rows = untouched.unionByName(self._latest(changes))
-        return self._present(rows)
-
-    def read_version(self, version: int) -> DataFrame:
-        """The rows that one version inserted or replaced."""
-        return self._present(self._scan([self.version_path(version)], self._stored_schema))
-
-    def lookup(
-        self, keys: DataFrame, before: int | None = None, where: Column | None = None
-    ) -> DataFrame:
-        """The rows that match `keys`, a cached frame with some or all of the key columns.
-
-        Other rows are dropped at the scan, before versions are merged: Parquet skips what lies
-        outside the range of the keys, and only matches are shuffled. `where` narrows the scan
-        further; once it holds for a row it must hold for all later versions of that row.
-        """
-        folders = self._live_folders(before)
-        rows = self._scan(folders, self._stored_schema)
-        if where is not None:
-            rows = rows.where(where)
-        if folders:
-            rows = rows.where(_within_range_of(keys))
-            rows = rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
-        return self._present(self._latest(rows) if len(folders) > 1 else rows)
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        folders = [
-            folder
-            for folder, version in self._folders().items()
-            if before is None or version < before
-        ]
-        compacted = [index for index, folder in enumerate(folders) if folder.endswith(".full")]
-        return folders[max(compacted, default=0) :]
-
-    def _mark(self, rows: DataFrame, version: int, deleted: bool) -> DataFrame:
-        marks = {_DELETED: F.lit(deleted), _VERSION: F.lit(version).cast("bigint")}
-        return self._conform(rows).withColumns(marks)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.key, [F.desc(_VERSION)])
-
-    def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_DELETED)).select(*self.columns)
+        return self._read_versions([version])
 
 
 def write_routed(rows: DataFrame, routes: Mapping[SnapshotTable, Column]) -> None:
@@ -193,30 +113,22 @@ def write_routed(rows: DataFrame, routes: Mapping[SnapshotTable, Column]) -> Non
     """
     spark = rows.sparkSession
     tables = list(routes)
-    users: dict[str, list[int]] = {}
+    users: dict[str, list[str]] = {}
     for number, table in enumerate(tables):
         for name in table.columns:
-            users.setdefault(name, []).append(number)
+            users.setdefault(name, []).append(str(number))
 
     route = F.coalesce(*[F.when(routes[table], number) for number, table in enumerate(tables)])
-    values = [F.when(F.col("route").isin(users[name]), F.col(name)).alias(name) for name in users]
-    routed = rows.withColumn("route", route).dropna(subset="route").select("route", *values)
+    values = [f"if(route IN ({', '.join(users[name])}), {name}, NULL) AS {name}" for name in users]
+    routed = rows.withColumn("route", route).dropna(subset="route").selectExpr("route", *values)
     pending = filesystem.make_temporary_folder(spark, tables[0].path, "_pending")
     routed.write.partitionBy("route").parquet(f"{pending}/rows")
     for number, table in enumerate(tables):
         part = f"{pending}/rows/route={number}"
         filesystem.make_folder(spark, part)
-        filesystem.publish(spark, part, table.version_path(table.next_version()))
-
-
-def _within_range_of(keys: DataFrame) -> Column:
-    """A filter on constants, which the scan can use, that every row of `keys` passes."""
-    ends = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns]
-    ranges = zip(keys.schema.fields, keys.agg(*ends).first())
-    return reduce(
-        and_,
-        [
-            F.col(field.name).between(*[F.lit(end).cast(field.dataType) for end in low_and_high])
-            for field, low_and_high in ranges
-        ],
-    )
+        _publish(spark, part, table.version_path(table.next_version()))
+
+
+def _publish(spark: SparkSession, pending: str, target: str) -> None:
+    filesystem.publish(spark, pending, target)
+    logger.info("wrote %s", target)

@@ -6,10 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txflow.settings import SHARED_FOLDER
 from txflow.storage import filesystem
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder below the cluster's shared folder, which lasts as long as the application."""
@@ -40,9 +39,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")

@@ -16,7 +16,7 @@ from txflow.functions.numbers import is_finite
 from txflow.operators.joins import with_keys
 from txflow.records.cards import last_per_number, superseding, transactions
 from txflow.sources.topics import Topic
-from txflow.storage.tables import KeyedTable
+from txflow.storage.keyed import KeyedTable
 from txflow.storage.workspace import cached
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 

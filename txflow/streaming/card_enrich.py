@@ -1,7 +1,5 @@
 """Forwarding card transactions from topic to topic with their amounts raised."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,25 +77,19 @@ def reconcile(received: DataFrame, forwarded: DataFrame, quarantined: DataFrame)
     If nothing was lost or repeated, received = forwarded + quarantined. Outputs are traced to
     their date by `message_id`; any that match no received message show under a null date.
     """
+    dates = received.select("message_id", F.to_date("arrived_at").alias("arrival_date"))
     raised = F.split_part(F.col("msg_value"), F.lit(","), F.lit(3)).try_cast("double")
-    sightings = [
-        received.select("message_id", _mark("received"), F.to_date("arrived_at").alias("date")),
-        forwarded.select("message_id", _mark("forwarded"), raised.alias("amount")),
-        quarantined.select("message_id", _mark("quarantined")),
-    ]
+    outputs = forwarded.select("message_id", _mark("forwarded"), raised.alias("amount")).unionByName(
+        quarantined.select("message_id", _mark("quarantined")), allowMissingColumns=True
+    )
     places = ["received", "forwarded", "quarantined"]
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sightings)
-        .groupBy("message_id")
-        .agg(
-            F.max("date").alias("arrival_date"),
-            *[F.count_if(F.col("place") == place).alias(place) for place in places],
-            F.sum(finite("amount")).alias("amount"),
-        )
+        outputs.join(dates, "message_id", "left")
+        .unionByName(dates.select("*", _mark("received")), allowMissingColumns=True)
         .groupBy("arrival_date")
         .agg(
-            *[F.sum(place).alias(place) for place in places],
-            sum_or_zero("amount").alias("forwarded_amount"),
+            *[F.count_if(F.col("place") == place).alias(place) for place in places],
+            sum_or_zero(finite("amount")).alias("forwarded_amount"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txflow.operators.frequent import heavy_item_lists
 from txflow.sources.topics import Topic
-from txflow.storage.tables import KeyedTable
+from txflow.storage.keyed import KeyedTable
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 from txflow.streaming.sinks import into
 

@@ -8,7 +8,8 @@ from txflow.functions.clock import hour_start, minutes
 from txflow.functions.numbers import is_finite, sum_or_zero
 from txflow.records.cards import timed_transactions
 from txflow.sources.topics import MESSAGE_SCHEMA, Topic
-from txflow.storage.tables import AppendTable, KeyedTable
+from txflow.storage.keyed import KeyedTable
+from txflow.storage.tables import AppendTable
 from txflow.storage.workspace import cached
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 from txflow.streaming.sinks import add_to

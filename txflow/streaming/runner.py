@@ -1,23 +1,26 @@
 """Starting streaming queries and waiting for them."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from txflow.settings import temporary_defaults
+
 logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 # State that grows with the data belongs on disk, and only its changes in the checkpoint.
+# Counting its rows would cost a lookup for every write.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 1
 
@@ -57,7 +60,7 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=schedule.commit_interval)
-    with _session_defaults(rows.sparkSession, _STATE_STORE_DEFAULTS):
+    with temporary_defaults(rows.sparkSession, _STATE_STORE_DEFAULTS):
         return writer.start()
 
 
@@ -77,28 +80,21 @@ def follow(*queries: StreamingQuery) -> None:
 
 
 def _log_batches(query: StreamingQuery, after: int) -> int:
-    for progress in query.recentProgress:
-        if progress.batchId > after and progress.numInputRows:
+    """Log the batches that ran after a batch id, and return the last id logged."""
+    latest = query.lastProgress
+    if latest is None or latest.batchId <= after:
+        return after
+    # Fetching the history is slow, so it is done only if batches came faster than the polls.
+    for progress in [latest] if latest.batchId == after + 1 else query.recentProgress:
+        if progress.batchId > after and "addBatch" in progress.durationMs:
             after = progress.batchId
             counters = [row.asDict() for row in progress.observedMetrics.values()]
             logger.info(
-                "%s: batch %d processed %d rows %s",
+                "%s: batch %d processed %d rows in %d ms %s",
                 query.name,
                 progress.batchId,
                 progress.numInputRows,
+                progress.batchDuration,
                 counters or "",
             )
     return after
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

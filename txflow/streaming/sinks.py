@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txflow.storage.tables import KeyedTable, VersionedTable
+from txflow.storage.keyed import KeyedTable
+from txflow.storage.tables import VersionedTable
 from txflow.storage.workspace import cached
 from txflow.streaming.runner import BatchHandler
 

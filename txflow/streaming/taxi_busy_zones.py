@@ -8,7 +8,7 @@ from txflow.operators.count_min import COUNTER_KEY, COUNTER_SCHEMA, CountMin, sk
 from txflow.operators.ranking import top_per_group
 from txflow.records.trips import trips
 from txflow.sources.lines import LandingFolder
-from txflow.storage.tables import KeyedTable
+from txflow.storage.keyed import KeyedTable
 from txflow.storage.workspace import cached
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 from txflow.streaming.sinks import add_to

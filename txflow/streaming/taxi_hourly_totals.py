@@ -8,7 +8,7 @@ from txflow.functions.clock import hour_start
 from txflow.functions.numbers import is_finite
 from txflow.records.trips import trips
 from txflow.sources.lines import LandingFolder
-from txflow.storage.tables import KeyedTable
+from txflow.storage.keyed import KeyedTable
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 from txflow.streaming.sinks import into
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txflow.plans.text.words import word_occurrences
-from txflow.storage.tables import KeyedTable
+from txflow.storage.keyed import KeyedTable
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 from txflow.streaming.sinks import into
 
