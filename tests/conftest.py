@@ -1,5 +1,7 @@
 """Fixtures: one Spark session, temporary settings, and folders of made-up tables."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from tests import made_up
@@ -17,19 +19,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    previous = {}
-
-    def apply(changes):
-        for name, value in changes.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(settings.applied(spark, values))
 
 
 @pytest.fixture

@@ -10,6 +10,7 @@ from tests.made_up import trip_line
 from tests.support import assert_rows, assert_sketch_estimates, power_iteration, run_sql, write_files
 from txflow.plans.taxi import loads, queries
 from txflow.plans.taxi.backfill import backfill_hourly
+from txflow.plans.taxi.route_sketches import RouteSketches, routes_by_month
 from txflow.plans.taxi.store import TripStore
 
 TABLES = ["sf0.1", "odd", "hostile"]
@@ -85,6 +86,23 @@ def test_a_backfill_replaces_its_dates_and_leaves_the_others(spark, tmp_path):
     )
 
 
+def test_sketching_a_day_again_replaces_only_that_day(spark, tmp_path):
+    def trips(*rows):
+        schema = "pickup_time timestamp_ntz, pu_location_id int, do_location_id int"
+        return spark.createDataFrame([(datetime(2024, 3, day), 7, to) for day, to in rows], schema)
+
+    sketches = RouteSketches(spark, str(tmp_path))
+    first = trips((1, 8), (2, 8), (2, 9), (3, 8))
+    sketches.write_days(first)
+    sketches.write_days(trips((1, 9), (2, 8), (2, 8)), date(2024, 3, 2), date(2024, 3, 2))
+
+    march = date(2024, 3, 1)
+    estimates = sketches.estimate_months(routes_by_month(first))
+    assert_rows(estimates, [(march, 7, 8, 4, 4), (march, 7, 9, 0, 4)])
+    with pytest.raises(ValueError, match="another max_error"):
+        RouteSketches(spark, str(tmp_path), max_error=0.1)
+
+
 @pytest.mark.parametrize("tables", TABLES)
 def test_route_estimates_from_merged_days(spark, folder_of, tables):
     routes = """

@@ -35,11 +35,15 @@ def test_kafka_options(spark):
 
 def test_kafka_records_become_messages(spark):
     taken = datetime(2024, 3, 10, 2, 30)
+    record = (None, "\xe9".encode(), 3, 2, taken.replace(tzinfo=UTC))
+    headers = [None, [("trace", b"7")], [("message_id", b"x")], [("a", None), ("message_id", b"12")]]
     records = spark.createDataFrame(
-        [(None, "\xe9".encode(), 3, 2, taken.replace(tzinfo=UTC))],
-        "key binary, value binary, partition int, offset bigint, timestamp timestamp",
+        [(*record, header) for header in headers],
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
+        "headers array<struct<key: string, value: binary>>",
     )
-    assert_rows(from_kafka(records), [(2 * 65536 + 3, None, "\xe9", taken)])
+    ids = [2 * 65536 + 3] * 3 + [12]
+    assert_rows(from_kafka(records), [(message_id, None, "\xe9", taken) for message_id in ids])
 
 
 def test_messages_become_kafka_records_with_their_id_as_a_header(spark):

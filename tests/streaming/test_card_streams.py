@@ -10,6 +10,7 @@ import pytest
 from tests import made_up
 from tests.support import assert_heavy_items, assert_matches_sql, assert_rows
 from txflow.equivalent_sql import equivalent_sql
+from txflow.plans.cards.ledger import Ledger
 from txflow.plans.cards.queries import card_reject_quarantine
 from txflow.sources.tables import read_table
 from txflow.sources.topics import MESSAGE_SCHEMA, FolderTopic
@@ -20,6 +21,7 @@ from txflow.streaming import (
     card_enrich,
     card_hot_keys,
     card_hourly_totals,
+    card_ledger,
     card_sessions,
     card_velocity,
     queries,
@@ -108,6 +110,26 @@ def test_no_alert_is_lost_or_repeated(spark, folder_of, topic, output, run_in_th
     assert_matches_sql(card_alerts.read(spark, output), folder, statement)
 
 
+def test_the_streamed_ledger_equals_one_merge(spark, folder_of, topic, output, send, monkeypatch):
+    folder, messages = folder_of("hostile"), made_up.tables()["card_messages"]
+    booked = read_table(spark, folder, "card_ledger")
+    start = partial(card_ledger.start, spark, topic, output, UNTIL_CAUGHT_UP, booked)
+    merge = Ledger.merge
+
+    def merge_and_crash(ledger, batch):
+        merge(ledger, batch)
+        raise InterruptedError("crashed on purpose")
+
+    send(messages[0::2])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed on purpose"):
+        patch.setattr(Ledger, "merge", merge_and_crash)
+        follow(start())
+    send(messages[1::2])
+    follow(start())
+    statement = equivalent_sql(queries.card_ledger_stream)
+    assert_matches_sql(card_ledger.read(spark, output), folder, statement)
+
+
 def test_every_message_ends_in_one_output_once(spark, folder_of, topic, output, run_in_three_parts):
     folder, sink = folder_of("hostile"), FolderTopic(f"{output}/enriched")
     run_in_three_parts(lambda: card_enrich.start(spark, topic, sink, output, "app", UNTIL_CAUGHT_UP))

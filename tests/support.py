@@ -22,6 +22,7 @@ def start_session(shared_folder: Path) -> SparkSession:
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(shared_folder))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )

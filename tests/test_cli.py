@@ -14,6 +14,8 @@ from txflow.cli import build_parser
 
 CARDS = "--source {tables}/card_messages.parquet"
 STREAM = "--output {out} --until-caught-up"
+FORWARDING = f"{CARDS} --sink {{out}} --state {{out}}-state"
+ENRICH = f"stream-card-enrich {FORWARDING} --until-caught-up"
 
 # Arguments of each command, and what it must print or, below the output folder, write.
 PRINTING = {
@@ -33,9 +35,11 @@ PRINTING = {
     "preview --input {taxi} --lines 1": "VendorID",
     "greet Ann 'Bartholomew of the long name'": "Hello, Bartholomew of the long name!",
     "query typed_sums --data-dir {tables}": "salary_sum",
+    "query top_chars --data-dir {tables} --set count=99 --rows 99": "128512",
 }
 WRITING = {
-    f"stream-card-enrich {CARDS} --sink {{out}} --state {{out}}-state --until-caught-up": "delivery-*",
+    ENRICH: "delivery-*",
+    f"stream-card-ledger {CARDS} --start-from {{ledger}} {STREAM}": "ledger/v*1",
     f"stream-card-dedup {CARDS} {STREAM}": "records/v*",
     f"stream-card-hourly-totals {CARDS} {STREAM}": "late/v*",
     f"stream-card-account-totals {CARDS} {STREAM}": "totals/v*",
@@ -81,6 +85,40 @@ def test_command_writes(run, tmp_path, line):
     assert list(tmp_path.glob(f"out/{WRITING[line]}/*.parquet"))
 
 
+@pytest.mark.parametrize(
+    ("job", "question", "answer"),
+    [
+        ("word-sketch --input {retail} --output {out}", "word-lookup --input {out} JAN", "|jan|1|6|"),
+        (
+            "taxi-merge --input {taxi} --output {out}; taxi-route-sketches --input {out} --output {out}",
+            "taxi-route-lookup --input {out} --month 2024-03-31 --route 7 9",
+            "|2024-03-01|7|9|1|1|",
+        ),
+        (ENRICH, f"audit-card-enrich {FORWARDING}", "|2024-03-09|"),
+        (f"stream-word-counts --input {{taxi}} {STREAM}", "export word-counts --input {out}", "|n|1|"),
+    ],
+    ids=["word-lookup", "taxi-route-lookup", "audit-card-enrich", "export"],
+)
+def test_command_reads_what_another_wrote(run, capsys, job, question, answer):
+    for line in [*job.split(";"), question]:
+        run(line)
+    assert answer in capsys.readouterr().out.replace(" ", "")
+
+
+def test_superseded_lists_folders_and_leaves_them(run, capsys, tmp_path):
+    names = ["v0000000000", "v0000000001", "v0000000000-0000000001", "v0000000002"]
+    for name in names:
+        (tmp_path / "out" / name).mkdir(parents=True)
+    run("superseded {out}")
+    assert [Path(line).name for line in capsys.readouterr().out.split()] == names[:2]
+    assert len(list(tmp_path.glob("out/*"))) == len(names)
+
+
+def test_an_unknown_parameter_is_refused_with_the_known_ones(run):
+    with pytest.raises(SystemExit, match="pass_mark"):
+        run("query credit_check --data-dir {tables} --set mark=1")
+
+
 def test_the_package_runs_as_a_program():
     finished = subprocess.run(
         [sys.executable, "-m", "txflow", "greet", "Ann"],

@@ -6,7 +6,7 @@ import signal
 import sys
 from collections.abc import Sequence
 
-from txflow.cli import batch, streams
+from txflow.cli import batch, inspection, sketches, streams
 from txflow.session import get_session
 
 
@@ -14,8 +14,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Parsed arguments carry their job as `run`."""
     parser = argparse.ArgumentParser(prog="txflow", description="Run a txflow job on Spark.")
     subparsers = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for commands in (batch.command, streams.command):
-        commands.add_to(subparsers)
+    for module in (batch, sketches, streams, inspection):
+        module.command.add_to(subparsers)
     return parser
 
 

@@ -1,32 +1,24 @@
-"""Subcommands for the batch jobs."""
+"""Subcommands for the batch jobs that load, merge and publish."""
 
 from argparse import Namespace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txflow.catalog import all_queries
-from txflow.cli.commands import INPUT, OUTPUT, Commands, option
+from txflow.cli.commands import DATES, INPUT, OUTPUT, ROWS, START_FROM, Commands, option, show
 from txflow.plans.cards import loads as card_loads
 from txflow.plans.cards.ledger import Ledger
-from txflow.plans.files import reports as file_reports
-from txflow.plans.registers import employees
 from txflow.plans.retail import loads as retail_loads
 from txflow.plans.retail.refresh import MonthlySummary
 from txflow.plans.statuses import publish
 from txflow.plans.taxi import loads as taxi_loads
 from txflow.plans.taxi.backfill import backfill_hourly
-from txflow.plans.taxi.store import TripStore
+from txflow.plans.taxi.store import TripStore, read_trips
 from txflow.plans.text.words import count_text_files
 from txflow.records import HIGH_VALUE_THRESHOLD
-from txflow.sources.lines import read_lines
 from txflow.sources.topics import open_topic
 
 command = Commands()
 
-ROWS = option("--rows", "most rows to show", type=int, default=50)
-START_FROM = option("--start-from", "Parquet table of the rows that a new output starts with")
-
 
 @command(INPUT, OUTPUT)
 def word_count(spark: SparkSession, args: Namespace) -> None:
@@ -80,7 +72,7 @@ def retail_monthly_refresh(spark: SparkSession, args: Namespace) -> None:
     if args.start_from:
         summary.start_from(spark.read.parquet(args.start_from))
     summary.add_files(args.input)
-    summary.read().orderBy("month_start", ascending=False).show(args.rows, truncate=False)
+    show(summary.read().orderBy("month_start", ascending=False), args)
 
 
 @command(INPUT, OUTPUT)
@@ -104,18 +96,13 @@ def taxi_merge(spark: SparkSession, args: Namespace) -> None:
     store = TripStore(spark, args.output)
     if args.start_from:
         store.start_from(spark.read.parquet(args.start_from))
-    store.merge(args.input).orderBy("pickup_date", ascending=False).show(args.rows, truncate=False)
+    show(store.merge(args.input).orderBy("pickup_date", ascending=False), args)
 
 
-@command(
-    INPUT,
-    OUTPUT,
-    option("--first-date", "first date to rebuild, as yyyy-mm-dd", type=date.fromisoformat),
-    option("--last-date", "last date to rebuild, as yyyy-mm-dd", type=date.fromisoformat),
-)
+@command(INPUT, OUTPUT, *DATES)
 def taxi_backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild hourly trips and revenue per zone from a Parquet table of stored trips."""
-    trips = spark.read.parquet(args.input, recursiveFileLookup=True)
+    """Rebuild hourly trips and revenue per zone from stored trips."""
+    trips = read_trips(spark, args.input)
     _print_counts(zone_hours=backfill_hourly(trips, args.output, args.first_date, args.last_date))
 
 
@@ -128,49 +115,7 @@ def taxi_backfill(spark: SparkSession, args: Namespace) -> None:
 def publish_statuses(spark: SparkSession, args: Namespace) -> None:
     """Send the statuses of a Parquet table of events to a topic and count what it holds."""
     topic = publish.publish_statuses(spark.read.parquet(args.input), args.broker, args.topic)
-    publish.count_statuses(spark, topic).show(args.rows, truncate=False)
-
-
-@command(option("paths", "text files", nargs="+"))
-def count_characters(spark: SparkSession, args: Namespace) -> None:
-    """Count the lines and characters of text files, reporting those that are missing."""
-    file_reports.count_characters(spark, args.paths).show(len(args.paths), truncate=False)
-
-
-@command(INPUT, option("--lines", "lines per file", type=int, default=5), ROWS)
-def preview(spark: SparkSession, args: Namespace) -> None:
-    """Show the first lines of every file."""
-    lines = file_reports.first_lines(read_lines(spark, args.input), args.lines)
-    lines.orderBy("file_name", "place").show(args.rows, truncate=False)
-
-
-@command(
-    option("names", "names to greet", nargs="*"),
-    option("--input", "Parquet table of employees to greet instead"),
-    ROWS,
-)
-def greet(spark: SparkSession, args: Namespace) -> None:
-    """Greet every name: the smallest job with which to try out a cluster."""
-    if args.input:
-        people = spark.read.parquet(args.input)
-    else:
-        people = spark.createDataFrame([(name,) for name in args.names], "employee_name string")
-    employees.greet(people).show(args.rows, truncate=False)
-
-
-@command(
-    option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="NAME"),
-    option("--data-dir", "folder of Parquet tables", required=True),
-    option("--output", "new Parquet folder for the whole result"),
-    ROWS,
-)
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a data folder, and show or store its result."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    show(publish.count_statuses(spark, topic), args)
 
 
 def _print_counts(**outputs: DataFrame) -> None:

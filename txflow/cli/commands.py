@@ -1,10 +1,11 @@
 """Declaring subcommands beside the functions that run them."""
 
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable
+from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, Namespace], None]
 Option = tuple[str, dict[str, Any]]
@@ -19,6 +20,31 @@ def option(flag: str, description: str, **settings: Any) -> Option:
 
 INPUT = option("--input", "file or folder to read", required=True)
 OUTPUT = option("--output", "folder to write to", required=True)
+ROWS = option("--rows", "most rows to show", type=int, default=50)
+START_FROM = option("--start-from", "Parquet table of the rows that a new output starts with")
+DATES = (
+    option("--first-date", "first date to rebuild, as yyyy-mm-dd", type=date.fromisoformat),
+    option("--last-date", "last date to rebuild, as yyyy-mm-dd", type=date.fromisoformat),
+)
+
+
+def max_error(default: float) -> Option:
+    """The option that sizes a sketch."""
+    description = "allowed overcount as a share of all occurrences"
+    return option("--max-error", description, type=float, default=default)
+
+
+def name_and_value(text: str) -> tuple[str, str]:
+    """Read the argument of an option that is written ``name=value``."""
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError(f"expected name=value, not {text}")
+    return name, value
+
+
+def show(rows: DataFrame, args: Namespace) -> None:
+    """Print as many rows as ``--rows`` allows, with no value cut short."""
+    rows.show(args.rows, truncate=False)
 
 
 class Commands:

@@ -4,8 +4,19 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from txflow.cli.commands import INPUT, OUTPUT, Commands, option
+from txflow.cli.commands import (
+    INPUT,
+    OUTPUT,
+    ROWS,
+    START_FROM,
+    Commands,
+    max_error,
+    name_and_value,
+    option,
+    show,
+)
 from txflow.sources.lines import LandingFolder
+from txflow.sources.tables import DEFAULT_FILES_PER_BATCH
 from txflow.sources.topics import Topic, open_topic
 from txflow.streaming import (
     card_account_totals,
@@ -14,6 +25,7 @@ from txflow.streaming import (
     card_enrich,
     card_hot_keys,
     card_hourly_totals,
+    card_ledger,
     card_sessions,
     card_velocity,
     taxi_busy_zones,
@@ -31,23 +43,44 @@ SCHEDULE = (
 )
 SOURCE = (
     option("--source", "kafka://host:port/topic, or a folder of messages", required=True),
-    option("--kafka", "Kafka client property; may be repeated", action="append", metavar="K=V"),
+    option("--kafka", "Kafka client property", action="append", type=name_and_value, metavar="K=V"),
 )
-
-
-@command(
+LANDING = (
+    INPUT,
+    option("--files-per-batch", "most files in a batch", type=int, default=DEFAULT_FILES_PER_BATCH),
+)
+FORWARDING = (
     *SOURCE,
     option("--sink", "topic to publish to", required=True),
     option("--state", "folder for progress and quarantine", required=True),
     option("--application-id", "name to resume by", default=card_enrich.DEFAULT_APPLICATION_ID),
-    *SCHEDULE,
 )
+
+
+@command(*FORWARDING, *SCHEDULE)
 def stream_card_enrich(spark: SparkSession, args: Namespace) -> None:
     """Forward card transactions to another topic with their amounts raised by a tenth."""
     source, sink = _topic(args.source, args), _topic(args.sink, args)
     follow(card_enrich.start(spark, source, sink, args.state, args.application_id, _schedule(args)))
 
 
+@command(*FORWARDING, ROWS)
+def audit_card_enrich(spark: SparkSession, args: Namespace) -> None:
+    """Set the messages received per day beside those that were forwarded and quarantined."""
+    received, forwarded = (_topic(address, args).read(spark) for address in (args.source, args.sink))
+    quarantined = card_enrich.read_quarantine(spark, args.state, args.application_id)
+    days = card_enrich.reconcile(received, forwarded, quarantined)
+    show(days.orderBy("arrival_date", ascending=False), args)
+
+
+@command(*SOURCE, OUTPUT, START_FROM, *SCHEDULE)
+def stream_card_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Merge new and corrected transactions into the stored ledger as they arrive."""
+    booked = spark.read.parquet(args.start_from) if args.start_from else None
+    source = _topic(args.source, args)
+    follow(card_ledger.start(spark, source, args.output, _schedule(args), booked))
+
+
 @command(*SOURCE, OUTPUT, *SCHEDULE)
 def stream_card_dedup(spark: SparkSession, args: Namespace) -> None:
     """Write each card record once."""
@@ -92,40 +125,39 @@ def stream_card_hot_keys(spark: SparkSession, args: Namespace) -> None:
     follow(card_hot_keys.start(spark, _topic(args.source, args), args.output, _schedule(args)))
 
 
-@command(INPUT, OUTPUT, *SCHEDULE)
+@command(*LANDING, OUTPUT, *SCHEDULE)
 def stream_taxi_hourly_totals(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of trip files and keep hourly totals that late trips revise."""
-    follow(taxi_hourly_totals.start(spark, LandingFolder(args.input), args.output, _schedule(args)))
+    follow(taxi_hourly_totals.start(spark, _landing(args), args.output, _schedule(args)))
 
 
-@command(INPUT, OUTPUT, option("--delay-minutes", "watermark", type=int, default=10), *SCHEDULE)
+@command(*LANDING, OUTPUT, option("--delay-minutes", "watermark", type=int, default=10), *SCHEDULE)
 def stream_taxi_closed_hours(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of trip files and emit each hour's totals once."""
-    source, schedule = LandingFolder(args.input), _schedule(args)
+    source, schedule = _landing(args), _schedule(args)
     follow(*taxi_closed_hours.start(spark, source, args.output, schedule, args.delay_minutes))
 
 
-@command(
-    INPUT,
-    OUTPUT,
-    option("--max-error", "allowed overcount as a share of the day", type=float, default=0.01),
-    *SCHEDULE,
-)
+@command(*LANDING, OUTPUT, max_error(0.01), *SCHEDULE)
 def stream_taxi_busy_zones(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of trip files and estimate each day's busiest pickup zones."""
-    source = LandingFolder(args.input)
+    source = _landing(args)
     follow(taxi_busy_zones.start(spark, source, args.output, _schedule(args), args.max_error))
 
 
-@command(INPUT, OUTPUT, *SCHEDULE)
+@command(*LANDING, OUTPUT, *SCHEDULE)
 def stream_word_counts(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of text files and publish the word counts that change."""
-    texts = LandingFolder(args.input).stream(spark).withColumnRenamed("line_text", "text")
+    texts = _landing(args).stream(spark).withColumnRenamed("line_text", "text")
     follow(word_counts.start(texts, args.output, _schedule(args)))
 
 
 def _topic(address: str, args: Namespace) -> Topic:
-    return open_topic(address, dict(setting.split("=", 1) for setting in args.kafka or []))
+    return open_topic(address, dict(args.kafka or []))
+
+
+def _landing(args: Namespace) -> LandingFolder:
+    return LandingFolder(args.input, args.files_per_batch)
 
 
 def _schedule(args: Namespace) -> Schedule:

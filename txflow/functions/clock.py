@@ -4,7 +4,7 @@
 into a daylight saving gap. The expressions here never do.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,19 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def on_dates(time: Column, first_date: date | None, last_date: date | None) -> Column:
+    """Whether a date or clock time lies within the dates, both included; None leaves an end open.
+
+    The column itself is compared with constants, so that the filter reaches the scan.
+    """
+    condition = time.isNotNull()
+    if first_date:
+        condition &= time >= midnight(first_date)
+    if last_date:
+        condition &= time < midnight(last_date + timedelta(days=1))
+    return condition
+
+
 def slot_start(time: Column, slot_minutes: int) -> Column:
     """Start of the slot that holds `time` when each day is cut into slots from midnight."""
     minute_of_day = F.hour(time) * 60 + F.minute(time)

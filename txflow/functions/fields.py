@@ -23,9 +23,11 @@ _HEXADECIMAL = r"0[xX](?:\p{XDigit}++\.?\p{XDigit}*+|\.\p{XDigit}++)[pP][+-]?\d+
 NUMBER = rf"[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)"
 ISO_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 TIME_OF_DAY = r"\d\d:\d\d:\d\d"
-RETAIL_DATE = r"\d\d-[A-Za-z]{3}-\d\d"
 
-_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+_LEAP_YEAR = "(?:[02468][048]|[13579][26])"
+_NO_SUCH_DAY = f"00|31-(?:feb|apr|jun|sep|nov)|30-feb|29-feb-(?!{_LEAP_YEAR})"
+_RETAIL_DATE = rf"(?i)(?!{_NO_SUCH_DAY})(?:[0-2]\d|3[01])-(?:{'|'.join(_MONTHS)})-\d\d"
 _PADDING_CHARACTERS = "".join(chr(code) for code in range(0x21))
 
 
@@ -69,6 +71,6 @@ def to_iso_time(text: Column) -> Column:
 
 def to_retail_date(text: Column) -> Column:
     """Read a real day of 2000-2099 written exactly ``dd-MMM-yy``, the month in any case."""
-    month = F.find_in_set(F.lower(text.substr(4, 3)), F.lit(_MONTH_NAMES)).cast("string")
-    iso_date = F.concat_ws("-", F.concat(F.lit("20"), text.substr(8, 2)), month, text.substr(1, 2))
-    return F.when(matches(text, RETAIL_DATE), iso_date.try_cast("date"))
+    day, year = text.substr(1, 2).try_cast("int"), text.substr(8, 2).try_cast("int") + 2000
+    month = F.find_in_set(F.lower(text.substr(4, 3)), F.lit(",".join(_MONTHS)))
+    return F.when(matches(text, _RETAIL_DATE), F.make_date(year, month, day))

@@ -39,6 +39,11 @@ class CountMin:
         shape = counters.select("width", "depth").first()
         return cls(*shape) if shape else None
 
+    def require_shape_of(self, counters: DataFrame) -> None:
+        """Refuse stored counters of another shape: merging with them would give nonsense."""
+        if CountMin.of(counters) not in (None, self):
+            raise ValueError("the stored sketches were built for another max_error")
+
     def build(self, counts: DataFrame, item: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Sketch rows that each stand for `count` occurrences of an item."""
         hits = counts.select(*by, "count", self._counters_of(item))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from txflow.operators.frequent import heavy_items
-from txflow.settings import broadcast_limit
+from txflow.settings import broadcast_limit, shuffle_partitions
 
 _HOT_KEY_SHARE = 0.001
 
@@ -56,8 +56,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
     hot_keys = heavy_items(facts, key, _HOT_KEY_SHARE, _HOT_KEY_SHARE / 2).collect()
     is_hot = F.col(key).isNull() | F.col(key).isin([row.item for row in hot_keys])
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, partitions).otherwise(1)
+    salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(repeated, [key, "_salt"], "left").drop("_salt")

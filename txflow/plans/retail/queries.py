@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txflow.plans.retail import loads, reports
 from txflow.plans.retail.refresh import MonthlySummary
 from txflow.plans.retail.segments import customer_segments
+from txflow.records import HIGH_VALUE_THRESHOLD
 from txflow.sources.tables import read_table, table_path
 from txflow.storage.workspace import work_folder
 
@@ -41,14 +42,18 @@ def retail_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
-def retail_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases above 100."""
-    return reports.high_value(_purchases(spark, data_dir))
+def retail_high_value(
+    spark: SparkSession, data_dir: str, threshold: float = HIGH_VALUE_THRESHOLD
+) -> DataFrame:
+    """The purchases above the high-value threshold."""
+    return reports.high_value(_purchases(spark, data_dir), threshold)
 
 
-def retail_high_value_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and sum of the purchases above 100."""
-    return reports.high_value_total(_purchases(spark, data_dir))
+def retail_high_value_total(
+    spark: SparkSession, data_dir: str, threshold: float = HIGH_VALUE_THRESHOLD
+) -> DataFrame:
+    """Number and sum of the purchases above the high-value threshold."""
+    return reports.high_value_total(_purchases(spark, data_dir), threshold)
 
 
 def retail_average_amount(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """The table of hourly trips and revenue per pickup zone, rebuilt from the stored trips."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txflow.functions.clock import hour_start, midnight
+from txflow.functions.clock import hour_start, on_dates
 from txflow.functions.numbers import finite, sum_or_zero
-from txflow.operators.joins import same_key
 from txflow.storage.keyed import KeyedTable
 
 HOURLY_SCHEMA = "hour_start timestamp_ntz, pu_location_id int, trips bigint, revenue double"
@@ -23,13 +22,11 @@ def backfill_hourly(
     """
     table = _zone_hours(stored.sparkSession, output)
     hours = (
-        stored.where(_on_dates("pickup_time", first_date, last_date))
+        stored.where(on_dates(F.col("pickup_time"), first_date, last_date))
         .groupBy(hour_start(F.col("pickup_time")).alias("hour_start"), "pu_location_id")
         .agg(F.count("*").alias("trips"), sum_or_zero(finite("total_amount")).alias("revenue"))
     )
-    earlier = table.read().where(_on_dates("hour_start", first_date, last_date))
-    unsupported = earlier.join(hours, same_key(earlier, hours, table.key), "left_anti")
-    table.write(hours, deleted=unsupported)
+    table.replace_where(on_dates(F.col("hour_start"), first_date, last_date), hours)
     return table.read()
 
 
@@ -41,13 +38,3 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 def _zone_hours(spark: SparkSession, output: str) -> KeyedTable:
     key = ["hour_start", "pu_location_id"]
     return KeyedTable(spark, f"{output}/zone_hours", HOURLY_SCHEMA, key)
-
-
-def _on_dates(time: str, first_date: date | None, last_date: date | None) -> Column:
-    """Compares the column itself with constants, so that the filter reaches the scan."""
-    condition = F.col(time).isNotNull()
-    if first_date:
-        condition &= F.col(time) >= midnight(first_date)
-    if last_date:
-        condition &= F.col(time) < midnight(last_date + timedelta(days=1))
-    return condition

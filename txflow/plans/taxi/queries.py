@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txflow.plans.taxi import loads, models, reports, route_sketches
+from txflow.plans.taxi import arrivals, loads, models, reports
 from txflow.plans.taxi.backfill import backfill_hourly
+from txflow.plans.taxi.route_sketches import RouteSketches, routes_by_month
 from txflow.plans.taxi.store import TripStore
 from txflow.sources.tables import read_table, table_path
 from txflow.storage.workspace import work_folder
@@ -29,6 +30,16 @@ def taxi_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.batch_totals(spark, feed, work_folder(spark, "taxi-totals")).totals
 
 
+def taxi_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue of the trip files per pickup hour, computed at once."""
+    return arrivals.hourly_totals(read_table(spark, data_dir, "taxi_lines"))
+
+
+def taxi_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and revenue that land later than ten minutes to a week after their hour."""
+    return arrivals.late_arrivals(read_table(spark, data_dir, "taxi_lines"))
+
+
 def taxi_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trip files into a copy of the stored trips and account for them per date."""
     store = TripStore(spark, work_folder(spark, "taxi-store"))
@@ -44,8 +55,9 @@ def taxi_zone_hourly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_route_sketch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily route sketches and estimate from them each route's trips per month."""
     trips = _trips(spark, data_dir)
-    sketches = route_sketches.write_daily_sketches(trips, work_folder(spark, "taxi-routes"))
-    return route_sketches.estimate_months(sketches, route_sketches.routes_by_month(trips))
+    sketches = RouteSketches(spark, work_folder(spark, "taxi-routes"))
+    sketches.write_days(trips)
+    return sketches.estimate_months(routes_by_month(trips))
 
 
 def taxi_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,54 @@
 """Route frequencies from one stored Count-Min sketch per day."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txflow.functions.clock import month_start
-from txflow.operators.count_min import COUNTER_SCHEMA, CountMin, merge_sketches, sketch_totals
+from txflow.functions.clock import month_start, on_dates
+from txflow.operators.count_min import (
+    COUNTER_KEY,
+    COUNTER_SCHEMA,
+    CountMin,
+    merge_sketches,
+    sketch_totals,
+)
 from txflow.plans.taxi.reports import ROUTE
-from txflow.storage.tables import SnapshotTable
+from txflow.storage.keyed import KeyedTable
 
 DEFAULT_ERROR = 0.001
 
 
-def write_daily_sketches(trips: DataFrame, output: str, max_error: float = DEFAULT_ERROR) -> DataFrame:
-    """Store a sketch per pickup date in ``<output>/route_sketches`` and return the counters."""
-    counts = _dated_routes(trips).groupBy("pickup_date", *ROUTE).count()
-    counters = CountMin.for_error(max_error).build(counts, ROUTE, by=["pickup_date"])
-    schema = f"pickup_date date, {COUNTER_SCHEMA}"
-    return SnapshotTable(trips.sparkSession, f"{output}/route_sketches", schema).replace(counters)
+class RouteSketches:
+    """The daily sketches in ``<folder>/route_sketches``, all built for one `max_error`."""
+
+    def __init__(self, spark: SparkSession, folder: str, max_error: float = DEFAULT_ERROR):
+        schema, key = f"pickup_date date, {COUNTER_SCHEMA}", ["pickup_date", *COUNTER_KEY]
+        self.table = KeyedTable(spark, f"{folder}/route_sketches", schema, key)
+        self.shape = CountMin.for_error(max_error)
+        self.shape.require_shape_of(self.table.read())
+
+    def write_days(
+        self, trips: DataFrame, first_date: date | None = None, last_date: date | None = None
+    ) -> None:
+        """Sketch the pickup dates given, both included, or all of them. Other days stay."""
+        chosen = trips.where(on_dates(F.col("pickup_time"), first_date, last_date))
+        counts = _dated_routes(chosen).groupBy("pickup_date", *ROUTE).count()
+        counters = self.shape.build(counts, ROUTE, by=["pickup_date"])
+        self.table.replace_where(on_dates(F.col("pickup_date"), first_date, last_date), counters)
+
+    def estimate_months(self, routes: DataFrame) -> DataFrame:
+        """Merge the days of each month and estimate the trips of the asked months and routes."""
+        month = ["month_start"]
+        days = _with_month(self.table.read())
+        # The calendar has 120,000 months, which bounds this broadcast.
+        totals = F.broadcast(sketch_totals(days, month))
+        return (
+            self.shape.estimate(merge_sketches(days, month), routes, ROUTE, month)
+            .join(totals, month, "left")
+            .fillna({"total": 0})
+            .withColumnsRenamed({"estimate": "estimated_trips", "total": "month_trips"})
+        )
 
 
 def routes_by_month(trips: DataFrame) -> DataFrame:
@@ -24,21 +56,6 @@ def routes_by_month(trips: DataFrame) -> DataFrame:
     return _with_month(_dated_routes(trips)).select("month_start", *ROUTE).distinct()
 
 
-def estimate_months(daily_sketches: DataFrame, routes: DataFrame) -> DataFrame:
-    """Merge the days of each month and estimate the trips of the asked months and routes."""
-    month = ["month_start"]
-    monthly = merge_sketches(_with_month(daily_sketches), month)
-    shape = CountMin.of(daily_sketches) or CountMin.for_error(DEFAULT_ERROR)
-    # The calendar has 120,000 months, which bounds this broadcast.
-    totals = F.broadcast(sketch_totals(monthly, month))
-    return (
-        shape.estimate(monthly, routes, ROUTE, month)
-        .join(totals, month, "left")
-        .fillna({"total": 0})
-        .withColumnsRenamed({"estimate": "estimated_trips", "total": "month_trips"})
-    )
-
-
 def _dated_routes(trips: DataFrame) -> DataFrame:
     return trips.select(F.col("pickup_time").cast("date").alias("pickup_date"), *ROUTE).dropna()
 

@@ -48,9 +48,11 @@ class TripStore:
         self.table.write(_with_unused_ids(new_trips, stored), version)
         return _merge_report(stored, self.table.read_version(version), offered)
 
-    def read(self) -> DataFrame:
-        """All stored trips."""
-        return self.table.read()
+
+def read_trips(spark: SparkSession, path: str) -> DataFrame:
+    """The trips of a `TripStore` folder, or else of a plain Parquet table."""
+    table = TripStore(spark, path).table
+    return table.read() if table.versions() else spark.read.parquet(path)
 
 
 def _stored_identities(stored: DataFrame, offered: DataFrame) -> DataFrame:

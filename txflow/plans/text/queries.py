@@ -13,19 +13,19 @@ def char_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return characters.char_counts(read_table(spark, data_dir, "documents"))
 
 
-def top_chars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent characters of all documents."""
-    return characters.top_chars(char_counts(spark, data_dir))
+def top_chars(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The most frequent characters of all documents."""
+    return characters.top_chars(char_counts(spark, data_dir), count)
 
 
-def top_chars_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most frequent characters of each document."""
-    return characters.top_chars_per_document(read_table_spread(spark, data_dir, "documents"))
+def top_chars_per_document(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The most frequent characters of each document."""
+    return characters.top_chars_per_document(read_table_spread(spark, data_dir, "documents"), count)
 
 
-def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most frequent words of each language."""
-    return top_words(read_table_spread(spark, data_dir, "documents"), "lang")
+def top_words_by_language(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """The most frequent words of each language, with their share of its words."""
+    return top_words(read_table_spread(spark, data_dir, "documents"), "lang", count)
 
 
 def word_frequency_sketch(spark: SparkSession, data_dir: str) -> DataFrame:

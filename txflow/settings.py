@@ -6,10 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT = "spark.txflow.broadcastLimitBytes"
 TASK_VALUE_LIMIT = "spark.txflow.taskValueLimit"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of rows that a job may broadcast."""
     return int(spark.conf.get(BROADCAST_LIMIT, str(64 * 1024 * 1024)))
@@ -20,20 +26,22 @@ def task_value_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_VALUE_LIMIT, str(500_000)))
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings that the session leaves open and return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def left_open(spark: SparkSession, preferred: Mapping[str, str]) -> dict[str, str]:
+    """Those of the preferred settings that the session does not set itself."""
+    return {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager
-def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, within the block only."""
-    applied = set_defaults(spark, settings)
+def applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings within the block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

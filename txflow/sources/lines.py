@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from txflow.functions.text import percent_decoded
 from txflow.operators.joins import broadcast_if_small, without_keys
-from txflow.settings import set_defaults
 from txflow.sources.tables import DEFAULT_FILES_PER_BATCH, is_parquet, watch_folder
 from txflow.storage.filesystem import literal_path
 from txflow.storage.workspace import materialize
@@ -82,7 +81,8 @@ def _numbered(text: DataFrame) -> DataFrame:
     alive. That number is therefore fixed for the session, so that executors may come and go.
     """
     spark = text.sparkSession
-    set_defaults(spark, {_SPLIT_COUNT_SETTING: str(spark.sparkContext.defaultParallelism)})
+    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
     _require_distinct_names(text)
     lines = text.select(
         _file_name(),

@@ -19,6 +19,7 @@ MESSAGE_SCHEMA = "message_id bigint, msg_key string, msg_value string, arrived_a
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_BOOTSTRAP_SERVERS = "localhost:9092"
+_ID_HEADER = "message_id"
 _PARTITION_BITS = 16
 
 
@@ -88,6 +89,7 @@ class KafkaTopic:
             **self._client_options(),
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
 
@@ -114,9 +116,16 @@ def open_topic(address: str, client_settings: Mapping[str, str] | None = None) -
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. The id is unique in the topic and rises within a partition."""
+    """Kafka records as messages.
+
+    A record that a job here published keeps the id in its header. Others get an id that is unique
+    in the topic and rises within a partition.
+    """
+    id_headers = F.filter("headers", lambda header: header["key"] == _ID_HEADER)
+    published_id = F.get(id_headers, 0)["value"].cast("string").try_cast("bigint")
+    position = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
     return records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("message_id"),
+        F.coalesce(published_id, position).alias("message_id"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
         as_utc_clock(F.col("timestamp")).alias("arrived_at"),
@@ -126,7 +135,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records."""
     message_id = F.col("message_id").cast("string").cast("binary")
-    header = F.struct(F.lit("message_id").alias("key"), message_id.alias("value"))
+    header = F.struct(F.lit(_ID_HEADER).alias("key"), message_id.alias("value"))
     return messages.select(
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),

@@ -62,6 +62,11 @@ class KeyedTable(VersionedTable):
         self._commit(changes, self.version_path(version))
         self._merge_up_to(version)
 
+    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+        """Make `rows` the only ones that meet `condition`, in one version."""
+        earlier = self.read().where(condition)
+        self.write(rows, deleted=earlier.join(rows, same_key(earlier, rows, self.key), "left_anti"))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
         folders = _current(_folders(self.spark, self.path), before)

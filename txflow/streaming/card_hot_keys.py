@@ -28,7 +28,8 @@ def start(
     """
     keyed = source.stream(spark).withColumn("arrival_date", F.to_date("arrived_at"))
     days = heavy_item_lists(keyed, ["arrival_date"], "msg_key", min_share, max_error)
-    return start_query(days, into(_days(spark, output)), output, schedule, "update")
+    store = into(_days(spark, output))
+    return start_query(days, store, output, schedule, "update", small_state=True)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

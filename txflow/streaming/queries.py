@@ -13,6 +13,7 @@ from txflow.streaming import (
     card_enrich,
     card_hot_keys,
     card_hourly_totals,
+    card_ledger,
     card_sessions,
     card_velocity,
     word_counts,
@@ -49,6 +50,14 @@ def card_account_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_account_totals.read(spark, output)
 
 
+def card_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored copy of the ledger after the messages were streamed into it."""
+    output = work_folder(spark, "card-ledger")
+    booked = read_table(spark, data_dir, "card_ledger")
+    follow(card_ledger.start(spark, _cards(data_dir), output, UNTIL_CAUGHT_UP, booked))
+    return card_ledger.read(spark, output)
+
+
 def card_velocity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute windows in which an account made three or more transactions."""
     output = work_folder(spark, "card-velocity")

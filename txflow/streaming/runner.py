@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txflow.settings import temporary_defaults
+from txflow import settings
 
 logger = logging.getLogger(__name__)
 
@@ -15,13 +15,14 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 # State that grows with the data belongs on disk, and only its changes in the checkpoint.
 # Counting its rows would cost a lookup for every write.
-_STATE_STORE_DEFAULTS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SMALL_STATE_PARTITIONS = 4
 _POLL_SECONDS = 1
 
 
@@ -43,12 +44,16 @@ def start_query(
     output: str,
     schedule: Schedule,
     output_mode: str = "append",
+    small_state: bool = False,
 ) -> StreamingQuery:
-    """Pass each micro-batch of `rows` to `handle_batch`, saving progress in ``<output>/_progress``.
+    """Pass each micro-batch of `rows` to `handle_batch`, with progress in ``<output>/_progress``.
 
     After a failure the last batch comes again with the same id and rows, so the handler must
     write nothing twice. The query is named after `output`, which keeps a session from running two
     on one folder.
+
+    `small_state` says that the state is one row per hour or day. It is then kept in a few
+    partitions, because every batch commits a file for each, and a large cluster has thousands.
     """
     writer = (
         rows.writeStream.queryName(output)
@@ -60,7 +65,8 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=schedule.commit_interval)
-    with temporary_defaults(rows.sparkSession, _STATE_STORE_DEFAULTS):
+    # A query copies the session's settings when it starts.
+    with settings.applied(rows.sparkSession, _state_settings(rows.sparkSession, small_state)):
         return writer.start()
 
 
@@ -79,6 +85,12 @@ def follow(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _state_settings(spark: SparkSession, small_state: bool) -> dict[str, str]:
+    if small_state:
+        return {settings.SHUFFLE_PARTITIONS: str(_SMALL_STATE_PARTITIONS)}
+    return settings.left_open(spark, _STATE_ON_DISK)
+
+
 def _log_batches(query: StreamingQuery, after: int) -> int:
     """Log the batches that ran after a batch id, and return the last id logged."""
     latest = query.lastProgress

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txflow.operators.count_min import COUNTER_KEY, COUNTER_SCHEMA, CountMin, sketch_totals
+from txflow.operators.count_min import (
+    COUNTER_KEY,
+    COUNTER_SCHEMA,
+    CountMin,
+    merge_sketches,
+    sketch_totals,
+)
 from txflow.operators.ranking import top_per_group
 from txflow.records.trips import trips
 from txflow.sources.lines import LandingFolder
@@ -40,23 +46,18 @@ def start(
     )
     leaders = _leaders(spark, output)
     shape = CountMin.for_error(max_error)
-    if CountMin.of(sketches.read()) not in (None, shape):
-        raise ValueError(f"the sketches in {output} were built for another max_error")
+    shape.require_shape_of(sketches.read())
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.groupBy(*_DAY, *_ZONE).count()) as counts:
-            add_to(sketches, shape.build(counts, _ZONE, _DAY), batch_id)
-            days = counts.select(*_DAY).distinct()
-            counters = sketches.lookup(days, before=batch_id + 1)
-            contenders = leaders.lookup(days, before=batch_id).unionByName(counts, True)
-            estimates = shape.estimate(counters, contenders, _ZONE, _DAY)
-            top = top_per_group(estimates, _DAY, [F.desc("estimate"), *_ZONE], places)
-            names = {"estimate": "estimated_trips", "total": "day_trips"}
-            rows = top.join(sketch_totals(counters, _DAY), _DAY).withColumnsRenamed(names)
-            leaders.write(rows, batch_id)
+            days = counts.select(*_DAY)
+            counters = shape.build(counts, _ZONE, _DAY).union(sketches.lookup(days, batch_id))
+            sketches.write(merge_sketches(counters, _DAY), batch_id)
+            contenders = leaders.lookup(days, batch_id).unionByName(counts, allowMissingColumns=True)
+            leaders.write(_rank(shape, sketches.read_version(batch_id), contenders, places), batch_id)
 
-    pickups = trips(source.stream(spark)).select(F.to_date("pickup_time").alias("pickup_date"), *_ZONE)
-    return start_query(pickups, update, output, schedule)
+    pickups = trips(source.stream(spark)).withColumn("pickup_date", F.to_date("pickup_time"))
+    return start_query(pickups.select(*_DAY, *_ZONE), update, output, schedule)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
@@ -64,5 +65,14 @@ def read(spark: SparkSession, output: str) -> DataFrame:
     return _leaders(spark, output).read()
 
 
+def _rank(shape: CountMin, counters: DataFrame, contenders: DataFrame, places: int) -> DataFrame:
+    estimates = shape.estimate(counters, contenders, _ZONE, _DAY)
+    return (
+        top_per_group(estimates, _DAY, [F.desc("estimate"), *_ZONE], places)
+        .join(sketch_totals(counters, _DAY), _DAY)
+        .withColumnsRenamed({"estimate": "estimated_trips", "total": "day_trips"})
+    )
+
+
 def _leaders(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/leaders", LEADERS_SCHEMA, [*_DAY, "place"])

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txflow.functions.clock import as_utc_clock, as_utc_instant, hour_start, minutes
 from txflow.functions.numbers import is_finite, sum_or_zero
+from txflow.plans.taxi.arrivals import HOUR_SCHEMA
 from txflow.records.trips import trips
 from txflow.sources.lines import LandingFolder
 from txflow.sources.tables import watch_folder
@@ -19,7 +20,6 @@ from txflow.storage import filesystem
 from txflow.storage.tables import AppendTable
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 from txflow.streaming.sinks import into
-from txflow.streaming.taxi_hourly_totals import HOUR_SCHEMA
 
 ARRIVALS_SCHEMA = f"{HOUR_SCHEMA}, last_pickup timestamp_ntz, misdated boolean"
 
@@ -118,7 +118,7 @@ def _start_closing(
         .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
         .withColumn("hour_start", as_utc_clock(F.col("window.start")))
     )
-    return start_query(hours, into(closed), closed.path, schedule)
+    return start_query(hours, into(closed), closed.path, schedule, small_state=True)
 
 
 def _arrivals(spark: SparkSession, output: str) -> AppendTable:

@@ -1,29 +1,14 @@
 """Trips and revenue per pickup hour, revised whenever late trips land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txflow.functions.clock import hour_start
-from txflow.functions.numbers import is_finite
-from txflow.records.trips import trips
+from txflow.plans.taxi.arrivals import HOUR_SCHEMA, hourly_totals
 from txflow.sources.lines import LandingFolder
 from txflow.storage.keyed import KeyedTable
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 from txflow.streaming.sinks import into
 
-HOUR_SCHEMA = "hour_start timestamp_ntz, trips bigint, revenue double"
-
-
-def hourly_totals(lines: DataFrame) -> DataFrame:
-    """Number and sum of the trips with a finite total per pickup hour, for batch or stream."""
-    return (
-        trips(lines)
-        .where(is_finite("total_amount"))
-        .groupBy(hour_start(F.col("pickup_time")).alias("hour_start"))
-        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
-    )
-
 
 def start(
     spark: SparkSession, source: LandingFolder, output: str, schedule: Schedule = CONTINUOUSLY
@@ -33,7 +18,8 @@ def start(
     No hour ever closes. The state is one row per hour, under nine thousand a year.
     """
     totals = hourly_totals(source.stream(spark))
-    return start_query(totals, into(_hours(spark, output)), output, schedule, "update")
+    store = into(_hours(spark, output))
+    return start_query(totals, store, output, schedule, "update", small_state=True)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
