@@ -197,6 +197,27 @@ def test_a_batch_of_only_bad_messages_changes_nothing(step, job):
     assert_rows(step(job, message(2, "t2", "oops")), before)
 
 
+@pytest.mark.parametrize(
+    ("job", "state_rows"),
+    [
+        (card_account_totals, []),
+        (card_dedup, [3]),
+        (card_hourly_totals, []),
+        (card_ledger, []),
+        (card_sessions, []),
+        (card_velocity, [6]),
+    ],
+)
+def test_a_later_batch_is_computed_only_once(spark, topic, output, send, step, job, state_rows):
+    step(job, message(1, "t1", 5))
+    send([message(number, f"t{number}", 5) for number in (2, 3, 4)])
+    query = job.start(spark, topic, output, UNTIL_CAUGHT_UP)
+    follow(query)
+
+    assert query.lastProgress.numInputRows == 3
+    assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == state_rows
+
+
 def test_messages_after_the_grace_period_go_to_the_side_output(spark, output, step):
     late = message(2, "t2", 7, minute=59, arrival=70.001)
     totals = step(card_hourly_totals, message(1, "t1", 5, arrival=70), late)

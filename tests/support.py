@@ -11,18 +11,18 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from txflow.session import SESSION_SETTINGS
+
 
 def start_session(shared_folder: Path) -> SparkSession:
     """A local session whose time zone has daylight saving gaps, which no result may notice."""
     spark = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(shared_folder))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )

@@ -55,11 +55,11 @@ def last_per_number(rows: DataFrame) -> DataFrame:
 def superseding(offered: DataFrame, held: DataFrame) -> DataFrame:
     """The `offered` messages that are later than the one `held` for their number, if there is one.
 
-    Both frames have at most one row per transaction number.
+    Both frames have at most one row per transaction number. The other columns of the held message
+    are added with the prefix ``replaced_``.
     """
-    arrival = F.struct("arrived_at", "message_id")
-    return (
-        offered.join(held.select("txn_number", arrival.alias("_held")), "txn_number", "left")
-        .where(F.col("_held.message_id").isNull() | (arrival > F.col("_held")))
-        .drop("_held")
+    names = {name: f"replaced_{name}" for name in held.columns if name != "txn_number"}
+    return offered.join(held.withColumnsRenamed(names), "txn_number", "left").where(
+        "replaced_message_id IS NULL "
+        "OR (arrived_at, message_id) > (replaced_arrived_at, replaced_message_id)"
     )

@@ -2,18 +2,21 @@
 
 from pyspark.sql import SparkSession
 
+# A stream builds the same plans for every batch. It should neither trace each expression back to
+# its Python line nor compile it again, which it must when a batch overflows the code cache.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def get_session(job_name: str) -> SparkSession:
     """A session for one job. Master, memory and the rest come from ``spark-submit``.
 
-    Started with plain ``python``, the job runs on all local cores. Recording the Python line of
-    every expression is turned off, because it triples the time that a micro-batch takes to plan.
+    Started with plain ``python``, the job runs on all local cores.
     """
-    spark = (
-        SparkSession.builder.appName(f"txflow {job_name}")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(f"txflow {job_name}")
+    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark

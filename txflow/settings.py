@@ -11,6 +11,11 @@ BROADCAST_LIMIT = "spark.txflow.broadcastLimitBytes"
 TASK_VALUE_LIMIT = "spark.txflow.taskValueLimit"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -99,6 +99,14 @@ class KeyedTable(VersionedTable):
             rows = _matching(rows, keys)
         return self._present(self._latest(rows) if len(folders) > 1 else rows)
 
+    def keys_that_had(self, values: DataFrame) -> DataFrame:
+        """The keys whose row matches the cached `values`, and maybe some whose row once did.
+
+        Passing them to `lookup` finds rows by other columns without merging the whole table.
+        """
+        rows = self._changes(_current(_folders(self.spark, self.path), before=None))
+        return _matching(rows, values).select(*self.key).distinct()
+
     def _merge_up_to(self, last: int) -> None:
         width = 1
         while (last + 1) % (width * self.merge_width) == 0:

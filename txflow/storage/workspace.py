@@ -6,9 +6,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txflow.settings import SHARED_FOLDER
+from txflow import settings
 from txflow.storage import filesystem
 
+# Otherwise cached rows keep every shuffle partition, and a small batch is written as that many files.
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder below the cluster's shared folder, which lasts as long as the application."""
@@ -30,7 +33,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` within the block. The lineage stays, so lost partitions are recomputed."""
-    rows.persist()
+    spark = rows.sparkSession
+    with settings.applied(spark, settings.left_open(spark, _MERGE_SMALL_PARTITIONS)):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -38,10 +43,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+    folder = spark.conf.get(settings.SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master.startswith("local"):
+    if settings.is_local(spark):
         return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
+    raise RuntimeError(f"set {settings.SHARED_FOLDER} to a folder that all executors can reach")

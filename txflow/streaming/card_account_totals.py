@@ -2,13 +2,13 @@
 
 A streaming aggregation cannot take back what it has added. The job therefore keeps two tables:
 ``in_force`` with the last message of each transaction number, and ``totals``. A batch adds the
-messages that come into force and subtracts those they replace, so its work follows the batch and
-not the length of an account's history.
+messages that come into force and subtracts those they replace, so what it shuffles follows the
+batch and not the length of an account's history.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,14 +21,16 @@ from txflow.storage.workspace import cached
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 
 IN_FORCE_SCHEMA = (
-    "txn_number string, account_number string, amount double, arrived_at timestamp_ntz, "
-    "message_id bigint"
+    "txn_number string, message_id bigint, account_number string, amount double, "
+    "arrived_at timestamp_ntz, replaced_account_number string, replaced_amount double, "
+    "replaced_arrived_at timestamp_ntz"
 )
 TOTALS_SCHEMA = (
     "account_number string, transactions bigint, total_amount double, last_arrival timestamp_ntz, "
     "largest_amount double"
 )
 
+_MESSAGE = ["txn_number", "message_id", "account_number", "amount", "arrived_at"]
 # A total this many times smaller than an amount it once held has lost digits to that amount.
 _CANCELLATION_LIMIT = 1e4
 
@@ -41,7 +43,7 @@ def start(
     messages = (
         transactions(source.stream(spark))
         .where(is_finite("amount") & (F.col("txn_number") != "") & (F.col("account_number") != ""))
-        .select(*in_force.columns)
+        .select(*_MESSAGE)
     )
     return start_query(messages, partial(_book, in_force, _totals(spark, output)), output, schedule)
 
@@ -52,16 +54,15 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _book(in_force: KeyedTable, totals: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-    with (
-        cached(last_per_number(batch)) as offered,
-        cached(in_force.lookup(offered.select("txn_number"), before=batch_id)) as held,
-    ):
-        in_force.write(superseding(offered, held), batch_id)
-        booked = in_force.read_version(batch_id)
-        replaced = held.join(booked, "txn_number", "left_semi")
-        with cached(_add_up(_entries(booked), _reversals(replaced))) as changes:
-            earlier = totals.lookup(changes.select("account_number"), before=batch_id)
-            _store_totals(in_force, totals, _add_up(changes, earlier), batch_id)
+    with cached(last_per_number(batch)) as offered:
+        held = in_force.lookup(offered.select("txn_number"), before=batch_id)
+        in_force.write(superseding(offered, held.select(*_MESSAGE)), batch_id)
+
+    booked = in_force.read_version(batch_id)
+    with cached(_add_up(_entries(booked), _reversals(booked))) as changes:
+        earlier = totals.lookup(changes.select("account_number"), before=batch_id)
+        with cached(_add_up(changes, earlier)) as adjusted:
+            _store_totals(in_force, totals, adjusted, batch_id)
 
 
 def _store_totals(
@@ -72,38 +73,39 @@ def _store_totals(
     Those are accounts whose latest message moved to another account, and accounts in which the
     correction of a huge amount would leave mostly rounding error.
     """
-    total = F.col("total_amount")
+    total, emptied = F.col("total_amount"), F.col("transactions") == 0
     imprecise = ~is_finite(total) | (F.col("largest_amount") > _CANCELLATION_LIMIT * F.abs(total))
     lost_latest = F.col("last_reversed") >= F.col("last_arrival")
-    doubtful = F.col("last_reversed").isNotNull() & (lost_latest | imprecise)
-    with cached(adjusted):
-        rows = adjusted.where(~doubtful)
-        accounts = adjusted.where(doubtful).select("account_number")
-        if accounts.count():
-            history = with_keys(in_force.read(before=batch_id + 1), accounts)
-            rows = rows.unionByName(_add_up(_entries(history)))
-        totals.write(rows, batch_id, deleted=adjusted.where(F.col("transactions") == 0))
+    doubtful = ~emptied & F.col("last_reversed").isNotNull() & (lost_latest | imprecise)
+    sound, accounts = adjusted.where(~emptied & ~doubtful), adjusted.where(doubtful)
+    if accounts.count() == 0:
+        totals.write(sound, batch_id, deleted=adjusted.where(emptied))
+        return
+    accounts = accounts.select("account_number")
+    with cached(in_force.keys_that_had(accounts)) as numbers:
+        recounted = _add_up(_entries(with_keys(in_force.lookup(numbers), accounts)))
+        rows = sound.unionByName(recounted)
+        totals.write(rows, batch_id, deleted=adjusted.where(emptied))
 
 
 def _entries(messages: DataFrame) -> DataFrame:
-    return messages.select(
-        *_signed_figures(1),
-        F.col("arrived_at").alias("last_arrival"),
-        F.lit(None).cast("timestamp_ntz").alias("last_reversed"),
+    return messages.selectExpr(
+        "account_number",
+        "1 AS transactions",
+        "amount AS total_amount",
+        "abs(amount) AS largest_amount",
+        "arrived_at AS last_arrival",
+        "CAST(NULL AS timestamp_ntz) AS last_reversed",
     )
 
 
 def _reversals(messages: DataFrame) -> DataFrame:
-    return messages.select(*_signed_figures(-1), F.col("arrived_at").alias("last_reversed"))
-
-
-def _signed_figures(sign: int) -> list[Column]:
-    return [
-        F.col("account_number"),
-        F.lit(sign).alias("transactions"),
-        (sign * F.col("amount")).alias("total_amount"),
-        F.abs("amount").alias("largest_amount"),
-    ]
+    return messages.where("replaced_account_number IS NOT NULL").selectExpr(
+        "replaced_account_number AS account_number",
+        "-1 AS transactions",
+        "-replaced_amount AS total_amount",
+        "replaced_arrived_at AS last_reversed",
+    )
 
 
 def _add_up(entries: DataFrame, more: DataFrame | None = None) -> DataFrame:

@@ -45,7 +45,9 @@ def start(
         .where((F.col("txn_number") != "") & (F.col("account_number") != ""))
         .select("account_number", window_start, "txn_number")
     )
-    return start_query(first_seen(entries), count_and_alert, output, schedule, "update")
+    # A batch that still has all columns of the state's key misses the cache when it is used twice.
+    new_entries = first_seen(entries).drop("txn_number")
+    return start_query(new_entries, count_and_alert, output, schedule, "update")
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

@@ -88,7 +88,11 @@ def follow(*queries: StreamingQuery) -> None:
 def _state_settings(spark: SparkSession, small_state: bool) -> dict[str, str]:
     if small_state:
         return {settings.SHUFFLE_PARTITIONS: str(_SMALL_STATE_PARTITIONS)}
-    return settings.left_open(spark, _STATE_ON_DISK)
+    preferred = dict(_STATE_ON_DISK)
+    if settings.is_local(spark):
+        # State partitions are never merged, and Spark's 200 would swamp a single machine.
+        preferred[settings.SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return settings.left_open(spark, preferred)
 
 
 def _log_batches(query: StreamingQuery, after: int) -> int:
