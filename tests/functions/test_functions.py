@@ -64,15 +64,20 @@ def test_finite(check):
 def test_shortest_digits(check):
     usual = {22.0: "22.0", 100 * 1.1: "110.00000000000001", 2.2e7: "2.2E7", 5.5e-4: "5.5E-4"}
     special = {-0.0: "-0.0", nan: "NaN", -inf: "-Infinity", None: None}
-    overlong = {2e23: "2.0E23", 1e17 * 1.1: "1.1000000000000002E17", 2**-44: "5.684341886080802E-14"}
+    overlong = {
+        2e23: "2.0E23",
+        1e17 * 1.1: "1.1000000000000002E17",
+        2**-44: "5.684341886080802E-14",
+    }
     check(numbers.shortest_digits, "double", usual | special | overlong)
 
 
 def test_clock_arithmetic_ignores_the_daylight_saving_gap(check):
     skipped = datetime(2024, 3, 10, 2, 44, 30, 500000)
-    check(clock.hour_start, "timestamp_ntz", {skipped: datetime(2024, 3, 10, 2), None: None})
-    check(lambda t: clock.slot_start(t, 30), "timestamp_ntz", {skipped: datetime(2024, 3, 10, 2, 30)})
-    check(lambda t: clock.minutes_between(t, t + clock.minutes(61)), "timestamp_ntz", {skipped: 61.0})
+    kind = "timestamp_ntz"
+    check(clock.hour_start, kind, {skipped: datetime(2024, 3, 10, 2), None: None})
+    check(lambda t: clock.slot_start(t, 30), kind, {skipped: datetime(2024, 3, 10, 2, 30)})
+    check(lambda t: clock.minutes_between(t, t + clock.minutes(61)), kind, {skipped: 61.0})
 
 
 def test_clock_times_survive_the_trip_through_an_instant(check):

@@ -49,24 +49,35 @@ START = datetime(2024, 3, 9, 22)
 ODD_NUMBERS = [
     *["7.", ".5", "1e3", "64d", "5F", "+100", "100.00", "-0", "2e7", "5e-4", "\t8 ", "\x019"],
     *["NaN", "-NaN", "Infinity", "-Infinity", "1e999"],
-    *["nan", "inf", "INFINITY", "64q", "", " ", ".", "1e", "1 2", "\xa07", "\x7f7", "\u0663", "1_0"],
+    *["nan", "inf", "INFINITY", "64q", "", " ", ".", "1e", "1 2"],
+    *["\xa07", "\x7f7", "\u0663", "1_0"],
+]
+ODD_INTEGERS = [
+    *["+7", "007", " 7\t", "-2147483648"],
+    *["2147483648", "1.0", "", "\x7f7", "\uff17", "1e1"],
 ]
-ODD_INTEGERS = ["+7", "007", " 7\t", "-2147483648", "2147483648", "1.0", "", "\x7f7", "\uff17", "1e1"]
 ODD_TIMES = [
-    *["0001-01-01 00:10:00", "1582-10-10 12:00:00", "2037-01-01 00:00:00", "\t2024-02-29 23:59:59 "],
+    *["0001-01-01 00:10:00", "1582-10-10 12:00:00"],
+    *["2037-01-01 00:00:00", "\t2024-02-29 23:59:59 "],
     *["0000-01-01 00:00:00", "2023-02-29 10:00:00", "2024-03-10 24:00:00", "2024-03-10 10:00:60"],
     *["2024-3-10 10:00:00", "2024-03-10", "2024-03-10 10:00:00.0", "2024-03-10\n10:00:00", " "],
 ]
 RETAIL_DATES = ["15-Jan-22", "31-Dec-22", "01-jan-23", "09-MAR-23", "29-Feb-24", "10-Mar-24"]
 ODD_DATES = [
-    *["29-Feb-23", "1-Jan-23", "01-Foo-23", "01-Jan-2023", " 01-Jan-23", "01-Jan-23\n", "00-Jan-23"],
-    *["01-Jan-", "--23", "01-Jan-23--", "01-Jan-99", "01-Jan-00", "01-\u017fep-23", "2023/01/01", ""],
+    *["29-Feb-23", "1-Jan-23", "01-Foo-23", "01-Jan-2023", " 01-Jan-23", "01-Jan-23\n"],
+    *["00-Jan-23", "01-Jan-", "--23", "01-Jan-23--", "01-Jan-99", "01-Jan-00"],
+    *["01-\u017fep-23", "2023/01/01", ""],
+]
+NAMES = ["Ann", "ann", " Ann", "", None, "\xc9mile", "E\N{COMBINING ACUTE ACCENT}mile"]
+NAMES += ["\uff3a", "\U0001d4b5", "null"]
+EMAILS = [
+    *["a@b.org", "A@B.ORG"],
+    *["a@b.org\n", " a@b.org", "a@b.c", "\xe9@b.org", "a@@b.org", "", None],
 ]
-NAMES = ["Ann", "ann", " Ann", "", None, "\xc9mile", "\u00c9mile", "\uff3a", "\U0001d4b5", "null"]
-EMAILS = ["a@b.org", "A@B.ORG", "a@b.org\n", " a@b.org", "a@b.c", "\xe9@b.org", "a@@b.org", "", None]
 TEXTS = [
     *[None, "", "\n", "a\r", "\r\n\r\n", "***", " foo bar! ", "Hello, hello\rWORLD_1\r\nworld_1"],
-    *["\ufeffmark", "\ufeff", "\xc9tion dans", "Kelvin \u0130", "\U0001f600\U0001f600\u00e9\x00"],
+    *["\ufeffmark", "\ufeff", "\xc9tion dans", "\u212aelvin \u0130"],
+    "\U0001f600\U0001f600\xe9\x00",
 ]
 
 
@@ -77,7 +88,8 @@ class Maker(random.Random):
         return self.choice(odd) if self.random() < odd_share else usual
 
     def time(self):
-        return START + timedelta(minutes=5 * self.randrange(120), seconds=self.choice([0, 0, 1, 59]))
+        minutes, seconds = 5 * self.randrange(120), self.choice([0, 0, 1, 59])
+        return START + timedelta(minutes=minutes, seconds=seconds)
 
     def amount(self):
         usual = self.choice([100.0, self.randrange(1, 600) / 4, self.randrange(1, 40)])
@@ -152,7 +164,8 @@ class Maker(random.Random):
         rows = []
         while lines:
             size = self.choice([1, 2, 3, 4, 5, 6, 120])
-            name = self.choice(["{}.csv", "a b+%20{}.csv", "_{}[*].csv", "\xe9/{}"]).format(len(rows))
+            pattern = self.choice(["{}.csv", "a b+%20{}.csv", "_{}[*].csv", "\xe9/{}"])
+            name = pattern.format(len(rows))
             landed_at = self.time() + timedelta(hours=9)
             rows += [(name, no, line, landed_at) for no, line in enumerate(lines[:size], 1)]
             lines = lines[size:]

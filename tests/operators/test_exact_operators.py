@@ -104,7 +104,8 @@ def test_the_broadcast_check_counts_the_bytes_of_text(spark, configure):
 
 
 def test_filtering_by_keys_keeps_repeats_and_treats_null_as_unlisted(spark):
-    facts = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", None)], "name string, key int")
+    rows = [("a", 1), ("a", 1), ("b", 2), ("c", None)]
+    facts = spark.createDataFrame(rows, "name string, key int")
     keys = spark.createDataFrame([(1,), (None,)], "key int")
     assert_rows(with_keys(facts, keys), [("a", 1), ("a", 1)])
     assert_rows(without_keys(facts, keys), [("b", 2), ("c", None)])

@@ -45,7 +45,8 @@ def test_sigma_clipping(spark, configure, task_limit):
 
 @pytest.mark.parametrize(("direct_limit", "damping"), [(1000, 0.85), (0, 0.3)])
 def test_page_rank_with_loops_sources_and_dead_ends(spark, direct_limit, damping):
-    edges = [(1, 2, 5), (2, 1, 1), (2, 2, 3), (2, 3, 1), (-4, 1, 2), (5, 6, 1), (6, 5, 7), (1, 6, 1)]
+    edges = [(1, 2, 5), (2, 1, 1), (2, 2, 3), (2, 3, 1), (-4, 1, 2)]
+    edges += [(5, 6, 1), (6, 5, 7), (1, 6, 1)]
     frame = spark.createDataFrame(edges, "source int, target int, weight bigint")
     assert_rows(page_rank(frame, damping, direct_limit), power_iteration(edges, damping).items())
 

@@ -13,7 +13,8 @@ def items(spark):
     """200,000 rows of about 60,000 items with a long-tailed distribution, on three days."""
     uniform = F.pmod(F.xxhash64("id"), F.lit(10**6)) / 10**6
     item = F.floor(F.pow(10**6, uniform)).cast("string")
-    return spark.range(200_000, numPartitions=7).select((F.col("id") % 3).alias("day"), item.alias("item"))
+    rows = spark.range(200_000, numPartitions=7)
+    return rows.select((F.col("id") % 3).alias("day"), item.alias("item"))
 
 
 def test_heavy_items_keep_their_bounds(items):
@@ -42,4 +43,5 @@ def test_count_min_never_undercounts_and_rarely_exceeds_its_error(items):
 def test_merged_sketches_equal_the_sketch_of_all_rows(items):
     shape = CountMin.for_error(0.01)
     daily = shape.build(items.groupBy("day", "item").count(), ["item"], by=["day"])
-    assert_rows(merge_sketches(daily), shape.build(items.groupBy("item").count(), ["item"]).collect())
+    whole = shape.build(items.groupBy("item").count(), ["item"])
+    assert_rows(merge_sketches(daily), whole.collect())

@@ -29,7 +29,8 @@ def test_the_ledger_is_the_same_for_any_order_and_any_repeats(spark, folder_of,
     folder = folder_of("hostile")
     messages = read_table(spark, folder, "card_messages")
     ledger = Ledger(spark, str(tmp_path))
-    for part in (messages.where("message_id >= 2000"), messages.where("message_id < 3000"), messages):
+    later, earlier = messages.where("message_id >= 2000"), messages.where("message_id < 3000")
+    for part in (later, earlier, messages):
         ledger.start_from(read_table(spark, folder, "card_ledger"))
         ledger.merge(part)
 

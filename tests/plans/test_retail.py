@@ -96,7 +96,8 @@ def test_refresh_adds_each_file_once_even_after_a_stop(spark, tmp_path, monkeypa
         summary.start_from(stored)
         summary.add_files(feed)
         assert_rows(
-            summary.read(), [(date(2014, 1, 1), 3, 2, 90.0, 30.0), (date(2014, 2, 1), 1, 1, 5.0, 5.0)]
+            summary.read(),
+            [(date(2014, 1, 1), 3, 2, 90.0, 30.0), (date(2014, 2, 1), 1, 1, 5.0, 5.0)],
         )
 
 

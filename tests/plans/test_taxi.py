@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import trip_line
-from tests.support import assert_rows, assert_sketch_estimates, power_iteration, run_sql, write_files
+from tests.support import (
+    assert_rows,
+    assert_sketch_estimates,
+    power_iteration,
+    run_sql,
+    write_files,
+)
 from txflow.plans.taxi import loads, queries
 from txflow.plans.taxi.backfill import backfill_hourly
 from txflow.plans.taxi.route_sketches import RouteSketches, routes_by_month

@@ -38,7 +38,10 @@ def test_fare_model_equals_least_squares(spark, folder_of, tables):
 def test_fare_model_gives_prices_only_if_the_trips_determine_them(spark, rides, prices):
     start = datetime(2024, 3, 10, 1, 58)
     trips = spark.createDataFrame(
-        [(1, 3 + 2 * miles + m / 2, miles, start, start + timedelta(minutes=m)) for miles, m in rides],
+        [
+            (1, 3 + 2 * miles + minutes / 2, miles, start, start + timedelta(minutes=minutes))
+            for miles, minutes in rides
+        ],
         "ratecode_id int, fare_amount double, trip_distance double, "
         "pickup_time timestamp_ntz, dropoff_time timestamp_ntz",
     )
@@ -65,10 +68,10 @@ def test_tip_model_ranks_and_is_calibrated_on_later_trips(spark, folder_of, tabl
 def test_tip_probabilities_do_not_depend_on_the_tips_being_scored(spark, folder_of):
     trips = read_table(spark, folder_of("hostile"), "taxi_trips")
     is_scored = (F.to_date("pickup_time") >= "2024-03-01") & F.col("tip_amount").between(0, 9)
-    altered = trips.withColumns(
-        {name: F.when(is_scored, 3.0).otherwise(F.col(name)) for name in ("tip_amount", "total_amount")}
-    )
-    before, after = (models.score_tips(t, date(2024, 3, 1)).drop("tipped") for t in (trips, altered))
+    amounts = ["tip_amount", "total_amount"]
+    altered = trips.withColumns({a: F.when(is_scored, 3.0).otherwise(F.col(a)) for a in amounts})
+    before = models.score_tips(trips, date(2024, 3, 1)).drop("tipped")
+    after = models.score_tips(altered, date(2024, 3, 1)).drop("tipped")
     assert before.where(F.col("tip_probability").between(0, 1)).count() == before.count() > 0
     assert_rows(after, before.collect())
 

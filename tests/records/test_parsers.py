@@ -155,6 +155,7 @@ def test_trip_lines(check):
 def test_every_retail_date_that_can_be_written(spark):
     months = [date(2000, month, 1).strftime("%b") for month in range(1, 13)]
     texts = [f"{d:02}-{month}-{y:02}" for d in range(41) for month in months for y in range(100)]
-    purchases = spark.createDataFrame([(text, 1.0) for text in texts], ["trans_date", "tran_amount"])
+    rows = [(text, 1.0) for text in texts]
+    purchases = spark.createDataFrame(rows, ["trans_date", "tran_amount"])
     days = retail.priced_purchases(purchases).select("trans_date", "day")
     assert_rows(days, [(text, as_retail_date(text)) for text in texts])

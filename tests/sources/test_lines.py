@@ -10,8 +10,9 @@ from txflow.sources.lines import read_lines, read_new_lines
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
+    uneven = [f"line {number}" * (number % 4) for number in range(500)]
     lines = {
-        "large.csv": [f"line {number}" * (number % 4) for number in range(500)] + ["x" * 3000, "end"],
+        "large.csv": [*uneven, "x" * 3000, "end"],
         "a b+%20[1].csv": ["", "only"],
         "small.csv": ["one", "one"],
     }
@@ -25,7 +26,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     assert_rows(numbered.where("file_name = 'large.csv' and line_text = 'end'"), [expected[501]])
 
 
-def test_lines_keep_their_numbers_when_the_cluster_shrinks_between_passes(spark, configure, tmp_path):
+def test_lines_keep_their_numbers_when_the_cluster_shrinks(spark, configure, tmp_path):
     spark.conf.unset("spark.sql.files.minPartitionNum")
     configure({"spark.sql.files.openCostInBytes": 1, "spark.sql.leafNodeDefaultParallelism": 9})
     texts = [f"line {number}" for number in range(300)]

@@ -36,7 +36,8 @@ def test_kafka_options(spark):
 def test_kafka_records_become_messages(spark):
     taken = datetime(2024, 3, 10, 2, 30)
     record = (None, "\xe9".encode(), 3, 2, taken.replace(tzinfo=UTC))
-    headers = [None, [("trace", b"7")], [("message_id", b"x")], [("a", None), ("message_id", b"12")]]
+    headers = [None, [("trace", b"7")], [("message_id", b"x")]]
+    headers.append([("a", None), ("message_id", b"12")])
     records = spark.createDataFrame(
         [(*record, header) for header in headers],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp, "

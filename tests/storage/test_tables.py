@@ -109,4 +109,5 @@ def test_publishing_never_replaces_a_folder(spark, tmp_path):
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, frame):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(uri.startswith(shared) for uri in materialize(frame([(1, "a")]), "test").inputFiles())
+    stored = materialize(frame([(1, "a")]), "test")
+    assert all(uri.startswith(shared) for uri in stored.inputFiles())

@@ -1,4 +1,4 @@
-"""Card streams give one result however they are batched, stopped or crashed. The data is made up."""
+"""Streams of made-up card messages give one result however they are batched or crashed."""
 
 import time
 from collections import Counter
@@ -132,7 +132,8 @@ def test_the_streamed_ledger_equals_one_merge(spark, folder_of, topic, output, s
 
 def test_every_message_ends_in_one_output_once(spark, folder_of, topic, output, run_in_three_parts):
     folder, sink = folder_of("hostile"), FolderTopic(f"{output}/enriched")
-    run_in_three_parts(lambda: card_enrich.start(spark, topic, sink, output, "app", UNTIL_CAUGHT_UP))
+    start = partial(card_enrich.start, spark, topic, sink, output, "app", UNTIL_CAUGHT_UP)
+    run_in_three_parts(start)
 
     forwarded = sink.read(spark).selectExpr("message_id", "msg_key", "msg_value AS out_value")
     assert_matches_sql(forwarded, folder, equivalent_sql(queries.card_enrich_stream))
@@ -165,7 +166,8 @@ def test_reconciling_reveals_lost_repeated_and_foreign_messages(spark):
     def messages(*ids):
         return spark.createDataFrame([message(number, "t", 2) for number in ids], MESSAGE_SCHEMA)
 
-    report = card_enrich.reconcile(messages(1, 2, 1441, 1442), messages(1, 1, 99), messages(2, 1441))
+    received = messages(1, 2, 1441, 1442)
+    report = card_enrich.reconcile(received, messages(1, 1, 99), messages(2, 1441))
     days = [(at(0).date(), 2, 2, 1, 4.0), (at(1440).date(), 2, 0, 1, 0.0), (None, 0, 1, 0, 2.0)]
     assert_rows(report, days)
 

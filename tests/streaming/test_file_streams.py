@@ -79,7 +79,7 @@ def test_closed_hours_are_emitted_once_and_later_trips_are_counted(
     assert spark.read.format("statestore").load(f"{output}/closed/_progress").count() == 1
 
 
-def test_busy_zones_with_many_more_zones_than_counters(spark, source, output, land, run_with_crashes):
+def test_busy_zones_with_more_zones_than_counters(spark, source, output, land, run_with_crashes):
     start = partial(taxi_busy_zones.start, spark, source, output, UNTIL_CAUGHT_UP)
     draw = random.Random(7)
     waves = [[int(10 ** draw.uniform(0, 5)) + shift for _ in range(4000)] for shift in (0, 6, 3)]

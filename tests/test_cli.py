@@ -29,7 +29,7 @@ PRINTING = {
     "taxi-ingest --input {taxi} --output {out}": "accepted: 1 rows",
     "taxi-totals --input {taxi} --output {out}": "header",
     "taxi-merge --input {taxi} --output {out}": "2024-03-10",
-    "taxi-backfill --input {tables}/taxi_trips.parquet --output {out} --last-date 2020-01-01": " 0 ",
+    "taxi-backfill --input {trips} --output {out} --last-date 2020-01-01": " 0 ",
     "publish-statuses --input {tables}/events.parquet --broker {out} --topic health": "health",
     "count-characters {retail}/1.csv {out}/none.txt": "false",
     "preview --input {taxi} --lines 1": "VendorID",
@@ -61,6 +61,7 @@ def run(spark, folder_of, tmp_path):
     places = {
         "tables": folder_of("hostile"),
         "ledger": f"{folder_of('hostile')}/card_ledger.parquet",
+        "trips": f"{folder_of('hostile')}/taxi_trips.parquet",
         "retail": write_files(tmp_path / "retail", {"1.csv": "header\nC1,15-Jan-14,98"}),
         "taxi": write_files(tmp_path / "taxi", {"1.csv": trips}),
         "out": tmp_path / "out",
@@ -86,21 +87,32 @@ def test_command_writes(run, tmp_path, line):
 
 
 @pytest.mark.parametrize(
-    ("job", "question", "answer"),
+    ("jobs", "question", "answer"),
     [
-        ("word-sketch --input {retail} --output {out}", "word-lookup --input {out} JAN", "|jan|1|6|"),
         (
-            "taxi-merge --input {taxi} --output {out}; taxi-route-sketches --input {out} --output {out}",
+            ["word-sketch --input {retail} --output {out}"],
+            "word-lookup --input {out} JAN",
+            "|jan|1|6|",
+        ),
+        (
+            [
+                "taxi-merge --input {taxi} --output {out}",
+                "taxi-route-sketches --input {out} --output {out}",
+            ],
             "taxi-route-lookup --input {out} --month 2024-03-31 --route 7 9",
             "|2024-03-01|7|9|1|1|",
         ),
-        (ENRICH, f"audit-card-enrich {FORWARDING}", "|2024-03-09|"),
-        (f"stream-word-counts --input {{taxi}} {STREAM}", "export word-counts --input {out}", "|n|1|"),
+        ([ENRICH], f"audit-card-enrich {FORWARDING}", "|2024-03-09|"),
+        (
+            [f"stream-word-counts --input {{taxi}} {STREAM}"],
+            "export word-counts --input {out}",
+            "|n|1|",
+        ),
     ],
     ids=["word-lookup", "taxi-route-lookup", "audit-card-enrich", "export"],
 )
-def test_command_reads_what_another_wrote(run, capsys, job, question, answer):
-    for line in [*job.split(";"), question]:
+def test_command_reads_what_another_wrote(run, capsys, jobs, question, answer):
+    for line in [*jobs, question]:
         run(line)
     assert answer in capsys.readouterr().out.replace(" ", "")
 

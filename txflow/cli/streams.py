@@ -67,7 +67,8 @@ def stream_card_enrich(spark: SparkSession, args: Namespace) -> None:
 @command(*FORWARDING, ROWS)
 def audit_card_enrich(spark: SparkSession, args: Namespace) -> None:
     """Set the messages received per day beside those that were forwarded and quarantined."""
-    received, forwarded = (_topic(address, args).read(spark) for address in (args.source, args.sink))
+    received = _topic(args.source, args).read(spark)
+    forwarded = _topic(args.sink, args).read(spark)
     quarantined = card_enrich.read_quarantine(spark, args.state, args.application_id)
     days = card_enrich.reconcile(received, forwarded, quarantined)
     show(days.orderBy("arrival_date", ascending=False), args)

@@ -71,8 +71,8 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Column
 def _starting_centres(points: DataFrame, features: Sequence[str], clusters: int) -> list[Centre]:
     """The best of several clusterings of the grid cells, each weighted by its points."""
     steps = int(_MAX_CELLS ** (1 / len(features))) - 2
-    cell = [F.expr(f"width_bucket(`{f}`, -{_GRID_REACH}, {_GRID_REACH}, {steps})") for f in features]
-    cells = sorted(points.groupBy(*cell).agg(*_mean_and_size(features)).collect())
+    grid = [F.width_bucket(f, F.lit(-_GRID_REACH), F.lit(_GRID_REACH), steps) for f in features]
+    cells = sorted(points.groupBy(*grid).agg(*_mean_and_size(features)).collect())
     if len(cells) <= clusters:
         return [tuple(cell.mean) for cell in cells]
     means, sizes = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells])

@@ -47,7 +47,8 @@ def _iterate(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """Sum the series ``1 + flow(1) + flow(flow(1)) + ...``; `step` is its latest term."""
     outflows = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "flows")
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = materialize(lookup(edges, outflows, "source").select("source", "target", share), "links")
+    shares = lookup(edges, outflows, "source").select("source", "target", share)
+    links = materialize(shares, "links")
 
     state = materialize(nodes.withColumns({"visits": F.lit(1.0), "step": F.lit(1.0)}), "rank")
     while not state.where(F.col("step") > _TOLERANCE * F.col("visits")).isEmpty():

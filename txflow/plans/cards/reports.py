@@ -76,7 +76,7 @@ def amount_outliers(ledger: DataFrame, deviations: float = 10, min_rows: int = 5
     with fewer than `min_rows` finite amounts are not judged.
     """
     account = "account_number"
-    rows = ledger.select("txn_number", account, "amount").where(is_finite("amount") & _has_account())
+    rows = ledger.where(is_finite("amount") & _has_account())
     usual = materialize(
         median_and_deviation(value_counts(rows, [account], "amount"), account, "amount")
         .where(F.col("count") >= min_rows)
@@ -116,11 +116,12 @@ def distinct_accounts(ledger: DataFrame, precision: int = 14) -> DataFrame:
     error of 0.8%. The running union has one input row per calendar month, whatever the ledger's
     size, so it needs no partitioning.
     """
+    sketch = F.hll_sketch_agg("account_number", precision)
     months = (
         ledger.where(_has_account() & F.col("transaction_time").isNotNull())
         .select(_transaction_month(), merge_shard(), "account_number")
         .groupBy("month_start", "_shard")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("account_number", precision).alias("seen"))
+        .agg(F.count("*").alias("rows"), sketch.alias("seen"))
         .groupBy("month_start")
         .agg(F.sum("rows").alias("transactions"), F.hll_union_agg("seen").alias("seen"))
     )

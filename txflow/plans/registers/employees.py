@@ -20,5 +20,5 @@ def in_default_order(employees: DataFrame) -> DataFrame:
 
 def by_salary(employees: DataFrame) -> DataFrame:
     """All employees with their `place` from the highest salary down, then by name and age."""
-    order = [F.desc_nulls_last("salary"), F.asc_nulls_last("employee_name"), F.asc_nulls_last("age")]
+    order = [F.desc_nulls_last("salary"), *map(F.asc_nulls_last, ["employee_name", "age"])]
     return numbered(employees, order)

@@ -45,7 +45,9 @@ def credit_list_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.list_averages(requests, read_table(spark, data_dir, "credit_scores"))
 
 
-def credit_check(spark: SparkSession, data_dir: str, pass_mark: int = credit.PASS_MARK) -> DataFrame:
+def credit_check(
+    spark: SparkSession, data_dir: str, pass_mark: int = credit.PASS_MARK
+) -> DataFrame:
     """Whether each requested applicant's score reaches the pass mark."""
     requests = read_table(spark, data_dir, "credit_requests")
     return credit.check(requests, read_table(spark, data_dir, "credit_scores"), pass_mark)

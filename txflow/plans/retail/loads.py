@@ -47,7 +47,8 @@ def strict_load(spark: SparkSession, input_path: str, output: str) -> StrictLoad
     """
     parsed = parse_verbatim(read_lines(spark, input_path))
     first_faults = first_per_group(parsed.where(~is_accepted()), ["file_name"], ["line_no"])
-    refused = SnapshotTable(spark, f"{output}/refused_files", QUARANTINE_SCHEMA).replace(first_faults)
+    refused_files = SnapshotTable(spark, f"{output}/refused_files", QUARANTINE_SCHEMA)
+    refused = refused_files.replace(first_faults)
     loaded = without_keys(parsed, refused.select("file_name"))
     purchases = SnapshotTable(spark, f"{output}/purchases", VERBATIM_SCHEMA).replace(loaded)
     return StrictLoad(purchases, refused)

@@ -13,7 +13,9 @@ from txflow.sources.lines import LINE_SCHEMA, read_line_texts, read_lines
 from txflow.storage.tables import SnapshotTable, write_routed
 
 QUARANTINE_SCHEMA = f"{LINE_SCHEMA}, reason string, bad_field int"
-TOTALS_SCHEMA = "pu_location_id int, payment_type int, trips bigint, revenue double, avg_fare double"
+TOTALS_SCHEMA = (
+    "pu_location_id int, payment_type int, trips bigint, revenue double, avg_fare double"
+)
 
 
 class Totals(NamedTuple):

@@ -70,8 +70,9 @@ def top_chars_per_document(documents: DataFrame, count: int = 5) -> DataFrame:
                 }
             )
 
+    schema = "doc_id bigint, place int, char_text string, occurrences bigint"
     return (
         documents.where(F.col("text").isNotNull())
         .select("doc_id", F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(rank_documents, "doc_id bigint, place int, char_text string, occurrences bigint")
+        .mapInArrow(rank_documents, schema)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txflow import settings
 from txflow.storage import filesystem
 
-# Otherwise cached rows keep every shuffle partition, and a small batch is written as that many files.
+# Otherwise cached rows keep every shuffle partition, and a small batch writes that many files.
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 

@@ -79,9 +79,9 @@ def reconcile(received: DataFrame, forwarded: DataFrame, quarantined: DataFrame)
     """
     dates = received.select("message_id", F.to_date("arrived_at").alias("arrival_date"))
     raised = F.split_part(F.col("msg_value"), F.lit(","), F.lit(3)).try_cast("double")
-    outputs = forwarded.select("message_id", _mark("forwarded"), raised.alias("amount")).unionByName(
-        quarantined.select("message_id", _mark("quarantined")), allowMissingColumns=True
-    )
+    sent = forwarded.select("message_id", _mark("forwarded"), raised.alias("amount"))
+    held_back = quarantined.select("message_id", _mark("quarantined"))
+    outputs = sent.unionByName(held_back, allowMissingColumns=True)
     places = ["received", "forwarded", "quarantined"]
     return (
         outputs.join(dates, "message_id", "left")

@@ -52,7 +52,8 @@ def start(
         .where(is_finite("amount"))
         .withColumn("hour_start", hour_start(F.col("event_time")))
         .withColumn("late", F.col("arrived_at") > F.col("hour_start") + minutes(60 + grace_minutes))
-        .select(*totals.key, "amount", late, F.when(late, F.struct(*messages.columns)).alias("message"))
+        .withColumn("message", F.when(late, F.struct(*messages.columns)))
+        .select(*totals.key, "amount", "late", "message")
     )
     return start_query(rows, book, output, schedule)
 

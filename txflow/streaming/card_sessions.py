@@ -53,11 +53,9 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 def _merge_batch(sessions: KeyedTable, gap_minutes: int, events: DataFrame, batch_id: int) -> None:
     figures = [F.count("*").alias("messages"), F.sum("amount").alias("total_amount")]
     with cached(event_spans(events, _ACCOUNT, "event_time", gap_minutes, *figures)) as new_spans:
-        (reach,) = new_spans.agg((F.min("session_start") - minutes(gap_minutes)).cast("string")).first()
-        reachable = F.col("session_end") >= F.lit(reach).cast("timestamp_ntz")
-        stored = sessions.lookup(new_spans.select(_ACCOUNT).distinct(), batch_id, reachable)
-        spans = stored.unionByName(new_spans.withColumn("new", F.lit(True)), allowMissingColumns=True)
-
+        stored = _reachable(sessions, new_spans, gap_minutes, batch_id)
+        flagged = new_spans.withColumn("new", F.lit(True))
+        spans = stored.unionByName(flagged, allowMissingColumns=True)
         with cached(with_merged_start(spans, _ACCOUNT, gap_minutes)) as placed:
             changed = (
                 placed.groupBy(_ACCOUNT, F.col("merged_start").alias("session_start"))
@@ -73,5 +71,15 @@ def _merge_batch(sessions: KeyedTable, gap_minutes: int, events: DataFrame, batc
             sessions.write(changed, batch_id, deleted=placed.where(F.col("new").isNull() & moved))
 
 
+def _reachable(
+    sessions: KeyedTable, new_spans: DataFrame, gap_minutes: int, batch_id: int
+) -> DataFrame:
+    """The stored sessions of the batch's accounts that did not end well before the batch begins."""
+    reach = F.min("session_start") - minutes(gap_minutes)
+    (earliest_end,) = new_spans.agg(reach.cast("string")).first()
+    in_reach = F.col("session_end") >= F.lit(earliest_end).cast("timestamp_ntz")
+    return sessions.lookup(new_spans.select(_ACCOUNT).distinct(), batch_id, in_reach)
+
+
 def _sessions(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/sessions", SESSION_SCHEMA, ["session_start", _ACCOUNT])

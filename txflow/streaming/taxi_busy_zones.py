@@ -17,7 +17,6 @@ from txflow.sources.lines import LandingFolder
 from txflow.storage.keyed import KeyedTable
 from txflow.storage.workspace import cached
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
-from txflow.streaming.sinks import add_to
 
 LEADERS_SCHEMA = (
     "pickup_date date, place int, pu_location_id int, estimated_trips bigint, day_trips bigint"
@@ -35,7 +34,7 @@ def start(
     max_error: float = 0.01,
     places: int = 10,
 ) -> StreamingQuery:
-    """Keep a sketch per pickup date in ``<output>/sketches``, its top zones in ``<output>/leaders``.
+    """Keep each date's sketch in ``<output>/sketches`` and its top zones in ``<output>/leaders``.
 
     Nothing else is remembered. After each batch, its zones compete with the leaders of their days
     by their new estimates. Estimates only rise, so a zone that lost at its last trip cannot truly
@@ -53,8 +52,9 @@ def start(
             days = counts.select(*_DAY)
             counters = shape.build(counts, _ZONE, _DAY).union(sketches.lookup(days, batch_id))
             sketches.write(merge_sketches(counters, _DAY), batch_id)
-            contenders = leaders.lookup(days, batch_id).unionByName(counts, allowMissingColumns=True)
-            leaders.write(_rank(shape, sketches.read_version(batch_id), contenders, places), batch_id)
+            contenders = leaders.lookup(days, batch_id).unionByName(counts, True)
+            ranked = _rank(shape, sketches.read_version(batch_id), contenders, places)
+            leaders.write(ranked, batch_id)
 
     pickups = trips(source.stream(spark)).withColumn("pickup_date", F.to_date("pickup_time"))
     return start_query(pickups.select(*_DAY, *_ZONE), update, output, schedule)
