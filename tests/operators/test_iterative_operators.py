@@ -69,7 +69,8 @@ def test_k_means_settles_and_does_not_depend_on_partitioning(spark):
     assert (cluster(spark, points, 5) == labels).all()
 
 
+@pytest.mark.parametrize("spacing", [1 / 1000, 1 / 3])
 @pytest.mark.parametrize("distinct", [1, 3, 4])
-def test_k_means_uses_as_many_clusters_as_there_are_distinct_points(spark, distinct):
-    points = [(0, 0)] * 200 + [(step / 1000, 0) for step in range(distinct)]
+def test_k_means_uses_as_many_clusters_as_there_are_distinct_points(spark, distinct, spacing):
+    points = [(0, 0)] * 200 + [(step * spacing, 0) for step in range(distinct)]
     assert set(cluster(spark, points, 3)) == set(range(distinct))

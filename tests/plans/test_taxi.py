@@ -61,7 +61,7 @@ def test_totals_report_the_lines_they_leave_out(spark, feed, tmp_path):
     assert_rows(result.left_out, [(reason, 1) for reason in reasons])
 
 
-@pytest.mark.parametrize("stored_id", [-5, 2**63 - 2])
+@pytest.mark.parametrize("stored_id", [-5, 12, 2**63 - 2])
 def test_merging_gives_unused_ids_and_inserts_nothing_twice(spark, feed, tmp_path, stored_id):
     known = loads.ingest(spark, feed, f"{tmp_path}/known").accepted.where("total_amount = 8")
     store = TripStore(spark, f"{tmp_path}/store")
@@ -76,6 +76,10 @@ def test_merging_gives_unused_ids_and_inserts_nothing_twice(spark, feed, tmp_pat
     assert_rows(store.merge(landed), [(date(2024, 3, 10), 3, 0, 4, 14.0)])
     assert store.table.read().select("trip_id").dropna().distinct().count() == 3
 
+    write_files(tmp_path / "landed", {"c.csv": trip_line(PICKUP, 10, 16)})
+    assert_rows(store.merge(landed), [(date(2024, 3, 10), 3, 1, 4, 30.0)])
+    assert store.table.read().select("trip_id").dropna().distinct().count() == 4
+
 
 def test_a_backfill_replaces_its_dates_and_leaves_the_others(spark, tmp_path):
     def trips(*rows):

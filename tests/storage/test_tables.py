@@ -21,8 +21,8 @@ def frame(spark):
 
 
 def test_a_snapshot_replaces_and_an_append_adds(spark, frame, tmp_path):
-    snapshot = SnapshotTable(spark, f"{tmp_path}/snapshot", SCHEMA)
-    log = AppendTable(spark, f"{tmp_path}/log", SCHEMA)
+    snapshot = SnapshotTable(spark, f"{tmp_path}/snapshot[1]", SCHEMA)
+    log = AppendTable(spark, f"{tmp_path}/log[1]", SCHEMA)
     for table in (snapshot, log):
         assert_rows(table.read(), [])
         table.write(frame([(1, "a")]))

@@ -13,7 +13,7 @@ EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}+"
 
 def words(text: Column) -> Column:
     """The maximal runs of ASCII letters, digits and underscores, in their written case."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.array_remove(F.split(text, r"\W+"), "")
 
 
 def line_tokens(line: Column) -> Column:

@@ -17,6 +17,8 @@ Centre = tuple[float, ...]
 _MAX_STEPS = 200
 # Means are cut to this many decimals, which hides the order in which sums were added up.
 _DECIMALS = 12
+# That rounding leaves a point well within this squared distance of a centre that lies on it.
+_ROUNDING_DISTANCE = 1e-22
 _MAX_CELLS = 40_000
 # The grid spans this many standard deviations either way; points beyond fall into its rim.
 _GRID_REACH = 4
@@ -110,7 +112,8 @@ def _filled_up(
     centres = list(centres)
     while len(centres) < clusters:
         distance = F.array_min(_squared_distances(features, centres))
-        (farthest,) = points.where(distance > 0).agg(F.max(F.array(distance, *features))).first()
+        apart = points.where(distance > _ROUNDING_DISTANCE)
+        (farthest,) = apart.agg(F.max(F.array(distance, *features))).first()
         if farthest is None:
             break
         centres.append(tuple(farthest[1:]))

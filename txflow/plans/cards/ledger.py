@@ -42,8 +42,9 @@ class Ledger:
         """
         no_number = F.when(F.col("txn_number") == "", "no_txn_number")
         parsed = parse_messages(messages).withColumn("reason", F.coalesce("reason", no_number))
-        rejects = parsed.where(~is_accepted())
-        self.quarantine.write(rejects.join(self.quarantine.read(), "message_id", "left_anti"))
+        with cached(parsed.where(~is_accepted()).select(*self.quarantine.columns)) as rejects:
+            known = self.quarantine.lookup(rejects.select("message_id"))
+            self.quarantine.write(rejects.join(known, "message_id", "left_anti"))
 
         times = {name: to_iso_time(F.col(name)) for name in ("expiry", "transaction_time")}
         changes = parsed.where(is_accepted()).withColumns(times).select(*self.rows.columns)

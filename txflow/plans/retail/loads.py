@@ -78,15 +78,15 @@ def monthly_report(
     Lines are read as in `strict_load`, but a line without a finite amount or without a month and
     year costs only itself: it goes to the quarantine.
     """
-    parsed = with_month_text(parse_verbatim(read_lines(spark, input_path)))
+    parsed = parse_verbatim(read_lines(spark, input_path))
     unusable = F.when(~is_finite("tran_amount"), "bad_amount").when(
         F.col("year_text").isNull(), "bad_date"
     )
-    parsed = parsed.withColumn("reason", F.coalesce("reason", unusable))
+    checked = with_month_text(parsed).withColumn("reason", F.coalesce("reason", unusable))
 
     rejects = quarantine_table(spark, output, QUARANTINE_SCHEMA)
     high_value = SnapshotTable(spark, f"{output}/high_value", VERBATIM_SCHEMA)
-    write_routed(parsed, {rejects: ~is_accepted(), high_value: is_high_value(threshold)})
+    write_routed(checked, {rejects: ~is_accepted(), high_value: is_high_value(threshold)})
     averages = SnapshotTable(spark, f"{output}/monthly_averages", AVERAGES_SCHEMA).replace(
         average_by_month_text(parsed.where(is_accepted()), threshold)
     )

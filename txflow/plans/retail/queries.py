@@ -63,7 +63,7 @@ def retail_average_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_average_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean amount of the stored purchases by month and year as they are written."""
-    return reports.average_by_month_text(reports.with_month_text(_purchases(spark, data_dir)))
+    return reports.average_by_month_text(_purchases(spark, data_dir))
 
 
 def retail_median_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

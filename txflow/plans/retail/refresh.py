@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txflow.functions.clock import month_start
+from txflow.plans.retail.reports import monthly_totals
 from txflow.records import is_accepted
-from txflow.records.retail import dated_purchases, parse_clean
+from txflow.records.retail import parse_clean
 from txflow.sources.lines import read_new_lines
 from txflow.storage.tables import AppendTable, SnapshotTable
 
@@ -28,12 +29,8 @@ class MonthlySummary:
 
     def start_from(self, purchases: DataFrame) -> None:
         """Summarize the stored purchases, unless the summary was started before."""
-        months = (
-            dated_purchases(purchases)
-            .groupBy(month_start(F.col("day")).alias("month_start"))
-            .agg(F.count("*").alias("purchases"), F.sum("tran_amount").alias("total_amount"))
-        )
-        self.months.write(months.withColumn("added_purchases", F.lit(0)), version=0)
+        months = monthly_totals(purchases).withColumn("added_purchases", F.lit(0))
+        self.months.write(months, version=0)
 
     def add_files(self, input_path: str) -> None:
         """Add the clean lines of the files that are not yet included, whatever their months."""

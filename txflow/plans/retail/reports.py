@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txflow.functions.clock import month_start
-from txflow.functions.fields import split_fields
+from txflow.functions.fields import split_fields, to_retail_date
 from txflow.functions.numbers import finite, is_finite, sum_or_zero
 from txflow.operators.median import exact_median, value_counts
 from txflow.operators.projection import computed_once
@@ -49,24 +49,38 @@ def with_month_text(purchases: DataFrame) -> DataFrame:
 def average_by_month_text(
     purchases: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD
 ) -> DataFrame:
-    """Count, mean and high-value count of finite amounts per month from `with_month_text`.
+    """Count, mean and high-value count of finite amounts per month and year as they are written.
 
     The calendar is not consulted, so ``Mar`` and ``MAR`` are two months.
     """
+    high_values = F.count_if(is_high_value(threshold)).alias("high_value_purchases")
     return (
-        purchases.where(is_finite("tran_amount") & F.col("year_text").isNotNull())
+        with_month_text(_totals_by_date_text(purchases, high_values))
+        .where(F.col("year_text").isNotNull())
         .groupBy("month_text", "year_text")
         .agg(
-            F.count("*").alias("purchases"),
-            F.avg("tran_amount").alias("avg_amount"),
-            F.count_if(is_high_value(threshold)).alias("high_value_purchases"),
+            F.sum("purchases").alias("purchases"),
+            (F.sum("total_amount") / F.sum("purchases")).alias("avg_amount"),
+            F.sum("high_value_purchases").alias("high_value_purchases"),
         )
     )
 
 
+def monthly_totals(purchases: DataFrame) -> DataFrame:
+    """Number and sum of the finite amounts per calendar month; other dates are left out."""
+    month = month_start(to_retail_date(F.col("trans_date")))
+    return (
+        computed_once(_totals_by_date_text(purchases), month_start=month)
+        .where(F.col("month_start").isNotNull())
+        .groupBy("month_start")
+        .agg(F.sum("purchases").alias("purchases"), F.sum("total_amount").alias("total_amount"))
+    )
+
+
 def median_by_month(purchases: DataFrame) -> DataFrame:
     """The exact median amount of each calendar month."""
-    counts = value_counts(_by_month(purchases), ["month_start"], "tran_amount")
+    dated = dated_purchases(purchases).withColumn("month_start", month_start(F.col("day")))
+    counts = value_counts(dated, ["month_start"], "tran_amount")
     medians = exact_median(counts, ["month_start"], "tran_amount")
     return medians.withColumnsRenamed({"count": "purchases", "median": "median_amount"})
 
@@ -76,11 +90,8 @@ def monthly_trend(purchases: DataFrame) -> DataFrame:
 
     Retail dates span one century, so the unpartitioned window sees at most 1,200 rows.
     """
-    months = (
-        _by_month(purchases)
-        .groupBy("month_start")
-        .agg(F.avg("tran_amount").alias("avg_amount"), F.sum("tran_amount").alias("total"))
-    )
+    mean = F.col("total_amount") / F.col("purchases")
+    months = monthly_totals(purchases).withColumn("avg_amount", mean)
     calendar = Window.orderBy(F.year("month_start") * 12 + F.month("month_start"))
     year_to_date = Window.partitionBy(F.year("month_start")).orderBy("month_start")
     return months.select(
@@ -88,7 +99,7 @@ def monthly_trend(purchases: DataFrame) -> DataFrame:
         "avg_amount",
         F.max("avg_amount").over(calendar.rangeBetween(-1, -1)).alias("prev_month_avg"),
         F.max("avg_amount").over(calendar.rangeBetween(-12, -12)).alias("prev_year_avg"),
-        F.sum("total").over(year_to_date).alias("year_to_date_total"),
+        F.sum("total_amount").over(year_to_date).alias("year_to_date_total"),
     )
 
 
@@ -109,5 +120,10 @@ def customer_summary(purchases: DataFrame, threshold: float = HIGH_VALUE_THRESHO
     )
 
 
-def _by_month(purchases: DataFrame) -> DataFrame:
-    return dated_purchases(purchases).withColumn("month_start", month_start(F.col("day")))
+def _totals_by_date_text(purchases: DataFrame, *more: Column) -> DataFrame:
+    """Grouping by the text first means that a date is read once, and not once per purchase."""
+    return (
+        purchases.where(is_finite("tran_amount"))
+        .groupBy("trans_date")
+        .agg(F.count("*").alias("purchases"), F.sum("tran_amount").alias("total_amount"), *more)
+    )

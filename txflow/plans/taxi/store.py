@@ -13,7 +13,8 @@ from txflow.storage.workspace import materialize
 IDENTITY = ["pickup_time", "dropoff_time", "pu_location_id", "do_location_id", "vendor_id"]
 STORED_SCHEMA = f"trip_id bigint, {TRIP_SCHEMA}, pickup_month int"
 
-_LARGEST_ID = 2**63 - 1
+# A store whose ids reach this far has no certain room above them.
+_CROWDED_ID = 2**62
 
 
 class TripStore:
@@ -45,7 +46,7 @@ class TripStore:
             _stored_identities(stored, offered), IDENTITY, "left_anti"
         )
         version = self.table.next_version()
-        self.table.write(_with_unused_ids(new_trips, stored), version)
+        self.table.write(new_trips.withColumn("trip_id", _unused_id(self.table)), version)
         return _merge_report(stored, self.table.read_version(version), offered)
 
 
@@ -68,17 +69,19 @@ def _stored_identities(stored: DataFrame, offered: DataFrame) -> DataFrame:
     )
 
 
-def _with_unused_ids(new_trips: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give new trips ids above the highest, or below the lowest if no room is left above.
+def _unused_id(table: AppendTable) -> Column:
+    """Ids above the highest, which the newest trips hold, or else below the lowest of all.
 
     Each task counts within a range of its own, so the ids have gaps but need no global order.
     """
-    lowest, highest = stored.agg(F.min("trip_id"), F.max("trip_id")).first()
-    lowest, highest = min(lowest or 0, 0), max(highest or 0, 0)
-    step = F.col("_step")
-    trip_id = F.when(step <= _LARGEST_ID - highest, highest + step).otherwise(lowest - step)
-    stepped = new_trips.withColumn("_step", F.monotonically_increasing_id() + 1)
-    return stepped.withColumn("trip_id", trip_id)
+    step = F.monotonically_increasing_id() + 1
+    newest_first = map(table.read_version, reversed(table.versions()))
+    maxima = (rows.agg(F.max("trip_id")).first()[0] for rows in newest_first)
+    highest = next((maximum for maximum in maxima if maximum is not None), 0)
+    if 0 <= highest < _CROWDED_ID:
+        return highest + step
+    (lowest,) = table.read().agg(F.min("trip_id")).first()
+    return min(lowest, 0) - step
 
 
 def _merge_report(stored: DataFrame, inserted: DataFrame, offered: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Parquet input tables and watched folders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from txflow.storage import filesystem
@@ -27,30 +28,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for work that is heavy per row, dealt out over the cores if it is small.
+    """A table for work that is heavy per row, dealt out over the cores if most would be idle.
 
-    Parquet cannot be split within a row group, so a table with less than one row group per core
-    would leave cores idle. Larger tables are left as they are and are not shuffled.
+    Parquet cannot be split within a row group, so a small table may be read by very few tasks.
+    Other tables are left as they are and are not shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    return spread(rows, table_path(data_dir, name))
+    return _spread(rows, rows, table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, dealt out like `read_table_spread`."""
-    path = table_path(data_dir, name)
-    reader = watch_folder(spark, DEFAULT_FILES_PER_BATCH).schema(spark.read.parquet(path).schema)
-    return spread(reader.parquet(path), path)
-
-
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows read from `path` out over the cores if its files are too few to occupy them."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = filesystem.size_in_bytes(spark, path)
-    if _SMALLEST_SHARE_BYTES <= size < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(min(cores, 2 * size // _SMALLEST_SHARE_BYTES))
-    return rows
+    path, table = table_path(data_dir, name), read_table(spark, data_dir, name)
+    rows = watch_folder(spark, DEFAULT_FILES_PER_BATCH).schema(table.schema).parquet(path)
+    return _spread(rows, table, path)
 
 
 def watch_folder(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
@@ -62,3 +53,15 @@ def watch_folder(spark: SparkSession, max_files_per_batch: int) -> DataStreamRea
     return spark.readStream.options(
         recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
     )
+
+
+def _spread(rows: DataFrame, table: DataFrame, path: str) -> DataFrame:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if len(table.inputFiles()) >= cores / 2:
+        return rows
+    size = filesystem.size_in_bytes(table.sparkSession, path)
+    if not _SMALLEST_SHARE_BYTES <= size < cores * _ROW_GROUP_BYTES:
+        return rows
+    if table.select(F.spark_partition_id()).distinct().count() >= cores / 2:
+        return rows
+    return rows.repartition(min(cores, 2 * size // _SMALLEST_SHARE_BYTES))

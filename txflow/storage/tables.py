@@ -71,10 +71,13 @@ class VersionedTable:
             _publish(self.spark, pending, target)
 
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
+        return self._scan_patterns([filesystem.literal_path(folder) for folder in folders], schema)
+
+    def _scan_patterns(self, patterns: Sequence[str], schema: str) -> DataFrame:
         # Without this option Spark refuses partitions that lie below more than one version.
         reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-        rows = reader.parquet(*folders)
-        return rows if folders else rows.limit(0)
+        rows = reader.parquet(*patterns)
+        return rows if patterns else rows.limit(0)
 
     def _read_versions(self, versions: Sequence[int]) -> DataFrame:
         return self._scan([self.version_path(version) for version in versions], self.schema)
@@ -98,7 +101,9 @@ class AppendTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The rows of all versions."""
-        return self._read_versions(self.versions())
+        # One pattern stands for what may be a folder per micro-batch.
+        patterns = [f"{filesystem.literal_path(self.path)}/v[0-9]*"] if self.versions() else []
+        return self._scan_patterns(patterns, self.schema)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version added."""

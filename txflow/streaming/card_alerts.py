@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txflow.functions.numbers import is_finite
-from txflow.operators.joins import lookup
+from txflow.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from txflow.records import HIGH_VALUE_THRESHOLD
 from txflow.records.cards import transactions
 from txflow.sources.topics import Topic
@@ -29,7 +29,8 @@ def start(
     """Append to ``<output>/alerts`` each amount above `threshold` and above its account's record.
 
     An account that the ledger does not know has no record, so any high value alerts. The ledger
-    is reduced to one row per account once, when the job starts.
+    is reduced to one row per account once, when the job starts. If those rows are too many to
+    broadcast, each batch picks out its own accounts at the scan and joins only these.
     """
     records = materialize(
         ledger.where(is_finite("amount") & (F.col("account_number") != ""))
@@ -37,12 +38,17 @@ def start(
         .agg(F.max("amount").alias("ledger_max")),
         "ledger-maxima",
     )
+    records_are_few = fits_broadcast(records)
     alerts = _alerts(spark, output)
+    exceeds = F.col("ledger_max").isNull() | (F.col("amount") > F.col("ledger_max"))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        exceeds = F.col("ledger_max").isNull() | (F.col("amount") > F.col("ledger_max"))
-        with cached(batch):
-            alerts.write(lookup(batch, records, "account_number").where(exceeds), batch_id)
+        if records_are_few:
+            compared = batch.join(F.broadcast(records), "account_number", "left")
+            alerts.write(compared.where(exceeds), batch_id)
+            return
+        with cached(batch), cached(_records_of(batch, records)) as relevant:
+            alerts.write(lookup(batch, relevant, "account_number").where(exceeds), batch_id)
 
     high_values = (
         transactions(source.stream(spark))
@@ -58,5 +64,10 @@ def read(spark: SparkSession, output: str) -> DataFrame:
     return _alerts(spark, output).read()
 
 
+def _records_of(batch: DataFrame, records: DataFrame) -> DataFrame:
+    accounts = broadcast_if_small(batch.select("account_number").distinct())
+    return records.join(accounts, "account_number", "left_semi")
+
+
 def _alerts(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/alerts", ALERT_SCHEMA)
