@@ -118,3 +118,10 @@ def test_only_changed_word_counts_are_published(spark, source, output, land, run
     assert_rows(word_counts.read(spark, output), [("one", 1), ("two", 3), ("three", 1)])
     published = spark.read.parquet(f"{output}/counts/v0000000001").select("word", "occurrences")
     assert_rows(published, [("two", 3), ("three", 1)])
+
+
+def test_results_without_their_progress_are_not_written_on(spark, source, output, land):
+    land(trip("02:00", 1))
+    os.makedirs(f"{output}/hours/v0000000000")
+    with pytest.raises(FileExistsError, match="no progress"):
+        taxi_hourly_totals.start(spark, source, output, UNTIL_CAUGHT_UP)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 Batches = Iterator[pa.RecordBatch]
 
 _CODE_POINTS = 0x110000
+_CHARACTERS_AT_ONCE = 1 << 20
 
 
 def char_counts(texts: DataFrame) -> DataFrame:
@@ -24,7 +25,9 @@ def char_counts(texts: DataFrame) -> DataFrame:
         totals = np.zeros(_CODE_POINTS, np.int64)
         for batch in batches:
             joined = "".join(batch["text"].drop_null().to_pylist())
-            np.add.at(totals, np.frombuffer(joined.encode("utf-32-le"), "<u4"), 1)
+            for start in range(0, len(joined), _CHARACTERS_AT_ONCE):
+                piece = joined[start : start + _CHARACTERS_AT_ONCE]
+                np.add.at(totals, np.frombuffer(piece.encode("utf-32-le"), "<u4"), 1)
         points = np.flatnonzero(totals)
         yield pa.record_batch(
             {

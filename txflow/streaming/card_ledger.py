@@ -18,8 +18,8 @@ def start(
 ) -> StreamingQuery:
     """Merge each micro-batch into the ledger in `output`; a new ledger starts from `booked`.
 
-    Unlike the batch job, this one remembers how far it has read the topic. A replayed batch needs
-    no special care, since merging a message again changes nothing.
+    Unlike the batch job, this one remembers in ``<output>/stream`` how far it has read the topic.
+    A replayed batch needs no special care, since merging a message again changes nothing.
     """
     ledger = Ledger(spark, output)
     if booked is not None:
@@ -29,7 +29,7 @@ def start(
         with cached(batch):
             ledger.merge(batch)
 
-    return start_query(source.stream(spark), merge, output, schedule)
+    return start_query(source.stream(spark), merge, f"{output}/stream", schedule)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

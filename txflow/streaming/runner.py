@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txflow import settings
+from txflow.storage import filesystem
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +24,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SMALL_STATE_PARTITIONS = 4
+_PROGRESS = "_progress"
 _POLL_SECONDS = 1
 
 
@@ -55,10 +57,11 @@ def start_query(
     `small_state` says that the state is one row per hour or day. It is then kept in a few
     partitions, because every batch commits a file for each, and a large cluster has thousands.
     """
+    _require_new_or_resumable(rows.sparkSession, output)
     writer = (
         rows.writeStream.queryName(output)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{output}/_progress")
+        .option("checkpointLocation", f"{output}/{_PROGRESS}")
         .foreachBatch(handle_batch)
     )
     if schedule.until_caught_up:
@@ -85,6 +88,13 @@ def follow(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _require_new_or_resumable(spark: SparkSession, output: str) -> None:
+    """Without its progress a query counts batches from 0 again and would take them for replays."""
+    names = filesystem.list_names(spark, output)
+    if names and _PROGRESS not in names:
+        raise FileExistsError(f"{output} is not empty and holds no progress to resume from")
+
+
 def _state_settings(spark: SparkSession, small_state: bool) -> dict[str, str]:
     if small_state:
         return {settings.SHUFFLE_PARTITIONS: str(_SMALL_STATE_PARTITIONS)}
