@@ -1,8 +1,10 @@
 """Every subcommand runs from its arguments to its output."""
 
 import shlex
+import signal
 import subprocess
 import sys
+import threading
 from pathlib import Path
 
 import pytest
@@ -131,6 +133,27 @@ def test_an_unknown_parameter_is_refused_with_the_known_ones(run):
         run("query credit_check --data-dir {tables} --set mark=1")
 
 
+def test_sigterm_stops_a_stream_after_its_batch(spark, run, tmp_path):
+    default = signal.getsignal(signal.SIGTERM)
+    finished = threading.Event()
+
+    def terminate_once_written():
+        while not finished.wait(0.1):
+            if list(tmp_path.glob("out/days/v*")) and signal.getsignal(signal.SIGTERM) != default:
+                signal.pthread_kill(threading.main_thread().ident, signal.SIGTERM)
+                return
+
+    threading.Thread(target=terminate_once_written).start()
+    try:
+        run(f"stream-card-hot-keys {CARDS} --output {{out}}")
+    finally:
+        finished.set()
+
+    assert not spark.streams.active
+    assert (tmp_path / "out" / "_progress" / "commits" / "0").exists()
+    assert signal.getsignal(signal.SIGTERM) == default
+
+
 def test_the_package_runs_as_a_program():
     finished = subprocess.run(
         [sys.executable, "-m", "txflow", "greet", "Ann"],

@@ -2,8 +2,6 @@
 
 import argparse
 import logging
-import signal
-import sys
 from collections.abc import Sequence
 
 from txflow.cli import batch, inspection, sketches, streams
@@ -20,13 +18,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name. SIGTERM stops a stream as cleanly as Ctrl-C does."""
+    """Run the job that the arguments name."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("txflow").setLevel(logging.INFO)
     spark = get_session(arguments.job)
-    for stop_signal in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(stop_signal, lambda number, _: sys.exit(128 + number))
     try:
         arguments.run(spark, arguments)
     finally:

@@ -33,7 +33,7 @@ from txflow.streaming import (
     taxi_hourly_totals,
     word_counts,
 )
-from txflow.streaming.runner import CONTINUOUSLY, Schedule, follow
+from txflow.streaming.runner import CONTINUOUSLY, Schedule, follow_until_signal
 
 command = Commands()
 
@@ -61,7 +61,8 @@ FORWARDING = (
 def stream_card_enrich(spark: SparkSession, args: Namespace) -> None:
     """Forward card transactions to another topic with their amounts raised by a tenth."""
     source, sink = _topic(args.source, args), _topic(args.sink, args)
-    follow(card_enrich.start(spark, source, sink, args.state, args.application_id, _schedule(args)))
+    query = card_enrich.start(spark, source, sink, args.state, args.application_id, _schedule(args))
+    follow_until_signal(query)
 
 
 @command(*FORWARDING, ROWS)
@@ -79,78 +80,90 @@ def stream_card_ledger(spark: SparkSession, args: Namespace) -> None:
     """Merge new and corrected transactions into the stored ledger as they arrive."""
     booked = spark.read.parquet(args.start_from) if args.start_from else None
     source = _topic(args.source, args)
-    follow(card_ledger.start(spark, source, args.output, _schedule(args), booked))
+    query = card_ledger.start(spark, source, args.output, _schedule(args), booked)
+    follow_until_signal(query)
 
 
 @command(*SOURCE, OUTPUT, *SCHEDULE)
 def stream_card_dedup(spark: SparkSession, args: Namespace) -> None:
     """Write each card record once."""
-    follow(card_dedup.start(spark, _topic(args.source, args), args.output, _schedule(args)))
+    query = card_dedup.start(spark, _topic(args.source, args), args.output, _schedule(args))
+    follow_until_signal(query)
 
 
 @command(*SOURCE, OUTPUT, *SCHEDULE)
 def stream_card_hourly_totals(spark: SparkSession, args: Namespace) -> None:
     """Total card transactions per hour and card type, setting late ones aside."""
-    follow(card_hourly_totals.start(spark, _topic(args.source, args), args.output, _schedule(args)))
+    query = card_hourly_totals.start(spark, _topic(args.source, args), args.output, _schedule(args))
+    follow_until_signal(query)
 
 
 @command(*SOURCE, OUTPUT, *SCHEDULE)
 def stream_card_account_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep each account's total current, corrections included."""
     source = _topic(args.source, args)
-    follow(card_account_totals.start(spark, source, args.output, _schedule(args)))
+    query = card_account_totals.start(spark, source, args.output, _schedule(args))
+    follow_until_signal(query)
 
 
 @command(*SOURCE, OUTPUT, *SCHEDULE)
 def stream_card_velocity(spark: SparkSession, args: Namespace) -> None:
     """Alert on accounts with three or more transactions within ten minutes."""
-    follow(card_velocity.start(spark, _topic(args.source, args), args.output, _schedule(args)))
+    query = card_velocity.start(spark, _topic(args.source, args), args.output, _schedule(args))
+    follow_until_signal(query)
 
 
 @command(*SOURCE, OUTPUT, *SCHEDULE)
 def stream_card_sessions(spark: SparkSession, args: Namespace) -> None:
     """Group each account's transactions into spending sessions."""
-    follow(card_sessions.start(spark, _topic(args.source, args), args.output, _schedule(args)))
+    query = card_sessions.start(spark, _topic(args.source, args), args.output, _schedule(args))
+    follow_until_signal(query)
 
 
 @command(*SOURCE, option("--ledger", "Parquet ledger table", required=True), OUTPUT, *SCHEDULE)
 def stream_card_alerts(spark: SparkSession, args: Namespace) -> None:
     """Alert on high amounts that exceed everything in their account's ledger."""
     source, ledger = _topic(args.source, args), spark.read.parquet(args.ledger)
-    follow(card_alerts.start(spark, source, ledger, args.output, _schedule(args)))
+    query = card_alerts.start(spark, source, ledger, args.output, _schedule(args))
+    follow_until_signal(query)
 
 
 @command(*SOURCE, OUTPUT, *SCHEDULE)
 def stream_card_hot_keys(spark: SparkSession, args: Namespace) -> None:
     """Track each day's hottest message keys."""
-    follow(card_hot_keys.start(spark, _topic(args.source, args), args.output, _schedule(args)))
+    query = card_hot_keys.start(spark, _topic(args.source, args), args.output, _schedule(args))
+    follow_until_signal(query)
 
 
 @command(*LANDING, OUTPUT, *SCHEDULE)
 def stream_taxi_hourly_totals(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of trip files and keep hourly totals that late trips revise."""
-    follow(taxi_hourly_totals.start(spark, _landing(args), args.output, _schedule(args)))
+    query = taxi_hourly_totals.start(spark, _landing(args), args.output, _schedule(args))
+    follow_until_signal(query)
 
 
 @command(*LANDING, OUTPUT, option("--delay-minutes", "watermark", type=int, default=10), *SCHEDULE)
 def stream_taxi_closed_hours(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of trip files and emit each hour's totals once."""
     source, schedule = _landing(args), _schedule(args)
-    follow(*taxi_closed_hours.start(spark, source, args.output, schedule, args.delay_minutes))
+    queries = taxi_closed_hours.start(spark, source, args.output, schedule, args.delay_minutes)
+    follow_until_signal(*queries)
 
 
 @command(*LANDING, OUTPUT, max_error(0.01), *SCHEDULE)
 def stream_taxi_busy_zones(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of trip files and estimate each day's busiest pickup zones."""
     source = _landing(args)
-    follow(taxi_busy_zones.start(spark, source, args.output, _schedule(args), args.max_error))
+    query = taxi_busy_zones.start(spark, source, args.output, _schedule(args), args.max_error)
+    follow_until_signal(query)
 
 
 @command(*LANDING, OUTPUT, *SCHEDULE)
 def stream_word_counts(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of text files and publish the word counts that change."""
     texts = _landing(args).stream(spark).withColumnRenamed("line_text", "text")
-    follow(word_counts.start(texts, args.output, _schedule(args)))
+    query = word_counts.start(texts, args.output, _schedule(args))
+    follow_until_signal(query)
 
 
 def _topic(address: str, args: Namespace) -> Topic:

@@ -1,6 +1,8 @@
 """Starting streaming queries and waiting for them."""
 
 import logging
+import signal
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,6 +28,7 @@ _STATE_ON_DISK = {
 _SMALL_STATE_PARTITIONS = 4
 _PROGRESS = "_progress"
 _POLL_SECONDS = 1
+_STOP_GRACE_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -73,21 +76,47 @@ def start_query(
         return writer.start()
 
 
-def follow(*queries: StreamingQuery) -> None:
-    """Log every batch of the queries until they end. If one fails, all are stopped."""
+def follow(*queries: StreamingQuery, should_stop: Callable[[], bool] = lambda: False) -> None:
+    """Log every batch of the queries until they end or `should_stop`. If one fails, all stop."""
     logged = {query.id: -1 for query in queries}
     running = list(queries)
     try:
-        while running:
+        while running and not should_stop():
             query = running.pop(0)
             if not query.awaitTermination(_POLL_SECONDS):
                 running.append(query)
             logged[query.id] = _log_batches(query, after=logged[query.id])
+        _let_batches_finish(running)
     finally:
         for query in queries:
             query.stop()
 
 
+def follow_until_signal(*queries: StreamingQuery) -> None:
+    """Like `follow`, but Ctrl-C or SIGTERM stops the queries. For a program's main thread.
+
+    The handler only takes note: an exception in the middle of a call would break the connection
+    to the JVM that is needed for stopping.
+    """
+    received = []
+    previous = {
+        number: signal.signal(number, lambda number, _: received.append(number))
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        follow(*queries, should_stop=lambda: bool(received))
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
+
+
+def _let_batches_finish(queries: list[StreamingQuery]) -> None:
+    """A batch that takes longer is broken off, and the next start repeats it."""
+    deadline = time.monotonic() + _STOP_GRACE_SECONDS
+    while time.monotonic() < deadline and any(q.status["isTriggerActive"] for q in queries):
+        time.sleep(0.1)
+
+
 def _require_new_or_resumable(spark: SparkSession, output: str) -> None:
     """Without its progress a query counts batches from 0 again and would take them for replays."""
     names = filesystem.list_names(spark, output)
