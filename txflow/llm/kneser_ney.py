@@ -65,24 +65,21 @@ def fit_class_models(
     """Count all of ``text`` by its ``label``, 0 or 1, and build the models.
 
     An expression is telling if the log-likelihood ratio that it is over `min_lift` times as
-    frequent in one class reaches `min_evidence`, or twice that for the more numerous bigrams. The
+    frequent in one class reaches `min_evidence`, or thrice that for the more numerous bigrams. The
     tables hold up to `max_entries` words and as many bigrams, the telling and then the frequent
     first. The other words share one entry.
     """
     counts = store(_expression_counts(labelled), "expression-counts")
     words, bigrams = counts.where("before IS NULL"), counts.where("before IS NOT NULL")
-    names = ["count_0", "count_1", "contexts_0", "contexts_1", "contexts"]
+    names = ["sources_0", "sources_1", "contexts_0", "contexts_1", "contexts"]
     totals = words.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)).first()
 
-    def evidence(name: str, total: str) -> Column:
-        odds = (totals[f"{total}_1"] + 1) / (totals[f"{total}_0"] + 1)
-        return _evidence(F.col(f"{name}_0"), F.col(f"{name}_1"), odds, min_lift)
-
-    words = words.withColumn("telling", evidence("sources", "contexts") >= min_evidence)
+    odds = (totals.sources_1 + 1) / (totals.sources_0 + 1)
+    evidence = _evidence(F.col("sources_0"), F.col("sources_1"), odds, min_lift)
+    words = words.withColumn("telling", evidence >= min_evidence)
     words = words.orderBy(F.desc("telling"), F.desc("contexts"), "word").limit(max_entries)
-    bigrams = bigrams.withColumn("evidence", evidence("sources", "count"))
-    bigrams = bigrams.where(F.col("evidence") >= 2 * min_evidence)
-    bigrams = bigrams.orderBy(F.desc("evidence"), "before", "word").limit(max_entries)
+    bigrams = bigrams.where(evidence >= 3 * min_evidence)
+    bigrams = bigrams.orderBy(evidence.desc(), "before", "word").limit(max_entries)
     return _smoothed(words.toArrow(), bigrams.toArrow(), totals.asDict(), discount)
 
 
@@ -107,6 +104,8 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 earlier = np.where(before == _BOUNDARY, _BOUNDARY, np.roll(before, 1))
                 holder = rows["text_hash"][part].to_numpy()[owners]
                 masks = 1 << earlier % _MASK_BITS | 1 << holder % _MASK_BITS + _MASK_BITS
+                new_in_text = np.zeros(len(word), np.int64)
+                new_in_text[np.unique(owners << 32 | word, return_index=True)[1]] = 1
 
                 bigrams = before << 32 | word
                 order = np.argsort(bigrams)
@@ -116,6 +115,7 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                         "bigram": bigrams[order[firsts]],
                         "label": np.full(len(firsts), label),
                         "count": np.diff(firsts, append=len(order)),
+                        "texts": np.add.reduceat(new_in_text[order], firsts),
                         "masks": np.bitwise_or.reduceat(masks[order], firsts),
                     }
                 )
@@ -127,21 +127,23 @@ def _expression_counts(labelled: DataFrame) -> DataFrame:
     ``sources`` counts independent uses: neither copies of a text nor repeats within one add to it.
     """
     partial = labelled.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        _count_bigrams, "bigram long, label long, count long, masks long"
+        _count_bigrams, "bigram long, label long, count long, texts long, masks long"
     )
     per_bigram, per_expression, sources = [], [F.count("*").alias("contexts")], {}
     for c in CLASSES:
         per_bigram += [
             F.expr(f"sum(IF(label = {c}, count, 0)) AS count_{c}"),
+            F.expr(f"sum(IF(label = {c}, texts, 0)) AS texts_{c}"),
             F.expr(f"bit_or(IF(label = {c}, masks, 0)) AS masks_{c}"),
         ]
         per_expression += [
             F.expr(f"sum(count_{c}) AS count_{c}"),
-            F.expr(f"bit_or(masks_{c}) AS masks_{c}"),
+            F.expr(f"sum(texts_{c}) AS texts_{c}"),
+            F.expr(f"bit_or(IF(before IS NULL, 0, masks_{c})) AS masks_{c}"),
             F.expr(f"count_if(count_{c} > 0) AS contexts_{c}"),
         ]
-        neighbours = F.when(F.isnull("before"), F.col(f"contexts_{c}")).otherwise(_marked(c, 0))
-        sources[f"sources_{c}"] = F.least(neighbours, _marked(c, _MASK_BITS))
+        of_word = F.when(F.isnull("before"), F.least(f"contexts_{c}", f"texts_{c}"))
+        sources[f"sources_{c}"] = of_word.otherwise(F.least(_marked(c, 0), _marked(c, _MASK_BITS)))
 
     bigrams = partial.groupBy("bigram").agg(*per_bigram)
     supported = F.greatest(*(_marked(c, 0) for c in CLASSES)) >= _MIN_BIGRAM_SOURCES

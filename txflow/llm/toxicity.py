@@ -68,8 +68,8 @@ def train_toxicity_model(
     labelled: DataFrame,
     *,
     discount: float = 0.75,
-    min_lift: float = 2.0,
-    min_evidence: float = 4.0,
+    min_lift: float = 3.0,
+    min_evidence: float = 2.0,
     max_entries: int = 1 << 18,
     calibration_share: float = 0.2,
     text_col: str = "text",
