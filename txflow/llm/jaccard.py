@@ -16,7 +16,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txflow.llm.batches import AT_WHITESPACE, by_slices, slices, split_words, structs
@@ -151,41 +151,62 @@ def _word_commonness(texts: DataFrame) -> np.ndarray:
 
 
 def _describe_sets(texts: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
-    """Each document's ``n_shingles``, the ``digest`` of its set, and its ``prefix`` keys."""
+    """Each document's ``n_shingles``, its set's ``digest``, its ``prefix`` and ``spare`` keys."""
     commonness = _word_commonness(texts)
 
     def describe(batch: pa.Array) -> pa.Array:
         sets = shingle_sets(batch, shingle_words, commonness)
         return structs(
             n_shingles=pa.array(map(len, sets), pa.int64()),
+            spare=pa.array([_spare_keys(len(one), share) for one in sets], pa.int64()),
             digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
             prefix=pa.array([_prefix(one, share) for one in sets], pa.list_(pa.int64())),
         )
 
     described = F.arrow_udf(
-        by_slices(describe), "n_shingles long, digest binary, prefix array<long>"
+        by_slices(describe), "n_shingles long, spare long, digest binary, prefix array<long>"
     )
     return texts.select("doc_id", described("text").alias("set")).select("doc_id", "set.*")
 
 
+def _spare_keys(size: int, share: Fraction) -> int:
+    """How many of its prefix keys a set may disregard."""
+    smaller_part = min(share.numerator, share.denominator - share.numerator)
+    return size * smaller_part // (5 * share.denominator)
+
+
 def _prefix(shingles: np.ndarray, share: Fraction) -> np.ndarray:
-    """Keys of which a set has at least one in common with every similar set.
+    """Keys of which similar sets have more in common than their `_spare_keys` together.
 
     A key is a leading shingle within a class of sizes, which keeps a long text apart from the
     short ones it quotes. A set has keys in its own class and in those of its smaller partners.
     """
     size = len(shingles)
     least = -(-size * share.numerator // share.denominator)
+    most = size * share.denominator // share.numerator
+    length = size - least + 1 + _spare_keys(size, share) + _spare_keys(most, share)
     classes = np.arange(least.bit_length() // 2, size.bit_length() // 2 + 1)
-    return (shingles[: size - least + 1].view(np.int64) + classes[:, None]).ravel()
+    return (shingles[:length].view(np.int64) + classes[:, None]).ravel()
 
 
 def _blocks(sets: DataFrame) -> DataFrame:
-    """The ``blocks`` of each set that shares a prefix key with another."""
-    keys = sets.select("doc_id", F.explode("prefix").alias("key"))
+    """The ``blocks`` of each set that shares more than its spare keys with others.
+
+    It spends those on leaving the blocks that it has the fewest keys in. That removes the chance
+    encounters of long texts, and still leaves every similar pair a block in common.
+    """
+    keys = sets.select("doc_id", "spare", F.explode("prefix").alias("key"))
     holders = keys.groupBy("key").agg(F.min("doc_id").alias("block"), F.count("*").alias("sets"))
     placed = join_counted(keys, store(holders.where("sets > 1"), "shared-keys"), "key", "sets")
-    return placed.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
+    weakest_first = Window.partitionBy("doc_id").orderBy("count", F.desc("block"))
+    return (
+        placed.groupBy("doc_id", "spare", "block")
+        .count()
+        .withColumn("spent", F.sum("count").over(weakest_first))
+        .where("spent > spare")
+        .groupBy("doc_id")
+        .agg(F.collect_list("block").alias("blocks"))
+    )
 
 
 def _tiles(blocked: DataFrame, tile_sets: int, tile_shingles: int) -> DataFrame:
@@ -194,7 +215,7 @@ def _tiles(blocked: DataFrame, tile_sets: int, tile_shingles: int) -> DataFrame:
     load = F.greatest(F.count("*") / tile_sets, F.sum("n_shingles") / tile_shingles)
     parts = F.least(F.ceil(load), F.count("*")).alias("parts")
     sizes = store(seats.groupBy("block").agg(F.count("*").alias("sets"), parts), "block-sizes")
-    seats = join_counted(seats, sizes, "block", "sets").select(
+    seats = join_counted(seats, sizes.where("sets > 1"), "block", "sets").select(
         "doc_id",
         "copies",
         "block",
