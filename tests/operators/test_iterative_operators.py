@@ -1,4 +1,4 @@
-"""Clipping, PageRank and k-means against their definitions, on both the small and large path."""
+"""Clipping, PageRank and k-means against their definitions."""
 
 import math
 import random
@@ -11,7 +11,7 @@ from tests.support import assert_rows, power_iteration
 from txflow.operators.clipping import sigma_clip
 from txflow.operators.k_means import fit_centres, nearest_centre
 from txflow.operators.page_rank import page_rank
-from txflow.settings import TASK_VALUE_LIMIT
+from txflow.settings import BROADCAST_LIMIT, TASK_VALUE_LIMIT
 
 
 def clip(values, sigmas):
@@ -23,15 +23,18 @@ def clip(values, sigmas):
         values = kept
 
 
-@pytest.mark.parametrize("task_limit", [1000, 100, 0])
-def test_sigma_clipping(spark, configure, task_limit):
-    configure({TASK_VALUE_LIMIT: task_limit})
+@pytest.mark.parametrize("broadcast_limit", [1 << 20, -1])
+def test_sigma_clipping(spark, configure, broadcast_limit):
+    configure({BROADCAST_LIMIT: broadcast_limit})
     draw = random.Random(3)
     groups = {
         None: [math.floor(draw.lognormvariate(3, 1.1)) * 1.0 for _ in range(1500)] + [-1e300],
         "equal": [0.1] * 30,
         "exactly four deviations out": [0.0] * 16 + [17.0],
         "": [1e9 + draw.random() for _ in range(40)] + [1e9 + 50],
+        "tiny": [1e-310 * (n % 3) for n in range(40)] + [1e-300],
+        "huge": [1.7e308, -1.7e308, 1e308],
+        "neighbours": [1.0] * 30 + [math.nextafter(1, 2)],
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
     expected = [
@@ -43,12 +46,13 @@ def test_sigma_clipping(spark, configure, task_limit):
     assert_rows(sigma_clip(frame, "name", "amount", 4), expected)
 
 
-@pytest.mark.parametrize(("direct_limit", "damping"), [(1000, 0.85), (0, 0.3)])
-def test_page_rank_with_loops_sources_and_dead_ends(spark, direct_limit, damping):
+@pytest.mark.parametrize(("limit", "damping"), [(1 << 20, 0.85), (1, 0.3)])
+def test_page_rank_with_loops_sources_and_dead_ends(spark, configure, limit, damping):
+    configure({BROADCAST_LIMIT: limit, TASK_VALUE_LIMIT: limit})
     edges = [(1, 2, 5), (2, 1, 1), (2, 2, 3), (2, 3, 1), (-4, 1, 2)]
     edges += [(5, 6, 1), (6, 5, 7), (1, 6, 1)]
     frame = spark.createDataFrame(edges, "source int, target int, weight bigint")
-    assert_rows(page_rank(frame, damping, direct_limit), power_iteration(edges, damping).items())
+    assert_rows(page_rank(frame, damping), power_iteration(edges, damping).items())
 
 
 def cluster(spark, points, partitions):

@@ -1,112 +1,87 @@
 """Sigma clipping: removing extreme values again and again until none is left.
 
-Values are divided by a power of two near the largest of them before they are added or squared.
-That is exact, and keeps a single absurd value from overflowing the sums.
+What remains of a group is always a range of values, so one row per group describes it, and a pass
+is one aggregation over the groups that have not settled. To take mean and variance in the same
+pass, values are measured from the previous mean in units of a power of two. If that frame turns out
+not to suit them, as after the removal of an absurd value, the pass only corrects the frame.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from txflow.operators.joins import broadcast_if_small, join_groups
+from txflow.functions.numbers import is_finite
+from txflow.operators.joins import fits_broadcast, join_groups
 from txflow.operators.median import value_counts
-from txflow.settings import task_value_limit
 from txflow.storage.workspace import materialize
 
-_RESULT_SCHEMA = "kept bigint, removed bigint, mean double, largest double"
+_FIRST_FRAME = {"total": None, "shift": 0.0, "unit": 1.0}
+# A variance is trusted if it is above this share of the squared mean, and far from underflow.
+_LEAST_RELATIVE_VARIANCE = 1e-4
+_LEAST_VARIANCE = 1e-200
 
 
 def sigma_clip(rows: DataFrame, group: str, value: str, sigmas: float) -> DataFrame:
     """Per group: how many values are `kept` and `removed`, and the `mean` and `largest` kept.
 
     A pass removes the values more than `sigmas` population standard deviations from the mean of
-    those that remain; passes repeat until one removes nothing. Values must be finite.
-
-    The rows are read once and reduced to counts per distinct value. A group with few distinct
-    values makes all its passes within one task. The other groups make each pass together, as
-    distributed aggregations.
+    those that remain; passes repeat until one removes nothing. Values must be finite. The rows are
+    read once and reduced to counts per distinct value, on which the passes run.
     """
     if sigmas < 1:
         raise ValueError("sigmas must be at least 1, or a pass could remove every value")
     counts = value_counts(rows, [group], value).withColumnRenamed(value, "value")
-    sizes = counts.groupBy(group).agg(F.count("*").alias("size"))
-    large_groups = sizes.where(F.col("size") > task_value_limit(rows.sparkSession))
-    if large_groups.isEmpty():
-        return _clip_within_tasks(counts, group, sigmas)
-
-    counts = join_groups(counts, _stored(large_groups), [group], "left")
-    small, large = counts.where("size IS NULL"), counts.where("size IS NOT NULL")
-    return _clip_within_tasks(small, group, sigmas).union(_clip_across_tasks(large, group, sigmas))
-
-
-def _clip_within_tasks(counts: DataFrame, group: str, sigmas: float) -> DataFrame:
-    def clip(table: pa.Table) -> pa.Table:
-        values, weights = table["value"].to_numpy(), table["count"].to_numpy()
-        total = weights.sum()
-        while True:
-            exponent = math.frexp(np.abs(values).max())[1]
-            scaled = np.ldexp(values, -exponent)
-            mean = np.average(scaled, weights=weights)
-            deviation = math.sqrt(np.average((scaled - mean) ** 2, weights=weights))
-            keep = np.abs(scaled - mean) <= sigmas * deviation
-            if keep.all():
-                break
-            values, weights = values[keep], weights[keep]
-        return pa.table(
-            {
-                group: table[group][:1],
-                "kept": [weights.sum()],
-                "removed": [total - weights.sum()],
-                "mean": [math.ldexp(mean, exponent)],
-                "largest": [values.max()],
-            }
-        )
-
-    group_type = counts.schema[group].dataType.simpleString()
-    return counts.groupBy(group).applyInArrow(clip, f"{group} {group_type}, {_RESULT_SCHEMA}")
-
-
-def _clip_across_tasks(counts: DataFrame, group: str, sigmas: float) -> DataFrame:
-    """What remains of a group is always a range of values, so one row per group describes it."""
-    value, weight = F.col("value"), F.col("count")
-    unit = _power_of_two_near(F.greatest(-F.col("smallest"), F.col("largest")))
-    offset = value / unit - F.col("scaled_mean")
-    ends = [F.min(value).alias("smallest"), F.max(value).alias("largest")]
-
-    def remaining(figures: DataFrame) -> DataFrame:
-        in_range = value.between(F.col("smallest"), F.col("largest"))
-        return join_groups(counts, figures, [group]).where(in_range)
-
-    def with_average(figures: DataFrame, name: str, term: Column) -> DataFrame:
-        average = (F.sum(term * weight) / F.sum(weight)).alias(name)
-        return _stored(remaining(figures).groupBy(*figures.columns).agg(average))
-
-    ranges = _stored(counts.groupBy(group).agg(*ends))
-    while True:
-        means = with_average(ranges, "scaled_mean", value / unit)
-        moments = with_average(means, "variance", offset * offset)
-        kept = remaining(moments).where(F.abs(offset) <= sigmas * F.sqrt("variance"))
-        earlier, ranges = ranges, _stored(kept.groupBy(group).agg(*ends))
-        if ranges.exceptAll(earlier).isEmpty():
-            break
-
-    totals = counts.groupBy(group).agg(F.sum(weight).alias("total"))
-    clipped = kept.groupBy(*means.columns).agg(F.sum(weight).alias("kept"))
-    return join_groups(clipped, totals, [group]).select(
-        group,
-        "kept",
-        (F.col("total") - F.col("kept")).alias("removed"),
-        (F.col("scaled_mean") * unit).alias("mean"),
-        "largest",
+    first = counts.withColumns({name: F.lit(start) for name, start in _FIRST_FRAME.items()})
+    groups, unsettled = _stored(_clip_once(first, group, sigmas))
+    small = fits_broadcast(groups)
+    while unsettled:
+        active = groups.where("NOT settled")
+        remaining = join_groups(counts, F.broadcast(active) if small else active, [group])
+        left = F.expr("value BETWEEN smallest AND largest") & _within_reach(F.col("value"))
+        clipped = _clip_once(remaining.where(left), group, sigmas)
+        groups, unsettled = _stored(clipped.union(groups.where("settled")))
+    return groups.selectExpr(group, "kept", "total - kept AS removed", "shift AS mean", "largest")
+
+
+def _clip_once(remaining: DataFrame, group: str, sigmas: float) -> DataFrame:
+    """Per group: the frame of the next pass, and in it the `mean` and the `reach` around it."""
+    weight, offset = F.col("count"), _offset(F.col("value"))
+    moments = remaining.groupBy(group, *_FIRST_FRAME).agg(
+        F.sum(weight).alias("kept"),
+        (F.sum(offset * weight) / F.sum(weight)).alias("mean"),
+        (F.sum(offset * offset * weight) / F.sum(weight)).alias("mean_square"),
+        F.min("value").alias("smallest"),
+        F.max("value").alias("largest"),
+    )
+
+    mean, unit, smallest, largest = map(F.col, ("mean", "unit", "smallest", "largest"))
+    variance = F.col("mean_square") - mean * mean
+    least_variance = F.greatest(_LEAST_RELATIVE_VARIANCE * mean * mean, F.lit(_LEAST_VARIANCE))
+    trusted = is_finite(variance) & (variance > least_variance)
+    next_shift = F.greatest(F.least((F.col("shift") / unit + mean) * unit, largest), smallest)
+    next_unit = F.pow(2.0, F.floor(F.log2(F.greatest(-smallest, largest, F.lit(1e-300)) / 2)))
+    reframed = moments.withColumns(
+        {
+            "total": F.coalesce("total", "kept"),
+            "shift": next_shift,
+            "unit": next_unit,
+            "mean": (mean - _offset(next_shift)) * (unit / next_unit),
+            "reach": F.when(trusted, sigmas * F.sqrt(variance) * (unit / next_unit)),
+        }
     )
+    keeps_all = F.isnotnull("reach") & _within_reach(smallest) & _within_reach(largest)
+    return reframed.withColumn("settled", (smallest == largest) | keeps_all).drop("mean_square")
+
+
+def _offset(value: Column) -> Column:
+    return value / F.col("unit") - F.col("shift") / F.col("unit")
 
 
-def _power_of_two_near(magnitude: Column) -> Column:
-    return F.coalesce(F.pow(2.0, F.floor(F.log2(magnitude / 2))), F.lit(1.0))
+def _within_reach(value: Column) -> Column:
+    return F.isnull("reach") | (F.abs(_offset(value) - F.col("mean")) <= F.col("reach"))
 
 
-def _stored(figures: DataFrame) -> DataFrame:
-    return broadcast_if_small(materialize(figures, "clipping"))
+def _stored(groups: DataFrame) -> tuple[DataFrame, int]:
+    """The groups as a written table, and how many have not settled, counted while writing."""
+    counted = Observation()
+    unsettled = F.count_if(~F.col("settled")).alias("unsettled")
+    return materialize(groups.observe(counted, unsettled), "clipping"), counted.get["unsettled"]

@@ -1,8 +1,8 @@
 """Exact medians for groups of any size. For an even count it is the mean of the middle two.
 
 Equal values are counted first, which takes the weight off a hot group. Spark's ``percentile``
-then holds all distinct values of a group in the memory of one task, so it is used only if every
-group was measured to have few. Otherwise the counts are cut into sorted slices of even size. The
+then holds all distinct values of a group in the memory of one task, so it is used only for the
+groups that were measured to have few. The others are cut into sorted slices of even size. The
 slice totals tell which slice holds the middle of a group, and only that slice is searched.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txflow.operators.joins import join_groups, lookup
+from txflow.operators.joins import broadcast_if_small, join_groups, lookup
 from txflow.settings import task_value_limit
 from txflow.storage.workspace import materialize
 
@@ -25,31 +25,40 @@ def value_counts(rows: DataFrame, group: Sequence[str], value: str, *more: Colum
 def exact_median(counts: DataFrame, group: Sequence[str], value: str, *more: Column) -> DataFrame:
     """Per group of `value_counts`: its `count`, any `more` aggregates of them, and its `median`."""
     figures = [F.sum("count").alias("count"), *more]
-    if _groups_fit_a_task(counts, group):
-        return counts.groupBy(*group).agg(*figures, _median_of(F.col(value)).alias("median"))
-    medians = _sliced_median(counts, group, value).drop("count")
-    return join_groups(counts.groupBy(*group).agg(*figures), medians, group)
+    small, large = _by_size(counts, group)
+    direct = small.groupBy(*group).agg(*figures, _median_of(F.col(value)).alias("median"))
+    if large is None:
+        return direct
+    medians = _sliced_median(large, group, value).drop("count")
+    return direct.unionByName(join_groups(large.groupBy(*group).agg(*figures), medians, group))
 
 
 def median_and_deviation(counts: DataFrame, key: str, value: str) -> DataFrame:
     """Per non-null `key` of `value_counts`: `count`, `median`, and the median distance from it."""
     distance = F.abs(F.col(value) - F.col("median"))
-    if _groups_fit_a_task(counts, [key]):
-        return (
-            counts.withColumn("median", _median_of(F.col(value)).over(Window.partitionBy(key)))
-            .groupBy(key, "median")
-            .agg(F.sum("count").alias("count"), _median_of(distance).alias("deviation"))
-            .select(key, "count", "median", "deviation")
-        )
-    medians = materialize(_sliced_median(counts, [key], value), "medians")
-    distances = lookup(counts, medians.drop("count"), key).withColumn("_distance", distance)
+    small, large = _by_size(counts, [key])
+    direct = (
+        small.withColumn("median", _median_of(F.col(value)).over(Window.partitionBy(key)))
+        .groupBy(key, "median")
+        .agg(F.sum("count").alias("count"), _median_of(distance).alias("deviation"))
+        .select(key, "count", "median", "deviation")
+    )
+    if large is None:
+        return direct
+    medians = materialize(_sliced_median(large, [key], value), "medians")
+    distances = lookup(large, medians.drop("count"), key).withColumn("_distance", distance)
     deviations = _sliced_median(distances, [key], "_distance")
-    return medians.join(deviations.select(key, F.col("median").alias("deviation")), key)
+    return direct.unionByName(medians.join(deviations.selectExpr(key, "median AS deviation"), key))
 
 
-def _groups_fit_a_task(counts: DataFrame, group: Sequence[str]) -> bool:
-    limit = task_value_limit(counts.sparkSession)
-    return counts.groupBy(*group).count().where(F.col("count") > limit).isEmpty()
+def _by_size(counts: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The counts of the groups that fit a task, and those of the others if there are any."""
+    too_many = F.count("*") > task_value_limit(counts.sparkSession)
+    large = counts.groupBy(*group).agg(too_many.alias("_large")).where("_large")
+    if large.isEmpty():
+        return counts, None
+    marked = join_groups(counts, broadcast_if_small(materialize(large, "large")), group, "left")
+    return marked.where("_large IS NULL").drop("_large"), marked.where("_large").drop("_large")
 
 
 def _median_of(value: Column) -> Column:

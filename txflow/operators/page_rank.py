@@ -1,62 +1,81 @@
-"""PageRank (Page, Brin, Motwani and Winograd, 1999) on a weighted graph.
+"""PageRank (Page, Brin, Motwani and Winograd, 1999) on a weighted graph, by power iteration.
 
-A node without outgoing edges passes its score to all nodes alike, just as the random jump does.
-Such nodes can therefore be left to leak their score: solving ``y = 1 + damping * flow(y)`` and
-scaling `y` to a sum of 1 gives the same scores.
+The random jump, and the score of nodes without outgoing edges, pass through one extra node, the
+hub, which links to all nodes alike. Every step is then a single join and sum that loses no score,
+so several steps make one plan, and it converges as fast as the graph mixes. Without the hub and
+scaled to a sum of 1, the fixed point is PageRank.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txflow.operators.joins import lookup
+from txflow.operators.joins import fits_broadcast, lookup
+from txflow.settings import task_value_limit
 from txflow.storage.workspace import materialize
 
 _TOLERANCE = 1e-10
+_STEPS_PER_CHECK = 8
+# The hub keeps some of its score, or a graph of mostly dead ends would swing back and forth.
+_HUB_KEEPS = 0.25
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, direct_limit: int = 1000) -> DataFrame:
-    """The `score` of every `node` of stored, distinct edges: `source`, `target` and `weight`.
-
-    Up to `direct_limit` nodes the equations fit a matrix of a few megabytes and are solved
-    directly. Larger graphs are iterated with joins until no score moves any more.
-    """
+def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
+    """The `score` of every `node` of stored edges: non-null `source` and `target`, and `weight`."""
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    if nodes.count() <= direct_limit:
-        return _solve(edges, damping)
-    return _iterate(edges, nodes, damping)
-
-
-def _solve(edges: DataFrame, damping: float) -> DataFrame:
-    table = edges.toArrow()
-    ends = np.stack([table["source"].to_numpy(), table["target"].to_numpy()])
-    nodes, (sources, targets) = np.unique(ends, return_inverse=True)
-    weights = table["weight"].to_numpy()
-
-    equations = np.identity(len(nodes))
-    equations[targets, sources] -= damping * weights / np.bincount(sources, weights)[sources]
-    visits = np.linalg.solve(equations, np.ones(len(nodes)))
-    scores = {"node": pa.array(nodes, table["source"].type), "score": visits / visits.sum()}
-    return edges.sparkSession.createDataFrame(pa.table(scores))
-
-
-def _iterate(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """Sum the series ``1 + flow(1) + flow(flow(1)) + ...``; `step` is its latest term."""
-    outflows = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "flows")
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = lookup(edges, outflows, "source").select("source", "target", share)
-    links = materialize(shares, "links")
-
-    state = materialize(nodes.withColumns({"visits": F.lit(1.0), "step": F.lit(1.0)}), "rank")
-    while not state.where(F.col("step") > _TOLERANCE * F.col("visits")).isEmpty():
-        steps = state.select(F.col("node").alias("source"), "step")
-        passed = F.col("step") * F.col("share")
-        received = lookup(links, steps, "source").select("target", passed, passed)
-        terms = state.select("node", "visits", F.lit(0.0).alias("step")).union(received)
-        sums = [F.sum("visits").alias("visits"), F.sum("step").alias("step")]
-        state = materialize(terms.groupBy("node").agg(*sums), "rank")
-    total = state.agg(F.sum("visits")).scalar()
-    return state.select("node", (F.col("visits") / total).alias("score"))
+    nodes = materialize(_nodes(edges), "nodes")
+    links = materialize(_links(edges, nodes, damping), "links")
+    small = fits_broadcast(nodes)
+
+    def step(state: DataFrame) -> DataFrame:
+        slices = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("own_slice")
+        held = state.select(F.col("node").alias("holder"), "score", slices)
+        reaches = F.col("source").eqNullSafe(F.col("holder")) & F.expr("slice = own_slice")
+        passed = links.join(F.broadcast(held) if small else held, reaches)
+        return passed.groupBy("node", "slices").agg(F.expr("sum(score * share) AS score"))
+
+    state = links.where("source IS NULL").selectExpr("node", "slices", "share AS score")
+    change = 1.0
+    while change > _TOLERANCE:
+        earlier = state
+        for _ in range(_STEPS_PER_CHECK):
+            state = step(state)
+        state = materialize(state, "ranks")
+        moves = state.union(earlier.withColumn("score", -F.col("score"))).groupBy("node")
+        (change,) = moves.agg(F.abs(F.sum("score")).alias("move")).agg(F.sum("move")).first()
+        change = change or 0.0
+    ranks = state.where("node IS NOT NULL")
+    total = ranks.agg(F.sum("score")).scalar()
+    return ranks.select("node", (F.col("score") / total).alias("score"))
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's `outflow`, and into how many `slices` its links are cut so as to fit a task."""
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    slices = F.floor(F.count("weight") / _links_per_slice(edges)) + 1
+    return ends.groupBy("node").agg(F.sum("weight").alias("outflow"), slices.alias("slices"))
+
+
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that `source` passes to `node`. Null stands for the hub."""
+    count = nodes.count()
+    hub = F.lit(None).cast(nodes.schema["node"].dataType)
+    hub_slices = F.lit(count // _links_per_slice(edges) + 1)
+    leaving = lookup(edges, nodes.toDF("source", "outflow", "source_slices"), "source")
+    followed = lookup(leaving, nodes.selectExpr("node AS target", "slices"), "target")
+    jump = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
+    landing = F.lit((1 - _HUB_KEEPS) / max(count, 1))
+    links = (
+        followed.select(
+            "source", "source_slices", "target", "slices", damping * F.expr("weight / outflow")
+        )
+        .union(nodes.select("node", "slices", hub, hub_slices, jump))
+        .union(nodes.select(hub, hub_slices, "node", "slices", landing))
+        .union(nodes.limit(1).select(hub, hub_slices, hub, hub_slices, F.lit(_HUB_KEEPS)))
+        .toDF("source", "source_slices", "node", "slices", "share")
+    )
+    return links.selectExpr("* EXCEPT (source_slices)", "pmod(hash(node), source_slices) AS slice")
+
+
+def _links_per_slice(edges: DataFrame) -> int:
+    return max(task_value_limit(edges.sparkSession), 1)
