@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, physical_plan
 from txflow.storage import filesystem
 from txflow.storage.keyed import KeyedTable, superseded_folders
-from txflow.storage.tables import AppendTable, SnapshotTable, write_routed
+from txflow.storage.tables import AppendTable, SnapshotTable, read_output, write_routed
 from txflow.storage.workspace import materialize
 
 SCHEMA = "key int, value string"
@@ -98,6 +98,42 @@ def test_routing_sends_each_row_to_its_first_match(spark, frame, tmp_path):
     assert_rows(low.read(), [(1,)])
     assert_rows(other.read(), [(2, "b")])
     assert_rows(unused.read(), [])
+    assert spark.read.parquet(low.version_path(0)).columns == ["key"]
+
+
+def test_an_output_is_read_by_its_kind_and_keeps_it(spark, frame, tmp_path):
+    for kind in (SnapshotTable, AppendTable):
+        for key in (1, 2):
+            kind(spark, f"{tmp_path}/{kind.kind}", SCHEMA).write(frame([(key, "a")]))
+
+    assert_rows(read_output(spark, str(tmp_path), "snapshot"), [(2, "a")])
+    assert_rows(read_output(spark, f"{tmp_path}/append", "append"), [(1, "a"), (2, "a")])
+    with pytest.raises(FileExistsError, match="kind snapshot"):
+        AppendTable(spark, f"{tmp_path}/snapshot", SCHEMA).write(frame([]))
+
+
+def test_a_base_comes_first_or_not_at_all(spark, frame, tmp_path):
+    based, late = (AppendTable(spark, f"{tmp_path}/{name}", SCHEMA) for name in ("based", "late"))
+    based.start_from(frame([(1, "base")]))
+    for table in (based, late):
+        table.write(frame([(2, "added")]))
+    based.start_from(frame([(1, "base")]))
+
+    assert_rows(based.read(), [(1, "base"), (2, "added")])
+    with pytest.raises(FileExistsError, match="already has rows"):
+        late.start_from(frame([(1, "base")]))
+
+
+def test_precedence_outranks_the_order_of_writes_and_nothing_is_listed(
+    spark, frame, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(filesystem, "list_names")
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_width=3, precedence=["value"])
+    for written, held in zip("bacab", "bbccc"):
+        table.write(frame([(1, written)]))
+        assert_rows(table.read(), [(1, held)])
+    with pytest.raises(ValueError, match="gap"):
+        table.write(frame([]), version=9)
 
 
 def test_publishing_never_replaces_a_folder(spark, tmp_path):

@@ -27,8 +27,7 @@ def run_with_crashes(monkeypatch):
             patch.setattr(filesystem, "publish", publish_and_crash)
             for crashes in count():
                 try:
-                    queries = start()
-                    follow(*queries if isinstance(queries, tuple) else [queries])
+                    follow(start())
                     break
                 except StreamingQueryException as failure:
                     assert "crashed on purpose" in str(failure)

@@ -14,6 +14,7 @@ from txflow.plans.cards.ledger import Ledger
 from txflow.plans.cards.queries import card_reject_quarantine
 from txflow.sources.tables import read_table
 from txflow.sources.topics import MESSAGE_SCHEMA, FolderTopic
+from txflow.storage.tables import VersionedTable
 from txflow.streaming import (
     card_account_totals,
     card_alerts,
@@ -114,7 +115,7 @@ def test_the_streamed_ledger_equals_one_merge(spark, folder_of, topic, output, s
     folder, messages = folder_of("hostile"), made_up.tables()["card_messages"]
     booked = read_table(spark, folder, "card_ledger")
     start = partial(card_ledger.start, spark, topic, output, UNTIL_CAUGHT_UP, booked)
-    merge = Ledger.merge
+    merge = Ledger.append
 
     def merge_and_crash(ledger, batch):
         merge(ledger, batch)
@@ -122,7 +123,7 @@ def test_the_streamed_ledger_equals_one_merge(spark, folder_of, topic, output, s
 
     send(messages[0::2])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed on purpose"):
-        patch.setattr(Ledger, "merge", merge_and_crash)
+        patch.setattr(Ledger, "append", merge_and_crash)
         follow(start())
     send(messages[1::2])
     follow(start())
@@ -186,6 +187,12 @@ def test_correcting_a_huge_amount_restores_the_small_ones(step):
     assert_rows(step(card_account_totals, message(3, "t2", 0.02)), [("a", 2, 0.03, at(3))])
 
 
+def test_correcting_one_huge_amount_restores_another(step):
+    step(card_account_totals, message(1, "t1", 1e11), message(2, "t2", 1e40), message(3, "t3", 1))
+    totals = step(card_account_totals, message(4, "t2", 1), message(3, "t3", 1))
+    assert totals.collect() == [("a", 3, 1e11 + 2, at(4))]
+
+
 def test_a_late_message_joins_two_sessions(step):
     first = step(card_sessions, *[message(m, "t", 1, minute=m) for m in (10, 70, 101)])
     assert first.count() == 3
@@ -202,12 +209,12 @@ def test_a_batch_of_only_bad_messages_changes_nothing(step, job):
 @pytest.mark.parametrize(
     ("job", "state_rows"),
     [
-        (card_account_totals, []),
+        (card_account_totals, [4, 3]),
         (card_dedup, [3]),
         (card_hourly_totals, []),
         (card_ledger, []),
-        (card_sessions, []),
-        (card_velocity, [6]),
+        (card_sessions, [1]),
+        (card_velocity, [2, 6]),
     ],
 )
 def test_a_later_batch_is_computed_only_once(spark, topic, output, send, step, job, state_rows):
@@ -220,6 +227,25 @@ def test_a_later_batch_is_computed_only_once(spark, topic, output, send, step, j
     assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == state_rows
 
 
+@pytest.mark.parametrize("job", [card_account_totals, card_ledger, card_sessions, card_velocity])
+def test_a_late_correction_costs_the_same_after_ten_times_the_history(
+    spark, topic, output, send, step, monkeypatch, job
+):
+    def stored_rows_touched(first_id, corrected):
+        send([message(first_id, f"t{corrected}", 9), message(first_id + 1, f"new{first_id}", 1)])
+        with monkeypatch.context() as patch:
+            patch.delattr(VersionedTable, "_scan_patterns")
+            follow(query := job.start(spark, topic, output, UNTIL_CAUGHT_UP))
+        states = query.lastProgress.stateOperators
+        return [state.customMetrics["rocksdbGetCount"] for state in states]
+
+    history = [message(n, f"t{n}", 5, "a" if n < 2 else f"a{n // 5}", n) for n in range(2000)]
+    step(job, *history[:200])
+    early = stored_rows_touched(5000, corrected=0)
+    step(job, *history[200:])
+    assert stored_rows_touched(6000, corrected=1) == early
+
+
 def test_messages_after_the_grace_period_go_to_the_side_output(spark, output, step):
     late = message(2, "t2", 7, minute=59, arrival=70.001)
     totals = step(card_hourly_totals, message(1, "t1", 5, arrival=70), late)

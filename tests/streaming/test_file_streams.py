@@ -12,6 +12,7 @@ from tests.made_up import trip_line
 from tests.support import assert_rows, assert_sketch_estimates, write_files
 from txflow.operators.count_min import CountMin
 from txflow.sources.lines import LandingFolder
+from txflow.storage.tables import read_output
 from txflow.streaming import taxi_busy_zones, taxi_closed_hours, taxi_hourly_totals, word_counts
 from txflow.streaming.runner import UNTIL_CAUGHT_UP, follow
 
@@ -60,11 +61,11 @@ def test_closed_hours_are_emitted_once_and_later_trips_are_counted(
 ):
     start = partial(taxi_closed_hours.start, spark, source, output, UNTIL_CAUGHT_UP)
     land(trip("01:30", 1), trip("02:10", 2), trip("03:09", 4), trip_line("2999-01-01 00:00:00"))
-    follow(*start())
+    follow(start())
     land(trip("01:31", 8), trip("01:32", 8), trip("00:05", 8), trip("02:59", 16), trip("03:11", 32))
     run_with_crashes(start)
     land(trip("02:00", 64))
-    follow(*start())
+    follow(start())
 
     assert_rows(
         taxi_closed_hours.read(spark, output),
@@ -76,7 +77,29 @@ def test_closed_hours_are_emitted_once_and_later_trips_are_counted(
             (datetime(2999, 1, 1), False, 0, 0.0, 0, 0, 1),
         ],
     )
-    assert spark.read.format("statestore").load(f"{output}/closed/_progress").count() == 1
+    assert read_output(spark, output, "open").count() == 1
+
+
+@pytest.mark.parametrize(("files_per_batch", "restarts"), [(1, False), (3, False), (9, True)])
+def test_closed_hours_do_not_depend_on_batches_or_restarts(
+    spark, tmp_path, output, land, files_per_batch, restarts
+):
+    source = LandingFolder(f"{tmp_path}/landing", files_per_batch)
+    files = [["01:30", "05:30"], ["03:15", "01:40"], ["06:09"], ["05:00", "06:10"], ["05:59"]]
+    for number, times in enumerate(files, 1):
+        os.utime(land(*[trip(time, 1) for time in times]), (1.8e9 + number,) * 2)
+        if restarts or number == len(files):
+            follow(taxi_closed_hours.start(spark, source, output, UNTIL_CAUGHT_UP))
+
+    assert_rows(
+        taxi_closed_hours.read(spark, output),
+        [
+            (hour(1), True, 1, 1.0, 1, 0, 0),
+            (hour(3), True, 0, 0.0, 1, 0, 0),
+            (hour(5), True, 2, 2.0, 1, 0, 0),
+            (hour(6), False, 0, 0.0, 0, 2, 0),
+        ],
+    )
 
 
 def test_busy_zones_with_more_zones_than_counters(spark, source, output, land, run_with_crashes):

@@ -32,6 +32,8 @@ def start_session(shared_folder: Path) -> SparkSession:
 
 def data_dir(name: str) -> str:
     """One of the data folders below ``TEST_DATA_DIR``. The folder of odd rows is optional."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
     if name == "odd" and not folder.exists():
         pytest.skip("there is no folder of odd rows")

@@ -8,6 +8,7 @@ from tests.support import data_dir, physical_plan
 from txflow.catalog import all_queries
 from txflow.records import cards, is_accepted, retail, trips
 from txflow.sources.tables import read_table
+from txflow.streaming.card_enrich import enrich
 
 
 @pytest.fixture
@@ -52,3 +53,11 @@ def test_a_line_is_split_once_and_in_the_jvm(spark, table, parse):
 def test_a_trip_line_is_matched_once(spark):
     plan = physical_plan(trips.trips(read_table(spark, data_dir("sf0.001"), "taxi_lines")))
     assert plan.count("regexp_extract(") == 1
+
+
+def test_ordinary_amounts_are_printed_in_generated_code(spark):
+    messages = read_table(spark, data_dir("sf0.001"), "card_messages")
+    steps = physical_plan(enrich(cards.transactions(messages))).split("\n\n")
+    usual, extreme = (step for step in steps if "Transaction(" in step)
+    assert "Project [codegen id" in usual and "java_method" not in usual
+    assert "java_method" in extreme

@@ -17,7 +17,7 @@ from txflow.cli.commands import (
 )
 from txflow.sources.lines import LandingFolder
 from txflow.sources.tables import DEFAULT_FILES_PER_BATCH
-from txflow.sources.topics import Topic, open_topic
+from txflow.sources.topics import DEFAULT_CLIENT_ID, DEFAULT_SINK, DEFAULT_SOURCE, Topic, open_topic
 from txflow.streaming import (
     card_account_totals,
     card_alerts,
@@ -42,7 +42,8 @@ SCHEDULE = (
     option("--until-caught-up", "stop when the present input is done", action="store_true"),
 )
 SOURCE = (
-    option("--source", "kafka://host:port/topic, or a folder of messages", required=True),
+    option("--source", "kafka://host:port/topic, or a folder of messages", default=DEFAULT_SOURCE),
+    option("--client-id", "name by which the brokers know this job", default=DEFAULT_CLIENT_ID),
     option("--kafka", "Kafka client property", action="append", type=name_and_value, metavar="K=V"),
 )
 LANDING = (
@@ -51,7 +52,7 @@ LANDING = (
 )
 FORWARDING = (
     *SOURCE,
-    option("--sink", "topic to publish to", required=True),
+    option("--sink", "topic to publish to", default=DEFAULT_SINK),
     option("--state", "folder for progress and quarantine", required=True),
     option("--application-id", "name to resume by", default=card_enrich.DEFAULT_APPLICATION_ID),
 )
@@ -146,8 +147,8 @@ def stream_taxi_hourly_totals(spark: SparkSession, args: Namespace) -> None:
 def stream_taxi_closed_hours(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of trip files and emit each hour's totals once."""
     source, schedule = _landing(args), _schedule(args)
-    queries = taxi_closed_hours.start(spark, source, args.output, schedule, args.delay_minutes)
-    follow_until_signal(*queries)
+    query = taxi_closed_hours.start(spark, source, args.output, schedule, args.delay_minutes)
+    follow_until_signal(query)
 
 
 @command(*LANDING, OUTPUT, max_error(0.01), *SCHEDULE)
@@ -167,7 +168,7 @@ def stream_word_counts(spark: SparkSession, args: Namespace) -> None:
 
 
 def _topic(address: str, args: Namespace) -> Topic:
-    return open_topic(address, dict(args.kafka or []))
+    return open_topic(address, {"client.id": args.client_id, **dict(args.kafka or [])})
 
 
 def _landing(args: Namespace) -> LandingFolder:

@@ -28,11 +28,17 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def is_moderate(value: Column) -> Column:
+    """Whether a cast prints a double with the fewest digits on every Java version."""
+    return F.abs(value).between(1e-3, 1e15)
+
+
 def shortest_digits(value: Column) -> Column:
     """Print a double with the fewest digits that identify it: ``22.0``, ``2.2E7``, ``NaN``.
 
     Before Java 19 a cast prints surplus digits for some very large and very small values. Those
-    take a slower call, so the text does not depend on the cluster's Java version.
+    take a slower call, so the text does not depend on the cluster's Java version. The call takes
+    its whole projection out of generated code, so on a hot path use it only for rows that need it.
     """
     exact = F.java_method(F.lit(_SHORTEST_DIGITS_PRINTER), F.lit("toString"), value, F.lit(True))
-    return F.when(~F.abs(value).between(1e-3, 1e15), exact).otherwise(value.cast("string"))
+    return F.when(~is_moderate(value), exact).otherwise(value.cast("string"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txflow.functions.fields import to_iso_time
 from txflow.records import is_accepted
@@ -24,37 +25,71 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.rows = KeyedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, ["txn_number"])
-        self.quarantine = KeyedTable(
-            spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, ["message_id"]
+        self.rows = KeyedTable(
+            spark,
+            f"{folder}/ledger",
+            LEDGER_SCHEMA,
+            ["txn_number"],
+            precedence=["arrived_at", "message_id"],
         )
+        self.quarantine = message_quarantine(spark, folder)
 
     def start_from(self, booked: DataFrame) -> None:
-        """Store the transactions booked so far, unless the ledger was started before."""
-        no_message = {"message_id": F.lit(None), "arrived_at": F.lit(None)}
-        if not self.rows.versions():
-            self.rows.write(booked.withColumns(no_message))
+        """Store the transactions booked so far, once. This is refused if messages came first."""
+        self.rows.start_from(without_message(booked))
 
     def merge(self, messages: DataFrame) -> None:
         """Insert new transactions and replace corrected ones; only those rows are written.
 
         Malformed messages and those without a transaction number go to the quarantine.
         """
-        no_number = F.when(F.col("txn_number") == "", "no_txn_number")
-        parsed = parse_messages(messages).withColumn("reason", F.coalesce("reason", no_number))
-        with cached(parsed.where(~is_accepted()).select(*self.quarantine.columns)) as rejects:
-            known = self.quarantine.lookup(rejects.select("message_id"))
-            self.quarantine.write(rejects.join(known, "message_id", "left_anti"))
-
-        times = {name: to_iso_time(F.col(name)) for name in ("expiry", "transaction_time")}
-        changes = parsed.where(is_accepted()).withColumns(times).select(*self.rows.columns)
+        changes, rejects = ledger_changes(messages)
+        quarantine_new(self.quarantine, rejects)
         with cached(last_per_number(changes)) as offered:
             # Any message beats a row that no message has set, so the scan can skip those.
             set_by_message = F.col("message_id").isNotNull()
             held = self.rows.lookup(offered.select("txn_number"), where=set_by_message)
             self.rows.write(superseding(offered, held))
 
+    def append(self, messages: DataFrame) -> None:
+        """Like `merge`, but without reading the ledger, for batches of mostly new messages.
+
+        A message that is not the last of its number is written too, and loses when it is read.
+        """
+        changes, rejects = ledger_changes(messages)
+        self.quarantine.write(rejects.dropDuplicates(["message_id"]))
+        self.rows.write(last_per_number(changes))
+
     def read(self) -> DataFrame:
         """The ledger; `last_message_id` is null for rows that no message has touched."""
         rows = self.rows.read().drop("arrived_at")
         return rows.withColumnRenamed("message_id", "last_message_id")
+
+
+def ledger_changes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages as ledger rows, and those that are malformed or have no transaction number."""
+    no_number = F.when(F.col("txn_number") == "", "no_txn_number")
+    parsed = parse_messages(messages).withColumn("reason", F.coalesce("reason", no_number))
+    times = {name: to_iso_time(F.col(name)) for name in ("expiry", "transaction_time")}
+    changes = parsed.where(is_accepted()).withColumns(times)
+    return (
+        changes.select(*StructType.fromDDL(LEDGER_SCHEMA).names),
+        parsed.where(~is_accepted()).select(*StructType.fromDDL(QUARANTINE_SCHEMA).names),
+    )
+
+
+def without_message(booked: DataFrame) -> DataFrame:
+    """Booked transactions as ledger rows that no message has set."""
+    return booked.withColumns({"message_id": F.lit(None), "arrived_at": F.lit(None)})
+
+
+def message_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
+    """Where a job that may see a message again keeps each rejected one once."""
+    return KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, ["message_id"])
+
+
+def quarantine_new(quarantine: KeyedTable, rejects: DataFrame) -> None:
+    """Write the rejected messages that the quarantine does not hold yet."""
+    with cached(rejects):
+        known = quarantine.lookup(rejects.select("message_id"))
+        quarantine.write(rejects.join(known, "message_id", "left_anti"))

@@ -7,7 +7,7 @@ from txflow.functions.numbers import finite, sum_or_zero
 from txflow.operators.ranking import first_per_group
 from txflow.records.trips import TRIP_SCHEMA, trips
 from txflow.sources.lines import read_lines
-from txflow.storage.tables import AppendTable
+from txflow.storage.tables import AppendTable, read_output
 from txflow.storage.workspace import materialize
 
 IDENTITY = ["pickup_time", "dropoff_time", "pu_location_id", "do_location_id", "vendor_id"]
@@ -29,8 +29,8 @@ class TripStore:
         self.table = AppendTable(spark, f"{folder}/trips", STORED_SCHEMA, ["pickup_month"])
 
     def start_from(self, stored: DataFrame) -> None:
-        """Store the trips known so far, unless the store was started before."""
-        self.table.write(_with_month(stored), version=0)
+        """Store the trips known so far, once. This is refused after a merge into an empty store."""
+        self.table.start_from(_with_month(stored))
 
     def merge(self, input_path: str) -> DataFrame:
         """Insert each trip of the files whose identity the store lacks, from its first line.
@@ -51,9 +51,8 @@ class TripStore:
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    """The trips of a `TripStore` folder, or else of a plain Parquet table."""
-    table = TripStore(spark, path).table
-    return table.read() if table.versions() else spark.read.parquet(path)
+    """The trips in the output of an ingest or a merge, or else in a plain Parquet table."""
+    return read_output(spark, path, "trips")
 
 
 def _stored_identities(stored: DataFrame, offered: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT = "spark.txflow.broadcastLimitBytes"
 TASK_VALUE_LIMIT = "spark.txflow.taskValueLimit"
+SMALL_STATE_PARTITIONS = "spark.txflow.smallStatePartitions"
 
 
 def is_local(spark: SparkSession) -> bool:

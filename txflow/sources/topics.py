@@ -18,7 +18,13 @@ from txflow.storage import filesystem
 MESSAGE_SCHEMA = "message_id bigint, msg_key string, msg_value string, arrived_at timestamp_ntz"
 
 KAFKA_SCHEME = "kafka://"
+
+# The broker, client id and topics of a job that is given no others.
 DEFAULT_BOOTSTRAP_SERVERS = "localhost:9092"
+DEFAULT_CLIENT_ID = "kafka-streams-client-0"
+DEFAULT_SOURCE = f"{KAFKA_SCHEME}{DEFAULT_BOOTSTRAP_SERVERS}/input_topic"
+DEFAULT_SINK = f"{KAFKA_SCHEME}{DEFAULT_BOOTSTRAP_SERVERS}/output_topic"
+
 _ID_HEADER = "message_id"
 _PARTITION_BITS = 16
 

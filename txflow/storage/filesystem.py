@@ -49,6 +49,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file and its parent folders unless it exists."""
+    filesystem, location = resolve(spark, path)
+    filesystem.createNewFile(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a fresh name that is removed again when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

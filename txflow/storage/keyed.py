@@ -20,9 +20,11 @@ from txflow.settings import broadcast_limit
 from txflow.storage import filesystem
 from txflow.storage.tables import VersionedTable
 
+DELETED = "_deleted"
+
 _FOLDER = re.compile(r"v(\d{10})(?:-(\d{10}))?")
 _VERSION = "_version"
-_DELETED = "_deleted"
+_MOST_VERSIONS = 10**10
 
 
 class _Folder(NamedTuple):
@@ -38,25 +40,46 @@ class KeyedTable(VersionedTable):
 
     To keep reads short, every `merge_width` versions are merged into ``v<first>-<last>``, and as
     many merged folders again into one. A stream of a million batches thus rewrites a row only six
-    times, and a reader opens a few dozen folders at most.
+    times, and a reader opens a few dozen folders at most. Versions have no gaps, so these are
+    found by their names, without listing the table.
+
+    Of a key's rows, the one written last holds, unless another is greater in `precedence`.
     """
 
+    kind = "keyed"
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge_width: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        merge_width: int = 8,
+        precedence: Sequence[str] = (),
     ):
         if merge_width < 2:
             raise ValueError("merge_width must be at least 2")
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.merge_width = merge_width
-        self._stored_schema = f"{schema}, {_DELETED} boolean, {_VERSION} bigint"
+        self.precedence = list(precedence)
+        self._stored_schema = f"{schema}, {DELETED} boolean, {_VERSION} bigint"
+
+    def next_version(self) -> int:
+        """The number that a write without a number of its own will get."""
+        return max((folder.last + 1 for folder in self._current()), default=0)
 
     def write(
         self, rows: DataFrame, version: int | None = None, deleted: DataFrame | None = None
     ) -> None:
-        """Insert or replace `rows` and remove the `deleted` rows. No key may come twice."""
+        """Insert or replace `rows` and remove the `deleted` rows. No key may come twice.
+
+        Rows to remove may also be among `rows`, marked in a column ``_deleted``.
+        """
         version = self.next_version() if version is None else version
-        changes = self._mark(rows, version, deleted=False)
+        if version and not self.has_version(version - 1) and not self.has_version(version):
+            raise ValueError(f"version {version} would leave a gap in {self.path}")
+        changes = self._mark(rows, version, deleted=DELETED if DELETED in rows.columns else False)
         if deleted is not None:
             changes = changes.union(self._mark(deleted, version, deleted=True))
         self._commit(changes, self.version_path(version))
@@ -69,12 +92,17 @@ class KeyedTable(VersionedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
-        folders = _current(_folders(self.spark, self.path), before)
+        folders = self._current(before)
         rows = self._changes(folders[:1])
         if len(folders) > 1:
             newer = self._changes(folders[1:])
-            untouched = rows.join(newer, same_key(rows, newer, self.key), "left_anti")
-            rows = untouched.union(self._latest(newer) if len(folders) > 2 else newer)
+            revised = same_key(rows, newer, self.key)
+            untouched = rows.join(newer, revised, "left_anti")
+            if self.precedence:
+                ranked = rows.dropna("all", subset=self.precedence)
+                newer = newer.union(ranked.join(newer, revised, "left_semi"))
+            contested = len(folders) > 2 or self.precedence
+            rows = untouched.union(self._latest(newer) if contested else newer)
         return self._present(rows)
 
     def read_version(self, version: int) -> DataFrame:
@@ -91,7 +119,7 @@ class KeyedTable(VersionedTable):
         shuffled. `where` narrows the scan further; once it holds for a row it must hold for all
         later versions of that row.
         """
-        folders = _current(_folders(self.spark, self.path), before)
+        folders = self._current(before)
         rows = self._changes(folders)
         if where is not None:
             rows = rows.where(where)
@@ -99,13 +127,24 @@ class KeyedTable(VersionedTable):
             rows = _matching(rows, keys)
         return self._present(self._latest(rows) if len(folders) > 1 else rows)
 
-    def keys_that_had(self, values: DataFrame) -> DataFrame:
-        """The keys whose row matches the cached `values`, and maybe some whose row once did.
+    def _current(self, before: int | None = None) -> list[_Folder]:
+        """The fewest folders that hold all versions below `before`, oldest first."""
+        end = _MOST_VERSIONS if before is None else before
+        folders: list[_Folder] = []
+        while folder := self._widest_from(folders[-1].last + 1 if folders else 0, end):
+            folders.append(folder)
+        return folders
+
+    def _widest_from(self, first: int, end: int) -> _Folder | None:
+        candidates, width = [], 1
+        while first % width == 0 and first + width <= end:
+            candidates.insert(0, self._folder(first, first + width - 1))
+            width *= self.merge_width
+        return next((f for f in candidates if filesystem.exists(self.spark, f.path)), None)
 
-        Passing them to `lookup` finds rows by other columns without merging the whole table.
-        """
-        rows = self._changes(_current(_folders(self.spark, self.path), before=None))
-        return _matching(rows, values).select(*self.key).distinct()
+    def _folder(self, first: int, last: int) -> _Folder:
+        suffix = f"-{last:010d}" if last > first else ""
+        return _Folder(first, last, self.version_path(first) + suffix)
 
     def _merge_up_to(self, last: int) -> None:
         width = 1
@@ -114,24 +153,24 @@ class KeyedTable(VersionedTable):
         if width == 1:
             return
         first = last + 1 - width
-        folders = _current(_folders(self.spark, self.path), before=last + 1)
+        folders = self._current(before=last + 1)
         merged = self._latest(self._changes([f for f in folders if f.first >= first]))
         if first == 0:
-            merged = merged.where(~F.col(_DELETED))
+            merged = merged.where(~F.col(DELETED))
         # Sorted files have narrow key ranges, which is what lets a lookup skip them.
-        self._commit(merged.orderBy(*self.key), f"{self.version_path(first)}-{last:010d}")
+        self._commit(merged.orderBy(*self.key), self._folder(first, last).path)
 
     def _changes(self, folders: Sequence[_Folder]) -> DataFrame:
         return self._scan([folder.path for folder in folders], self._stored_schema)
 
-    def _mark(self, rows: DataFrame, version: int, deleted: bool) -> DataFrame:
-        return self._conform(rows, f"{deleted} AS {_DELETED}", f"{version}L AS {_VERSION}")
+    def _mark(self, rows: DataFrame, version: int, deleted: bool | str) -> DataFrame:
+        return self._conform(rows, f"{deleted} AS {DELETED}", f"{version}L AS {_VERSION}")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.key, [F.desc(_VERSION)])
+        return first_per_group(rows, self.key, [*map(F.desc, self.precedence), F.desc(_VERSION)])
 
     def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {_DELETED}").selectExpr(*self.columns)
+        return rows.where(f"NOT {DELETED}").selectExpr(*self.columns)
 
 
 def superseded_folders(spark: SparkSession, table_path: str) -> list[str]:
@@ -141,7 +180,7 @@ def superseded_folders(spark: SparkSession, table_path: str) -> list[str]:
     """
     folders = _folders(spark, table_path)
     latest = max((folder.last for folder in folders), default=0)
-    needed = set(_current(folders, before=latest))
+    needed = set(_covering(folders, before=latest))
     return [folder.path for folder in folders if folder.last < latest and folder not in needed]
 
 
@@ -150,12 +189,12 @@ def _folders(spark: SparkSession, path: str) -> list[_Folder]:
     return [_Folder(int(m[1]), int(m[2] or m[1]), f"{path}/{m[0]}") for m in matches]
 
 
-def _current(folders: Sequence[_Folder], before: int | None) -> list[_Folder]:
+def _covering(folders: Sequence[_Folder], before: int) -> list[_Folder]:
     """The fewest folders that hold all versions below `before`, oldest first."""
     chosen: list[_Folder] = []
     for folder in sorted(folders, key=lambda folder: (folder.first, -folder.last)):
         covered = chosen and folder.first <= chosen[-1].last
-        if not covered and (before is None or folder.last < before):
+        if not covered and folder.last < before:
             chosen.append(folder)
     return chosen
 

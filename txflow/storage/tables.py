@@ -4,7 +4,7 @@ A write goes to a hidden folder and is then renamed to ``<table>/v<number>``, so
 of it or nothing, and a job that stops midway leaves the table as it was. Nothing is ever
 overwritten or deleted. Streaming jobs use the micro-batch id as the version number, which makes a
 replayed batch harmless. Like a streaming checkpoint, a table needs a file system with atomic
-renames and has one writer at a time.
+renames and has one writer at a time. An empty file in its folder tells its kind.
 """
 
 import logging
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txflow.storage import filesystem
+from txflow.storage.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 _VERSION_FOLDER = re.compile(r"v(\d{10})")
+_KINDS = ("snapshot", "append", "keyed")
+_HAS_BASE = "_base"
 
 
 class VersionedTable:
@@ -28,6 +31,8 @@ class VersionedTable:
     With `partition_by`, each version has a subfolder per value, which filters can skip.
     """
 
+    kind: str
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
     ):
@@ -40,8 +45,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Numbers of the committed versions, ascending."""
-        matches = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(self.spark, self.path))
-        return [int(match[1]) for match in matches if match]
+        return _versions(self.spark, self.path)
 
     def next_version(self) -> int:
         """The number that a write without a number of its own will get."""
@@ -60,15 +64,40 @@ class VersionedTable:
         version = self.next_version() if version is None else version
         self._commit(self._conform(rows), self.version_path(version))
 
+    def start_from(self, base: DataFrame) -> None:
+        """Commit `base` as the first version, unless the table was started from a base before.
+
+        A table that has begun without one refuses it, since it would otherwise be left out.
+        """
+        marker = f"{self.path}/{_HAS_BASE}"
+        if self.next_version() == 0:
+            self.write(base, 0)
+            filesystem.touch(self.spark, marker)
+        elif not filesystem.exists(self.spark, marker):
+            raise FileExistsError(f"{self.path} already has rows, so it cannot start from others")
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows that one version holds; none for a version before the first."""
+        return self._read_versions([version] if version >= 0 else [])
+
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         casts = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields]
         return rows.selectExpr(*casts, *extra)
 
     def _commit(self, rows: DataFrame, target: str) -> None:
         if not filesystem.exists(self.spark, target):
+            self._claim_folder()
             pending = filesystem.pending_path(self.path)
             rows.write.parquet(pending, partitionBy=list(self.partition_by))
-            _publish(self.spark, pending, target)
+            filesystem.publish(self.spark, pending, target)
+            logger.info("wrote %s", target)
+
+    def _claim_folder(self) -> None:
+        marker = f"{self.path}/_{self.kind}"
+        if not filesystem.exists(self.spark, marker):
+            if other := kind_of(self.spark, self.path):
+                raise FileExistsError(f"{self.path} is a table of kind {other}, not {self.kind}")
+            filesystem.touch(self.spark, marker)
 
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
         return self._scan_patterns([filesystem.literal_path(folder) for folder in folders], schema)
@@ -86,6 +115,8 @@ class VersionedTable:
 class SnapshotTable(VersionedTable):
     """Every version replaces the one before, so rerunning a batch job repeats no rows."""
 
+    kind = "snapshot"
+
     def read(self) -> DataFrame:
         """The rows of the latest version."""
         return self._read_versions(self.versions()[-1:])
@@ -99,24 +130,42 @@ class SnapshotTable(VersionedTable):
 class AppendTable(VersionedTable):
     """Every version adds rows."""
 
+    kind = "append"
+
     def read(self) -> DataFrame:
         """The rows of all versions."""
         # One pattern stands for what may be a folder per micro-batch.
         patterns = [f"{filesystem.literal_path(self.path)}/v[0-9]*"] if self.versions() else []
         return self._scan_patterns(patterns, self.schema)
 
-    def read_version(self, version: int) -> DataFrame:
-        """The rows that one version added."""
-        return self._read_versions([version])
+
+def kind_of(spark: SparkSession, path: str) -> str | None:
+    """The kind of the result table in a folder; None if there is none."""
+    return next((kind for kind in _KINDS if filesystem.exists(spark, f"{path}/_{kind}")), None)
+
+
+def read_output(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The current rows of the table `name` in a job's output folder, whichever job wrote it.
+
+    `path` may also be that table's own folder, or plain Parquet.
+    """
+    for folder in (f"{path}/{name}", path):
+        kind, pattern = kind_of(spark, folder), filesystem.literal_path(folder)
+        if kind == "snapshot":
+            return spark.read.parquet(f"{pattern}/v{max(_versions(spark, folder), default=0):010d}")
+        if kind == "append":
+            return spark.read.option("ignoreInvalidPartitionPaths", True).parquet(f"{pattern}/v*")
+        if kind == "keyed":
+            raise ValueError(f"{folder} is a keyed table; export it first")
+    return spark.read.parquet(path)
 
 
 def write_routed(rows: DataFrame, routes: Mapping[SnapshotTable, Column]) -> None:
-    """Replace several tables in one pass: a row goes to the first whose condition it meets.
+    """Replace several tables: a row goes to the first whose condition it meets.
 
-    The input is read and parsed once and is not cached. In return the files of each table also
-    carry the columns of the others, all null.
+    The input is read and parsed once. Until all tables are written, each row is cached with only
+    the values that its own table needs.
     """
-    spark = rows.sparkSession
     tables = list(routes)
     users: dict[str, list[str]] = {}
     for number, table in enumerate(tables):
@@ -125,15 +174,11 @@ def write_routed(rows: DataFrame, routes: Mapping[SnapshotTable, Column]) -> Non
 
     route = F.coalesce(*[F.when(routes[table], number) for number, table in enumerate(tables)])
     values = [f"if(route IN ({', '.join(users[name])}), {name}, NULL) AS {name}" for name in users]
-    routed = rows.withColumn("route", route).dropna(subset="route").selectExpr("route", *values)
-    pending = filesystem.make_temporary_folder(spark, tables[0].path, "_pending")
-    routed.write.partitionBy("route").parquet(f"{pending}/rows")
-    for number, table in enumerate(tables):
-        part = f"{pending}/rows/route={number}"
-        filesystem.make_folder(spark, part)
-        _publish(spark, part, table.version_path(table.next_version()))
+    with cached(rows.withColumn("route", route).selectExpr("route", *values)) as routed:
+        for number, table in enumerate(tables):
+            table.write(routed.where(F.col("route") == number))
 
 
-def _publish(spark: SparkSession, pending: str, target: str) -> None:
-    filesystem.publish(spark, pending, target)
-    logger.info("wrote %s", target)
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    matches = map(_VERSION_FOLDER.fullmatch, filesystem.list_names(spark, path))
+    return [int(match[1]) for match in matches if match]

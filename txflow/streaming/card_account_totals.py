@@ -1,9 +1,9 @@
 """Running totals per account, in which a correction replaces the amount that it corrects.
 
-A streaming aggregation cannot take back what it has added. The job therefore keeps two tables:
-``in_force`` with the last message of each transaction number, and ``totals``. A batch adds the
-messages that come into force and subtracts those they replace, so what it shuffles follows the
-batch and not the length of an account's history.
+Two streaming aggregations follow each other, both in Spark's state store. The first remembers the
+messages of each transaction number and turns a batch into entries: plus one for a message that
+comes into force, minus one for the message it replaces. The second sums the entries per account.
+A batch thus touches the state of its own numbers and accounts, and reads no table.
 """
 
 from functools import partial
@@ -12,108 +12,125 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txflow.functions.numbers import is_finite
+from txflow import settings
+from txflow.functions.numbers import is_finite, sum_or_zero
 from txflow.operators.joins import with_keys
-from txflow.records.cards import last_per_number, superseding, transactions
+from txflow.records.cards import transactions
 from txflow.sources.topics import Topic
 from txflow.storage.keyed import KeyedTable
+from txflow.storage.tables import AppendTable
 from txflow.storage.workspace import cached
+from txflow.streaming.combining import combined_in_tasks
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 
-IN_FORCE_SCHEMA = (
-    "txn_number string, message_id bigint, account_number string, amount double, "
-    "arrived_at timestamp_ntz, replaced_account_number string, replaced_amount double, "
-    "replaced_arrived_at timestamp_ntz"
+JOURNAL_SCHEMA = (
+    "account_number string, arrived_at timestamp_ntz, message_id bigint, amount double, "
+    "transactions bigint, batch_id bigint"
 )
 TOTALS_SCHEMA = (
-    "account_number string, transactions bigint, total_amount double, last_arrival timestamp_ntz, "
-    "largest_amount double"
+    "account_number string, transactions bigint, total_amount double, last_arrival timestamp_ntz"
 )
 
-_MESSAGE = ["txn_number", "message_id", "account_number", "amount", "arrived_at"]
-# A total this many times smaller than an amount it once held has lost digits to that amount.
-_CANCELLATION_LIMIT = 1e4
+# Spark distrusts a second aggregation in update mode, which would add every revision of the first
+# one's rows. Here the first passes on differences, so adding them all is right.
+_CHAINED_AGGREGATIONS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def start(
     spark: SparkSession, source: Topic, output: str, schedule: Schedule = CONTINUOUSLY
 ) -> StreamingQuery:
-    """Upsert the accounts that each micro-batch changes into ``<output>/totals``."""
-    in_force = KeyedTable(spark, f"{output}/in_force", IN_FORCE_SCHEMA, ["txn_number"])
+    """Upsert the accounts that each micro-batch changes into ``<output>/totals``.
+
+    ``<output>/journal`` records when each message came into force and when it was replaced.
+    """
     messages = (
         transactions(source.stream(spark))
         .where(is_finite("amount") & (F.col("txn_number") != "") & (F.col("account_number") != ""))
-        .select(*_MESSAGE)
+        .select("txn_number", "arrived_at", "message_id", "account_number", "amount")
     )
-    return start_query(messages, partial(_book, in_force, _totals(spark, output)), output, schedule)
+    journal = AppendTable(spark, f"{output}/journal", JOURNAL_SCHEMA)
+    book = partial(_book, journal, _totals(spark, output))
+    with settings.applied(spark, _CHAINED_AGGREGATIONS):
+        return start_query(_balances(_entries(messages)), book, output, schedule, "update")
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
     """Number, sum and latest arrival of the messages in force, per account that has any."""
-    return _totals(spark, output).read().drop("largest_amount")
-
+    return _totals(spark, output).read()
 
-def _book(in_force: KeyedTable, totals: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-    with cached(last_per_number(batch)) as offered:
-        held = in_force.lookup(offered.select("txn_number"), before=batch_id)
-        in_force.write(superseding(offered, held.select(*_MESSAGE)), batch_id)
 
-    booked = in_force.read_version(batch_id)
-    with cached(_add_up(_entries(booked), _reversals(booked))) as changes:
-        earlier = totals.lookup(changes.select("account_number"), before=batch_id)
-        with cached(_add_up(changes, earlier)) as adjusted:
-            _store_totals(in_force, totals, adjusted, batch_id)
+def _entries(messages: DataFrame) -> DataFrame:
+    """The messages that come into force, with `sign` 1, and those they replace, with -1."""
+    fields, now = messages.columns[1:], F.current_timestamp()
+    latest = combined_in_tasks(messages, fields, **dict.fromkeys(fields, "last"))
+    noted = latest.withColumns({"message": F.struct(*fields), "batch_time": now})
+    seen = F.collect_list(F.struct("message", "batch_time")).alias("seen")
+    numbers = noted.groupBy("txn_number").agg(seen)
+    earlier = F.filter("seen", lambda note: note.batch_time != now)
+    return (
+        numbers.select(F.array_max("seen.message"), F.array_max(earlier.message))
+        .toDF("current", "replaced")
+        .where("current IS DISTINCT FROM replaced")
+        .selectExpr("stack(2, 1, current, -1, replaced) AS (sign, message)")
+        .where("message IS NOT NULL")
+        .select("sign", "message.*")
+    )
 
 
-def _store_totals(
-    in_force: KeyedTable, totals: KeyedTable, adjusted: DataFrame, batch_id: int
-) -> None:
-    """Store adjusted totals, recounting the rare accounts for which subtracting is not enough.
+def _balances(entries: DataFrame) -> DataFrame:
+    """The sums of the entries per `message`, and with that null, per account.
 
-    Those are accounts whose latest message moved to another account, and accounts in which the
-    correction of a huge amount would leave mostly rounding error.
+    Ordinary amounts are summed as decimals, so that taking one back leaves no rounding error.
     """
-    total, emptied = F.col("total_amount"), F.col("transactions") == 0
-    imprecise = ~is_finite(total) | (F.col("largest_amount") > _CANCELLATION_LIMIT * F.abs(total))
-    lost_latest = F.col("last_reversed") >= F.col("last_arrival")
-    doubtful = ~emptied & F.col("last_reversed").isNotNull() & (lost_latest | imprecise)
-    sound, accounts = adjusted.where(~emptied & ~doubtful), adjusted.where(doubtful)
-    if accounts.count() == 0:
-        totals.write(sound, batch_id, deleted=adjusted.where(emptied))
-        return
-    accounts = accounts.select("account_number")
-    with cached(in_force.keys_that_had(accounts)) as numbers:
-        recounted = _add_up(_entries(with_keys(in_force.lookup(numbers), accounts)))
-        rows = sound.unionByName(recounted)
-        totals.write(rows, batch_id, deleted=adjusted.where(emptied))
-
-
-def _entries(messages: DataFrame) -> DataFrame:
-    return messages.selectExpr(
+    sign, amount = F.col("sign"), F.col("amount")
+    ordinary = (amount == 0) | F.abs(amount).between(1e-4, 1e10)
+    message = F.explode(F.array(F.lit(None), F.struct("arrived_at", "message_id", "amount")))
+    sums = (
+        entries.withColumn("message", message)
+        .groupBy("account_number", "message")
+        .agg(
+            F.sum(sign).alias("transactions"),
+            sum_or_zero(F.when(ordinary, sign * amount).cast("decimal(38, 16)")).alias("ordinary"),
+            sum_or_zero(F.when(~ordinary, sign * amount)).alias("extreme"),
+            sum_or_zero(F.when(~ordinary, sign)).alias("extremes"),
+            F.bool_or(~ordinary & (sign < 0)).alias("extreme_replaced"),
+            F.max(F.when(sign > 0, F.col("arrived_at"))).alias("last_arrival"),
+            F.max(F.when(sign < 0, F.col("arrived_at"))).alias("last_replaced"),
+        )
+    )
+    return sums.selectExpr(
         "account_number",
-        "1 AS transactions",
-        "amount AS total_amount",
-        "abs(amount) AS largest_amount",
-        "arrived_at AS last_arrival",
-        "CAST(NULL AS timestamp_ntz) AS last_reversed",
+        "message.*",
+        "transactions",
+        "double(ordinary) + IF(extremes > 0, extreme, 0) AS total_amount",
+        "last_arrival",
+        "last_replaced <=> last_arrival OR extremes > 0 AND extreme_replaced AS doubtful",
     )
 
 
-def _reversals(messages: DataFrame) -> DataFrame:
-    return messages.where("replaced_account_number IS NOT NULL").selectExpr(
-        "replaced_account_number AS account_number",
-        "-1 AS transactions",
-        "-replaced_amount AS total_amount",
-        "replaced_arrived_at AS last_reversed",
-    )
-
+def _book(journal: AppendTable, totals: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    """Store a batch, recounting from the journal the rare accounts that sums cannot settle.
 
-def _add_up(entries: DataFrame, more: DataFrame | None = None) -> DataFrame:
-    if more is not None:
-        entries = entries.unionByName(more, allowMissingColumns=True)
-    return entries.groupBy("account_number").agg(
-        *[F.sum(name).alias(name) for name in ("transactions", "total_amount")],
-        *[F.max(name).alias(name) for name in ("last_arrival", "last_reversed", "largest_amount")],
+    Those are accounts whose latest message has just moved to another account, and accounts that
+    have had one absurd amount replaced and hold another.
+    """
+    with cached(batch):
+        messages, accounts = batch.where("amount IS NOT NULL"), batch.where("amount IS NULL")
+        journal.write(messages.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        rows = accounts.where("transactions > 0 AND NOT doubtful").select(*totals.columns)
+        doubtful = accounts.where("transactions > 0 AND doubtful").select("account_number")
+        if doubtful.count():
+            rows = rows.union(_recounted(with_keys(journal.read(), doubtful)))
+        totals.write(rows, batch_id, deleted=accounts.where("transactions = 0"))
+
+
+def _recounted(journal: DataFrame) -> DataFrame:
+    return (
+        journal.groupBy("account_number", "arrived_at", "message_id", "amount")
+        .agg(F.max_by("transactions", "batch_id").alias("in_force"))
+        .where("in_force > 0")
+        .groupBy("account_number")
+        .agg(F.sum("in_force"), F.expr("sum(in_force * amount)"), F.max("arrived_at"))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txflow.functions.numbers import finite, shortest_digits, sum_or_zero
+from txflow.functions.numbers import finite, is_moderate, shortest_digits, sum_or_zero
 from txflow.records import is_accepted
 from txflow.records.cards import QUARANTINE_SCHEMA, TEXT_FIELDS, parse_messages
 from txflow.sources.topics import Topic
@@ -19,19 +19,21 @@ RAISE_FACTOR = 1.1
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
-def enrich(messages: DataFrame, factor: float = RAISE_FACTOR) -> DataFrame:
-    """Rewrite each well-formed `msg_value` as ``Transaction(<fields>)``, the amount times `factor`.
+def enrich(transactions: DataFrame, factor: float = RAISE_FACTOR) -> DataFrame:
+    """Parsed transactions as messages ``Transaction(<fields>)``, the amount times `factor`.
 
-    Other messages keep their value and get a `reason`. Works on batch and streaming frames.
+    The rare extreme amounts are printed in a branch of their own, which keeps all other rows in
+    generated code. The input is thus read twice, so pass cached rows.
     """
-    raised = shortest_digits(F.col("amount") * factor)
-    fields = [raised if name == "amount_text" else F.col(name) for name in TEXT_FIELDS]
-    record = F.concat(F.lit("Transaction("), F.concat_ws(",", *fields), F.lit(")"))
-    return (
-        parse_messages(messages)
-        .withColumn("msg_value", F.when(is_accepted(), record).otherwise(F.col("msg_value")))
-        .select(*messages.columns, "reason")
-    )
+
+    def rendered(rows: DataFrame, amount: Column) -> DataFrame:
+        fields = [amount if name == "amount_text" else F.col(name) for name in TEXT_FIELDS]
+        record = F.concat(F.lit("Transaction("), F.concat_ws(",", *fields), F.lit(")"))
+        return rows.select("message_id", "msg_key", record.alias("msg_value"))
+
+    raised = F.col("amount") * factor
+    usual = rendered(transactions.where(is_moderate(raised)), raised.cast("string"))
+    return usual.union(rendered(transactions.where(~is_moderate(raised)), shortest_digits(raised)))
 
 
 def start(
@@ -53,10 +55,11 @@ def start(
     def forward(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         with cached(batch):
-            sink.publish(batch.where(is_accepted()), f"{query_id}-{batch_id:010d}")
+            sink.publish(enrich(batch.where(is_accepted())), f"{query_id}-{batch_id:010d}")
             quarantine.write(batch.where(~is_accepted()), batch_id)
 
-    messages = enrich(source.stream(spark)).observe(
+    parsed = parse_messages(source.stream(spark)).drop("amount_text", "arrived_at")
+    messages = parsed.withColumn("msg_value", F.when(~is_accepted(), F.col("msg_value"))).observe(
         "messages",
         F.count_if(is_accepted()).alias("forwarded"),
         F.count("reason").alias("quarantined"),

@@ -19,7 +19,8 @@ def start(
     """Merge each micro-batch into the ledger in `output`; a new ledger starts from `booked`.
 
     Unlike the batch job, this one remembers in ``<output>/stream`` how far it has read the topic.
-    A replayed batch needs no special care, since merging a message again changes nothing.
+    A batch does not read the ledger, and needs no special care when it is replayed, since a message
+    that is not the last of its number has no effect.
     """
     ledger = Ledger(spark, output)
     if booked is not None:
@@ -27,7 +28,7 @@ def start(
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
-            ledger.merge(batch)
+            ledger.append(batch)
 
     return start_query(source.stream(spark), merge, f"{output}/stream", schedule)
 

@@ -1,19 +1,16 @@
 """Spending sessions per account that late messages can still extend and join."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txflow.functions.clock import minutes
 from txflow.functions.numbers import is_finite
-from txflow.operators.sessions import event_spans, with_merged_start
 from txflow.records.cards import timed_transactions
 from txflow.sources.topics import Topic
-from txflow.storage.keyed import KeyedTable
-from txflow.storage.workspace import cached
+from txflow.storage.keyed import DELETED, KeyedTable
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
+from txflow.streaming.sessions import session_changes
+from txflow.streaming.sinks import into
 
 SESSION_SCHEMA = (
     "account_number string, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -32,17 +29,18 @@ def start(
 ) -> StreamingQuery:
     """Keep ``<output>/sessions`` current; more than `gap_minutes` of quiet end a session.
 
-    Spark's streaming session windows either drop late events or emit all sessions in every batch.
-    Here a batch is merged with the stored sessions that it can reach, and only the sessions that
-    changed are written.
+    A batch is merged with the state of its own accounts, and only the sessions that changed are
+    written. It reads no table.
     """
     events = (
         timed_transactions(source.stream(spark))
         .where(is_finite("amount") & (F.col(_ACCOUNT) != ""))
         .select(_ACCOUNT, "event_time", "amount")
     )
-    merge = partial(_merge_batch, _sessions(spark, output), gap_minutes)
-    return start_query(events, merge, output, schedule)
+    changes = session_changes(events, _ACCOUNT, "event_time", "amount", gap_minutes)
+    names = {"events": "messages", "total": "total_amount", "absorbed": DELETED}
+    write = into(_sessions(spark, output))
+    return start_query(changes.withColumnsRenamed(names), write, output, schedule, "update")
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
@@ -50,36 +48,5 @@ def read(spark: SparkSession, output: str) -> DataFrame:
     return _sessions(spark, output).read()
 
 
-def _merge_batch(sessions: KeyedTable, gap_minutes: int, events: DataFrame, batch_id: int) -> None:
-    figures = [F.count("*").alias("messages"), F.sum("amount").alias("total_amount")]
-    with cached(event_spans(events, _ACCOUNT, "event_time", gap_minutes, *figures)) as new_spans:
-        stored = _reachable(sessions, new_spans, gap_minutes, batch_id)
-        flagged = new_spans.withColumn("new", F.lit(True))
-        spans = stored.unionByName(flagged, allowMissingColumns=True)
-        with cached(with_merged_start(spans, _ACCOUNT, gap_minutes)) as placed:
-            changed = (
-                placed.groupBy(_ACCOUNT, F.col("merged_start").alias("session_start"))
-                .agg(
-                    F.max("session_end").alias("session_end"),
-                    F.sum("messages").alias("messages"),
-                    F.sum("total_amount").alias("total_amount"),
-                    F.bool_or("new").alias("changed"),
-                )
-                .where("changed")
-            )
-            moved = F.col("session_start") != F.col("merged_start")
-            sessions.write(changed, batch_id, deleted=placed.where(F.col("new").isNull() & moved))
-
-
-def _reachable(
-    sessions: KeyedTable, new_spans: DataFrame, gap_minutes: int, batch_id: int
-) -> DataFrame:
-    """The stored sessions of the batch's accounts that did not end well before the batch begins."""
-    reach = F.min("session_start") - minutes(gap_minutes)
-    (earliest_end,) = new_spans.agg(reach.cast("string")).first()
-    in_reach = F.col("session_end") >= F.lit(earliest_end).cast("timestamp_ntz")
-    return sessions.lookup(new_spans.select(_ACCOUNT).distinct(), batch_id, in_reach)
-
-
 def _sessions(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/sessions", SESSION_SCHEMA, ["session_start", _ACCOUNT])

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from txflow.records.cards import timed_transactions
 from txflow.sources.topics import Topic
 from txflow.storage.keyed import KeyedTable
-from txflow.streaming.first_seen import first_seen
+from txflow.streaming.combining import combined_in_tasks
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
-from txflow.streaming.sinks import add_to
+from txflow.streaming.sinks import into
 
 WINDOW_SCHEMA = "account_number string, window_start timestamp_ntz, transactions bigint"
 
@@ -29,25 +29,23 @@ def start(
 
     A number enters a window once, so resends and corrections add nothing. No window ever closes:
     a late message revises its alert, or raises it, however late it comes. Keeping the numbers as
-    separate state rows, and not as a set per window, spreads a hot account over all tasks.
+    separate state rows, and not as a set per window, spreads a hot account over all tasks. The
+    counts are state as well, so a batch reads no table.
     """
-    counts = KeyedTable(spark, f"{output}/windows", WINDOW_SCHEMA, _WINDOW)
-    alerts = _alerts(spark, output)
-
-    def count_and_alert(entries: DataFrame, batch_id: int) -> None:
-        add_to(counts, entries.groupBy(*_WINDOW).agg(F.count("*").alias("transactions")), batch_id)
-        changed = counts.read_version(batch_id)
-        alerts.write(changed.where(F.col("transactions") >= min_transactions), batch_id)
-
     window_start = F.window("event_time", length, slide).start.alias("window_start")
     entries = (
         timed_transactions(source.stream(spark))
         .where((F.col("txn_number") != "") & (F.col("account_number") != ""))
         .select("account_number", window_start, "txn_number")
     )
-    # A batch that still has all columns of the state's key misses the cache when it is used twice.
-    new_entries = first_seen(entries).drop("txn_number")
-    return start_query(new_entries, count_and_alert, output, schedule, "update")
+    alerts = (
+        combined_in_tasks(entries)
+        .dropDuplicates()
+        .groupBy(*_WINDOW)
+        .agg(F.count("*").alias("transactions"))
+        .where(F.col("transactions") >= min_transactions)
+    )
+    return start_query(alerts, into(_alerts(spark, output)), output, schedule, "update")
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

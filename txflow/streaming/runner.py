@@ -25,7 +25,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_SMALL_STATE_PARTITIONS = 4
 _PROGRESS = "_progress"
 _POLL_SECONDS = 1
 _STOP_GRACE_SECONDS = 10
@@ -126,7 +125,7 @@ def _require_new_or_resumable(spark: SparkSession, output: str) -> None:
 
 def _state_settings(spark: SparkSession, small_state: bool) -> dict[str, str]:
     if small_state:
-        return {settings.SHUFFLE_PARTITIONS: str(_SMALL_STATE_PARTITIONS)}
+        return {settings.SHUFFLE_PARTITIONS: spark.conf.get(settings.SMALL_STATE_PARTITIONS, "4")}
     preferred = dict(_STATE_ON_DISK)
     if settings.is_local(spark):
         # State partitions are never merged, and Spark's 200 would swamp a single machine.

@@ -1,27 +1,28 @@
 """Hourly trip totals in bounded state: each hour is emitted once, and later trips are dropped.
 
-The job is two queries in a row. The first parses the files and appends each batch's subtotals per
-hour to ``arrivals``. The second sums those under a watermark and appends each hour to ``closed``
-when event time has passed it. Spark does not say which trips a watermark dropped, but the two
-tables do: they are an hour's arrivals beyond its emitted total.
+Spark's own watermark moves only between micro-batches, so what it drops depends on their size, and
+it does not say what that was. Here every file is judged by the latest pickup of the files that
+landed before it, whichever batch they were in. All that a batch hands to the next is the hours
+that are still open, one of which holds that latest pickup.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txflow.functions.clock import as_utc_clock, as_utc_instant, hour_start, minutes
+from txflow.functions.clock import hour_start, minutes
 from txflow.functions.numbers import is_finite, sum_or_zero
 from txflow.plans.taxi.arrivals import HOUR_SCHEMA
 from txflow.records.trips import trips
 from txflow.sources.lines import LandingFolder
-from txflow.sources.tables import watch_folder
-from txflow.storage import filesystem
-from txflow.storage.tables import AppendTable
+from txflow.storage.tables import AppendTable, SnapshotTable
+from txflow.storage.workspace import cached
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
-from txflow.streaming.sinks import into
 
-ARRIVALS_SCHEMA = f"{HOUR_SCHEMA}, last_pickup timestamp_ntz, misdated boolean"
+ARRIVALS_SCHEMA = f"{HOUR_SCHEMA}, last_pickup timestamp_ntz, fate string"
+OPEN_SCHEMA = f"{HOUR_SCHEMA}, last_pickup timestamp_ntz, watermark timestamp_ntz"
 
 
 def start(
@@ -30,100 +31,106 @@ def start(
     output: str,
     schedule: Schedule = CONTINUOUSLY,
     delay_minutes: int = 10,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Emit each hour once the latest pickup is `delay_minutes` past its end.
+) -> StreamingQuery:
+    """Append each hour to ``<output>/closed`` once a pickup is `delay_minutes` past its end.
 
     A trip picked up more than that delay after its file landed comes from a meter with a wrong
     date. One such trip would close every hour up to its own, so it is counted as misdated and
-    moves no watermark. The session time zone must therefore be that of the meters.
+    moves no watermark. The session time zone must therefore be that of the meters. Files with the
+    same modification time do not judge each other, unless a batch ends between them.
     """
-    arrivals, closed = _arrivals(spark, output), _closed(spark, output)
-    filesystem.make_folder(spark, arrivals.path)
-    tallying = _start_tallying(source.stream(spark), arrivals, schedule, delay_minutes)
-    if schedule.until_caught_up:
-        tallying.awaitTermination()
-    return tallying, _start_closing(arrivals, closed, schedule, delay_minutes)
+    pickup, delay = F.col("pickup_time"), minutes(delay_minutes)
+    rows = (
+        trips(source.stream(spark))
+        .where(is_finite("total_amount"))
+        .select(
+            "landed_at",
+            hour_start(pickup).alias("hour_start"),
+            (pickup > F.col("landed_at") + delay).alias("misdated"),
+            F.lit(1).alias("trips"),
+            F.col("total_amount").alias("revenue"),
+            pickup.alias("last_pickup"),
+        )
+    )
+    return start_query(rows, partial(_close_hours, output, delay), output, schedule)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
     """Account for the trips of every hour: emitted, dropped as late, still pending or misdated.
 
-    `trips` and `revenue` are the emitted figures, which never change.
+    An hour is `closed` once the watermark has passed it, even if it had no trips by then. `trips`
+    and `revenue` are the emitted figures, which never change.
     """
-    closed = _closed(spark, output).read()
-    arrived = (
+
+    def arrived(fate: str) -> Column:
+        return sum_or_zero(F.when(F.col("fate") == fate, F.col("trips"))).alias(f"{fate}_trips")
+
+    fates = map(arrived, ["accepted", "dropped", "misdated"])
+    watermark = _open(spark, output).read().agg(F.max("watermark")).scalar()
+    return (
         _arrivals(spark, output)
         .read()
         .groupBy("hour_start")
-        .agg(
-            sum_or_zero(F.when(~F.col("misdated"), F.col("trips"))).alias("arrived"),
-            sum_or_zero(F.when(F.col("misdated"), F.col("trips"))).alias("misdated_trips"),
-        )
-    )
-    last_closed = closed.agg(F.max("hour_start")).scalar()
-    not_emitted = F.col("arrived") - F.col("trips")
-    return (
-        arrived.join(closed, "hour_start", "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("trips", "revenue")})
-        .withColumn("closed", F.coalesce(F.col("hour_start") <= last_closed, F.lit(False)))
+        .agg(*fates)
+        .join(_closed(spark, output).read(), "hour_start", "left")
+        .fillna(0, ["trips", "revenue"])
         .select(
             "hour_start",
-            "closed",
+            _has_passed(watermark).alias("closed"),
             "trips",
             "revenue",
-            F.when(F.col("closed"), not_emitted).otherwise(0).alias("dropped_trips"),
-            F.when(F.col("closed"), 0).otherwise(not_emitted).alias("pending_trips"),
+            "dropped_trips",
+            (F.col("accepted_trips") - F.col("trips")).alias("pending_trips"),
             "misdated_trips",
         )
     )
 
 
-def _start_tallying(
-    lines: DataFrame, arrivals: AppendTable, schedule: Schedule, delay_minutes: int
-) -> StreamingQuery:
-    def tally(batch: DataFrame, batch_id: int) -> None:
-        subtotals = batch.groupBy("hour_start", "misdated").agg(
-            F.count("*").alias("trips"),
-            F.sum("total_amount").alias("revenue"),
-            F.max("pickup_time").alias("last_pickup"),
-        )
-        # At most two rows per hour. As one file they reach the second query as one batch.
-        arrivals.write(subtotals.coalesce(1), batch_id)
-
-    pickup = F.col("pickup_time")
-    rows = (
-        trips(lines)
-        .where(is_finite("total_amount"))
-        .select(
-            hour_start(pickup).alias("hour_start"),
-            (pickup > F.col("landed_at") + minutes(delay_minutes)).alias("misdated"),
-            pickup,
-            "total_amount",
-        )
+def _close_hours(output: str, delay: Column, batch: DataFrame, batch_id: int) -> None:
+    spark = batch.sparkSession
+    arrivals, open_hours = _arrivals(spark, output), _open(spark, output)
+    held = open_hours.read_version(batch_id - 1)
+    with cached(_add_up(batch, "landed_at", "misdated")) as subtotals:
+        late = _has_passed(F.col("watermark"))
+        fate = F.when(F.col("misdated"), "misdated").when(late, "dropped").otherwise("accepted")
+        judged = subtotals.join(_watermarks(subtotals, held, delay), "landed_at")
+        arrivals.write(_add_up(judged, fate.alias("fate")), batch_id)
+
+    accepted = arrivals.read_version(batch_id).where("fate = 'accepted'")
+    hours = _add_up(accepted.unionByName(held, allowMissingColumns=True))
+    hours = hours.withColumn("watermark", hours.agg(F.max("last_pickup") - delay).scalar())
+    _closed(spark, output).write(hours.where(_has_passed(F.col("watermark"))), batch_id)
+    open_hours.write(hours.where(~_has_passed(F.col("watermark"))), batch_id)
+
+
+def _watermarks(subtotals: DataFrame, held: DataFrame, delay: Column) -> DataFrame:
+    """The watermark that each landing of a batch meets. The window has a row per file at most."""
+    reached = F.max(F.when(~F.col("misdated"), F.col("last_pickup"))) - delay
+    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    before_batch = held.agg(F.max("watermark")).scalar()
+    landings = subtotals.groupBy("landed_at").agg(F.max(reached).over(earlier).alias("in_batch"))
+    return landings.select("landed_at", F.greatest("in_batch", before_batch).alias("watermark"))
+
+
+def _add_up(rows: DataFrame, *more: Column | str) -> DataFrame:
+    return rows.groupBy("hour_start", *more).agg(
+        F.sum("trips").alias("trips"),
+        F.sum("revenue").alias("revenue"),
+        F.max("last_pickup").alias("last_pickup"),
     )
-    return start_query(rows, tally, arrivals.path, schedule)
 
 
-def _start_closing(
-    arrivals: AppendTable, closed: AppendTable, schedule: Schedule, delay_minutes: int
-) -> StreamingQuery:
-    hours = (
-        watch_folder(arrivals.spark, max_files_per_batch=1)
-        .schema(ARRIVALS_SCHEMA)
-        .parquet(arrivals.path)
-        .where(~F.col("misdated"))
-        .withColumn("event_time", as_utc_instant(F.col("last_pickup")))
-        .withWatermark("event_time", f"{delay_minutes} minutes")
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
-        .withColumn("hour_start", as_utc_clock(F.col("window.start")))
-    )
-    return start_query(hours, into(closed), closed.path, schedule, small_state=True)
+def _has_passed(watermark: Column) -> Column:
+    return F.coalesce(watermark >= F.col("hour_start") + minutes(60), F.lit(False))
 
 
 def _arrivals(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/arrivals", ARRIVALS_SCHEMA)
 
 
+def _open(spark: SparkSession, output: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{output}/open", OPEN_SCHEMA)
+
+
 def _closed(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/closed", HOUR_SCHEMA)
