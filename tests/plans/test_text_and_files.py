@@ -47,6 +47,16 @@ def test_a_missing_file_is_not_an_empty_one(spark, tmp_path):
     assert_rows(count_characters(spark, paths * 2), rows)
 
 
+def test_an_unreadable_file_has_no_counts_and_stops_nothing(spark, tmp_path):
+    # The last of these is deliberately no valid gzip.
+    unreadable = ["_notes.txt", ".hidden.txt", "t 10:00.txt", "broken.gz"]
+    nested = {"tree/a.txt": "ab\n", "tree/sub/deep/b.txt": "cdef\n", "tree/_SUCCESS": ""}
+    write_files(tmp_path, nested | dict.fromkeys(unreadable, "text\n"))
+    expected = {"tree": (2, 6), "tree/sub/": (1, 4)} | dict.fromkeys(unreadable, (None, None))
+    rows = [(f"{tmp_path}/{name}", True, *figures) for name, figures in expected.items()]
+    assert_rows(count_characters(spark, [row[0] for row in rows]), rows)
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd", "hostile"])
 def test_word_lookups_from_the_stored_sketch(spark, folder_of, tables):
     def words_of(table):

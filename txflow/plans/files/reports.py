@@ -1,8 +1,7 @@
 """Reports with one row, or a few, per file."""
 
-import posixpath
-from collections.abc import Sequence
-from functools import cache
+import logging
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,12 @@ from txflow.operators.ranking import top_per_group
 from txflow.records import is_accepted
 from txflow.storage import filesystem
 
+logger = logging.getLogger(__name__)
+
+_COUNTS = pa.schema(
+    {"file_path": "string", "found": "bool", "line_count": "int64", "char_count": "int64"}
+)
+
 
 def load_audit(parsed: DataFrame, feed: str) -> DataFrame:
     """Account for the parsed lines of each file as accepted, header or rejected."""
@@ -34,55 +39,62 @@ def first_lines(lines: DataFrame, count: int = 5) -> DataFrame:
 
 
 def count_characters(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Lines and characters of each distinct path: a UTF-8 text file, or a folder of its parts.
+    """Lines and characters of each distinct path: a UTF-8 text file, or all files below a folder.
 
-    Line ends and byte order marks do not count. A missing path is not an empty file: it has
-    `found` false and null counts, and the other paths are still read. Large files are read by
-    many tasks.
+    Line ends and byte order marks do not count, and large files are read by many tasks. A path
+    that was not read is never shown as empty and never stops the others: its counts are null, and
+    `found` tells whether it is missing or unreadable. Spark cannot read files whose name starts
+    with ``_`` or ``.``; within a folder they are taken for markers and left out.
     """
-    locations = _locate(spark, paths)
-    asked = {"file_path": list(locations), "location": list(locations.values())}
-    present = {filesystem.literal_path(location) for location in locations.values() if location}
+    locations = {
+        path: filesystem.qualified(spark, path) if filesystem.exists(spark, path) else None
+        for path in paths
+    }
+    counted = dict(_count_readable(spark, sorted(set(filter(None, locations.values())))))
+    rows = [
+        dict(zip(_COUNTS.names, (path, location is not None, *counted.get(location, ()))))
+        for path, location in locations.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _COUNTS))
+
+
+def _count_readable(spark: SparkSession, locations: list[str]) -> Iterator[tuple[str, tuple]]:
+    """All locations are read in one job. If a file fails it, each half is tried on its own."""
+    try:
+        totals = _totals(spark, locations).collect()
+    except Exception as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        if len(locations) == 1:
+            logger.warning("cannot read %s", locations[0])
+            return
+        yield from _count_readable(spark, locations[::2])
+        yield from _count_readable(spark, locations[1::2])
+        return
+    for location, lines, characters in totals:
+        if lines or filesystem.size_in_bytes(spark, location) == 0:
+            yield location, (lines, characters)
+
+
+def _totals(spark: SparkSession, locations: list[str]) -> DataFrame:
+    """One row per location. A file counts for itself and for every folder above it."""
     characters = F.length(F.replace(F.col("value"), F.lit("\ufeff")))
     files = (
-        spark.read.text(sorted(present), recursiveFileLookup=True)
+        spark.read.text(list(map(filesystem.literal_path, locations)), recursiveFileLookup=True)
         .groupBy(F.col("_metadata.file_path").alias("uri"))
         .agg(F.count("*").alias("lines"), F.sum(characters).alias("characters"))
+        .withColumn("steps", F.split(_one_spelling(percent_decoded(F.col("uri"))), "/"))
     )
-
-    file = _one_spelling(percent_decoded(F.col("uri")))
-    file_and_folder = F.array(file, F.regexp_replace(file, r"/[^/]*\z", ""))
-    parts = files.select(F.explode(file_and_folder).alias("location"), "lines", "characters")
-    found = F.col("location").isNotNull()
+    above = F.expr("transform(steps, (step, n) -> array_join(slice(steps, 1, n + 1), '/'))")
     return (
-        spark.createDataFrame(pa.table(asked, pa.schema(dict.fromkeys(asked, pa.string()))))
-        .withColumn("location", _one_spelling(F.col("location")))
-        .join(parts, "location", "left")
-        .groupBy("file_path", found.alias("found"))
-        .agg(
-            F.when(found, sum_or_zero("lines")).alias("line_count"),
-            F.when(found, sum_or_zero("characters")).alias("char_count"),
-        )
+        spark.createDataFrame(pa.table({"location": pa.array(locations, pa.string())}))
+        .withColumn("spelled", _one_spelling(F.col("location")))
+        .join(files.withColumn("spelled", F.explode(above)), "spelled", "left")
+        .groupBy("location")
+        .agg(sum_or_zero("lines"), sum_or_zero("characters"))
     )
 
 
-def _locate(spark: SparkSession, paths: Sequence[str]) -> dict[str, str | None]:
-    """The absolute form of each path, None if it is missing, for one listing per parent folder."""
-
-    @cache
-    def entries(folder: str) -> dict[str, str]:
-        parent = filesystem.qualified(spark, folder).rstrip("/")
-        return {name: f"{parent}/{name}" for name in filesystem.list_names(spark, folder)}
-
-    def locate(path: str) -> str | None:
-        folder, name = posixpath.split(path)
-        if name in ("", ".", ".."):
-            return filesystem.qualified(spark, path) if filesystem.exists(spark, path) else None
-        return entries(folder or ".").get(name)
-
-    return {path: locate(path) for path in paths}
-
-
 def _one_spelling(location: Column) -> Column:
     """Write ``file:///a`` as ``file:/a``."""
     return F.regexp_replace(location, r"\A([^:/]+):/+", "$1:/")

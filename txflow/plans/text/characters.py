@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _CODE_POINTS = 0x110000
 _CHARACTERS_AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 1 << 11
 
 
 def char_counts(texts: DataFrame) -> DataFrame:
@@ -53,25 +55,32 @@ def top_chars(counts: DataFrame, count: int = 10) -> DataFrame:
 def top_chars_per_document(documents: DataFrame, count: int = 5) -> DataFrame:
     """The most frequent characters of each `doc_id` and `text`, without any shuffle."""
 
+    def rank_slice(ids: pa.Array, texts: pa.Array, lengths: np.ndarray) -> pa.RecordBatch:
+        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py()
+        # One sortable number per character: its row above the 21 bits of its code point.
+        rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << 21, lengths)
+        pairs = rows | np.frombuffer(whole.encode("utf-32-le"), "<u4")
+        pairs, counts = np.unique(pairs, return_counts=True)
+        rows = pairs >> 21
+        places = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+        best = np.lexsort((-counts, rows))[places <= count]
+        points, codes = np.unique(pairs[best] % (1 << 21), return_inverse=True)
+        return pa.record_batch(
+            {
+                "doc_id": ids.take(rows[best]),
+                "place": places[places <= count].astype(np.int32),
+                "char_text": pa.array(map(chr, points), pa.string()).take(codes),
+                "occurrences": counts[best],
+            }
+        )
+
     def rank_documents(batches: Batches) -> Batches:
         for batch in batches:
-            doc_ids, places, characters, occurrences = [], [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-                points, counts = np.unique(code_points, return_counts=True)
-                best = np.argsort(-counts, kind="stable")[:count]
-                doc_ids += [doc_id] * len(best)
-                places += range(1, len(best) + 1)
-                characters += map(chr, points[best].tolist())
-                occurrences += counts[best].tolist()
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(doc_ids, pa.int64()),
-                    "place": pa.array(places, pa.int32()),
-                    "char_text": pa.array(characters, pa.string()),
-                    "occurrences": pa.array(occurrences, pa.int64()),
-                }
-            )
+            lengths = pc.utf8_length(batch["text"]).to_numpy()
+            sizes = np.cumsum(lengths + _CHARACTERS_AT_ONCE // _ROWS_AT_ONCE)
+            cuts = np.flatnonzero(np.diff(sizes // _CHARACTERS_AT_ONCE)) + 1
+            for part in map(slice, [0, *cuts], [*cuts, len(lengths)]):
+                yield rank_slice(batch["doc_id"][part], batch["text"][part], lengths[part])
 
     schema = "doc_id bigint, place int, char_text string, occurrences bigint"
     return (
