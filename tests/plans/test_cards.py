@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_heavy_items, assert_matches_sql, assert_rows, write_files
 from txflow.equivalent_sql import equivalent_sql
 from txflow.plans.cards import loads, queries, reports
+from txflow.plans.cards.history import LedgerHistory
 from txflow.plans.cards.ledger import Ledger
 from txflow.sources.tables import read_table
 from txflow.sources.topics import MESSAGE_SCHEMA
@@ -39,6 +40,24 @@ def test_the_ledger_is_the_same_for_any_order_and_any_repeats(spark, folder_of,
         assert table.read_version(table.versions()[-1]).isEmpty()
 
 
+def test_the_history_is_the_same_for_any_order_and_gives_past_ledgers(spark, folder_of, tmp_path):
+    folder = folder_of("hostile")
+    booked = read_table(spark, folder, "card_ledger")
+    messages = read_table(spark, folder, "card_messages")
+    history = LedgerHistory(spark, f"{tmp_path}/history")
+    for part in ("message_id >= 2000", "message_id < 3000", "true"):
+        history.start_from(booked)
+        history.add(messages.where(part))
+    assert_matches_sql(history.read(), folder, equivalent_sql(queries.card_ledger_history))
+    assert history.versions.read_version(3).isEmpty()
+
+    moment = datetime(2024, 3, 10, 2, 30)
+    ledger = Ledger(spark, f"{tmp_path}/ledger")
+    ledger.start_from(booked)
+    ledger.merge(messages.where(f"arrived_at <= TIMESTAMP_NTZ '{moment}'"))
+    assert_rows(history.as_of(moment), ledger.read().collect())
+
+
 def test_the_ledger_quarantines_messages_without_a_number(spark, tmp_path):
     values = [" ,G,1,x,e,t", None, "7,G,1,x,e,t"]
     rows = [(number, "x", value, datetime(2024, 3, 1)) for number, value in enumerate(values)]

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_rows, run_sql, write_files
 from txflow.equivalent_sql import with_record_views
-from txflow.plans.retail import loads, queries
+from txflow.plans.retail import loads, queries, reports
 from txflow.plans.retail.refresh import MonthlySummary
 from txflow.records.retail import HEADER
 
@@ -79,6 +79,44 @@ def test_monthly_report_writes_averages_high_values_and_rejects(spark, feed, tmp
     )
 
 
+def test_reports_read_what_the_clean_load_wrote_however_often_it_ran(spark, feed, tmp_path):
+    write_files(tmp_path / "feed", {"more.csv": "C4,09-mar-13,130"})
+    loads.clean_load(spark, feed, f"{tmp_path}/out")
+    written = loads.load_and_report(spark, feed, f"{tmp_path}/out")
+    purchases = loads.read_purchases(spark, f"{tmp_path}/out")
+
+    february, march, january = date(2013, 2, 1), date(2013, 3, 1), date(2014, 1, 1)
+    months = [
+        (february, 1, 35.0, 35.0, 0.0, None, 1),
+        (march, 2, 115.0, 115.0, 130.0, 35.0, 1),
+        (january, 3, 101 / 3, 2.0, 0.0, None, 2),
+    ]
+    assert purchases.columns == ["file_name", "customer_id", "trans_date", "tran_amount"]
+    assert_rows(written.months, months)
+    assert_rows(reports.median_by_month(purchases), [(*row[:2], row[3]) for row in months])
+    assert_rows(
+        reports.monthly_trend(purchases).select("month_start", "year_to_date_total"),
+        [(february, 35.0), (march, 265.0), (january, 101.0)],
+    )
+    assert_rows(
+        reports.average_by_month_text(purchases).select("month_text", "year_text", "purchases"),
+        [("Feb", "13", 1), ("Mar", "13", 2), ("Jan", "14", 3)],
+    )
+    assert_rows(
+        written.customers.where("customer_id = 'C4'"),
+        [("C4", 2, 165.0, 82.5, 130.0, date(2013, 2, 11), date(2013, 3, 9))],
+    )
+
+
+def test_refresh_names_the_files_it_skips_and_refuses_a_late_base(spark, feed, tmp_path):
+    summary = MonthlySummary(spark, f"{tmp_path}/out")
+    assert_rows(summary.add_files(feed), [])
+    other = write_files(tmp_path / "other", {"good.csv": "C9,01-Jan-20,1", "new.csv": ""})
+    assert_rows(summary.add_files(other), [("good.csv",)])
+    with pytest.raises(FileExistsError):
+        summary.start_from(loads.clean_load(spark, other, f"{tmp_path}/base").accepted)
+
+
 def test_refresh_adds_each_file_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     stored = spark.createDataFrame(
         [(None, "02-Jan-14", 10.0)], "customer_id string, trans_date string, tran_amount double"

@@ -12,7 +12,8 @@ import pytest
 import txflow
 from tests.made_up import trip_line
 from tests.support import write_files
-from txflow.cli import build_parser
+from txflow.cli import build_parser, streams
+from txflow.sources.topics import KafkaTopic
 
 CARDS = "--source {tables}/card_messages.parquet"
 STREAM = "--output {out} --until-caught-up"
@@ -24,9 +25,11 @@ PRINTING = {
     "word-count --input {retail} --output {out}": "words: 6 rows",
     "card-ingest --input {tables}/card_messages.parquet --output {out}": "quarantine: ",
     f"card-ledger-upsert {CARDS} --output {{out}} --start-from {{ledger}}": "ledger: ",
+    "student-transcripts --input {tables}/student_scores.parquet --output {out} --subject X": " 0 ",
     "retail-strict-load --input {retail} --output {out}": "refused_files: 0 rows",
     "retail-clean-load --input {retail} --output {out}": "accepted: 1 rows",
     "retail-monthly-report --input {retail} --output {out} --threshold 5": "high_value: 1 rows",
+    "retail-load-and-report --input {retail} --output {out}": "months: 1 rows",
     "retail-monthly-refresh --input {retail} --output {out}": "2014-01-01",
     "taxi-ingest --input {taxi} --output {out}": "accepted: 1 rows",
     "taxi-totals --input {taxi} --output {out}": "header",
@@ -37,6 +40,8 @@ PRINTING = {
     "preview --input {taxi} --lines 1": "VendorID",
     "greet Ann 'Bartholomew of the long name'": "Hello, Bartholomew of the long name!",
     "query typed_sums --data-dir {tables}": "salary_sum",
+    "query subject_average_score --data-dir {tables} --set subject_name=Law --rows 1": "Law",
+    "query healthy_dog_average_age --data-dir {tables} --set sample_sizes=3,77": "|77 ",
     "query top_chars --data-dir {tables} --set count=99 --rows 99": "128512",
 }
 WRITING = {
@@ -110,8 +115,26 @@ def test_command_writes(run, tmp_path, line):
             "export word-counts --input {out}",
             "|n|1|",
         ),
+        (
+            [
+                *["taxi-ingest --input {taxi} --output {out}"] * 2,
+                "taxi-backfill --input {out} --output {out}",
+            ],
+            "export taxi-backfill --input {out}",
+            "|7|1|10.0|",
+        ),
+        (
+            ["retail-clean-load --input {retail} --output {out}"] * 2,
+            "retail-report median-by-month --input {out}",
+            "|2014-01-01|1|98.0|",
+        ),
+        (
+            [f"card-ledger-history {CARDS} --output {{out}} --start-from {{ledger}}"],
+            "card-ledger-as-of 2020-01-01T00:00:00 --input {out} --rows 500",
+            "|699|",
+        ),
     ],
-    ids=["word-lookup", "taxi-route-lookup", "audit-card-enrich", "export"],
+    ids=lambda part: part[0].split()[0] if isinstance(part, list) else "",
 )
 def test_command_reads_what_another_wrote(run, capsys, jobs, question, answer):
     for line in [*jobs, question]:
@@ -119,6 +142,16 @@ def test_command_reads_what_another_wrote(run, capsys, jobs, question, answer):
     assert answer in capsys.readouterr().out.replace(" ", "")
 
 
+def test_forwarding_has_default_topics_and_a_client_id(run, monkeypatch):
+    topics = []
+    monkeypatch.setattr(streams.card_enrich, "start", lambda _, *rest: topics.extend(rest[:2]))
+    monkeypatch.setattr(streams, "follow_until_signal", lambda _: None)
+    run("stream-card-enrich --state {out}")
+    client = {"client.id": "kafka-streams-client-0"}
+    names = "input_topic", "output_topic"
+    assert topics == [KafkaTopic(name, "localhost:9092", client) for name in names]
+
+
 def test_superseded_lists_folders_and_leaves_them(run, capsys, tmp_path):
     names = ["v0000000000", "v0000000001", "v0000000000-0000000001", "v0000000002"]
     for name in names:

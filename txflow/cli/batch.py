@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txflow.cli.commands import DATES, INPUT, OUTPUT, ROWS, START_FROM, Commands, option, show
 from txflow.plans.cards import loads as card_loads
+from txflow.plans.cards.history import LedgerHistory
 from txflow.plans.cards.ledger import Ledger
 from txflow.plans.retail import loads as retail_loads
 from txflow.plans.retail.refresh import MonthlySummary
 from txflow.plans.statuses import publish
+from txflow.plans.students.transcripts import write_transcripts
 from txflow.plans.taxi import loads as taxi_loads
 from txflow.plans.taxi.backfill import backfill_hourly
 from txflow.plans.taxi.store import TripStore, read_trips
@@ -19,6 +21,8 @@ from txflow.sources.topics import open_topic
 
 command = Commands()
 
+CARD_TOPIC = option("--source", "topic of card messages", required=True)
+
 
 @command(INPUT, OUTPUT)
 def word_count(spark: SparkSession, args: Namespace) -> None:
@@ -32,7 +36,7 @@ def card_ingest(spark: SparkSession, args: Namespace) -> None:
     _print_counts(**card_loads.ingest(spark, args.input, args.output)._asdict())
 
 
-@command(option("--source", "topic of card messages", required=True), OUTPUT, START_FROM)
+@command(CARD_TOPIC, OUTPUT, START_FROM)
 def card_ledger_upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a topic's new and corrected transactions into the stored ledger."""
     ledger = Ledger(spark, args.output)
@@ -42,6 +46,16 @@ def card_ledger_upsert(spark: SparkSession, args: Namespace) -> None:
     _print_counts(ledger=ledger.read(), quarantine=ledger.quarantine.read())
 
 
+@command(CARD_TOPIC, OUTPUT, START_FROM)
+def card_ledger_history(spark: SparkSession, args: Namespace) -> None:
+    """Add a topic's messages to the stored versions of all transactions."""
+    history = LedgerHistory(spark, args.output)
+    if args.start_from:
+        history.start_from(spark.read.parquet(args.start_from))
+    history.add(open_topic(args.source).read(spark))
+    _print_counts(versions=history.read(), quarantine=history.quarantine.read())
+
+
 @command(INPUT, OUTPUT)
 def retail_strict_load(spark: SparkSession, args: Namespace) -> None:
     """Load retail CSV files, refusing each file that holds an unreadable line."""
@@ -54,6 +68,14 @@ def retail_clean_load(spark: SparkSession, args: Namespace) -> None:
     _print_counts(**retail_loads.clean_load(spark, args.input, args.output)._asdict())
 
 
+@command(option("--input", "retail files to load first"), OUTPUT)
+def retail_load_and_report(spark: SparkSession, args: Namespace) -> None:
+    """Write monthly and customer reports on the purchases of a clean load, new or earlier."""
+    if args.input:
+        retail_loads.clean_load(spark, args.input, args.output)
+    _print_counts(**retail_loads.report_on_load(spark, args.output)._asdict())
+
+
 @command(
     INPUT,
     OUTPUT,
@@ -71,7 +93,10 @@ def retail_monthly_refresh(spark: SparkSession, args: Namespace) -> None:
     summary = MonthlySummary(spark, args.output)
     if args.start_from:
         summary.start_from(spark.read.parquet(args.start_from))
-    summary.add_files(args.input)
+    skipped = summary.add_files(args.input)
+    if count := skipped.count():
+        print(f"skipped {count} files whose names are already included:")
+        show(skipped.orderBy("file_name", ascending=False), args)
     show(summary.read().orderBy("month_start", ascending=False), args)
 
 
@@ -106,6 +131,21 @@ def taxi_backfill(spark: SparkSession, args: Namespace) -> None:
     _print_counts(zone_hours=backfill_hourly(trips, args.output, args.first_date, args.last_date))
 
 
+@command(
+    INPUT,
+    OUTPUT,
+    option("--student", "only students of this name"),
+    option("--email", "only students with this email"),
+    option("--subject", "only this subject"),
+    option("--country", "only students with a result from this country"),
+)
+def student_transcripts(spark: SparkSession, args: Namespace) -> None:
+    """Write the transcripts of a Parquet table of exam results."""
+    asked = args.student, args.email, args.subject, args.country
+    written = write_transcripts(spark.read.parquet(args.input), args.output, *asked)
+    _print_counts(transcripts=written)
+
+
 @command(
     INPUT,
     option("--broker", "kafka://host:port, or a folder of topics", required=True),

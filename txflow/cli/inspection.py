@@ -2,14 +2,19 @@
 
 import inspect
 from argparse import Namespace
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txflow.catalog import Query, all_queries
 from txflow.cli.commands import INPUT, ROWS, Commands, name_and_value, option, show
+from txflow.plans.cards.history import LedgerHistory
 from txflow.plans.files import reports as file_reports
 from txflow.plans.registers import employees
+from txflow.plans.retail import reports as retail_reports
+from txflow.plans.retail.cohorts import cohort_retention
+from txflow.plans.retail.loads import read_purchases
+from txflow.plans.retail.segments import customer_segments
 from txflow.plans.taxi import backfill
 from txflow.sources.lines import read_lines
 from txflow.storage.keyed import superseded_folders
@@ -47,38 +52,74 @@ RESULTS = {
     "taxi-hourly-totals": taxi_hourly_totals.read,
     "word-counts": word_counts.read,
 }
+RETAIL_REPORTS = {
+    "average": retail_reports.average_amount,
+    "average-by-month": retail_reports.average_by_month_text,
+    "cohorts": cohort_retention,
+    "customers": retail_reports.customer_summary,
+    "high-value": retail_reports.high_value,
+    "high-value-total": retail_reports.high_value_total,
+    "median-by-month": retail_reports.median_by_month,
+    "segments": customer_segments,
+    "trend": retail_reports.monthly_trend,
+}
+
+JOB_FOLDER = option("--input", "the output folder of the job", required=True)
+RESULT_FOLDER = option("--output", "new Parquet folder; without it the rows are shown")
+
+# How the text of a query's parameter is read, by the type of its default.
+_READERS = {
+    date: date.fromisoformat,
+    tuple: lambda text: tuple(map(int, text.split(","))),
+    type(None): str,
+}
 
 
 @command(
     option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="NAME"),
     option("--data-dir", "folder of Parquet tables", required=True),
     option("--set", "parameter of the query", action="append", type=name_and_value, metavar="K=V"),
-    option("--output", "new Parquet folder for the whole result"),
+    RESULT_FOLDER,
     ROWS,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder, and show or store its result."""
     chosen = all_queries()[args.name]
     result = chosen(spark, args.data_dir, **_typed_parameters(chosen, dict(args.set or [])))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        show(result, args)
+    _deliver(result, args)
 
 
 @command(
     option("result", "one of: %(choices)s", choices=RESULTS, metavar="RESULT"),
-    option("--input", "the output folder of the job", required=True),
-    option("--output", "new Parquet folder; without it the rows are shown"),
+    JOB_FOLDER,
+    RESULT_FOLDER,
     ROWS,
 )
 def export(spark: SparkSession, args: Namespace) -> None:
     """Show the current result of a stream or merge job, or store it as plain Parquet."""
-    result = RESULTS[args.result](spark, args.input)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        show(result, args)
+    _deliver(RESULTS[args.result](spark, args.input), args)
+
+
+@command(
+    option("report", "one of: %(choices)s", choices=RETAIL_REPORTS, metavar="REPORT"),
+    JOB_FOLDER,
+    RESULT_FOLDER,
+    ROWS,
+)
+def retail_report(spark: SparkSession, args: Namespace) -> None:
+    """Run a report on the purchases that a retail load has written."""
+    _deliver(RETAIL_REPORTS[args.report](read_purchases(spark, args.input)), args)
+
+
+@command(
+    option("time", "as yyyy-mm-ddThh:mm:ss", type=datetime.fromisoformat),
+    JOB_FOLDER,
+    RESULT_FOLDER,
+    ROWS,
+)
+def card_ledger_as_of(spark: SparkSession, args: Namespace) -> None:
+    """Read the ledger as it stood at a given time from the stored history."""
+    _deliver(LedgerHistory(spark, args.input).as_of(args.time), args)
 
 
 @command(option("table", "folder of a keyed table, such as OUTPUT/totals"))
@@ -115,13 +156,17 @@ def greet(spark: SparkSession, args: Namespace) -> None:
     show(employees.greet(people), args)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        show(result, args)
+
+
 def _typed_parameters(chosen: Query, texts: dict[str, str]) -> dict[str, object]:
     """Read each text as the type of the default that it replaces."""
     parameters = inspect.signature(chosen).parameters.values()
     types = {p.name: type(p.default) for p in parameters if p.default is not p.empty}
     if not texts.keys() <= types.keys():
         raise SystemExit(f"the parameters of {chosen.__name__} are: {', '.join(types) or 'none'}")
-    return {
-        name: date.fromisoformat(text) if types[name] is date else types[name](text)
-        for name, text in texts.items()
-    }
+    return {name: _READERS.get(types[name], types[name])(text) for name, text in texts.items()}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txflow.plans.cards import loads, reports
+from txflow.plans.cards.history import LedgerHistory
 from txflow.plans.cards.ledger import Ledger
 from txflow.sources.tables import read_table, table_path
 from txflow.storage.workspace import work_folder
@@ -28,6 +29,14 @@ def card_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.read()
 
 
+def card_ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every transaction of the ledger and the messages, and return them."""
+    history = LedgerHistory(spark, work_folder(spark, "card-history"))
+    history.start_from(read_table(spark, data_dir, "card_ledger"))
+    history.add(read_table(spark, data_dir, "card_messages"))
+    return history.read()
+
+
 def card_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, accounts and typical amounts per card type."""
     return reports.type_summary(read_table(spark, data_dir, "card_ledger"))

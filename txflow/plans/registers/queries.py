@@ -34,9 +34,11 @@ def typed_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def healthy_dog_average_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean age of the first 10, 1,000 and 100,000 dogs with current shots."""
-    return dogs.average_healthy_age(read_table(spark, data_dir, "dogs"), [10, 1000, 100_000])
+def healthy_dog_average_age(
+    spark: SparkSession, data_dir: str, sample_sizes: tuple[int, ...] = (10, 1000, 100_000)
+) -> DataFrame:
+    """The mean age of the first dogs with current shots, for each sample size."""
+    return dogs.average_healthy_age(read_table(spark, data_dir, "dogs"), sample_sizes)
 
 
 def credit_list_average(spark: SparkSession, data_dir: str) -> DataFrame:

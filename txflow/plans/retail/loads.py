@@ -9,11 +9,12 @@ from txflow.functions.numbers import is_finite
 from txflow.operators.joins import without_keys
 from txflow.operators.ranking import first_per_group
 from txflow.plans.loading import Load, quarantine_table, store_parsed
-from txflow.plans.retail.reports import average_by_month_text, is_high_value, with_month_text
+from txflow.plans.retail import reports
 from txflow.records import HIGH_VALUE_THRESHOLD, is_accepted
 from txflow.records.retail import parse_clean, parse_verbatim
 from txflow.sources.lines import LINE_SCHEMA, read_lines
-from txflow.storage.tables import SnapshotTable, write_routed
+from txflow.storage.tables import SnapshotTable, read_output
+from txflow.storage.workspace import cached
 
 VERBATIM_SCHEMA = "file_name string, customer_id string, trans_date string, tran_amount double"
 CLEAN_SCHEMA = "file_name string, customer_id string, trans_date date, tran_amount double"
@@ -22,6 +23,14 @@ AVERAGES_SCHEMA = (
     "month_text string, year_text string, purchases bigint, avg_amount double, "
     "high_value_purchases bigint"
 )
+CUSTOMERS_SCHEMA = (
+    "customer_id string, purchases bigint, total_amount double, avg_amount double, "
+    "high_value_total double, first_date date, last_date date"
+)
+MONTHS_SCHEMA = (
+    "month_start date, purchases bigint, avg_amount double, median_amount double, "
+    "high_value_total double, prev_month_avg double, new_customers bigint"
+)
 
 
 class StrictLoad(NamedTuple):
@@ -39,6 +48,13 @@ class MonthlyReport(NamedTuple):
     quarantine: DataFrame
 
 
+class LoadReports(NamedTuple):
+    """The two outputs of `report_on_load`."""
+
+    months: DataFrame
+    customers: DataFrame
+
+
 def strict_load(spark: SparkSession, input_path: str, output: str) -> StrictLoad:
     """Load each file whole or not at all, for consumers that cannot use part of an export.
 
@@ -64,6 +80,31 @@ def clean_load(spark: SparkSession, input_path: str, output: str) -> Load:
     )
 
 
+def read_purchases(spark: SparkSession, path: str) -> DataFrame:
+    """The purchases in the output of a clean or strict load, or else in a plain Parquet table."""
+    return read_output(spark, path, "purchases")
+
+
+def report_on_load(
+    spark: SparkSession, output: str, threshold: float = HIGH_VALUE_THRESHOLD
+) -> LoadReports:
+    """Write ``months`` and ``customers`` beside the purchases of a load, reading only those."""
+    purchases = read_purchases(spark, output)
+    customers = SnapshotTable(spark, f"{output}/customers", CUSTOMERS_SCHEMA).replace(
+        reports.customer_summary(purchases, threshold)
+    )
+    months = SnapshotTable(spark, f"{output}/months", MONTHS_SCHEMA).replace(
+        reports.monthly_overview(purchases, customers, threshold)
+    )
+    return LoadReports(months, customers)
+
+
+def load_and_report(spark: SparkSession, input_path: str, output: str) -> LoadReports:
+    """Run `clean_load` and then `report_on_load`."""
+    clean_load(spark, input_path, output)
+    return report_on_load(spark, output)
+
+
 def quarantine(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """Write only the lines that `clean_load` rejects, with their place and the reason."""
     rejects = parse_clean(read_lines(spark, input_path)).where(_is_faulty())
@@ -76,21 +117,28 @@ def monthly_report(
     """Write the average amount by month and year, and the purchases above `threshold`.
 
     Lines are read as in `strict_load`, but a line without a finite amount or without a month and
-    year costs only itself: it goes to the quarantine.
+    year costs only itself: it goes to the quarantine. Each line is parsed once.
     """
     parsed = parse_verbatim(read_lines(spark, input_path))
     unusable = F.when(~is_finite("tran_amount"), "bad_amount").when(
         F.col("year_text").isNull(), "bad_date"
     )
-    checked = with_month_text(parsed).withColumn("reason", F.coalesce("reason", unusable))
-
-    rejects = quarantine_table(spark, output, QUARANTINE_SCHEMA)
-    high_value = SnapshotTable(spark, f"{output}/high_value", VERBATIM_SCHEMA)
-    write_routed(checked, {rejects: ~is_accepted(), high_value: is_high_value(threshold)})
-    averages = SnapshotTable(spark, f"{output}/monthly_averages", AVERAGES_SCHEMA).replace(
-        average_by_month_text(parsed.where(is_accepted()), threshold)
+    checked = (
+        reports.with_month_text(parsed)
+        .withColumn("reason", F.coalesce("reason", unusable))
+        .withColumns({n: F.when(~is_accepted(), F.col(n)) for n in ("line_no", "line_text")})
+        .drop("month_text", "year_text")
     )
-    return MonthlyReport(averages, high_value.read(), rejects.read())
+    averages = SnapshotTable(spark, f"{output}/monthly_averages", AVERAGES_SCHEMA)
+    high_value = SnapshotTable(spark, f"{output}/high_value", VERBATIM_SCHEMA)
+    rejects = quarantine_table(spark, output, QUARANTINE_SCHEMA)
+    with cached(checked):
+        purchases = checked.where(is_accepted())
+        return MonthlyReport(
+            averages.replace(reports.average_by_month_text(purchases, threshold)),
+            high_value.replace(reports.high_value(purchases, threshold)),
+            rejects.replace(checked.where(~is_accepted())),
+        )
 
 
 def _is_faulty() -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txflow.plans.retail import loads, reports
+from txflow.plans.retail.cohorts import cohort_retention
 from txflow.plans.retail.refresh import MonthlySummary
 from txflow.plans.retail.segments import customer_segments
 from txflow.records import HIGH_VALUE_THRESHOLD
@@ -34,6 +35,12 @@ def retail_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.monthly_report(spark, feed, work_folder(spark, "retail-report")).averages
 
 
+def retail_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the clean lines, report on the stored purchases, and return the monthly report."""
+    feed = table_path(data_dir, "retail_lines")
+    return loads.load_and_report(spark, feed, work_folder(spark, "retail-load")).months
+
+
 def retail_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a monthly summary from the stored purchases, add the files, and return it."""
     summary = MonthlySummary(spark, work_folder(spark, "retail-summary"))
@@ -86,5 +93,10 @@ def retail_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_segments(_purchases(spark, data_dir))
 
 
+def retail_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy, and for how much, in each later month."""
+    return cohort_retention(_purchases(spark, data_dir))
+
+
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retail_transactions")

@@ -7,7 +7,7 @@ from txflow.functions.clock import month_start
 from txflow.plans.retail.reports import monthly_totals
 from txflow.records import is_accepted
 from txflow.records.retail import parse_clean
-from txflow.sources.lines import read_new_lines
+from txflow.sources.lines import read_file_names, read_new_lines
 from txflow.storage.tables import AppendTable, SnapshotTable
 
 _FIGURES = ["purchases", "added_purchases", "total_amount"]
@@ -28,12 +28,15 @@ class MonthlySummary:
         self.files = AppendTable(spark, f"{folder}/files", f"file_name string, {_MONTH_SCHEMA}")
 
     def start_from(self, purchases: DataFrame) -> None:
-        """Summarize the stored purchases, unless the summary was started before."""
-        months = monthly_totals(purchases).withColumn("added_purchases", F.lit(0))
-        self.months.write(months, version=0)
+        """Summarize the stored purchases, once. This is refused if files were added first."""
+        self._catch_up()
+        self.months.start_from(monthly_totals(purchases).withColumn("added_purchases", F.lit(0)))
+
+    def add_files(self, input_path: str) -> DataFrame:
+        """Add the clean lines of the files that are not yet included, whatever their months.
 
-    def add_files(self, input_path: str) -> None:
-        """Add the clean lines of the files that are not yet included, whatever their months."""
+        A file is known by its name. Returns the `file_name` of those skipped for that reason.
+        """
         self._catch_up()
         known_files = self.files.read().select("file_name").distinct()
         parsed = parse_clean(read_new_lines(self.spark, input_path, known_files))
@@ -46,6 +49,7 @@ class MonthlySummary:
         )
         self.files.write(figures, self.months.next_version())
         self._catch_up()
+        return read_file_names(self.spark, input_path).join(known_files, "file_name", "left_semi")
 
     def read(self) -> DataFrame:
         """The months with their totals and mean amounts."""

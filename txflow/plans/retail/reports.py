@@ -1,15 +1,15 @@
-"""Reports on stored purchases: `customer_id`, `trans_date` as text, and `tran_amount`."""
+"""Reports on stored purchases: `customer_id`, `trans_date` as text or date, and `tran_amount`."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txflow.functions.clock import month_start
-from txflow.functions.fields import split_fields, to_retail_date
+from txflow.functions.fields import split_fields
 from txflow.functions.numbers import finite, is_finite, sum_or_zero
 from txflow.operators.median import exact_median, value_counts
 from txflow.operators.projection import computed_once
 from txflow.records import HIGH_VALUE_THRESHOLD
-from txflow.records.retail import dated_purchases, priced_purchases
+from txflow.records.retail import dated_purchases, has_typed_dates, priced_purchases, purchase_day
 
 
 def is_high_value(threshold: float = HIGH_VALUE_THRESHOLD) -> Column:
@@ -41,7 +41,10 @@ def average_amount(purchases: DataFrame) -> DataFrame:
 
 def with_month_text(purchases: DataFrame) -> DataFrame:
     """Add `month_text` and `year_text`, the second and third piece of the date as written."""
-    rows = computed_once(purchases, _pieces=split_fields(F.col("trans_date"), "-"))
+    written = F.col("trans_date")
+    if has_typed_dates(purchases):
+        written = F.date_format(written, "dd-MMM-yy")
+    rows = computed_once(purchases, _pieces=split_fields(written, "-"))
     pieces = {"month_text": F.get("_pieces", 1), "year_text": F.get("_pieces", 2)}
     return rows.withColumns(pieces).drop("_pieces")
 
@@ -68,7 +71,7 @@ def average_by_month_text(
 
 def monthly_totals(purchases: DataFrame) -> DataFrame:
     """Number and sum of the finite amounts per calendar month; other dates are left out."""
-    month = month_start(to_retail_date(F.col("trans_date")))
+    month = month_start(purchase_day(purchases))
     return (
         computed_once(_totals_by_date_text(purchases), month_start=month)
         .where(F.col("month_start").isNotNull())
@@ -86,19 +89,15 @@ def median_by_month(purchases: DataFrame) -> DataFrame:
 
 
 def monthly_trend(purchases: DataFrame) -> DataFrame:
-    """Each month's mean beside those one and twelve months earlier, and the year's total so far.
-
-    Retail dates span one century, so the unpartitioned window sees at most 1,200 rows.
-    """
+    """Each month's mean beside those one and twelve months earlier, and the year's total so far."""
     mean = F.col("total_amount") / F.col("purchases")
     months = monthly_totals(purchases).withColumn("avg_amount", mean)
-    calendar = Window.orderBy(F.year("month_start") * 12 + F.month("month_start"))
     year_to_date = Window.partitionBy(F.year("month_start")).orderBy("month_start")
     return months.select(
         "month_start",
         "avg_amount",
-        F.max("avg_amount").over(calendar.rangeBetween(-1, -1)).alias("prev_month_avg"),
-        F.max("avg_amount").over(calendar.rangeBetween(-12, -12)).alias("prev_year_avg"),
+        _earlier_average(1).alias("prev_month_avg"),
+        _earlier_average(12).alias("prev_year_avg"),
         F.sum("total_amount").over(year_to_date).alias("year_to_date_total"),
     )
 
@@ -120,6 +119,37 @@ def customer_summary(purchases: DataFrame, threshold: float = HIGH_VALUE_THRESHO
     )
 
 
+def monthly_overview(
+    purchases: DataFrame, customers: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD
+) -> DataFrame:
+    """Per month: mean, median, high-value total, and how many of a `customer_summary` are new."""
+    dated = dated_purchases(purchases).withColumn("month_start", month_start(F.col("day")))
+    spent = F.col("tran_amount") * F.col("count")
+    months = exact_median(
+        value_counts(dated, ["month_start"], "tran_amount"),
+        ["month_start"],
+        "tran_amount",
+        (F.sum(spent) / F.sum("count")).alias("avg_amount"),
+        sum_or_zero(F.when(is_high_value(threshold), spent)).alias("high_value_total"),
+    )
+    joined = customers.groupBy(month_start(F.col("first_date")).alias("month_start"))
+    return months.join(joined.agg(F.count("*").alias("joined")), "month_start", "left").select(
+        "month_start",
+        F.col("count").alias("purchases"),
+        "avg_amount",
+        F.col("median").alias("median_amount"),
+        "high_value_total",
+        _earlier_average(1).alias("prev_month_avg"),
+        F.coalesce("joined", F.lit(0)).alias("new_customers"),
+    )
+
+
+def _earlier_average(months: int) -> Column:
+    """Retail dates span one century, so the unpartitioned window sees at most 1,200 rows."""
+    calendar = Window.orderBy(F.year("month_start") * 12 + F.month("month_start"))
+    return F.max("avg_amount").over(calendar.rangeBetween(-months, -months))
+
+
 def _totals_by_date_text(purchases: DataFrame, *more: Column) -> DataFrame:
     """Grouping by the text first means that a date is read once, and not once per purchase."""
     return (

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txflow.plans.students import reports
+from txflow.plans.students.transcripts import write_transcripts
 from txflow.sources.tables import read_table
+from txflow.storage.workspace import work_folder
 
 
 def student_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,19 +25,39 @@ def student_names_in_country(
     return reports.names_in_country(_results(spark, data_dir), country)
 
 
-def student_totals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of students per country."""
-    return reports.totals_by_country(_results(spark, data_dir))
+def student_totals_by_country(
+    spark: SparkSession, data_dir: str, country: str | None = None
+) -> DataFrame:
+    """The number of students per country, or of one."""
+    return reports.totals_by_country(_results(spark, data_dir, country=country))
 
 
-def student_average_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean score per student."""
-    return reports.average_by_student(_results(spark, data_dir))
+def student_average_score(
+    spark: SparkSession, data_dir: str, student_name: str | None = None, email: str | None = None
+) -> DataFrame:
+    """The mean score per student, or of one."""
+    results = _results(spark, data_dir, student_name=student_name, email=email)
+    return reports.average_by_student(results)
+
+
+def student_transcripts(
+    spark: SparkSession,
+    data_dir: str,
+    student_name: str | None = None,
+    email: str | None = None,
+    subject_name: str | None = None,
+    country: str | None = None,
+) -> DataFrame:
+    """Write and return every student's mean and place per subject, or the asked part of them."""
+    results, output = _results(spark, data_dir), work_folder(spark, "transcripts")
+    return write_transcripts(results, output, student_name, email, subject_name, country)
 
 
-def subject_average_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean score per subject."""
-    return reports.average_by_subject(_results(spark, data_dir))
+def subject_average_score(
+    spark: SparkSession, data_dir: str, subject_name: str | None = None
+) -> DataFrame:
+    """The mean score per subject, or of one."""
+    return reports.average_by_subject(_results(spark, data_dir, subject_name=subject_name))
 
 
 def subject_top_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +71,5 @@ def stem_subject_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.subject_results(subjects, _results(spark, data_dir))
 
 
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "student_scores")
+def _results(spark: SparkSession, data_dir: str, **asked: str | None) -> DataFrame:
+    return reports.matching(read_table(spark, data_dir, "student_scores"), **asked)

@@ -15,6 +15,14 @@ from txflow.operators.ranking import top_per_group
 STUDENT = ["student_name", "email"]
 
 
+def matching(rows: DataFrame, **asked: str | None) -> DataFrame:
+    """The rows that have the asked value in each named column; None asks for any."""
+    for name, value in asked.items():
+        if value is not None:
+            rows = rows.where(F.col(name) == value)
+    return rows
+
+
 def descriptions(results: DataFrame) -> DataFrame:
     """Each result as ``name: ..., email: ..., subject: ..., score: ...``."""
     labels = {"name": "student_name", "email": "email", "subject": "subject_name", "score": "score"}

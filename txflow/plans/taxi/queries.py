@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txflow.plans.taxi import arrivals, loads, models, reports
+from txflow.plans.taxi import arrivals, drift, fleet, loads, models, reports
 from txflow.plans.taxi.backfill import backfill_hourly
 from txflow.plans.taxi.route_sketches import RouteSketches, routes_by_month
 from txflow.plans.taxi.store import TripStore
@@ -40,6 +40,11 @@ def taxi_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.late_arrivals(read_table(spark, data_dir, "taxi_lines"))
 
 
+def taxi_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's landed trips differ from the stored ones, field by field."""
+    return drift.feed_drift(read_table(spark, data_dir, "taxi_lines"), _trips(spark, data_dir))
+
+
 def taxi_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trip files into a copy of the stored trips and account for them per date."""
     store = TripStore(spark, work_folder(spark, "taxi-store"))
@@ -75,6 +80,11 @@ def taxi_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_profile(_trips(spark, data_dir))
 
 
+def taxi_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at once, and the minutes occupied, in every hour."""
+    return fleet.hourly_load(_trips(spark, data_dir))
+
+
 def taxi_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated fare percentiles per pickup zone."""
     return reports.fare_quantiles(_trips(spark, data_dir))

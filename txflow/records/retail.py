@@ -1,7 +1,8 @@
 """Retail purchases: CSV lines of customer, date and amount, usually below a header."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from txflow.functions.fields import (
     split_fields,
@@ -55,10 +56,20 @@ def parse_clean(lines: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).drop("_fields", "_date", "_amount")
 
 
+def purchase_day(purchases: DataFrame) -> Column:
+    """The day of `trans_date`, which is a date after the clean load and else text to be read."""
+    written = F.col("trans_date")
+    return written if has_typed_dates(purchases) else to_retail_date(written)
+
+
+def has_typed_dates(purchases: DataFrame) -> bool:
+    """Whether `trans_date` is a date rather than text."""
+    return isinstance(purchases.schema["trans_date"].dataType, DateType)
+
+
 def priced_purchases(purchases: DataFrame) -> DataFrame:
-    """The stored purchases with a finite amount, with their date text read as `day` or null."""
-    priced = purchases.where(is_finite("tran_amount"))
-    return computed_once(priced, day=to_retail_date(F.col("trans_date")))
+    """The stored purchases with a finite amount, with their `day` or null."""
+    return computed_once(purchases.where(is_finite("tran_amount")), day=purchase_day(purchases))
 
 
 def dated_purchases(purchases: DataFrame) -> DataFrame:

@@ -59,6 +59,12 @@ def read_line_texts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line_text"))
 
 
+def read_file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct `file_name` values of a feed. Text files are not opened."""
+    files = spark.read.parquet(path) if is_parquet(path) else _listing(spark, path)
+    return files.select("file_name").distinct()
+
+
 def read_new_lines(spark: SparkSession, path: str, known_files: DataFrame) -> DataFrame:
     """The lines of the files whose `file_name` is not among the distinct `known_files`.
 
@@ -66,11 +72,14 @@ def read_new_lines(spark: SparkSession, path: str, known_files: DataFrame) -> Da
     """
     if is_parquet(path):
         return without_keys(read_lines(spark, path), known_files)
-    listing = spark.read.format("binaryFile").load(path).select("path", _file_name())
-    new_files = listing.join(known_files, "file_name", "left_anti").select("path").collect()
+    new_files = _listing(spark, path).join(known_files, "file_name", "left_anti").collect()
     return _numbered(spark.read.text([literal_path(file.path) for file in new_files]))
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).select("path", _file_name())
+
+
 def _numbered(text: DataFrame) -> DataFrame:
     """Number lines without reading a file in one task and without shuffling the text.
 
