@@ -18,7 +18,7 @@ TOPIC_KEYWORDS = {
 
 def words_of(text: Column) -> Column:
     """The lower-cased words of a text, separated by white space and ASCII punctuation."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+    return F.array_remove(F.split(F.lower(text), r"[ \p{Cntrl}\p{Punct}]+"), "")
 
 
 def topic_of(words: Column, keywords: Mapping[str, str] = TOPIC_KEYWORDS) -> Column:
