@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, mutated, prose
 from tests.support import assert_rows
-from txflow.llm import signature_tree
+from txflow.llm import jaccard, signature_tree
 from txflow.llm.components import smallest_reachable
 from txflow.llm.jaccard import drop_near_duplicates, jaccard_join
 
@@ -62,6 +62,23 @@ def test_links_and_components_equal_brute_force(spark, size, threshold, tile_set
     assert_rows(found, brute_force(texts, size, threshold))
 
 
+def test_components_alone_need_few_tiles_even_for_a_crowd(spark, monkeypatch):
+    draw = random.Random(6)
+    original = prose(draw, 200)
+    texts = [*corpus(), *(" ".join(mutated(draw, original, 1)) for _ in range(400))]
+    sent, link_tiles = [], jaccard._link_tiles
+
+    def counting(*arguments):
+        seats, _, partners = arguments[-3:]
+        sent.extend(seats.where(f"doc_id >= {len(texts) - 400}").select(partners).collect())
+        return link_tiles(*arguments)
+
+    monkeypatch.setattr(jaccard, "_link_tiles", counting)
+    found = jaccard_join(documents(spark, texts), count_links=False, tile_sets=8)
+    assert_rows(found, [row[:3] for row in brute_force(texts, 5, 0.8)])
+    assert sum(copies for (copies,) in sent) < 4 * 400
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_threshold_itself_links_and_the_smallest_id_stays(spark):
     texts = ["a b c d e", "a b c d", "a b c d", "a b c", "a b c d"]

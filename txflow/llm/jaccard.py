@@ -8,15 +8,19 @@
 4. Large blocks are cut into tiles of bounded size, and signature trees find each tile's links.
 5. A tile reports link counts and a spanning forest, never its pairs. The forests are merged into
    connected components.
+
+Counting every link of a group of near copies takes all tiles of its block. Components alone need
+only the tiles that could still join two of them, which for such a group is linear work.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txflow.llm.batches import AT_WHITESPACE, by_slices, slices, split_words, structs
@@ -26,6 +30,8 @@ from txflow.llm.shuffles import join_counted, store
 from txflow.llm.signature_tree import common_bits, shared_bitmaps, similar_pairs
 
 _WORD_CELLS = 1 << 18
+# Loads are whole numbers, so that their sums do not depend on the order of adding.
+_FULL_LOAD = 1 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,12 +40,13 @@ def jaccard_join(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     tile_sets: int = 512,
     tile_shingles: int = 250_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A document's set holds its
     distinct runs of `shingle_words` words, told apart by hash; a shorter text is one shingle. Two
@@ -65,8 +72,9 @@ def jaccard_join(
 
     blocks = _blocks(without_ids(filled, members.where("doc_id != set_id")))
     blocked = store(blocks.join(members, "doc_id"), "blocked-sets")
-    tiles = _tiles(blocked, tile_sets, tile_shingles).join(with_ids(texts, blocked), "doc_id")
-    found = store(_link_tiles(tiles, shingle_words, share), "tile-links")
+    seats = _seats(blocked, tile_sets, tile_shingles)
+    link = partial(_link_tiles, with_ids(texts, blocked), shingle_words, share)
+    found = link(seats, _dealt("parts"), F.col("parts")) if count_links else _spanning(seats, link)
 
     roots = smallest_reachable(found.select("set_id", "root")).toDF("set_id", "root")
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
@@ -81,7 +89,8 @@ def jaccard_join(
     wordless = described.where("n_shingles = 0").selectExpr(
         "doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links"
     )
-    return linked.select(*wordless.columns).unionByName(wordless)
+    result = linked.select(*wordless.columns).unionByName(wordless)
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -89,7 +98,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each component of `jaccard_join`, with all columns."""
     documents = one_row_per_id(documents, id_col, text_col)
-    found = jaccard_join(documents, id_col=id_col, text_col=text_col, **options)
+    found = jaccard_join(documents, count_links=False, id_col=id_col, text_col=text_col, **options)
     return without_ids(documents, found.where("doc_id != component_id"), id_col)
 
 
@@ -209,27 +218,61 @@ def _blocks(sets: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(blocked: DataFrame, tile_sets: int, tile_shingles: int) -> DataFrame:
-    """A row per set and tile. A block is dealt into parts, and a tile is a pair of its parts."""
-    seats = blocked.withColumn("block", F.explode("blocks"))
-    load = F.greatest(F.count("*") / tile_sets, F.sum("n_shingles") / tile_shingles)
-    parts = F.least(F.ceil(load), F.count("*")).alias("parts")
+def _seats(blocked: DataFrame, tile_sets: int, tile_shingles: int) -> DataFrame:
+    """A row per set and block: the ``load`` that it puts on a part, and the block's ``parts``."""
+    share = F.greatest(F.col("n_shingles") / tile_shingles, F.lit(1 / tile_sets))
+    load = F.ceil(_FULL_LOAD * F.least(share, F.lit(1)))
+    seats = blocked.withColumn("load", load).withColumn("block", F.explode("blocks"))
+    parts = F.ceil(F.sum("load") / _FULL_LOAD).alias("parts")
     sizes = store(seats.groupBy("block").agg(F.count("*").alias("sets"), parts), "block-sizes")
-    seats = join_counted(seats, sizes.where("sets > 1"), "block", "sets").select(
-        "doc_id",
-        "copies",
-        "block",
-        F.filter("blocks", lambda block: block < F.col("block")).alias("earlier"),
-        F.pmod(F.xxhash64("doc_id"), "parts").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("partner"),
-    )
-    return seats.withColumns(
-        {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
-    ).drop("partner")
+    earlier = F.filter("blocks", lambda block: block < F.col("block")).alias("earlier")
+    seats = join_counted(seats, sizes.where("sets > 1"), "block", "sets")
+    return store(seats.select("doc_id", "copies", "block", "load", "parts", earlier), "seats")
+
+
+def _dealt(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), parts)
+
 
+def _spanning(seats: DataFrame, link: Callable[..., DataFrame]) -> DataFrame:
+    """Enough links to give the components.
 
-def _link_tiles(tiles: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
-    """Per tile and linked set: the documents it ``links`` to, and its smallest relative there."""
+    Each part of a block first meets part 0 only. After that, the sets of a block's largest
+    component need not meet each other, just the sets outside it.
+    """
+    seats = seats.withColumn("earlier", F.slice("earlier", 1, 0))
+    found = link(seats, _dealt("parts"), F.when(_dealt("parts") == 0, F.col("parts")).otherwise(1))
+    large = seats.where("parts > 1")
+    if large.isEmpty():
+        return found
+
+    roots = smallest_reachable(found.select("set_id", "root")).toDF("doc_id", "root")
+    large = large.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    large = store(large, "large-blocks")
+    loads = large.groupBy("block", "root").agg(F.sum("load").alias("load"))
+    blocks = loads.groupBy("block").agg(
+        F.max(F.struct("load", "root"))["root"].alias("largest"),
+        F.ceil((F.sum("load") - F.max("load")) / _FULL_LOAD).alias("outer"),
+        F.sum("load").alias("total"),
+    )
+    rest = join_counted(large, store(blocks.where("outer > 0"), "open-blocks"), "block", "total")
+    inside, outer = F.col("root") == F.col("largest"), F.col("outer")
+    part = F.when(inside, outer + _dealt("parts")).otherwise(_dealt("outer"))
+    return found.union(link(rest, part, F.when(inside, outer).otherwise(outer + F.col("parts"))))
+
+
+def _link_tiles(
+    texts: DataFrame,
+    shingle_words: int,
+    share: Fraction,
+    seats: DataFrame,
+    part: Column,
+    partners: Column,
+) -> DataFrame:
+    """Per tile and linked set: the documents it ``links`` to, and its ``root`` there.
+
+    A tile is a pair of parts of a block. A set's `part` is paired with the first `partners` parts.
+    """
 
     def link(key: tuple, tile: pa.Table) -> pa.Table:
         _, low, high = (value.as_py() for value in key)
@@ -246,9 +289,12 @@ def _link_tiles(tiles: DataFrame, shingle_words: int, share: Fraction) -> DataFr
         roots = ids[_roots(len(ids), ones, others)]
         return pa.table({"set_id": ids, "root": roots, "links": links}).filter(links > 0)
 
-    return tiles.groupBy("block", "low", "high").applyInArrow(
-        link, "set_id long, root long, links long"
-    )
+    placed = seats.select("doc_id", "copies", "block", "earlier", part, partners)
+    placed = placed.toDF(*placed.columns[:-2], "part", "partners").join(texts, "doc_id")
+    paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+    ends = {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
+    tiles = paired.withColumns(ends).groupBy("block", *ends)
+    return store(tiles.applyInArrow(link, "set_id long, root long, links long"), "tile-links")
 
 
 def _roots(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
