@@ -23,9 +23,10 @@ def join_counted(
 ) -> DataFrame:
     """Inner join of `rows` with their `groups`: one narrow row per key, counted in `size_col`.
 
-    The `hot_keys` largest groups are broadcast and their rows stay where they are. No key of the
-    remaining shuffle can then hold more than one in `hot_keys` rows. Both inputs are read twice,
-    so pass stored tables.
+    Groups with more than one in `hot_keys` of all rows, of which there cannot be that many, are
+    broadcast, and their rows stay where they are. Only the others are shuffled. Both inputs are
+    read twice, so pass stored tables.
     """
-    hot = F.broadcast(groups.orderBy(F.desc(size_col), key).limit(hot_keys))
+    (total,) = groups.agg(F.sum(size_col)).first()
+    hot = F.broadcast(groups.where(F.col(size_col) > (total or 0) / hot_keys))
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(groups, key))
