@@ -25,6 +25,8 @@ import numpy as np
 BLOCK = 1 << 14
 UNKNOWN = np.iinfo(np.uint16).max
 
+_END = np.array([UNKNOWN], np.uint16)
+
 
 class Suffixes(NamedTuple):
     """Suffixes in order, each with the length of its common prefix with the one before."""
@@ -84,64 +86,68 @@ class SuffixQueue:
     def __init__(self, sizes: np.ndarray, spill: Spill):
         self._tails = spill.zeros(len(sizes) + 1, sizes.dtype)
         np.cumsum(sizes, dtype=sizes.dtype, out=self._tails[1:])
+        self._stamps = spill.zeros(len(sizes), sizes.dtype)
         self._positions = spill.zeros(int(self._tails[-1]), sizes.dtype)
         self._positions.fill(-1)
-        self._common = spill.zeros(len(self._positions) + 1, np.uint16)
+        self.common = spill.zeros(len(self._positions) + 1, np.uint16)
         self.popped = 0
 
     def __bool__(self) -> bool:
         return self.popped < len(self._positions)
 
-    def push(self, keys: np.ndarray, suffixes: Suffixes) -> None:
-        """Add tuples whose keys ascend."""
+    def push(self, keys: np.ndarray, positions: np.ndarray, stamps: np.ndarray) -> tuple:
+        """Add suffixes whose keys ascend, each with a positive stamp.
+
+        Returns their slots in `common`, which the caller fills, and the stamp of the suffix before
+        each under the same key, or 0 for the first.
+        """
         bounds = _bounds(keys)
-        firsts, counts = bounds[:-1], bounds[1:] - bounds[:-1]
-        distinct = keys[firsts]
-        tails = self._tails[distinct]
-        slots = (tails - firsts).repeat(counts) + np.arange(len(keys))
-        self._positions[slots], self._common[slots] = suffixes
-        self._tails[distinct] = tails + counts
+        firsts, ends = bounds[:-1], bounds[1:]
+        distinct = keys.take(firsts)
+        shifts = self._tails.take(distinct) - firsts
+        slots = shifts.repeat(ends - firsts) + np.arange(len(keys))
+        self._positions[slots] = positions
+        self._tails[distinct] = shifts + ends
+
+        previous = np.empty_like(stamps)
+        previous[1:] = stamps[:-1]
+        previous[firsts] = self._stamps.take(distinct)
+        self._stamps[distinct] = stamps.take(ends - 1)
+        return slots, previous
 
     def pop(self) -> Suffixes:
         """Up to a block of tuples that no later push can precede. They can be amended in place."""
         start = self.popped
         gaps = self._positions[start : start + BLOCK] < 0
         self.popped += int(gaps.argmax()) or len(gaps)
-        return Suffixes(self._positions[start : self.popped], self._common[start : self.popped])
+        return Suffixes(self._positions[start : self.popped], self.common[start : self.popped])
 
     def backwards(self) -> Suffixes:
         """Everything that was popped, last first."""
-        return Suffixes(self._positions[::-1], self._common[:0:-1])
+        return Suffixes(self._positions[::-1], self.common[:0:-1])
 
 
 class _Minima:
     """Range minima over a stream of common prefixes, for ranges that end in its latest block.
 
-    Of the past it keeps only the values that are smaller than all after them, one per length.
+    Of the past it keeps only, for each length, the last rank with a value that small or smaller.
     """
 
-    def __init__(self):
-        self._ranks, self._values = np.zeros(0, np.int64), np.zeros(0, np.uint16)
+    def __init__(self, depth: int):
+        self._lengths = np.arange(depth + 1, dtype=np.uint16)
+        self._last_ranks = np.full(depth + 1, -1)
 
-    def advance(self, start: int, block: np.ndarray, after: np.ndarray, last: np.ndarray):
-        """Take in the values from rank `start` on; the minima over ``after < rank <= last``."""
-        values = np.concatenate((self._values, block, _END))
-        shift = len(self._ranks) - start + 1
-        bounds = np.empty(2 * len(last), np.int64)
-        bounds[0::2], bounds[1::2] = after + shift, last + shift
-        past = (after < start).nonzero()[0]
-        bounds[2 * past] = self._ranks.searchsorted(after[past], "right")
-        minima = np.minimum.reduceat(values, bounds)[::2]
+    def advance(self, start: int, block: np.ndarray, firsts: np.ndarray, ends: np.ndarray):
+        """Take in the values from rank `start` on, and give the minima of half-open ranges."""
+        shift = len(self._lengths) - start
+        bounds = np.empty(2 * len(ends), np.int64)
+        bounds[0::2], bounds[1::2] = firsts + shift, ends + shift
+        past = (firsts < start).nonzero()[0]
+        bounds[2 * past] = self._last_ranks.searchsorted(firsts.take(past))
 
-        floor = np.minimum.accumulate(values[::-1])[::-1]
-        kept = (floor[:-1] < floor[1:]).nonzero()[0]
-        old = kept.searchsorted(len(self._ranks))
-        self._ranks = np.concatenate((self._ranks[kept[:old]], kept[old:] - shift + 1))
-        self._values = values[kept]
-        return minima
-
-
-_END = np.array([UNKNOWN], np.uint16)
+        np.maximum.at(self._last_ranks, block, np.arange(start, start + len(block)))
+        np.maximum.accumulate(self._last_ranks, out=self._last_ranks)
+        return np.minimum.reduceat(np.concatenate((self._lengths, block, _END)), bounds)[::2]
 
 
 class _Level:
@@ -182,7 +188,7 @@ class _Level:
             np.add.at(self._sizes, keys, self._index(1))
 
     def _is_valley(self, positions: np.ndarray) -> np.ndarray:
-        return self._keys[positions] & 1 > self._keys[positions - 1] & 1
+        return self._keys.take(positions) & 1 > self._keys.take(positions - 1) & 1
 
     def _find_valleys(self) -> np.ndarray:
         valleys, count = self._spill.zeros(len(self._keys) // 2 + 1, self._index), 0
@@ -195,7 +201,7 @@ class _Level:
         return valleys[:count]
 
     def _origin(self, positions: np.ndarray) -> np.ndarray:
-        return positions if self._origins is None else self._origins[positions]
+        return positions if self._origins is None else self._origins.take(positions)
 
     def _sorted_valleys(self) -> Iterator[Suffixes]:
         count = len(self._valleys)
@@ -215,7 +221,7 @@ class _Level:
         """The rank of each valley's stretch among the distinct stretches, and their number."""
         unsorted = (self._valleys[part] for part in blocks(len(self._valleys)))
         seeds = (
-            Suffixes(some[_sort_keys(self._keys[some])[1]], np.ones(len(some), np.uint16))
+            Suffixes(some[self._keys[some].argsort()], np.ones(len(some), np.uint16))
             for some in unsorted
         )
         positions, same = self._induce(seeds, measure=False)
@@ -241,57 +247,57 @@ class _Level:
         positions, common = self._sweep(valleys, rising=False, measure=measure)
 
         def falling(part: slice) -> Suffixes:
-            chosen = (self._keys[positions[part]] & 1 == 0).nonzero()[0]
+            chosen = (self._keys.take(positions[part]) & 1 == 0).nonzero()[0]
             return Suffixes(positions[part][chosen], common[part][chosen])
 
         return self._sweep(map(falling, blocks(len(positions))), rising=True, measure=measure)
 
     def _sweep(self, seeds: Iterable[Suffixes], rising: bool, measure: bool) -> Suffixes:
-        """Pop suffixes in order, and push the suffix before each if it is of the wanted kind."""
+        """Pop suffixes in order, and push the suffix before each if it is of the wanted kind.
+
+        Two suffixes pushed in turn under one key share that symbol, and then the least that any
+        neighbours shared between the two suffixes that pushed them.
+        """
         queue = SuffixQueue(self._sizes[::-1] if rising else self._upward_sizes, self._spill)
-        # Per key, the rank in this sweep of the suffix that pushed last; -1 before the first push.
-        pushers = self._spill.zeros(len(self._sizes), self._index)
-        pushers.fill(-1)
         top, depth = len(self._sizes) - 1, self._prefixes.shape[1]
-        seam = UNKNOWN if measure else 0
-
-        def previous_pushers(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-            bounds = _bounds(keys)
-            previous, distinct = np.empty_like(ranks), keys[bounds[:-1]]
-            previous[1:] = ranks[:-1]
-            previous[bounds[:-1]] = pushers[distinct]
-            pushers[distinct] = ranks[bounds[1:] - 1]
-            return previous
-
         for positions, common in seeds:
-            keys = top - self._keys[positions] if rising else self._keys[positions]
-            first = previous_pushers(keys, np.zeros(len(keys), np.int64)) < 0
-            queue.push(keys, Suffixes(positions, np.where(first, seam, common)))
+            keys = top - self._keys.take(positions) if rising else self._keys.take(positions)
+            slots, previous = queue.push(keys, positions, np.ones(len(keys), np.int64))
+            queue.common[slots] = np.where(previous, common, UNKNOWN if measure else 0)
 
-        minima, last = _Minima(), 0
+        minima, last, changes = _Minima(depth), 0, 0
         while queue:
             start = queue.popped
             positions, common = queue.pop()
-            positions = positions.astype(np.int64)
+            before = positions - np.int64(1)
+            keys = self._keys.take(before)
+            chosen = (keys & 1 if rising else ~keys & 1).astype(bool).nonzero()[0]
+            keys = keys.take(chosen)
+            keys, chosen = _sort_keys(top - keys if rising else keys, chosen)
+            induced = before.take(chosen)
+            # Nothing follows the last suffix, so the first one pushes it, under the last key.
+            if rising and len(induced) and induced[-1] < 0:
+                induced[-1] = len(self._keys) - 1
+
             if measure:
                 self._measure_seams(last, positions, common)
-                last = positions[-1]
-            keys = self._keys[positions - 1]
-            chosen = (keys & 1 == rising).nonzero()[0]
-            keys, order = _sort_keys(top - keys[chosen] if rising else keys[chosen])
-            chosen = chosen[order]
-            sources, ranks = positions[chosen], chosen + start
-            induced = sources - 1
-            induced[induced < 0] = len(self._keys) - 1
-
-            previous = previous_pushers(keys, ranks)
-            shared = minima.advance(start, common, previous, ranks)
-            if measure:
-                shared = np.minimum(shared + self._origin(sources) - self._origin(induced), depth)
-            shared[previous < 0] = seam
-            queue.push(keys, Suffixes(induced, shared))
+                last, ends = positions[-1], chosen + (start + 1)
+                slots, previous = queue.push(keys, induced, ends)
+                shared = minima.advance(start, common, previous, ends) + self._widths(induced)
+                queue.common[slots] = np.where(previous, np.minimum(shared, depth), UNKNOWN)
+            else:
+                groups = (common == 0).cumsum() + changes
+                changes, groups = groups[-1], groups.take(chosen)
+                slots, previous = queue.push(keys, induced, groups)
+                queue.common[slots] = previous == groups
         return queue.backwards()
 
+    def _widths(self, positions: np.ndarray) -> np.ndarray | int:
+        """How many symbols of the original text these symbols stand for."""
+        if self._origins is None:
+            return 1
+        return self._origins.take(positions + 1, mode="clip") - self._origins.take(positions)
+
     def _measure_seams(self, last: int, positions: np.ndarray, common: np.ndarray) -> None:
         """Compare the first tuple of each key with the tuple before, which has another key."""
         seams = (common == UNKNOWN).nonzero()[0]
@@ -311,8 +317,8 @@ def _bounds(keys: np.ndarray) -> np.ndarray:
     return changed.nonzero()[0]
 
 
-def _sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A block's keys in order and their former places; far faster than a stable ``argsort``."""
-    packed = keys.astype(np.int64) << 16 | np.arange(len(keys))
+def _sort_keys(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and their places within a block, sorted together; far faster than ``argsort``."""
+    packed = keys.astype(np.int64) << 16 | places
     packed.sort()
     return packed >> 16, packed & 0xFFFF

@@ -20,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txflow.llm.anchors import SECTION, Runs, anchor_runs
@@ -144,7 +144,7 @@ def _bounded_routes(
 
         loads = distinct.groupBy("route").agg(F.sum(F.length("piece")).alias("load"))
         crowded = store(loads.where(F.col("load") > shard_bytes).select("route"), "crowded-routes")
-        distinct = distinct.drop("digest", "copies")
+        distinct = distinct.drop("digest")
         if anchor_bytes is None or crowded.isEmpty():
             fitting.append(distinct)
             break
@@ -180,7 +180,10 @@ def _sort_shards(pieces: DataFrame, window: int, shard_bytes: int, spill: Spill)
             repeated[positions[ranks]] = repeated[positions[ranks - 1]] = True
         yield from _covered(repeated, places, window)
 
-    return pieces.repartition(shards, "route").mapInArrow(sort_shard, _RANGES)
+    # Where every piece of a route has copies, they are already removed whole.
+    fewest = F.min("copies").over(Window.partitionBy("route"))
+    dealt = pieces.repartition(shards, "route").withColumn("fewest", fewest)
+    return dealt.where("fewest = 1").mapInArrow(sort_shard, _RANGES)
 
 
 def _spool(
