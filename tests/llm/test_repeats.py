@@ -80,24 +80,31 @@ def test_the_query_equals_brute_force(spark):
     assert_rows(queries.repeated_passages(spark, folder), expected)
 
 
+def test_shards_stay_in_memory_if_the_shared_folder_is_not_mounted(spark, monkeypatch):
+    monkeypatch.setattr("txflow.llm.repeats._mounted_work_folder", lambda _: None)
+    found = remove_repeats(documents(spark, ["abcabcd"]), window=3, memory_bytes=0)
+    assert removed(found) == [(7, [(0, 6)], b"d")]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 4), max_size=40), st.integers(1, 8), st.integers(1, 30))
-def test_suffix_order_and_common_prefixes(unit, repeats, depth):
+def test_suffix_order_and_common_prefixes(tmp_path_factory, unit, repeats, depth):
+    spill = Spill(str(tmp_path_factory.getbasetemp()), memory_bytes=64)
     symbols = unit * repeats + [0]
     text = np.array(symbols + [0] * (depth - 1), np.uint16)
     with mock.patch.object(induced_sort, "BLOCK", 7):
-        positions, common = sort_suffixes(text, depth, Spill(memory_bytes=64))
+        positions, common = sort_suffixes(text, depth, spill)
     order = sorted(range(len(symbols)), key=lambda n: symbols[n:])
     shared = [os.path.commonprefix([symbols[a:], symbols[b:]]) for a, b in zip(order, order[1:])]
     assert list(positions) == order
     assert list(common) == [0] + [min(len(prefix), depth) for prefix in shared]
 
 
-def test_sorting_needs_far_less_memory_than_its_result():
+def test_sorting_needs_far_less_memory_than_its_result(tmp_path):
     half = np.random.default_rng(0).integers(1, 20, 1_000_000, np.uint16)
     text = np.concatenate((half, half, np.zeros(20, np.uint16)))
     tracemalloc.start()
-    positions, common = sort_suffixes(text, 20, Spill(memory_bytes=1 << 14))
+    positions, common = sort_suffixes(text, 20, Spill(str(tmp_path), memory_bytes=1 << 14))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert (common == 20).sum() == len(half) - 19

@@ -15,10 +15,10 @@ on in blocks. Unlike in the paper, a tuple does not carry the symbols before its
 read from the mapped text.
 """
 
-import os
+import io
 import tempfile
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
@@ -36,22 +36,29 @@ class Suffixes(NamedTuple):
 
 
 class Spill(NamedTuple):
-    """Allocates a task's arrays: in memory up to `memory_bytes` each, on disk beyond.
+    """Allocates a task's arrays: in memory up to `memory_bytes` each, as files in `folder` beyond.
 
-    The files lie where Spark spills the same task's sorts. They have no name, so they vanish with
-    the task, and no other task ever reads them.
+    The files have no name, so they vanish with the task. Without a folder all stays in memory.
     """
 
+    folder: str | None
     memory_bytes: int
 
-    def file(self):
+    def file(self) -> BinaryIO:
         """An open, empty file."""
-        folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
-        return tempfile.TemporaryFile(dir=folder or None)
+        return tempfile.TemporaryFile(dir=self.folder) if self.folder else io.BytesIO()
+
+    def contents(self, file: BinaryIO, dtype: type) -> np.ndarray:
+        """What was written to a `file`, as an array that outlives it."""
+        if self.folder and file.tell():
+            file.flush()
+            return np.asarray(np.memmap(file, dtype, "r"))
+        file.seek(0)
+        return np.frombuffer(file.read(), dtype)
 
     def zeros(self, length: int, dtype: type) -> np.ndarray:
         """A new array."""
-        if length * np.dtype(dtype).itemsize <= self.memory_bytes:
+        if not self.folder or length * np.dtype(dtype).itemsize <= self.memory_bytes:
             return np.zeros(length, dtype)
         with self.file() as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))

@@ -20,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txflow.llm.anchors import SECTION, Runs, anchor_runs
@@ -29,6 +29,8 @@ from txflow.llm.documents import ids_and_texts, one_row_per_id, with_ids
 from txflow.llm.induced_sort import UNKNOWN, Spill, blocks, sort_suffixes
 from txflow.llm.shuffles import join_counted, store
 from txflow.operators.joins import with_keys, without_keys
+from txflow.storage import filesystem
+from txflow.storage.workspace import work_folder
 
 _PIECES = "doc_id long, start long, route long, piece binary"
 _RANGES = "doc_id long, start long, end long"
@@ -41,6 +43,7 @@ def remove_repeats(
     window: int = 200,
     shard_bytes: int = 6 << 20,
     memory_bytes: int = 16 << 20,
+    spill_dir: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -51,7 +54,9 @@ def remove_repeats(
     half-open byte offsets; ``kept`` is binary, because a run may end inside a character.
 
     A task sorts about `shard_bytes` of text, and keeps each array above `memory_bytes` on disk.
-    Neither changes the result.
+    Neither changes the result. The files go to `spill_dir`, by default the cluster's shared folder.
+    They must be mapped, so if that folder is not mounted and no other is named, shards are sorted
+    in memory.
 
     A null text is empty, and a text shorter than the window stays whole. Rows without an id are
     left out, and rows that share an id are one document. Other columns are ignored; no rows give
@@ -61,7 +66,8 @@ def remove_repeats(
         raise ValueError(f"window must lie between 1 and {UNKNOWN - 1}")
     texts = ids_and_texts(one_row_per_id(documents, id_col, text_col), id_col, text_col)
     copied, distinct = _bounded_routes(_candidate_pieces(texts, window), window, shard_bytes)
-    ranges = copied.unionByName(_sort_shards(distinct, window, shard_bytes, Spill(memory_bytes)))
+    spill = Spill(spill_dir or _mounted_work_folder(documents.sparkSession), memory_bytes)
+    ranges = copied.unionByName(_sort_shards(distinct, window, shard_bytes, spill))
     listed = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return texts.join(store(listed, "repeated-ranges"), "doc_id", "left").mapInArrow(
         _cut_out,
@@ -69,6 +75,11 @@ def remove_repeats(
     )
 
 
+def _mounted_work_folder(spark: SparkSession) -> str | None:
+    scheme, _, path = filesystem.qualified(spark, work_folder(spark, "spill")).partition(":")
+    return path if scheme == "file" else None
+
+
 def _candidate_pieces(texts: DataFrame, window: int) -> DataFrame:
     """The stretches of text whose windows may be repeated, each with its route."""
     anchor_bytes = math.ceil(window / 3)
@@ -196,14 +207,14 @@ def _spool(
             for rows in slices(batch["piece"]):
                 data, offsets = concatenated(batch["piece"][rows])
                 symbols = np.insert(data + np.uint16(_FIRST_BYTE), offsets[1:], _SEPARATOR)
-                symbols.tofile(text)
-                (length + offsets[1:] + np.arange(len(offsets) - 1)).tofile(ends)
-                batch["doc_id"][rows].to_numpy().tofile(ids)
-                (batch["start"][rows].to_numpy() + np.diff(offsets)).tofile(homes)
+                text.write(symbols)
+                ends.write(length + offsets[1:] + np.arange(len(offsets) - 1))
+                ids.write(batch["doc_id"][rows].to_numpy())
+                homes.write(batch["start"][rows].to_numpy() + np.diff(offsets))
                 length += len(symbols)
-        np.zeros(window, np.uint16).tofile(text)
-        places = [np.memmap(file, np.int64, "r") for file in (ends, ids, homes) if length]
-        return np.asarray(np.memmap(text, np.uint16, "r")), places
+        text.write(np.zeros(window, np.uint16))
+        places = [spill.contents(file, np.int64) for file in (ends, ids, homes)]
+        return spill.contents(text, np.uint16), places
 
 
 def _covered(
