@@ -66,8 +66,8 @@ def fit_class_models(
 
     An expression is telling if the log-likelihood ratio that it is over `min_lift` times as
     frequent in one class reaches `min_evidence`, or thrice that for the more numerous bigrams. The
-    tables hold up to `max_entries` words and as many bigrams, the telling and then the frequent
-    first. The other words share one entry.
+    tables hold up to `max_entries` words and as many bigrams, the telling first. Other words
+    are listed if they have one in `max_entries` of all contexts, and else share one entry.
     """
     counts = store(_expression_counts(labelled), "expression-counts")
     words, bigrams = counts.where("before IS NULL"), counts.where("before IS NOT NULL")
@@ -77,6 +77,7 @@ def fit_class_models(
     odds = (totals.sources_1 + 1) / (totals.sources_0 + 1)
     evidence = _evidence(F.col("sources_0"), F.col("sources_1"), odds, min_lift)
     words = words.withColumn("telling", evidence >= min_evidence)
+    words = words.where(F.col("telling") | (F.col("contexts") >= totals.contexts / max_entries))
     words = words.orderBy(F.desc("telling"), F.desc("contexts"), "word").limit(max_entries)
     bigrams = bigrams.where(evidence >= 3 * min_evidence)
     bigrams = bigrams.orderBy(evidence.desc(), "before", "word").limit(max_entries)
