@@ -20,6 +20,8 @@ from txflow.llm.induced_sort import Spill, sort_suffixes
 from txflow.llm.repeats import remove_repeats
 from txflow.sources.tables import read_table
 
+RUNS = st.tuples(st.lists(st.integers(1, 4), max_size=6), st.integers(1, 12))
+
 
 def brute_force(texts, window):
     encoded = [(text or "").encode() for text in texts]
@@ -87,12 +89,12 @@ def test_shards_stay_in_memory_if_the_shared_folder_is_not_mounted(spark, monkey
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 4), max_size=40), st.integers(1, 8), st.integers(1, 30))
-def test_suffix_order_and_common_prefixes(tmp_path_factory, unit, repeats, depth):
+@given(st.lists(RUNS, max_size=12), st.integers(1, 4), st.integers(1, 30), st.integers(5, 99))
+def test_suffix_order_and_common_prefixes(tmp_path_factory, runs, repeats, depth, block):
     spill = Spill(str(tmp_path_factory.getbasetemp()), memory_bytes=64)
-    symbols = unit * repeats + [0]
+    symbols = [symbol for unit, count in runs for symbol in unit * count] * repeats + [0]
     text = np.array(symbols + [0] * (depth - 1), np.uint16)
-    with mock.patch.object(induced_sort, "BLOCK", 7):
+    with mock.patch.object(induced_sort, "BLOCK", block):
         positions, common = sort_suffixes(text, depth, spill)
     order = sorted(range(len(symbols)), key=lambda n: symbols[n:])
     shared = [os.path.commonprefix([symbols[a:], symbols[b:]]) for a, b in zip(order, order[1:])]

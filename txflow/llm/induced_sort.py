@@ -103,7 +103,7 @@ class SuffixQueue:
         return self.popped < len(self._positions)
 
     def push(self, keys: np.ndarray, positions: np.ndarray, stamps: np.ndarray) -> tuple:
-        """Add suffixes whose keys ascend, each with a positive stamp.
+        """Add suffixes whose keys ascend, each with a stamp.
 
         Returns their slots in `common`, which the caller fills, and the stamp of the suffix before
         each under the same key, or 0 for the first.
@@ -272,13 +272,17 @@ class _Level:
             slots, previous = queue.push(keys, positions, np.ones(len(keys), np.int64))
             queue.common[slots] = np.where(previous, common, UNKNOWN if measure else 0)
 
-        minima, last, changes = _Minima(depth), 0, 0
+        minima, last, changes, unrolled = _Minima(depth), 0, 0, 0
         while queue:
             start = queue.popped
             positions, common = queue.pop()
             before = positions - np.int64(1)
             keys = self._keys.take(before)
-            chosen = (keys & 1 if rising else ~keys & 1).astype(bool).nonzero()[0]
+            wanted = keys & 1 == rising
+            if start < unrolled:
+                done = slice(unrolled - start)
+                wanted[done] &= keys[done] != self._keys.take(positions[done])
+            chosen = wanted.nonzero()[0]
             keys = keys.take(chosen)
             keys, chosen = _sort_keys(top - keys if rising else keys, chosen)
             induced = before.take(chosen)
@@ -288,7 +292,7 @@ class _Level:
 
             if measure:
                 self._measure_seams(last, positions, common)
-                last, ends = positions[-1], chosen + (start + 1)
+                last, ends, groups = positions[-1], chosen + (start + 1), None
                 slots, previous = queue.push(keys, induced, ends)
                 shared = minima.advance(start, common, previous, ends) + self._widths(induced)
                 queue.common[slots] = np.where(previous, np.minimum(shared, depth), UNKNOWN)
@@ -297,8 +301,34 @@ class _Level:
                 changes, groups = groups[-1], groups.take(chosen)
                 slots, previous = queue.push(keys, induced, groups)
                 queue.common[slots] = previous == groups
+
+            if len(slots) and slots[0] == queue.popped and self._ends_a_run(induced[0]):
+                heads = induced[: keys.searchsorted(keys[0], "right")]
+                # Unrolling would part a head from an equal suffix that has already left.
+                if measure or previous[0] != groups[0]:
+                    unrolled = self._unroll_runs(queue, keys[0], heads, groups)
         return queue.backwards()
 
+    def _ends_a_run(self, position: int) -> bool:
+        return self._keys[position] == self._keys[position - 1] == self._keys[position - 2]
+
+    def _unroll_runs(
+        self, queue: SuffixQueue, key: int, heads: np.ndarray, groups: np.ndarray | None
+    ) -> int:
+        """Push at once what the queue's `heads` would push one by one along runs of their key.
+
+        Returns the rank before which no suffix must push under that key again.
+        """
+        earlier = np.maximum(heads - np.arange(1, BLOCK // len(heads) + 1)[:, None], -1)
+        in_run = np.logical_and.accumulate(self._keys.take(earlier) == self._keys[heads[0]])
+        steps, runs = in_run.nonzero()
+        slots, _ = queue.push(np.full(len(runs), key), earlier[in_run], np.zeros_like(runs))
+        if groups is None:
+            queue.common[slots] = UNKNOWN
+        else:
+            queue.common[slots[1:]] = (np.diff(steps) == 0) & (np.diff(groups[runs]) == 0)
+        return slots[-1] + 1 - in_run[-1].sum()
+
     def _widths(self, positions: np.ndarray) -> np.ndarray | int:
         """How many symbols of the original text these symbols stand for."""
         if self._origins is None:
