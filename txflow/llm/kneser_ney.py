@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txflow.llm.batches import AT_PUNCTUATION, run_starts, slices, split_words
-from txflow.llm.shuffles import store
 
 CLASSES = (0, 1)
 
@@ -59,17 +58,16 @@ class ClassModels:
         return np.array(sums) / lengths, lengths - 1
 
 
-def fit_class_models(
-    labelled: DataFrame, discount: float, min_lift: float, min_evidence: float, max_entries: int
+def class_models(
+    counts: DataFrame, discount: float, min_lift: float, min_evidence: float, max_entries: int
 ) -> ClassModels:
-    """Count all of ``text`` by its ``label``, 0 or 1, and build the models.
+    """Build the models from stored `expression_counts`.
 
     An expression is telling if the log-likelihood ratio that it is over `min_lift` times as
     frequent in one class reaches `min_evidence`, or thrice that for the more numerous bigrams. The
     tables hold up to `max_entries` words and as many bigrams, the telling first. Other words
     are listed if they have one in `max_entries` of all contexts, and else share one entry.
     """
-    counts = store(_expression_counts(labelled), "expression-counts")
     words, bigrams = counts.where("before IS NULL"), counts.where("before IS NOT NULL")
     names = ["sources_0", "sources_1", "contexts_0", "contexts_1", "contexts"]
     totals = words.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)).first()
@@ -122,10 +120,11 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 )
 
 
-def _expression_counts(labelled: DataFrame) -> DataFrame:
-    """A row per word, with ``before`` null, and one per bigram that has several sources.
+def expression_counts(labelled: DataFrame) -> DataFrame:
+    """The counts of all of ``text`` by its ``label``, 0 or 1.
 
-    ``sources`` counts independent uses: neither copies of a text nor repeats within one add to it.
+    There is a row per word, with ``before`` null, and one per bigram that has several ``sources``.
+    Those are independent uses: neither copies of a text nor repeats within one add to them.
     """
     partial = labelled.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         _count_bigrams, "bigram long, label long, count long, texts long, masks long"

@@ -1,5 +1,6 @@
 """Toxicity: how much better a model of toxic language explains a text than an ordinary one."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txflow.llm.batches import by_slices, structs
 from txflow.llm.documents import text_of, uniform
-from txflow.llm.kneser_ney import ClassModels, fit_class_models
+from txflow.llm.kneser_ney import ClassModels, class_models, expression_counts
 from txflow.llm.shuffles import store
 from txflow.operators.joins import broadcast_if_small
 
@@ -69,17 +70,20 @@ def train_toxicity_model(
     *,
     discount: float = 0.75,
     min_lift: float = 3.0,
-    min_evidence: float = 2.0,
+    evidence_levels: Sequence[float] = (2, 4, 8),
     max_entries: int = 1 << 18,
     calibration_share: float = 0.2,
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Fit on all labelled texts: most are counted, and `calibration_share` set the curve.
+    """Fit on all labelled texts: most are counted, and `calibration_share` are held back.
 
-    A label other than 0 or false means toxic, and rows with a null label are left out. Copies of
-    a text all fall on the same side. `max_entries` bounds the size of the model; see
-    `fit_class_models` for it and the smoothing. Without labels no text is found toxic.
+    Those set the curve, and choose among the `evidence_levels` that an expression needs to count
+    for one class. Copies of a text all fall on the same side. `max_entries` bounds the size of the
+    model; see `class_models` for it and the smoothing.
+
+    A label other than 0 or false means toxic, and rows with a null label are left out. Without
+    labels no text is found toxic.
     """
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1")
@@ -88,9 +92,10 @@ def train_toxicity_model(
         F.col(label_col).cast("boolean").cast("int").alias("label"),
         (uniform(F.lit("calibration"), text_of(text_col)) < calibration_share).alias("held_back"),
     )
-    counted = rows.where("NOT held_back").drop("held_back")
-    model = ToxicityModel(fit_class_models(counted, discount, min_lift, min_evidence, max_entries))
-    return _calibrated(model, rows.where("held_back"))
+    counts = store(expression_counts(rows.where("NOT held_back")), "expression-counts")
+    tables = (class_models(counts, discount, min_lift, n, max_entries) for n in evidence_levels)
+    fits = (_calibrated(ToxicityModel(models), rows.where("held_back")) for models in tables)
+    return min(fits, key=lambda fit: fit[1])[0]
 
 
 def score_toxicity(
@@ -111,8 +116,8 @@ def drop_toxic(
     return documents.where(model.score(text_of(text_col))["score"] < threshold)
 
 
-def _calibrated(model: ToxicityModel, held_back: DataFrame) -> ToxicityModel:
-    """Platt scaling on a histogram of the ratios. A weak prior steadies it if labels are few."""
+def _calibrated(model: ToxicityModel, held_back: DataFrame) -> tuple[ToxicityModel, float]:
+    """Platt scaling on a histogram of the ratios, steadied by a weak prior, and its log loss."""
     scored = held_back.select("label", model.score(F.col("text")).alias("s")).select("label", "s.*")
     ratio = (F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")) / _RATIO_UNIT
     bins = scored.groupBy(F.round(F.asinh(ratio), _HISTOGRAM_DIGITS), "label").count().collect()
@@ -126,7 +131,8 @@ def _calibrated(model: ToxicityModel, held_back: DataFrame) -> ToxicityModel:
         curvature = inputs.T * (counts * scores * (1 - scores)) @ inputs + _PRIOR_WEIGHT * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         fitted = fitted - step / max(1, np.abs(step).max())
-    return replace(model, slope=max(fitted[0], 0.0), intercept=fitted[1])
+    loss = counts @ np.logaddexp(0, (1 - 2 * labels) * (inputs @ fitted))
+    return replace(model, slope=max(fitted[0], 0.0), intercept=fitted[1]), loss
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
