@@ -2,8 +2,9 @@
 
 The random jump, and the score of nodes without outgoing edges, pass through one extra node, the
 hub, which links to all nodes alike. Every step is then a single join and sum that loses no score,
-so several steps make one plan, and it converges as fast as the graph mixes. Without the hub and
-scaled to a sum of 1, the fixed point is PageRank.
+so several steps make one plan, and it converges as fast as the graph mixes. Edges from a node to
+itself would only slow that down, so the steps follow what leaves each node. With what stays added
+back, without the hub, and scaled to a sum of 1, the fixed point is PageRank.
 """
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """The `score` of every `node` of stored edges: non-null `source` and `target`, and `weight`."""
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    nodes = materialize(_nodes(edges), "nodes")
+    nodes = materialize(_nodes(edges, damping), "nodes")
     links = materialize(_links(edges, nodes, damping), "links")
     small = fits_broadcast(nodes)
 
@@ -44,31 +45,38 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
         moves = state.union(earlier.withColumn("score", -F.col("score"))).groupBy("node")
         (change,) = moves.agg(F.abs(F.sum("score")).alias("move")).agg(F.sum("move")).first()
         change = change or 0.0
-    ranks = state.where("node IS NOT NULL")
+    ranks = state.join(nodes, "node").selectExpr("node", "score / leaves AS score")
     total = ranks.agg(F.sum("score")).scalar()
     return ranks.select("node", (F.col("score") / total).alias("score"))
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    """Each node's `outflow`, and into how many `slices` its links are cut so as to fit a task."""
-    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    slices = F.floor(F.count("weight") / _links_per_slice(edges)) + 1
-    return ends.groupBy("node").agg(F.sum("weight").alias("outflow"), slices.alias("slices"))
+def _nodes(edges: DataFrame, damping: float) -> DataFrame:
+    """Each node's `outflow`, the share of its score that `leaves`, and its `slices` of links."""
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)", "target")
+    staying = F.expr("coalesce(sum(IF(node = target, weight, 0)) / sum(weight), 0)")
+    return ends.groupBy("node").agg(
+        F.sum("weight").alias("outflow"),
+        (1 - damping * staying).alias("leaves"),
+        (F.floor(F.count("weight") / _links_per_slice(edges)) + 1).alias("slices"),
+    )
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The `share` of its score that `source` passes to `node`. Null stands for the hub."""
+    """The `share` of its score that `source` passes to `node`. Null stands for the hub.
+
+    The links of a node are dealt into slices that each fit a task.
+    """
     count = nodes.count()
     hub = F.lit(None).cast(nodes.schema["node"].dataType)
     hub_slices = F.lit(count // _links_per_slice(edges) + 1)
-    leaving = lookup(edges, nodes.toDF("source", "outflow", "source_slices"), "source")
+    sources = nodes.toDF("source", "outflow", "leaves", "source_slices")
+    leaving = lookup(edges.where("source != target"), sources, "source")
     followed = lookup(leaving, nodes.selectExpr("node AS target", "slices"), "target")
-    jump = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
+    follow = damping * F.expr("weight / outflow / leaves")
+    jump = F.when(F.isnull("outflow"), 1.0).otherwise((1 - damping) / F.col("leaves"))
     landing = F.lit((1 - _HUB_KEEPS) / max(count, 1))
     links = (
-        followed.select(
-            "source", "source_slices", "target", "slices", damping * F.expr("weight / outflow")
-        )
+        followed.select("source", "source_slices", "target", "slices", follow)
         .union(nodes.select("node", "slices", hub, hub_slices, jump))
         .union(nodes.select(hub, hub_slices, "node", "slices", landing))
         .union(nodes.limit(1).select(hub, hub_slices, hub, hub_slices, F.lit(_HUB_KEEPS)))
