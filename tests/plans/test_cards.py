@@ -55,7 +55,7 @@ def test_the_history_is_the_same_for_any_order_and_gives_past_ledgers(spark, fol
     ledger = Ledger(spark, f"{tmp_path}/ledger")
     ledger.start_from(booked)
     ledger.merge(messages.where(f"arrived_at <= TIMESTAMP_NTZ '{moment}'"))
-    assert_rows(history.as_of(moment), ledger.read().collect())
+    assert_rows(history.as_of(moment), ledger.read().select(*booked.columns).collect())
 
 
 def test_the_ledger_quarantines_messages_without_a_number(spark, tmp_path):

@@ -66,8 +66,7 @@ class LedgerHistory:
         moment = F.lit(time.isoformat()).cast("timestamp_ntz")
         begun = F.isnull("valid_from") | (F.col("valid_from") <= moment)
         lasting = F.isnull("valid_to") | (F.col("valid_to") > moment)
-        last_message = F.col("message_id").alias("last_message_id")
-        return self.read().where(begun & lasting).select("txn_number", *_VALUES, last_message)
+        return self.read().where(begun & lasting).select("txn_number", *_VALUES)
 
     def _catch_up(self) -> None:
         version = self.versions.next_version()
