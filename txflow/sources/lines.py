@@ -4,9 +4,7 @@ A feed is either a folder of UTF-8 text files, or its archive: a Parquet table,
 ``*.parquet``, that holds the same columns. Within a feed a file is identified by its name.
 """
 
-from collections import Counter
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,34 +90,34 @@ def _numbered(text: DataFrame) -> DataFrame:
     spark = text.sparkSession
     if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
         spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    _require_distinct_names(text)
     lines = text.select(
         _file_name(),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("id"),
         F.col("value").alias("line_text"),
     )
     through_split = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
     splits = materialize(
-        lines.groupBy(*_SPLIT)
+        lines.groupBy(*_SPLIT, "uri")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
         .withColumn("first_line_no", through_split - F.col("size") + 1),
         "splits",
     )
+    _require_distinct_names(splits)
     index = F.col("id") - F.col("first_id")
     line_no = F.when(index.between(0, F.col("size") - 1), F.col("first_line_no") + index).otherwise(
         F.raise_error("a file or a spark.sql.files setting changed while lines were numbered")
     )
-    return lines.join(broadcast_if_small(splits), _SPLIT, "left").select(
+    return lines.join(broadcast_if_small(splits.drop("uri")), _SPLIT, "left").select(
         "file_name", line_no.alias("line_no"), "line_text"
     )
 
 
-def _require_distinct_names(text: DataFrame) -> None:
-    names = Counter(unquote(uri.rsplit("/", 1)[-1]) for uri in text.inputFiles())
-    for name, count in names.most_common(1):
-        if count > 1:
-            raise ValueError(f"{count} input files are named {name}")
+def _require_distinct_names(splits: DataFrame) -> None:
+    names = splits.groupBy("file_name").agg(F.count_distinct("uri").alias("files"))
+    for name, count in names.where("files > 1").take(1):
+        raise ValueError(f"{count} input files are named {name}")
 
 
 def _file_name() -> Column:

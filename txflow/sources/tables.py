@@ -57,7 +57,8 @@ def watch_folder(spark: SparkSession, max_files_per_batch: int) -> DataStreamRea
 
 def _spread(rows: DataFrame, table: DataFrame, path: str) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores / 2:
+    # The JVM's array is only measured; its names are not fetched.
+    if len(table._jdf.inputFiles()) >= cores / 2:
         return rows
     size = filesystem.size_in_bytes(table.sparkSession, path)
     if not _SMALLEST_SHARE_BYTES <= size < cores * _ROW_GROUP_BYTES:

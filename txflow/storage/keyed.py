@@ -7,7 +7,7 @@ and not the table.
 
 import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 from typing import NamedTuple
 
@@ -35,6 +35,31 @@ class _Folder(NamedTuple):
     path: str
 
 
+class Keys:
+    """A cached frame of some or all key columns, without nulls, measured once for all lookups."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    def matching(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of these keys."""
+        in_range, few = self._extent
+        keys = F.broadcast(self.rows) if few else self.rows
+        return stored.where(in_range).join(keys, keys.columns, "left_semi")
+
+    @cached_property
+    def _extent(self) -> tuple[Column, bool]:
+        keys = self.rows
+        # The ends travel as text, because Python's times would pass through a time zone.
+        ends = [f"CAST(array(min({name}), max({name})) AS array<string>)" for name in keys.columns]
+        size, *ranges = keys.agg(F.sum(row_bytes(keys)), *map(F.expr, ends)).first()
+        in_range = [
+            F.col(field.name).between(*[F.lit(end).cast(field.dataType) for end in low_and_high])
+            for field, low_and_high in zip(keys.schema, ranges)
+        ]
+        return reduce(and_, in_range), (size or 0) <= broadcast_limit(keys.sparkSession)
+
+
 class KeyedTable(VersionedTable):
     """One row per key, null counting as a key like any other.
 
@@ -110,9 +135,9 @@ class KeyedTable(VersionedTable):
         return self._present(self._scan([self.version_path(version)], self._stored_schema))
 
     def lookup(
-        self, keys: DataFrame, before: int | None = None, where: Column | None = None
+        self, keys: DataFrame | Keys, before: int | None = None, where: Column | None = None
     ) -> DataFrame:
-        """The rows that match `keys`, a cached frame with some or all key columns and no nulls.
+        """The rows that match `keys`, which may be given as the frame that `Keys` takes.
 
         Other rows are dropped at the scan, before versions are merged: Parquet skips what lies
         outside the range of the keys, and if these are few enough to broadcast, only matches are
@@ -124,7 +149,7 @@ class KeyedTable(VersionedTable):
         if where is not None:
             rows = rows.where(where)
         if folders:
-            rows = _matching(rows, keys)
+            rows = (keys if isinstance(keys, Keys) else Keys(keys)).matching(rows)
         return self._present(self._latest(rows) if len(folders) > 1 else rows)
 
     def _current(self, before: int | None = None) -> list[_Folder]:
@@ -197,16 +222,3 @@ def _covering(folders: Sequence[_Folder], before: int) -> list[_Folder]:
         if not covered and folder.last < before:
             chosen.append(folder)
     return chosen
-
-
-def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    # The ends travel as text, because Python's times would pass through a time zone.
-    ends = [f"CAST(array(min({name}), max({name})) AS array<string>)" for name in keys.columns]
-    size, *ranges = keys.agg(F.sum(row_bytes(keys)), *map(F.expr, ends)).first()
-    in_range = [
-        F.col(field.name).between(*[F.lit(end).cast(field.dataType) for end in low_and_high])
-        for field, low_and_high in zip(keys.schema, ranges)
-    ]
-    if (size or 0) <= broadcast_limit(keys.sparkSession):
-        keys = F.broadcast(keys)
-    return rows.where(reduce(and_, in_range)).join(keys, keys.columns, "left_semi")

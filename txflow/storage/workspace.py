@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from txflow import settings
 from txflow.storage import filesystem
 
-# Otherwise cached rows keep every shuffle partition, and a small batch writes that many files.
-_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# By default cached rows keep every shuffle partition, so that a small batch writes that many files,
+# and are encoded at a cost that two or three reads do not repay.
+_SHORT_LIVED_CACHE = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -34,7 +38,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` within the block. The lineage stays, so lost partitions are recomputed."""
     spark = rows.sparkSession
-    with settings.applied(spark, settings.left_open(spark, _MERGE_SMALL_PARTITIONS)):
+    with settings.applied(spark, settings.left_open(spark, _SHORT_LIVED_CACHE)):
         rows.persist()
     try:
         yield rows

@@ -14,7 +14,7 @@ from txflow.operators.count_min import (
 from txflow.operators.ranking import top_per_group
 from txflow.records.trips import trips
 from txflow.sources.lines import LandingFolder
-from txflow.storage.keyed import KeyedTable
+from txflow.storage.keyed import KeyedTable, Keys
 from txflow.storage.workspace import cached
 from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 
@@ -49,7 +49,7 @@ def start(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.groupBy(*_DAY, *_ZONE).count()) as counts:
-            days = counts.select(*_DAY)
+            days = Keys(counts.select(*_DAY))
             counters = shape.build(counts, _ZONE, _DAY).union(sketches.lookup(days, batch_id))
             sketches.write(merge_sketches(counters, _DAY), batch_id)
             contenders = leaders.lookup(days, batch_id).unionByName(counts, True)
