@@ -4,8 +4,12 @@ Each stage takes the session, the documents that the stage before it kept, and t
 result is written as Parquet and read again, so a lost executor never repeats an earlier stage.
 Rows without an id leave at the first deduplication, and rows that share an id become one. Null
 texts count as empty, other columns are carried along, and no rows give no rows.
+
+As a job: ``spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT``
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txflow.llm.decontamination import drop_contaminated
@@ -15,6 +19,7 @@ from txflow.llm.jaccard import drop_near_duplicates
 from txflow.llm.mixing import balance_corpus
 from txflow.llm.shuffles import store
 from txflow.llm.toxicity import drop_toxic, label_texts, train_toxicity_model
+from txflow.session import get_session
 from txflow.sources.tables import read_table, read_table_spread
 
 
@@ -59,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the documents that are kept")
+    arguments = parser.parse_args()
+    with get_session("corpus-pipeline") as spark:
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
