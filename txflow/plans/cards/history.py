@@ -45,6 +45,7 @@ class LedgerHistory:
 
     def start_from(self, booked: DataFrame) -> None:
         """Store the booked transactions as first versions, once; refused if messages came first."""
+        self._catch_up()
         first = {"version_no": F.lit(1), "valid_from": F.lit(None), "valid_to": F.lit(None)}
         self.versions.start_from(without_message(booked).withColumns(first))
 
