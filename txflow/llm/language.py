@@ -1,6 +1,7 @@
 """Language identification by averaged subword embeddings and a softmax (Joulin et al., 2017)."""
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,10 +16,6 @@ from txflow.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
 
-# Lengths in characters of the excerpts that a training document gives. The short ones teach the
-# model, and its calibration, how much a few words can tell.
-EXCERPT_LENGTHS = (12, 40, 120, 360)
-
 _CALIBRATION_EVERY = 8
 
 
@@ -69,6 +66,7 @@ def train_language_model(
     labelled: DataFrame,
     *,
     max_documents: int = 5000,
+    excerpt_lengths: Sequence[int] = (12, 40, 120, 360),
     buckets: int = 1 << 17,
     dimensions: int = 16,
     steps: int = 40_000,
@@ -80,16 +78,19 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the classifier by stochastic gradient descent on excerpts of at most `max_documents`.
 
-    The sample holds the languages in equal shares where it can, and a text only once. An eighth of
-    it is held back to calibrate the probabilities, and a prediction is rejected if it is less
-    likely to be right than `min_probability`. Rows without a language or letters teach nothing;
-    without any others the model knows no language.
+    The sample holds the languages in equal shares where it can, and a text only once. Each gives
+    an excerpt from a random place per length in `excerpt_lengths`; the short ones teach how much a
+    few words can tell. An eighth of the sample is held back to calibrate the probabilities, and a
+    prediction is rejected if it is less likely to be right than `min_probability`.
+
+    Rows without a language or letters teach nothing; without others the model knows no language.
     """
-    sample = _sample_excerpts(labelled, max_documents, seed, text_col, lang_col)
+    rows = labelled.select(F.col(lang_col).cast("string"), text_of(text_col)).toDF("lang", "text")
+    sample = _sample_excerpts(rows.where("lang IS NOT NULL"), max_documents, excerpt_lengths, seed)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     excerpts = sample["excerpts"].combine_chunks().flatten()
-    labels = np.repeat(labels, len(EXCERPT_LENGTHS))
-    document = np.arange(len(labels)) // len(EXCERPT_LENGTHS)
+    labels = np.repeat(labels, len(excerpt_lengths))
+    document = np.arange(len(labels)) // len(excerpt_lengths)
     held_back = document % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
 
     random = np.random.default_rng(seed)
@@ -117,11 +118,8 @@ def identify_languages(
 
 
 def _sample_excerpts(
-    labelled: DataFrame, max_documents: int, seed: int, text_col: str, lang_col: str
+    rows: DataFrame, max_documents: int, excerpt_lengths: Sequence[int], seed: int
 ) -> pa.Table:
-    rows = labelled.select(
-        F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
-    ).where("lang IS NOT NULL")
     sizes = broadcast_if_small(rows.groupBy("lang").agg(F.count("*").alias("size")))
 
     def excerpt(length: int) -> Column:
@@ -133,7 +131,7 @@ def _sample_excerpts(
     # A language can fill the whole sample at most, so larger draws have no chance of being taken.
     likely = drawn.withColumn("place", F.col("draw") * F.col("size"))
     likely = likely.where(F.col("place") < max_documents)
-    excerpts = F.array(*map(excerpt, EXCERPT_LENGTHS)).alias("excerpts")
+    excerpts = F.array(*map(excerpt, excerpt_lengths)).alias("excerpts")
     distinct = likely.select("place", "lang", excerpts).distinct()
     return distinct.orderBy("place", "lang").limit(max_documents).toArrow()
 
