@@ -10,7 +10,7 @@
    connected components.
 
 Counting every link of a group of near copies takes all tiles of its block. Components alone need
-only the tiles that could still join two of them, which for such a group is linear work.
+only the tiles that could still join two of them, which for a tight group is linear work.
 """
 
 from collections.abc import Callable, Iterator
@@ -42,7 +42,7 @@ def jaccard_join(
     threshold: float = 0.8,
     count_links: bool = True,
     tile_sets: int = 512,
-    tile_shingles: int = 250_000,
+    tile_bytes: int = 3 << 19,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -51,8 +51,8 @@ def jaccard_join(
     Words are separated by ASCII white space, with A-Z lower-cased. A document's set holds its
     distinct runs of `shingle_words` words, told apart by hash; a shorter text is one shingle. Two
     documents link if their similarity is `threshold` or more, and ``component_id`` is the smallest
-    id that links lead to. One side of a tile holds about `tile_sets` sets or `tile_shingles`
-    shingles; these bound a task's memory and never change the result.
+    id that links lead to. One side of a tile holds about `tile_sets` sets or `tile_bytes` of
+    text; these bound a task's memory and never change the result.
 
     A null or wordless text has no shingles and no links. Rows without an id are left out, and
     rows that share an id are one document. Other columns are ignored; no rows give no rows.
@@ -72,7 +72,7 @@ def jaccard_join(
 
     blocks = _blocks(without_ids(filled, members.where("doc_id != set_id")))
     blocked = store(blocks.join(members, "doc_id"), "blocked-sets")
-    seats = _seats(blocked, tile_sets, tile_shingles)
+    seats = _seats(blocked, tile_sets, tile_bytes)
     link = partial(_link_tiles, with_ids(texts, blocked), shingle_words, share)
     found = link(seats, _dealt("parts"), F.col("parts")) if count_links else _spanning(seats, link)
 
@@ -152,15 +152,15 @@ def _word_commonness(texts: DataFrame) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "uses": counts[cells]})
 
-    partial = texts.select("text").mapInArrow(count_words, "cell long, uses long")
-    totals = partial.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
+    per_task = texts.select("text").mapInArrow(count_words, "cell long, uses long")
+    totals = per_task.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     commonness = np.zeros(_WORD_CELLS, np.uint8)
     commonness[totals["cell"].to_numpy()] = np.log2(totals["uses"].to_numpy())
     return commonness
 
 
 def _describe_sets(texts: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
-    """Each document's ``n_shingles``, its set's ``digest``, its ``prefix`` and ``spare`` keys."""
+    """Per document: its ``bytes``, and its set's size, ``digest``, ``prefix`` and ``spare``."""
     commonness = _word_commonness(texts)
 
     def describe(batch: pa.Array) -> pa.Array:
@@ -175,7 +175,8 @@ def _describe_sets(texts: DataFrame, shingle_words: int, share: Fraction) -> Dat
     described = F.arrow_udf(
         by_slices(describe), "n_shingles long, spare long, digest binary, prefix array<long>"
     )
-    return texts.select("doc_id", described("text").alias("set")).select("doc_id", "set.*")
+    rows = texts.withColumns({"bytes": F.octet_length("text"), "set": described("text")})
+    return rows.select("doc_id", "bytes", "set.*")
 
 
 def _spare_keys(size: int, share: Fraction) -> int:
@@ -218,9 +219,9 @@ def _blocks(sets: DataFrame) -> DataFrame:
     )
 
 
-def _seats(blocked: DataFrame, tile_sets: int, tile_shingles: int) -> DataFrame:
+def _seats(blocked: DataFrame, tile_sets: int, tile_bytes: int) -> DataFrame:
     """A row per set and block: the ``load`` that it puts on a part, and the block's ``parts``."""
-    share = F.greatest(F.col("n_shingles") / tile_shingles, F.lit(1 / tile_sets))
+    share = F.greatest(F.col("bytes") / tile_bytes, F.lit(1 / tile_sets))
     load = F.ceil(_FULL_LOAD * F.least(share, F.lit(1)))
     seats = blocked.withColumn("load", load).withColumn("block", F.explode("blocks"))
     parts = F.ceil(F.sum("load") / _FULL_LOAD).alias("parts")
