@@ -12,6 +12,7 @@ from tests.support import assert_rows
 from txflow.llm import jaccard, signature_tree
 from txflow.llm.components import smallest_reachable
 from txflow.llm.jaccard import drop_near_duplicates, jaccard_join
+from txflow.llm.signature_tree import mutually_similar
 
 
 def similar(sets, threshold):
@@ -62,23 +63,37 @@ def test_links_and_components_equal_brute_force(spark, size, threshold, tile_set
     assert_rows(found, brute_force(texts, size, threshold))
 
 
-def test_components_alone_need_few_tiles_even_for_a_crowd(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_crowd_of_near_copies_needs_few_tiles(spark, monkeypatch, count_links):
     draw = random.Random(6)
     original = prose(draw, 200)
     texts = [*corpus(), *(" ".join(mutated(draw, original, 1)) for _ in range(400))]
-    sent, link_tiles = [], jaccard._link_tiles
+    sent, grouped = [], jaccard._Tiles._grouped
 
-    def counting(*arguments):
-        seats, _, partners = arguments[-3:]
+    def counting(tiles, seats, part, partners):
         sent.extend(seats.where(f"doc_id >= {len(texts) - 400}").select(partners).collect())
-        return link_tiles(*arguments)
+        return grouped(tiles, seats, part, partners)
 
-    monkeypatch.setattr(jaccard, "_link_tiles", counting)
-    found = jaccard_join(documents(spark, texts), count_links=False, tile_sets=8)
-    assert_rows(found, [row[:3] for row in brute_force(texts, 5, 0.8)])
+    monkeypatch.setattr(jaccard._Tiles, "_grouped", counting)
+    found = jaccard_join(documents(spark, texts), count_links=count_links, tile_sets=8)
+    assert_rows(found, [row[: 3 + count_links] for row in brute_force(texts, 5, 0.8)])
     assert sum(copies for (copies,) in sent) < 4 * 400
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_sets_close_to_a_centre_are_all_similar_to_each_other(threshold):
+    draw = random.Random(7)
+    sets = [
+        {*draw.sample(range(20), draw.randint(12, 20)), *draw.sample(range(20, 999), n % 5)}
+        for n in range(300)
+    ]
+    arrays, voters = [np.array(sorted(one)) for one in sets], np.arange(300) < 40
+    close = list(itertools.compress(sets, mutually_similar(arrays, voters, threshold)))
+    assert 1 < len(close) < len(sets)
+    assert similar(close, threshold) == list(itertools.combinations(range(len(close)), 2))
+    assert not mutually_similar(arrays, np.zeros(300, bool), threshold).any()
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_threshold_itself_links_and_the_smallest_id_stays(spark):
     texts = ["a b c d e", "a b c d", "a b c d", "a b c", "a b c d"]

@@ -9,25 +9,26 @@
 5. A tile reports link counts and a spanning forest, never its pairs. The forests are merged into
    connected components.
 
-Counting every link of a group of near copies takes all tiles of its block. Components alone need
-only the tiles that could still join two of them, which for a tight group is linear work.
+A large group of near copies is not compared pair by pair. The sets that lie close to its centre
+all link, and their number gives their link counts; only the others must meet every set of the
+block. Components alone need even less: the tiles that could still join two of them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from txflow.llm.batches import AT_WHITESPACE, by_slices, slices, split_words, structs
 from txflow.llm.components import smallest_reachable
 from txflow.llm.documents import ids_and_texts, one_row_per_id, with_ids, without_ids
 from txflow.llm.shuffles import join_counted, store
-from txflow.llm.signature_tree import common_bits, shared_bitmaps, similar_pairs
+from txflow.llm.signature_tree import common_bits, mutually_similar, shared_bitmaps, similar_pairs
 
 _WORD_CELLS = 1 << 18
 # Loads are whole numbers, so that their sums do not depend on the order of adding.
@@ -73,8 +74,8 @@ def jaccard_join(
     blocks = _blocks(without_ids(filled, members.where("doc_id != set_id")))
     blocked = store(blocks.join(members, "doc_id"), "blocked-sets")
     seats = _seats(blocked, tile_sets, tile_bytes)
-    link = partial(_link_tiles, with_ids(texts, blocked), shingle_words, share)
-    found = link(seats, _dealt("parts"), F.col("parts")) if count_links else _spanning(seats, link)
+    tiles = _Tiles(with_ids(texts, blocked), shingle_words, share)
+    found = _counting(seats, tiles) if count_links else _spanning(seats, tiles)
 
     roots = smallest_reachable(found.select("set_id", "root")).toDF("set_id", "root")
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
@@ -220,7 +221,10 @@ def _blocks(sets: DataFrame) -> DataFrame:
 
 
 def _seats(blocked: DataFrame, tile_sets: int, tile_bytes: int) -> DataFrame:
-    """A row per set and block: the ``load`` that it puts on a part, and the block's ``parts``."""
+    """A row per set and block: the ``load`` that it puts on a part, and the block's ``parts``.
+
+    Sets with the same ``root`` need not meet. At first, each set is its own.
+    """
     share = F.greatest(F.col("bytes") / tile_bytes, F.lit(1 / tile_sets))
     load = F.ceil(_FULL_LOAD * F.least(share, F.lit(1)))
     seats = blocked.withColumn("load", load).withColumn("block", F.explode("blocks"))
@@ -228,74 +232,125 @@ def _seats(blocked: DataFrame, tile_sets: int, tile_bytes: int) -> DataFrame:
     sizes = store(seats.groupBy("block").agg(F.count("*").alias("sets"), parts), "block-sizes")
     earlier = F.filter("blocks", lambda block: block < F.col("block")).alias("earlier")
     seats = join_counted(seats, sizes.where("sets > 1"), "block", "sets")
-    return store(seats.select("doc_id", "copies", "block", "load", "parts", earlier), "seats")
+    seats = store(seats.select("doc_id", "copies", "block", "load", "parts", earlier), "seats")
+    return seats.withColumn("root", F.col("doc_id"))
 
 
 def _dealt(parts: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), parts)
 
 
-def _spanning(seats: DataFrame, link: Callable[..., DataFrame]) -> DataFrame:
-    """Enough links to give the components.
+def _with_first_part() -> tuple[Column, Column]:
+    """The part and partners by which each part of a block meets part 0 only."""
+    return _dealt("parts"), F.when(_dealt("parts") == 0, F.col("parts")).otherwise(1)
+
+
+@dataclass(frozen=True)
+class _Tiles:
+    """Work on the tiles of seated sets. A tile is a pair of parts of a block.
 
-    Each part of a block first meets part 0 only. After that, the sets of a block's largest
-    component need not meet each other, just the sets outside it.
+    The results have rows of ``set_id``, a ``root`` that it is connected with, and a number of
+    documents that it ``links`` to.
     """
+
+    texts: DataFrame
+    shingle_words: int
+    share: Fraction
+
+    def links(self, seats: DataFrame, part: Column, partners: Column) -> DataFrame:
+        """The links between different roots, when each `part` meets the first `partners` parts."""
+        shingle_words, share = self.shingle_words, self.share
+
+        def link(key: tuple, tile: pa.Table) -> pa.Table:
+            _, low, high = (value.as_py() for value in key)
+            ids, copies, known = (tile[name].to_numpy() for name in ("doc_id", "copies", "root"))
+            sets = shingle_sets(tile["text"].combine_chunks(), shingle_words)
+            on_left = None if low == high else tile["part"].to_numpy() == low
+            ones, others = similar_pairs(sets, on_left, share)
+
+            # A pair that meets in several blocks counts in the first of them.
+            earlier = shared_bitmaps(list(tile["earlier"].to_numpy()))
+            new = common_bits(earlier, ones, earlier, others) == 0
+            new &= known[ones] != known[others]
+            ones, others = np.append(ones[new], others[new]), np.append(others[new], ones[new])
+            links = np.bincount(ones, copies[others], len(ids)).astype(np.int64)
+            roots = ids[_roots(len(ids), ones, others)]
+            return pa.table({"set_id": ids, "root": roots, "links": links}).filter(links > 0)
+
+        tiles = self._grouped(seats, part, partners)
+        return store(tiles.applyInArrow(link, "set_id long, root long, links long"), "tile-links")
+
+    def cliques(self, seats: DataFrame) -> DataFrame:
+        """The links among the sets that lie close to the centre of their largest block."""
+        shingle_words, share = self.shingle_words, self.share
+
+        def central(key: tuple, tile: pa.Table) -> pa.Table:
+            _, _, high = (value.as_py() for value in key)
+            sets = shingle_sets(tile["text"].combine_chunks(), shingle_words)
+            parts = tile["part"].to_numpy()
+            close = mutually_similar(sets, parts == 0, share)
+            return tile.select(["doc_id", "copies", "block"]).filter(close & (parts == high))
+
+        largest = F.max_by(F.struct("*"), F.struct("parts", "block")).alias("seat")
+        homes = seats.groupBy("doc_id").agg(largest).select("seat.*")
+        tiles = self._grouped(homes, *_with_first_part())
+        close = store(tiles.applyInArrow(central, "doc_id long, copies long, block long"), "close")
+        summary = F.min("doc_id").alias("root"), F.sum("copies").alias("documents")
+        cliques = store(close.groupBy("block").agg(*summary), "cliques")
+        members = join_counted(close, cliques, "block", "documents")
+        found = members.selectExpr("doc_id AS set_id", "root", "documents - copies AS links")
+        return store(found, "clique-links")
+
+    def _grouped(self, seats: DataFrame, part: Column, partners: Column) -> GroupedData:
+        placed = seats.select("doc_id", "copies", "block", "earlier", "root", part, partners)
+        placed = placed.toDF(*placed.columns[:-2], "part", "partners").join(self.texts, "doc_id")
+        partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
+        ends = {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
+        return placed.withColumn("partner", partner).withColumns(ends).groupBy("block", *ends)
+
+
+def _counting(seats: DataFrame, tiles: _Tiles) -> DataFrame:
+    """All links, each once: those within the cliques of large blocks, and then the others."""
+    large = seats.where("parts > 1")
+    if large.isEmpty():
+        return tiles.links(seats, *_with_first_part())
+    within = tiles.cliques(large)
+    return within.union(_between_roots(seats, within.select("set_id", "root"), tiles))
+
+
+def _spanning(seats: DataFrame, tiles: _Tiles) -> DataFrame:
+    """Enough links to give the components: those with part 0, and then between components."""
     seats = seats.withColumn("earlier", F.slice("earlier", 1, 0))
-    found = link(seats, _dealt("parts"), F.when(_dealt("parts") == 0, F.col("parts")).otherwise(1))
+    found = tiles.links(seats, *_with_first_part())
     large = seats.where("parts > 1")
     if large.isEmpty():
         return found
+    roots = smallest_reachable(found.select("set_id", "root"))
+    return found.union(_between_roots(large, roots, tiles))
+
 
-    roots = smallest_reachable(found.select("set_id", "root")).toDF("doc_id", "root")
-    large = large.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    large = store(large, "large-blocks")
-    loads = large.groupBy("block", "root").agg(F.sum("load").alias("load"))
+def _between_roots(seats: DataFrame, roots: DataFrame, tiles: _Tiles) -> DataFrame:
+    """The links between sets that differ in their `roots`, two columns of set and root.
+
+    If a block's largest root fills more than a part, it gets ``inner`` parts of its own. These do
+    not meet each other, just the ``outer`` parts, which hold the block's other sets.
+    """
+    seats = seats.drop("root").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    seats = store(seats.withColumn("root", F.coalesce("root", "doc_id")), "rooted-seats")
+    loads = seats.groupBy("block", "root").agg(F.sum("load").alias("load"))
+    spared = F.when(F.max("load") > _FULL_LOAD, F.max("load")).otherwise(0)
     blocks = loads.groupBy("block").agg(
+        F.count("*").alias("roots"),
         F.max(F.struct("load", "root"))["root"].alias("largest"),
-        F.ceil((F.sum("load") - F.max("load")) / _FULL_LOAD).alias("outer"),
+        F.ceil(spared / _FULL_LOAD).alias("inner"),
+        F.ceil((F.sum("load") - spared) / _FULL_LOAD).alias("outer"),
         F.sum("load").alias("total"),
     )
-    rest = join_counted(large, store(blocks.where("outer > 0"), "open-blocks"), "block", "total")
-    inside, outer = F.col("root") == F.col("largest"), F.col("outer")
-    part = F.when(inside, outer + _dealt("parts")).otherwise(_dealt("outer"))
-    return found.union(link(rest, part, F.when(inside, outer).otherwise(outer + F.col("parts"))))
-
-
-def _link_tiles(
-    texts: DataFrame,
-    shingle_words: int,
-    share: Fraction,
-    seats: DataFrame,
-    part: Column,
-    partners: Column,
-) -> DataFrame:
-    """Per tile and linked set: the documents it ``links`` to, and its ``root`` there.
-
-    A tile is a pair of parts of a block. A set's `part` is paired with the first `partners` parts.
-    """
-
-    def link(key: tuple, tile: pa.Table) -> pa.Table:
-        _, low, high = (value.as_py() for value in key)
-        ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
-        sets = shingle_sets(tile["text"].combine_chunks(), shingle_words)
-        on_left = None if low == high else tile["part"].to_numpy() == low
-        ones, others = similar_pairs(sets, on_left, share)
-
-        # A pair that meets in several blocks counts in the first of them.
-        earlier = shared_bitmaps(list(tile["earlier"].to_numpy()))
-        new = common_bits(earlier, ones, earlier, others) == 0
-        ones, others = np.append(ones[new], others[new]), np.append(others[new], ones[new])
-        links = np.bincount(ones, copies[others], len(ids)).astype(np.int64)
-        roots = ids[_roots(len(ids), ones, others)]
-        return pa.table({"set_id": ids, "root": roots, "links": links}).filter(links > 0)
-
-    placed = seats.select("doc_id", "copies", "block", "earlier", part, partners)
-    placed = placed.toDF(*placed.columns[:-2], "part", "partners").join(texts, "doc_id")
-    paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-    ends = {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
-    tiles = paired.withColumns(ends).groupBy("block", *ends)
-    return store(tiles.applyInArrow(link, "set_id long, root long, links long"), "tile-links")
+    rest = join_counted(seats, store(blocks.where("roots > 1"), "open-blocks"), "block", "total")
+    inner, outer = F.col("inner"), F.col("outer")
+    inside = (inner > 0) & (F.col("root") == F.col("largest"))
+    part = F.when(inside, outer + _dealt("inner")).otherwise(_dealt("outer"))
+    return tiles.links(rest, part, F.when(inside, outer).otherwise(outer + inner))
 
 
 def _roots(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -51,6 +51,23 @@ def similar_pairs(
     return left[ones], right[others]
 
 
+def mutually_similar(sets: list[np.ndarray], voters: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Mark non-empty `sets` of which any two reach `threshold`, without comparing any two.
+
+    The centre holds the tokens that most `voters` have. Two sets share all of it but what either
+    lacks, and their union is at most the centre and what either adds. A set is marked if it uses
+    no more than half of the room that the threshold leaves, so the marks of all calls with the
+    same voters belong together.
+    """
+    sizes = np.array([len(tokens) for tokens in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    central = 2 * np.bincount(codes, voters[owners]) > voters.sum()
+    centre, held = central.sum(), np.bincount(owners[central[codes]], minlength=len(sets))
+    lacking, added = centre - held, sizes - held
+    return _reaches(centre - 2 * lacking, centre + 2 * added, threshold)
+
+
 def shared_bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     """A row of 64-bit words per set, with one bit for each token that is in several sets."""
     owners = np.repeat(np.arange(len(sets)), [len(tokens) for tokens in sets])
