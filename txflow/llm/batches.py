@@ -31,9 +31,13 @@ class Words(NamedTuple):
     codes: np.ndarray
     owners: np.ndarray
 
+    def entries(self) -> np.ndarray:
+        """The bytes of each vocabulary entry."""
+        return self.vocabulary.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each vocabulary entry, the same in every task."""
-        entries = self.vocabulary.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+        entries = self.entries()
         return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
 
 

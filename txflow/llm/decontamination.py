@@ -2,17 +2,19 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txflow.llm.batches import AT_PUNCTUATION, merge_ranges
+from txflow.llm.batches import AT_PUNCTUATION, by_slices, merge_ranges, split_words
 from txflow.llm.documents import ids_and_texts, one_row_per_id, text_of
 from txflow.llm.shuffles import store
+from txflow.llm.window_automaton import WindowAutomaton
 
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = f"array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>"
@@ -69,7 +71,7 @@ def benchmark_scans(
     text: Column,
     *,
     window_words: int = 10,
-    automaton_bytes: int = 1 << 19,
+    automaton_bytes: int = 12 << 20,
     item_id_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
 ) -> Iterator[tuple[Column, bool]]:
@@ -79,8 +81,9 @@ def benchmark_scans(
     question or its answer; a shorter text is one window, and a null or wordless one has none. An
     item without an id hits words but is not listed.
 
-    One automaton takes about `automaton_bytes` of item text, and a thousand times that in each
-    worker's memory. A larger benchmark is dealt over several, each with a scan of its own.
+    One automaton takes about `automaton_bytes` of item text, which is broadcast. Each worker
+    builds it once, in about forty times as much memory. A larger benchmark is dealt over several,
+    each with a scan of its own.
     """
     item_texts = F.array(*(text_of(name).cast("binary") for name in item_text_cols))
     items = benchmark.select(
@@ -90,57 +93,53 @@ def benchmark_scans(
     count = max(1, math.ceil((size or 0) / automaton_bytes))
     for number in range(count):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
-        yield _scan(text, [tuple(row) for row in some.collect()], window_words), number == count - 1
+        shared = benchmark.sparkSession.sparkContext.broadcast(_Items(some.toArrow(), window_words))
+        yield _scan(text, shared), number == count - 1
 
 
-def _scan(text: Column, items: list[tuple[str | None, bytes]], window_words: int) -> Column:
-    @F.arrow_udf(f"n_words long, item_ids array<string>, spans {_SPANS}")
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = _automaton(items, window_words)
-        for texts in batches:
-            yield pa.array([_scan_text(automaton, one.as_py()) for one in texts], _FOUND)
+def _scan(text: Column, items: Broadcast) -> Column:
+    scan = by_slices(lambda texts: items.value.scan(texts))
+    found = F.arrow_udf(scan, f"n_words long, item_ids array<string>, spans {_SPANS}")
+    return found(text.cast("binary"))
 
-    return scan(text.cast("binary"))
 
+@dataclass
+class _Items:
+    """Rows of ``item_id`` and ``text``. A worker keeps their automaton from task to task."""
 
-def _spelled(words: list[bytes]) -> str:
-    """Words between single spaces, so that only whole words can match."""
-    return f" {b' '.join(words).decode('latin-1')} "
+    rows: pa.Table
+    window_words: int
 
+    @cached_property
+    def _automaton(self) -> WindowAutomaton:
+        words = split_words(self.rows["text"].combine_chunks(), AT_PUNCTUATION)
+        return WindowAutomaton(words, self.window_words)
 
-def _automaton(items: list[tuple[str | None, bytes]], window_words: int) -> ahocorasick.Automaton:
-    """Maps each window to its number of words and the ids of the items that have it."""
-    automaton = ahocorasick.Automaton()
-    for item_id, text in items:
-        words = text.translate(AT_PUNCTUATION).split()
-        length = min(window_words, len(words))
-        for first in range(len(words) - length + 1 if words else 0):
-            window = _spelled(words[first : first + length])
-            if window not in automaton:
-                automaton.add_word(window, (length, set()))
-            automaton.get(window)[1].add(item_id)
-    automaton.make_automaton()
-    return automaton
+    def scan(self, texts: pa.Array) -> pa.Array:
+        """Per text: its number of words, the items found in it, and the spans of their windows."""
+        words = split_words(texts, AT_PUNCTUATION)
+        origins = np.searchsorted(words.owners, np.arange(len(texts) + 1))
+        hits = self._automaton.find(words)
+        bounds = np.searchsorted(hits.firsts, origins)
 
+        found = [(n_words, [], []) for n_words in np.diff(origins).tolist()]
+        for row in np.flatnonzero(np.diff(bounds)):
+            firsts, ends, windows = (field[bounds[row] : bounds[row + 1]] for field in hits)
+            item_ids = self.rows["item_id"].take(self._automaton.holders(windows)).drop_null()
+            spans = _spans(texts[row].as_py(), firsts - origins[row], ends - origins[row])
+            found[row] = found[row][0], sorted(set(item_ids.to_pylist())), spans
+        return pa.array(found, _FOUND)
 
-def _scan_text(automaton: ahocorasick.Automaton, text: bytes) -> tuple:
-    folded = text.translate(AT_PUNCTUATION)
-    words = folded.split()
-    matches = list(automaton.iter(_spelled(words))) if len(automaton) else []
-    if not matches:
-        return len(words), [], []
 
-    in_word = np.frombuffer(folded, np.uint8) != ord(" ")
+def _spans(text: bytes, firsts: np.ndarray, ends: np.ndarray) -> list[tuple]:
+    """The maximal runs that ranges of words cover, each with its characters in the text."""
+    firsts, ends = merge_ranges(firsts, ends)
+    in_word = np.frombuffer(text.translate(AT_PUNCTUATION), np.uint8) != ord(" ")
     word_starts, word_ends = np.flatnonzero(np.diff(in_word, prepend=0, append=0)).reshape(-1, 2).T
-    closing_spaces = np.cumsum(word_ends - word_starts + 1)
-    ends = np.searchsorted(closing_spaces, [end for end, _ in matches]) + 1
-    firsts, ends = merge_ranges(ends - [length for _, (length, _) in matches], ends)
-
     continuation_bytes = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 0b10)
     offsets = np.array([word_starts[firsts], word_ends[ends - 1]])
     offsets -= np.searchsorted(continuation_bytes, offsets)
-    item_ids = set().union(*(ids for _, (_, ids) in matches)) - {None}
-    return len(words), sorted(item_ids), list(zip(firsts, ends, *offsets))
+    return list(zip(firsts, ends, *offsets))
 
 
 def _combined(parts: DataFrame) -> DataFrame:
