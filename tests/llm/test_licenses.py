@@ -49,6 +49,17 @@ def test_all_statements_of_a_long_text_are_found_with_their_offsets(spark):
     assert cuts == ["All rights reserved", "under the MIT License"] * 300
 
 
+def test_unknown_licenses_are_not_taken_for_known_ones_of_similar_wording(spark):
+    texts = [
+        "Licensed under the Eclipse Public License 2.0.",
+        "Released under the Artistic License, Version 2.0.",
+        "// SPDX-License-Identifier: EPL-2.0",
+        "// SPDX-License-Identifier: MPL-2.0",
+    ]
+    found = scan_licenses(documents(spark, map(embedded, texts)))
+    assert_rows(found.select("doc_id", "license"), [(3, "MPL-2.0")])
+
+
 def test_mere_mentions_and_odd_texts_are_no_findings(spark):
     mentions = ["Her driving license was reserved for a software fair.", "MIT has all the rights."]
     assert scan_licenses(documents(spark, [*ODD_TEXTS, *mentions])).isEmpty()

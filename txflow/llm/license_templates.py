@@ -80,6 +80,13 @@ _NAMES = [
     ),
 ]
 
+# The identifiers that a tag in a source file may give.
+_IDENTIFIERS = [
+    *dict(_NAMES),
+    "Unlicense",
+    *(f"{name}-{versions}" for name in _GNU_LICENSES for versions in ("only", "or-later")),
+]
+
 TEMPLATES = (
     *(Template(name, wording) for name, wording in _HEADERS.items()),
     Template("BSD-3-Clause", f"{_HEADERS['BSD-2-Clause']} {_THIRD_BSD_CLAUSE}"),
@@ -88,12 +95,16 @@ TEMPLATES = (
         for name, words in _GNU_LICENSES.items()
     ),
     *(Template(name, f"under {words}") for name, words in _NAMES),
+    *(Template(name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
 # Words of which every template has one every few lines. Only text near them is examined.
 CUES = r"licen[cs]|copyright|reserved|permission|distribut|software|\bcc\W{0,8}(?:by|0)"
 
+# Words that say which license is meant. A text without them states another, however similar it is.
+NAMING_WORDS = frozenset("agpl apache bsd cc cc0 commons gnu gpl isc lgpl mit mozilla mpl".split())
+
 # Words whose presence or absence changes what a license means, as do all numbers.
 DECISIVE_WORDS = frozenset(
     "affero except lesser nc nd neither never no noderivatives non noncommercial nor not only "

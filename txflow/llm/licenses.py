@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from txflow.llm.batches import merge_ranges
 from txflow.llm.documents import ids_and_texts
-from txflow.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Template
+from txflow.llm.license_templates import CUES, DECISIVE_WORDS, NAMING_WORDS, TEMPLATES, Template
 
 _WORD = re.compile(r"[^\W_]+")
 _CUE_REACH = 160
@@ -67,11 +67,11 @@ def scan_licenses(
 
     Candidate blocks are the text around matches of the pattern `cues`, in any case. The
     `finalists` templates with the largest ``bytes_saved`` are compared with a block, regardless of
-    case and punctuation. One is confirmed if `min_coverage` of its words stand there in order; the
-    one that agrees best wins, the better compressor on ties, and the rest of the block is searched
-    again. ``wording`` is ``exact``, ``edited`` if there are ``missing_words`` or ``added_words``,
-    or ``altered`` if one of them is a number or a word such as "not". Offsets are half-open, in
-    characters.
+    case and punctuation. One is confirmed if `min_coverage` of its words stand there in order, the
+    license's name among them; the one that agrees best wins, the better compressor on ties, and the
+    rest of the block is searched again. ``wording`` is ``exact``, ``edited`` if there are
+    ``missing_words`` or ``added_words``, or ``altered`` if one of them is a number or a word such
+    as "not". Offsets are half-open, in characters.
 
     Whole texts are searched. A null or empty text has no findings. Repeated rows and null ids are
     passed through. Other columns are ignored; no rows give no rows. Nothing is shuffled.
@@ -154,6 +154,9 @@ class _Scanner:
         in_text = {place + step for _, place, size in runs for step in range(size)}
         if not runs or len(in_template) < self._coverage * len(template):
             return None
+        names = NAMING_WORDS.intersection(template)
+        if names and names.isdisjoint(words[place] for place in in_text):
+            return None
         start, end = min(in_text), max(in_text) + 1
         missing = [word for place, word in enumerate(template) if place not in in_template]
         added = [words[place] for place in range(start, end) if place not in in_text]
