@@ -16,6 +16,7 @@ from tests.support import (
 )
 from txflow.plans.taxi import loads, queries
 from txflow.plans.taxi.backfill import backfill_hourly
+from txflow.plans.taxi.reports import fare_quantiles
 from txflow.plans.taxi.route_sketches import RouteSketches, routes_by_month
 from txflow.plans.taxi.store import TripStore
 
@@ -145,6 +146,14 @@ def test_fare_quantiles_are_close_in_rank(spark, folder_of, tables):
             assert fares[zone][lowest - 1] <= estimate <= fares[zone][highest - 1]
 
 
+def test_fare_quantiles_of_a_zone_with_far_more_fares_than_a_sketch_holds(spark):
+    fares = spark.range(1_000_000, numPartitions=300)
+    trips = fares.selectExpr("7 AS pu_location_id", "double(id * 7919 % 1000000) AS fare_amount")
+    zone, count, *estimates = fare_quantiles(trips).first()
+    assert (zone, count) == (7, 1_000_000)
+    assert estimates == pytest.approx([500_000, 900_000, 990_000], abs=2000)
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd", "hostile"])
 def test_zone_rank(spark, folder_of, tables):
     routes = """

@@ -1,5 +1,6 @@
 """Reports on stored trips. Trips stored twice count twice unless a report says otherwise."""
 
+import math
 from functools import reduce
 from operator import add
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txflow.functions.clock import minutes_between
 from txflow.functions.numbers import finite, is_finite
+from txflow.operators.frequent import merge_shard
 from txflow.operators.median import exact_median, value_counts
 from txflow.operators.page_rank import page_rank
 from txflow.operators.ranking import top_per_group
@@ -26,6 +28,9 @@ CHARGES = [
 
 _HALF_CENT = 0.005
 
+# A KLL sketch of size k errs in rank by less than this factor over k.
+_KLL_ERROR_FACTOR = 3.2
+
 
 def top_routes(trips: DataFrame, count: int = 3) -> DataFrame:
     """Each pickup zone's most frequent destinations, with their share and mean finite fare."""
@@ -81,14 +86,21 @@ def weekly_profile(trips: DataFrame) -> DataFrame:
 def fare_quantiles(trips: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the finite fares per pickup zone.
 
-    An estimate is a real fare whose rank is off by at most `rank_error` times the zone's trips.
-    Tasks shuffle one quantile summary per zone instead of the fares.
+    An estimate is a real fare whose rank is, in 99 of 100 cases, off by at most `rank_error` times
+    the zone's trips. Tasks shuffle one KLL sketch per zone instead of the fares, and a zone's
+    sketches are merged in two levels, so that no task gets those of all others.
     """
-    quantiles = F.percentile_approx("fare_amount", [0.5, 0.9, 0.99], int(1 / rank_error))
+    size = max(8, math.ceil(_KLL_ERROR_FACTOR / rank_error))
+    sketch = F.kll_sketch_agg_double("fare_amount", size)
+    merged = F.kll_merge_agg_double("sketch", size)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit([0.5, 0.9, 0.99]))
     zones = (
         trips.where(F.col("pu_location_id").isNotNull() & is_finite("fare_amount"))
+        .select("pu_location_id", "fare_amount", merge_shard())
+        .groupBy("pu_location_id", "_shard")
+        .agg(F.count("*").alias("trips"), sketch.alias("sketch"))
         .groupBy("pu_location_id")
-        .agg(F.count("*").alias("trips"), quantiles.alias("fares"))
+        .agg(F.sum("trips").alias("trips"), quantiles.alias("fares"))
     )
     names = ["fare_p50", "fare_p90", "fare_p99"]
     fares = [F.col("fares")[index].alias(name) for index, name in enumerate(names)]
