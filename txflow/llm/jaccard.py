@@ -74,7 +74,7 @@ def jaccard_join(
     blocks = _blocks(without_ids(filled, members.where("doc_id != set_id")))
     blocked = store(blocks.join(members, "doc_id"), "blocked-sets")
     seats = _seats(blocked, tile_sets, tile_bytes)
-    tiles = _Tiles(with_ids(texts, blocked), shingle_words, share)
+    tiles = _Tiles(texts, shingle_words, share)
     found = _counting(seats, tiles) if count_links else _spanning(seats, tiles)
 
     roots = smallest_reachable(found.select("set_id", "root")).toDF("set_id", "root")
@@ -302,8 +302,9 @@ class _Tiles:
         return store(found, "clique-links")
 
     def _grouped(self, seats: DataFrame, part: Column, partners: Column) -> GroupedData:
+        texts = with_ids(self.texts, seats.select("doc_id").distinct())
         placed = seats.select("doc_id", "copies", "block", "earlier", "root", part, partners)
-        placed = placed.toDF(*placed.columns[:-2], "part", "partners").join(self.texts, "doc_id")
+        placed = placed.toDF(*placed.columns[:-2], "part", "partners").join(texts, "doc_id")
         partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
         ends = {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
         return placed.withColumn("partner", partner).withColumns(ends).groupBy("block", *ends)
