@@ -1,12 +1,16 @@
 """Toxicity on made-up texts, in which a few nonsense words and one word order stand for abuse."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import assert_rows
+from txflow import settings
+from txflow.llm.kneser_ney import _sequence
 from txflow.llm.toxicity import drop_toxic, label_texts, score_toxicity, train_toxicity_model
 
 VOCABULARY = prose(random.Random(0), 300)
@@ -42,15 +46,56 @@ def test_held_out_texts_are_told_apart_by_words_and_by_word_order(spark, model):
     assert np.mean([(row.score >= 0.5) == truth[row.doc_id] for row in found]) >= 0.99
 
 
-@pytest.mark.parametrize("max_entries", [20, 10_000])
-def test_both_models_are_distributions_after_every_word(spark, max_entries):
-    tables = train(spark, samples(3, 400), max_entries=max_entries).models
-    assert len(tables.words) <= max_entries
-    assert tables.word_probabilities.min() > 0 and tables.backoff_weights.min() > 0
-    assert tables.word_probabilities.sum(axis=1) == pytest.approx(1)
-    for direct, backoff in zip(tables.bigram_probabilities, tables.backoff_weights):
-        listed = np.bincount(tables.bigrams >> 32, direct[:-1], len(backoff))
-        assert listed + backoff == pytest.approx(1)
+def test_both_models_are_distributions_after_every_word(spark):
+    tables = train(spark, samples(3, 400)).models
+    words, bigrams = tables.words.toPandas().set_index("word"), tables.bigrams.toPandas()
+    assert len(words) > len(set(VOCABULARY))
+    for c, unknown in enumerate(tables.unknown):
+        probabilities, backoff = words[f"probability_{c}"], words[f"backoff_{c}"]
+        assert min(probabilities.min(), unknown) > 0 and backoff.min() > 0
+        assert probabilities.sum() + unknown == pytest.approx(1)
+        listed = bigrams.groupby("before")[f"direct_{c}"].sum()
+        assert backoff.add(listed, fill_value=0).to_numpy() == pytest.approx(1)
+
+
+def test_a_phrase_is_learned_among_very_many_word_pairs(spark):
+    draw = random.Random(4)
+    vocabulary = [f"w{n}" for n in range(3000)]
+
+    def text(toxic):
+        words = draw.choices(vocabulary, k=200)
+        words[10::20] = ["plain zorx" if toxic else "plain"] * 10
+        return " ".join(words)
+
+    model = train(spark, [(text(n % 5 == 0), int(n % 5 == 0)) for n in range(2500)])
+    found = by_id(score_toxicity(documents(spark, [text(False), text(True)]), model))
+    assert found[0].score < 0.1 and found[1].score > 0.9
+    phrases = by_id(score_toxicity(documents(spark, ["plain zorx", "plain unseen"]), model))
+    assert phrases[0].toxic_log_likelihood > phrases[1].toxic_log_likelihood + 1
+
+
+@pytest.mark.parametrize("limit", ["-1", "1000000"])
+def test_joined_and_broadcast_models_follow_the_formula(spark, model, configure, limit):
+    texts = [*ODD_TEXTS, *(text for text, _ in samples(5, 30))]
+    words = {row.word: row for row in model.models.words.collect()}
+    bigrams = {(row.before, row.word): row for row in model.models.bigrams.collect()}
+
+    def log_probability(c, v, w):
+        direct = bigrams[v, w][f"direct_{c}"] if (v, w) in bigrams else 0
+        lower = words[w][f"probability_{c}"] if w in words else model.models.unknown[c]
+        return np.log(direct + (words[v][f"backoff_{c}"] if v in words else 1) * lower)
+
+    configure({settings.BROADCAST_LIMIT: limit})
+    rows = documents(spark, texts)
+    found = by_id(score_toxicity(rows, model))
+    for n, text in enumerate(texts):
+        hashes, codes, _ = _sequence(pa.array([text or ""]))
+        steps = list(pairwise(hashes[codes].tolist()))
+        means = [np.mean([log_probability(c, *step) for step in steps]) for c in (1, 0)]
+        assert found[n][2:] == pytest.approx(means)
+    kept = drop_toxic(rows, model)
+    assert kept.columns == rows.columns
+    assert set(by_id(kept)) == {n for n, row in found.items() if row.score < 0.5}
 
 
 def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, model):

@@ -11,6 +11,7 @@ to the backoff weight, and from there to the shared distribution of both classes
 Such expressions are thus about equally likely under both models and cannot drown the telling ones.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txflow.llm.batches import AT_PUNCTUATION, run_starts, slices, split_words
+from txflow.llm.batches import AT_PUNCTUATION, by_slices, run_starts, slices, split_words, structs
+from txflow.llm.shuffles import store
+from txflow.operators.joins import broadcast_if_small, fits_broadcast, lookup
 
 CLASSES = (0, 1)
 
@@ -34,52 +37,79 @@ _MIN_BIGRAM_SOURCES = 3
 
 @dataclass(frozen=True)
 class ClassModels:
-    """Both models as tables with a row per class. The last word column is for unknown words."""
-
-    words: np.ndarray
-    word_probabilities: np.ndarray
-    backoff_weights: np.ndarray
-    bigrams: np.ndarray
-    bigram_probabilities: np.ndarray
-
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per class and text, the mean log probability of its words and end; the word counts."""
-        hashes, codes, owners = _sequence(texts)
-        sequence = _find(self.words, hashes)[codes]
-        before, word = sequence[:-1], sequence[1:]
-        bigram = _find(self.bigrams, before << 32 | word)
-        lengths = np.bincount(owners, minlength=len(texts))
-        sums = [
-            np.bincount(owners, np.log(own[bigram] + backoff[before] * lower[word]), len(texts))
-            for own, backoff, lower in zip(
-                self.bigram_probabilities, self.backoff_weights, self.word_probabilities
-            )
+    """Both models as tables with a column per class, and the probabilities of an `unknown` word.
+
+    `words` has every counted word's ``probability`` and ``backoff`` weight, and `bigrams` every
+    telling bigram's ``direct`` probability. `gains` restates them for scoring: what each use of an
+    ``expression`` adds to the log-likelihood of a text of as many unknown words. A word's key there
+    is its complement, so words are negative and bigrams are not.
+    """
+
+    words: DataFrame
+    bigrams: DataFrame
+    unknown: tuple[float, ...]
+    gains: DataFrame
+
+    def with_log_likelihoods(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        """Add the struct `name`: ``words``, and per class the ``mean`` log probability of a step.
+
+        The steps of a text are its words and its end. Gains that fit the broadcast limit go to the
+        tasks; larger ones are joined with the expressions of the texts, with the same result.
+        """
+        summed = self._summed_in_tasks if fits_broadcast(self.gains) else self._summed_by_join
+        sums = F.col(name)
+        means = [
+            (sums[f"gain_{c}"] / sums["steps"] + math.log(self.unknown[c])).alias(f"mean_{c}")
+            for c in CLASSES
         ]
-        return np.array(sums) / lengths, lengths - 1
+        words = (sums["steps"] - 1).alias("words")
+        return summed(rows, text, name).withColumn(name, F.struct(words, *means))
+
+    def _summed_in_tasks(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        table = self.gains.toArrow().sort_by("expression")
+        keys = table["expression"].to_numpy()
+        gains = np.array([table[f"gain_{c}"].to_numpy() for c in CLASSES])
+        words, bigrams = (
+            (keys[kind], np.pad(gains[:, kind], ((0, 0), (0, 1)))) for kind in (keys < 0, keys >= 0)
+        )
+        sums = F.arrow_udf(
+            by_slices(lambda texts: _sum_gains(texts, *words, *bigrams)),
+            "steps long, gain_0 double, gain_1 double",
+        )
+        return rows.withColumn(name, sums(text))
+
+    def _summed_by_join(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        numbered = store(rows.withColumn("_text_no", F.monotonically_increasing_id()), "texts")
+        uses = numbered.select("_text_no", text.alias("text")).mapInArrow(
+            _count_uses, "_text_no long, expression long, uses long"
+        )
+        sums = F.struct(
+            F.expr("sum(IF(expression < 0, uses, 0))").alias("steps"),
+            *(F.expr(f"sum(uses * coalesce(gain_{c}, 0))").alias(f"gain_{c}") for c in CLASSES),
+        )
+        summed = lookup(uses, self.gains, "expression").groupBy("_text_no").agg(sums.alias(name))
+        return numbered.join(summed, "_text_no").drop("_text_no")
 
 
 def class_models(
-    counts: DataFrame, discount: float, min_lift: float, min_evidence: float, max_entries: int
+    counts: DataFrame, discount: float, min_lift: float, min_evidence: float
 ) -> ClassModels:
     """Build the models from stored `expression_counts`.
 
     An expression is telling if the log-likelihood ratio that it is over `min_lift` times as
     frequent in one class reaches `min_evidence`, or thrice that for the more numerous bigrams. The
-    tables hold up to `max_entries` words and as many bigrams, the telling first. Other words
-    are listed if they have one in `max_entries` of all contexts, and else share one entry.
+    models hold every word and every telling bigram, however many there are.
     """
     words, bigrams = counts.where("before IS NULL"), counts.where("before IS NOT NULL")
-    names = ["sources_0", "sources_1", "contexts_0", "contexts_1", "contexts"]
-    totals = words.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)).first()
-
-    odds = (totals.sources_1 + 1) / (totals.sources_0 + 1)
+    sources_0, sources_1, *contexts = _totals(
+        words, "sources_0", "sources_1", "contexts_0", "contexts_1"
+    )
+    odds = (sources_1 + 1) / (sources_0 + 1)
     evidence = _evidence(F.col("sources_0"), F.col("sources_1"), odds, min_lift)
     words = words.withColumn("telling", evidence >= min_evidence)
-    words = words.where(F.col("telling") | (F.col("contexts") >= totals.contexts / max_entries))
-    words = words.orderBy(F.desc("telling"), F.desc("contexts"), "word").limit(max_entries)
     bigrams = bigrams.where(evidence >= 3 * min_evidence)
-    bigrams = bigrams.orderBy(evidence.desc(), "before", "word").limit(max_entries)
-    return _smoothed(words.toArrow(), bigrams.toArrow(), totals.asDict(), discount)
+    bigrams = store(bigrams.select("before", "word", "count_0", "count_1"), "telling-bigrams")
+    return _smoothed(words, bigrams, contexts, discount)
 
 
 def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,33 +201,108 @@ def _evidence(first: Column, second: Column, odds: float, lift: float) -> Column
     return term(first, 1 - expected) + term(second, expected)
 
 
-def _smoothed(words: pa.Table, bigrams: pa.Table, totals: dict, discount: float) -> ClassModels:
-    def per_class(table: pa.Table, name: str) -> np.ndarray:
-        return np.array([table[f"{name}_{c}"].to_numpy() for c in CLASSES], float)
-
-    words = words.sort_by("word")
-    bigrams = bigrams.sort_by([("before", "ascending"), ("word", "ascending")])
-    known, telling = words["word"].to_numpy(), words["telling"].to_numpy()
-    contexts, pooled = per_class(words, "contexts"), words["contexts"].to_numpy()
-
-    shared = np.where(telling, discount * (contexts > 0).sum(axis=0), pooled)
-    shared = np.append(shared, totals["contexts"] - pooled.sum() + 1)
-    class_contexts = np.array([[max(totals[f"contexts_{c}"], 1)] for c in CLASSES])
-    own = np.pad(telling * np.maximum(contexts - discount, 0) / class_contexts, ((0, 0), (0, 1)))
-    word_probabilities = own + (1 - own.sum(axis=1, keepdims=True)) * shared / shared.sum()
-
-    before, word = (_find(known, bigrams[name].to_numpy()) for name in ("before", "word"))
-    listed = (before < len(known)) & (word < len(known))
-    before, word = before[listed], word[listed]
-    discounted = np.maximum(per_class(bigrams, "count")[:, listed] - discount, 0)
-    direct = discounted / np.maximum(per_class(words, "count")[:, before], 1)
-    backoff = 1 - np.array([np.bincount(before, row, len(known) + 1) for row in direct])
-    return ClassModels(
-        known, word_probabilities, backoff, before << 32 | word, np.pad(direct, ((0, 0), (0, 1)))
+def _smoothed(
+    words: DataFrame, bigrams: DataFrame, contexts: list[int], discount: float
+) -> ClassModels:
+    telling = F.col("telling")
+    classes = sum((F.col(f"contexts_{c}") > 0).cast("int") for c in CLASSES)
+    shared = F.when(telling, discount * classes).otherwise(F.col("contexts"))
+
+    def discounted(name: str) -> Column:
+        return F.greatest(F.col(name) - discount, F.lit(0.0))
+
+    own = [
+        F.when(telling, discounted(f"contexts_{c}") / max(contexts[c], 1)).otherwise(0.0)
+        for c in CLASSES
+    ]
+    all_shared, *all_own = _totals(words, shared, *own)
+    unknown = tuple((1 - taken) / (all_shared + 1) for taken in all_own)
+    words = words.select(
+        "word",
+        *_per_class("count_{c} AS uses_{c}"),
+        *((own[c] + shared * unknown[c]).alias(f"probability_{c}") for c in CLASSES),
+    )
+
+    paired = bigrams.select(F.explode(F.array("before", "word")).alias("word")).distinct()
+    paired = store(words.join(broadcast_if_small(paired), "word", "left_semi"), "paired-words")
+    firsts = paired.select(F.col("word").alias("before"), *_per_class("uses_{c}"))
+    seconds = paired.select("word", *_per_class("probability_{c}"))
+    direct = {
+        f"direct_{c}": discounted(f"count_{c}") / F.greatest(f"uses_{c}", F.lit(1)) for c in CLASSES
+    }
+    bigrams = lookup(lookup(bigrams, firsts, "before"), seconds, "word").withColumns(direct)
+    bigrams = store(bigrams, "bigram-probabilities")
+    backoffs = bigrams.groupBy("before").agg(*_per_class("1 - sum(direct_{c}) AS backoff_{c}"))
+    by_word = broadcast_if_small(backoffs.withColumnRenamed("before", "word"))
+    words = words.join(by_word, "word", "left").fillna(1.0, ["backoff_0", "backoff_1"])
+    return ClassModels(words, bigrams, unknown, _gains(words, bigrams, backoffs, unknown))
+
+
+def _gains(
+    words: DataFrame, bigrams: DataFrame, backoffs: DataFrame, unknown: tuple[float, ...]
+) -> DataFrame:
+    """log P(w | v) = log backoff(v) + log P(w) + log(1 + direct(v w) / (backoff(v) P(w))).
+
+    Each word of a text, the boundary too, is once v and once w, so it carries the first two terms.
+    A neutral word of one context is exactly as likely as an unknown one and adds nothing.
+    """
+    of_words = words.select(
+        F.bitwise_not("word").alias("expression"),
+        *(
+            F.log(F.expr(f"backoff_{c} * probability_{c}") / unknown[c]).alias(f"gain_{c}")
+            for c in CLASSES
+        ),
+    )
+    of_bigrams = lookup(bigrams, backoffs, "before").select(
+        F.expr("shiftleft(before, 32) | word AS expression"),
+        *_per_class("log1p(direct_{c} / (backoff_{c} * probability_{c})) AS gain_{c}"),
     )
+    return store(of_words.unionByName(of_bigrams).where("gain_0 != 0 OR gain_1 != 0"), "gains")
+
+
+def _per_class(expression: str) -> list[Column]:
+    return [F.expr(expression.format(c=c)) for c in CLASSES]
+
+
+def _totals(rows: DataFrame, *values: Column | str) -> list:
+    return [total or 0 for total in rows.agg(*map(F.sum, values)).first()]
+
+
+def _sum_gains(
+    texts: pa.Array,
+    words: np.ndarray,
+    word_gains: np.ndarray,
+    bigrams: np.ndarray,
+    bigram_gains: np.ndarray,
+) -> pa.Array:
+    hashes, codes, owners = _sequence(texts)
+    sequence = hashes[codes]
+    word = _find(words, ~hashes)[codes[1:]]
+    bigram = _find(bigrams, sequence[:-1] << 32 | sequence[1:])
+    sums = {
+        f"gain_{c}": np.bincount(owners, word_gains[c][word] + bigram_gains[c][bigram], len(texts))
+        for c in CLASSES
+    }
+    return structs(steps=np.bincount(owners, minlength=len(texts)), **sums)
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["text"]):
+            hashes, codes, owners = _sequence(batch["text"][part])
+            before, word = hashes[codes[:-1]], hashes[codes[1:]]
+            steps = {
+                "_text_no": np.tile(batch["_text_no"][part].to_numpy()[owners], 2),
+                "expression": np.append(~word, before << 32 | word),
+            }
+            uses = pa.table(steps).group_by(list(steps), use_threads=False)
+            uses = uses.aggregate([([], "count_all")]).select([*steps, "count_all"])
+            yield from uses.rename_columns([*steps, "uses"]).to_batches()
 
 
 def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in a sorted table, or the table's length if it is not there."""
     places = np.searchsorted(table, values)
-    return np.where(np.append(table, -1)[places] == values, places, len(table))
+    if len(table):
+        places[table.take(places, mode="clip") != values] = len(table)
+    return places

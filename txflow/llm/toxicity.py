@@ -4,11 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txflow.llm.batches import by_slices, structs
 from txflow.llm.documents import text_of, uniform
 from txflow.llm.kneser_ney import ClassModels, class_models, expression_counts
 from txflow.llm.shuffles import store
@@ -29,25 +27,20 @@ class ToxicityModel:
     slope: float = 2.0
     intercept: float = -1.0
 
-    def score(self, text: Column) -> Column:
-        """A struct of ``score``, from 0 to 1, and both mean log-likelihoods per word.
+    def with_scores(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        """Add the struct `name` of ``score``, from 0 to 1, and both mean log-likelihoods per word.
 
         The whole text counts. A null or wordless text scores 0.
         """
-        scored = F.arrow_udf(
-            by_slices(self._score),
-            "score double, toxic_log_likelihood double, ordinary_log_likelihood double",
-        )
-        return scored(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
-
-    def _score(self, texts: pa.Array) -> pa.Array:
-        (ordinary, toxic), words = self.models.log_likelihoods(texts)
-        logits = self.slope * np.arcsinh((toxic - ordinary) / _RATIO_UNIT) + self.intercept
-        return structs(
-            score=_logistic(logits) * (words > 0),
-            toxic_log_likelihood=toxic,
-            ordinary_log_likelihood=ordinary,
+        text = F.make_valid_utf8(F.coalesce(text, F.lit("")))
+        words, ordinary, toxic = (F.col(name)[field] for field in ("words", "mean_0", "mean_1"))
+        logit = self.slope * F.asinh((toxic - ordinary) / _RATIO_UNIT) + self.intercept
+        scored = F.struct(
+            F.when(words > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0).alias("score"),
+            toxic.alias("toxic_log_likelihood"),
+            ordinary.alias("ordinary_log_likelihood"),
         )
+        return self.models.with_log_likelihoods(rows, text, name).withColumn(name, scored)
 
 
 def label_texts(
@@ -71,7 +64,6 @@ def train_toxicity_model(
     discount: float = 0.75,
     min_lift: float = 3.0,
     evidence_levels: Sequence[float] = (2, 4, 8),
-    max_entries: int = 1 << 18,
     calibration_share: float = 0.2,
     text_col: str = "text",
     label_col: str = "toxic",
@@ -79,8 +71,7 @@ def train_toxicity_model(
     """Fit on all labelled texts: most are counted, and `calibration_share` are held back.
 
     Those set the curve, and choose among the `evidence_levels` that an expression needs to count
-    for one class. Copies of a text all fall on the same side. `max_entries` bounds the size of the
-    model; see `class_models` for it and the smoothing.
+    for one class. Copies of a text all fall on the same side. See `class_models` for the smoothing.
 
     A label other than 0 or false means toxic, and rows with a null label are left out. Without
     labels no text is found toxic.
@@ -93,7 +84,7 @@ def train_toxicity_model(
         (uniform(F.lit("calibration"), text_of(text_col)) < calibration_share).alias("held_back"),
     )
     counts = store(expression_counts(rows.where("NOT held_back")), "expression-counts")
-    tables = (class_models(counts, discount, min_lift, n, max_entries) for n in evidence_levels)
+    tables = (class_models(counts, discount, min_lift, n) for n in evidence_levels)
     fits = (_calibrated(ToxicityModel(models), rows.where("held_back")) for models in tables)
     return min(fits, key=lambda fit: fit[1])[0]
 
@@ -101,24 +92,25 @@ def train_toxicity_model(
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id`` and the fields of `ToxicityModel.score` for every row, without a shuffle.
+    """``doc_id`` and the fields of `ToxicityModel.with_scores` for every row.
 
     Repeated rows and null ids are passed through. Other columns are ignored; no rows give no rows.
     """
-    scored = model.score(text_of(text_col)).alias("scored")
-    return documents.select(F.col(id_col).alias("doc_id"), scored).select("doc_id", "scored.*")
+    texts = documents.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
+    return model.with_scores(texts, F.col("text"), "scored").select("doc_id", "scored.*")
 
 
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, *, threshold: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
     """The rows that score below `threshold`, with all their columns."""
-    return documents.where(model.score(text_of(text_col))["score"] < threshold)
+    scored = model.with_scores(documents, text_of(text_col), "_toxicity")
+    return scored.where(F.col("_toxicity.score") < threshold).drop("_toxicity")
 
 
 def _calibrated(model: ToxicityModel, held_back: DataFrame) -> tuple[ToxicityModel, float]:
     """Platt scaling on a histogram of the ratios, steadied by a weak prior, and its log loss."""
-    scored = held_back.select("label", model.score(F.col("text")).alias("s")).select("label", "s.*")
+    scored = model.with_scores(held_back, F.col("text"), "s").select("label", "s.*")
     ratio = (F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")) / _RATIO_UNIT
     bins = scored.groupBy(F.round(F.asinh(ratio), _HISTOGRAM_DIGITS), "label").count().collect()
     ratios, labels, counts = np.array(sorted(bins), float).reshape(-1, 3).T
@@ -132,7 +124,7 @@ def _calibrated(model: ToxicityModel, held_back: DataFrame) -> tuple[ToxicityMod
         step = np.linalg.solve(curvature, gradient)
         fitted = fitted - step / max(1, np.abs(step).max())
     loss = counts @ np.logaddexp(0, (1 - 2 * labels) * (inputs @ fitted))
-    return replace(model, slope=max(fitted[0], 0.0), intercept=fitted[1]), loss
+    return replace(model, slope=max(float(fitted[0]), 0.0), intercept=float(fitted[1])), loss
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
