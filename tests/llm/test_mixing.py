@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, runs_python, with_clashing_columns
+from txflow import settings
 from txflow.llm.mixing import balance_corpus, fit_mixture, mix_to_targets, tempered_targets
 
 TARGETS = {
@@ -54,11 +55,21 @@ def test_unreachable_targets_are_reported(rows):
     assert fit_mixture(rows, {"lang": {"en": 1, "de": 9}}, token_share=0.9).error > 0.5
 
 
-def test_tempering_flattens_up_to_a_limit_and_pools_small_values(spark):
+def test_tempering_flattens_up_to_a_limit_and_keeps_small_values(spark):
     sizes = [("a", 81), ("b", 16), ("c", 2), (None, 1)]
     table = spark.createDataFrame(sizes, "source string, n_tokens long")
-    targets = tempered_targets(table, ["source"], exponent=0.5, max_boost=3, max_values=2)
-    assert targets["source"] == pytest.approx({"a": 0.9, "b": 0.4, None: 0.09})
+    targets = tempered_targets(table, ["source"], exponent=0.5, max_boost=3)
+    expected = {"a": 0.9, "b": 0.4, "c": 0.06, None: 0.03}
+    assert dict(targets["source"].collect()) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("limit", ["-1", "10000000"])
+def test_every_source_of_a_long_tail_is_raked(spark, configure, limit):
+    configure({settings.BROADCAST_LIMIT: limit})
+    table = spark.range(10_000).selectExpr("id AS doc_id", "id AS source", "10 AS n_tokens")
+    mixed = mix_to_targets(table, tempered_targets(table, ["source"]))
+    assert mixed.columns == [*table.columns, "probability", "sampled"]
+    assert [row.probability for row in mixed.collect()] == pytest.approx([0.5] * 10_000)
 
 
 @pytest.mark.parametrize("texts", [[*ODD_TEXTS, "Court: buy, SALE.", "theorem court"], []])

@@ -5,39 +5,62 @@ is the product of one factor per margin, at most 1. Raking adjusts the factors o
 turn until the expected tokens of the sample meet the target shares of all margins at once.
 
 Only DataFrame functions touch the data. The sums of each step run over a stored table of token
-totals per combination of values, and only one number per named target leaves the cluster.
+totals per combination of values. Targets and factors are tables with a row per value, so a margin
+may have any number of values.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txflow.llm.documents import text_of, uniform
 from txflow.llm.shuffles import store
 from txflow.llm.topics import topic_of, words_of
+from txflow.operators.joins import fits_broadcast, lookup
 
-# Per margin, a number for each named value. The key None stands for null and all other values.
-ByValue = Mapping[str, Mapping[str | None, float]]
+# Per margin, a table of ``value`` and ``weight``, or a weight for each named value. In the latter,
+# the key None stands for null and all other values.
+Targets = Mapping[str, DataFrame | Mapping[str | None, float]]
+
+
+@dataclass(frozen=True)
+class Margin:
+    """A stored `table` with a row per ``_key`` of a margin, and whether it `is_small`."""
+
+    key: Column
+    table: DataFrame
+    is_small: bool
+
+    def joined(self, rows: DataFrame, key: Column, **columns: str) -> DataFrame:
+        """The rows with `columns` from the table's row for their `key`; null if there is none."""
+        table = self.table.select("_key", *(F.col(old).alias(new) for new, old in columns.items()))
+        keyed = rows.withColumn("_key", key)
+        if self.is_small:
+            keyed = keyed.join(F.broadcast(table), "_key", "left")
+        else:
+            keyed = lookup(keyed, table, "_key")
+        return keyed.drop("_key")
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted factors, and the largest `error` left in any target, as a share of the sample."""
+    """Fitted factors, and the `error` left: the share of the sample that the worst margin misses.
+
+    The misses of a margin's values add up, so that those of many small values show as well.
+    """
 
-    factors: ByValue
+    factors: Mapping[str, Margin]
     error: float = math.inf
 
-    def probability(self, margins: Mapping[str, Column] | None = None) -> Column:
-        """The probability of sampling a row. `margins` default to the columns of their names."""
-        factors = [
-            _by_value(margins[name] if margins else F.col(name), numbers)
-            for name, numbers in self.factors.items()
-        ]
-        return F.least(math.prod(factors, start=F.lit(1.0)), F.lit(1.0))
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``probability`` of being sampled."""
+        keys = {name: margin.key for name, margin in self.factors.items()}
+        return _with_probability(rows, self.factors, keys)
 
 
 def tempered_targets(
@@ -46,30 +69,27 @@ def tempered_targets(
     *,
     exponent: float = 0.7,
     max_boost: float = 1.5,
-    max_values: int = 1000,
     tokens_col: str = "n_tokens",
-) -> ByValue:
+) -> dict[str, DataFrame]:
     """Targets that flatten each margin: token shares to the power `exponent`.
 
-    No value's share grows by more than `max_boost` times. The `max_values` largest values of a
-    margin get a target each, and all others one together.
+    No value's share grows by more than `max_boost` times. Every value that has tokens, null too,
+    gets a target of its own.
     """
     (total,) = rows.agg(F.sum(_tokens(tokens_col))).first()
     targets = {}
     for name in margins:
-        sizes = rows.groupBy(F.col(name).cast("string").alias("value"))
-        sizes = sizes.agg(F.sum(_tokens(tokens_col)).alias("size"))
-        largest = sizes.where("size > 0 AND value IS NOT NULL").orderBy(F.desc("size"), "value")
-        named = dict(largest.limit(max_values).collect())
-        named[None] = (total or 0) - sum(named.values())
-        shares = {value: size / total for value, size in named.items() if size}
-        targets[name] = {v: min(share**exponent, share * max_boost) for v, share in shares.items()}
+        shares = rows.groupBy(F.col(name).cast("string").alias("value"))
+        shares = shares.agg((F.sum(_tokens(tokens_col)) / (total or 1)).alias("share"))
+        shares = store(shares.where("share > 0"), "mixture-shares")
+        weight = F.least(F.col("share") ** exponent, F.col("share") * max_boost)
+        targets[name] = shares.select("value", weight.alias("weight"))
     return targets
 
 
 def fit_mixture(
     rows: DataFrame,
-    targets: ByValue,
+    targets: Targets,
     *,
     token_share: float = 0.5,
     tolerance: float = 1e-4,
@@ -84,51 +104,54 @@ def fit_mixture(
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("there must be a margin, and token_share must lie within (0, 1]")
-    if any(not weight >= 0 for weights in targets.values() for weight in weights.values()):
-        raise ValueError("target weights must not be negative")
-    values = [
-        _named(F.col(name), weights).alias(f"margin_{number}")
-        for number, (name, weights) in enumerate(targets.items())
-    ]
+    start = token_share ** (1 / len(targets))
+    margins = {name: _margin(rows, name, weights, start) for name, weights in targets.items()}
+    values = [margin.key.alias(f"margin_{n}") for n, margin in enumerate(margins.values())]
     cells = rows.groupBy(*values).agg(F.sum(_tokens(tokens_col)).alias("tokens"))
     cells = store(cells.where("tokens > 0"), "mixture-cells")
-    margins = dict(zip(targets, map(F.col, cells.columns)))
+    keys = dict(zip(targets, map(F.col, cells.columns)))
     budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    start = token_share ** (1 / len(targets))
-    factors = {
-        name: {value: start for value, weight in weights.items() if weight}
-        for name, weights in targets.items()
-    }
 
-    error = math.inf
+    def with_sizes(name: str) -> DataFrame:
+        sizes = _with_probability(cells, margins, keys).select(
+            keys[name].alias("_key"), F.expr("nullif(tokens * probability, 0) AS size")
+        )
+        both = margins[name].table.select("_key", "weight", "factor")
+        both = both.unionByName(sizes, allowMissingColumns=True).groupBy("_key")
+        sums = (F.sum(column).alias(column) for column in ("weight", "factor", "size"))
+        return store(both.agg(*sums).where("weight > 0"), "mixture-factors")
+
+    error, wanted = math.inf, {}
     for _ in range(max_sweeps):
-        previous, error = error, 0.0
+        misses = []
         for name, margin in margins.items():
-            sampled = F.sum(F.col("tokens") * Mixture(factors).probability(margins))
-            expected = {v: size for v, size in cells.groupBy(margin).agg(sampled).collect() if size}
-            weight = math.fsum(targets[name][value] for value in expected)
-            for value, size in expected.items():
-                wanted = budget * targets[name][value] / weight
-                factors[name][value] *= wanted / size
-                error = max(error, abs(size - wanted) / budget)
+            table = with_sizes(name)
+            if name not in wanted:
+                (weight,) = table.where("size > 0").agg(F.sum("weight")).first()
+                wanted[name] = F.col("weight") * (budget / (weight or 1))
+            factor = F.col("factor") * F.coalesce(wanted[name] / F.col("size"), F.lit(1.0))
+            margins[name] = replace(margin, table=table.withColumn("factor", factor))
+            miss = F.abs(F.col("size") - wanted[name]).alias("miss")
+            misses.append(table.select(F.lit(name).alias("margin"), miss))
+        missed = reduce(DataFrame.union, misses).groupBy("margin").sum("miss").collect()
+        previous, error = error, max((miss / budget for _, miss in missed if miss), default=0.0)
         if error <= tolerance or abs(previous - error) <= tolerance / 100:
             break
-    return Mixture(factors, error)
+    return Mixture(margins, error)
 
 
 def mix_to_targets(
-    rows: DataFrame, targets: ByValue, *, seed: int = 0, id_col: str = "doc_id", **options
+    rows: DataFrame, targets: Targets, *, seed: int = 0, id_col: str = "doc_id", **options
 ) -> DataFrame:
     """The rows with their ``probability`` under `fit_mixture`, and whether they are ``sampled``.
 
     The draw depends on the id and the `seed` alone: reruns agree, and rows that share an id, or
     have none, share their draw. Null or negative token counts count as zero, and a null value of a
     margin belongs to the target None. Columns named like the two new ones are replaced. No rows
-    give no rows. The rows themselves are not shuffled.
+    give no rows. The rows are shuffled only for a margin whose factors are too many to broadcast.
     """
-    probability = fit_mixture(rows, targets, **options).probability()
-    draw = uniform(F.lit(seed), F.col(id_col))
-    return rows.withColumns({"probability": probability, "sampled": draw < probability})
+    mixed = fit_mixture(rows, targets, **options).with_probability(rows)
+    return mixed.withColumn("sampled", uniform(F.lit(seed), F.col(id_col)) < F.col("probability"))
 
 
 def balance_corpus(documents: DataFrame, **options) -> DataFrame:
@@ -151,12 +174,36 @@ def _tokens(tokens_col: str) -> Column:
     return F.greatest(F.col(tokens_col).cast("long"), F.lit(0))
 
 
-def _named(value: Column, numbers: Mapping[str | None, float]) -> Column:
-    text = value.cast("string")
-    return F.when(text.isin([name for name in numbers if name is not None]), text)
+def _key(value: Column) -> Column:
+    """A value as text that is never null, so that null joins like any other value."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
+
+
+def _margin(
+    rows: DataFrame, name: str, weights: DataFrame | Mapping[str | None, float], factor: float
+) -> Margin:
+    value = F.col(name).cast("string")
+    if not isinstance(weights, DataFrame):
+        value = F.when(value.isin([named for named in weights if named is not None]), value)
+        listed = {
+            "value": pa.array(list(weights)).cast(pa.string()),
+            "weight": pa.array(list(weights.values()), pa.float64()),
+        }
+        weights = rows.sparkSession.createDataFrame(pa.table(listed))
+    table = weights.groupBy(_key(F.col("value")).alias("_key")).agg(
+        F.sum("weight").cast("double").alias("weight"), F.lit(factor).alias("factor")
+    )
+    table = store(table.where("weight IS DISTINCT FROM 0"), "mixture-targets")
+    if not table.where("weight IS NULL OR isnan(weight) OR weight < 0").isEmpty():
+        raise ValueError("target weights must not be negative")
+    return Margin(_key(value), table, fits_broadcast(table))
 
 
-def _by_value(value: Column, numbers: Mapping[str | None, float]) -> Column:
-    named = {name: number for name, number in numbers.items() if name is not None}
-    table = F.from_json(F.lit(json.dumps(named)), "map<string, double>")
-    return F.coalesce(F.try_element_at(table, value.cast("string")), F.lit(numbers.get(None, 0.0)))
+def _with_probability(
+    rows: DataFrame, margins: Mapping[str, Margin], keys: Mapping[str, Column]
+) -> DataFrame:
+    factors = [f"_factor_{n}" for n in range(len(margins))]
+    for factor, (name, margin) in zip(factors, margins.items()):
+        rows = margin.joined(rows, keys[name], **{factor: "factor"})
+    product = F.coalesce(math.prod(map(F.col, factors)), F.lit(0.0))
+    return rows.withColumn("probability", F.least(product, F.lit(1.0))).drop(*factors)
