@@ -102,6 +102,30 @@ def test_closed_hours_do_not_depend_on_batches_or_restarts(
     )
 
 
+def test_files_of_one_landing_do_not_judge_each_other_across_batches(spark, tmp_path, output, land):
+    files = [
+        (1, ["no trip"]),
+        (1, [trip("01:30", 1), trip("05:30", 1)]),
+        (1, [trip("01:40", 1), trip("05:40", 1)]),
+        (1, [trip("01:50", 1), trip("05:50", 1)]),
+        (2, [trip("01:55", 1), trip("07:00", 1)]),
+        (2, ["no trip"]),
+    ]
+    for time, lines in files:
+        os.utime(land(*lines), (1.8e9 + time,) * 2)
+    source = LandingFolder(f"{tmp_path}/landing", 2)
+    follow(taxi_closed_hours.start(spark, source, output, UNTIL_CAUGHT_UP))
+
+    assert_rows(
+        taxi_closed_hours.read(spark, output),
+        [
+            (hour(1), True, 3, 3.0, 1, 0, 0),
+            (hour(5), True, 3, 3.0, 0, 0, 0),
+            (hour(7), False, 0, 0.0, 0, 1, 0),
+        ],
+    )
+
+
 def test_busy_zones_with_more_zones_than_counters(spark, source, output, land, run_with_crashes):
     start = partial(taxi_busy_zones.start, spark, source, output, UNTIL_CAUGHT_UP)
     draw = random.Random(7)

@@ -29,18 +29,17 @@ class LandingFolder:
     max_files_per_batch: int = DEFAULT_FILES_PER_BATCH
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The `line_text` of all files, past and future, and when its file `landed_at`.
+        """The `line_text` of all files, past and future, its `file_path` and when that `landed_at`.
 
         That time is the file's modification time on the clock of the session time zone.
         """
-        modified = F.col("_metadata.file_modification_time")
-        return (
-            watch_folder(spark, self.max_files_per_batch)
-            .text(self.path)
-            .select(
-                F.col("value").alias("line_text"), modified.cast("timestamp_ntz").alias("landed_at")
-            )
-        )
+        lines = watch_folder(spark, self.max_files_per_batch).text(self.path)
+        return lines.select(F.col("value").alias("line_text"), *_landing())
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """`file_path` and `landed_at` of the non-empty files that are there now. None is opened."""
+        files = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        return files.where("length > 0").select(*_landing())
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -74,6 +73,11 @@ def read_new_lines(spark: SparkSession, path: str, known_files: DataFrame) -> Da
     return _numbered(spark.read.text([literal_path(file.path) for file in new_files]))
 
 
+def _landing() -> list[Column]:
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return [F.col("_metadata.file_path").alias("file_path"), modified.alias("landed_at")]
+
+
 def _listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", _file_name())
 

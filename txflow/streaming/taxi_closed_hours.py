@@ -3,7 +3,10 @@
 Spark's own watermark moves only between micro-batches, so what it drops depends on their size, and
 it does not say what that was. Here every file is judged by the latest pickup of the files that
 landed before it, whichever batch they were in. All that a batch hands to the next is the hours
-that are still open, one of which holds that latest pickup.
+that are still open, one of which holds that latest pickup, and how far its last landing was read.
+
+A landing is all files of one modification time, such as the parts of a long file. It moves the
+watermark only once all of them have been read.
 """
 
 from functools import partial
@@ -15,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from txflow.functions.clock import hour_start, minutes
 from txflow.functions.numbers import is_finite, sum_or_zero
 from txflow.plans.taxi.arrivals import HOUR_SCHEMA
-from txflow.records.trips import trips
+from txflow.records import is_accepted
+from txflow.records.trips import parse_lines
 from txflow.sources.lines import LandingFolder
 from txflow.storage.tables import AppendTable, SnapshotTable
 from txflow.storage.workspace import cached
@@ -23,6 +27,7 @@ from txflow.streaming.runner import CONTINUOUSLY, Schedule, start_query
 
 ARRIVALS_SCHEMA = f"{HOUR_SCHEMA}, last_pickup timestamp_ntz, fate string"
 OPEN_SCHEMA = f"{HOUR_SCHEMA}, last_pickup timestamp_ntz, watermark timestamp_ntz"
+LANDING_SCHEMA = "landed_at timestamp_ntz, files_read bigint, unfinished boolean"
 
 
 def start(
@@ -37,22 +42,21 @@ def start(
     A trip picked up more than that delay after its file landed comes from a meter with a wrong
     date. One such trip would close every hour up to its own, so it is counted as misdated and
     moves no watermark. The session time zone must therefore be that of the meters. Files with the
-    same modification time do not judge each other, unless a batch ends between them.
+    same modification time that are in the folder together never judge each other.
     """
-    pickup, delay = F.col("pickup_time"), minutes(delay_minutes)
-    rows = (
-        trips(source.stream(spark))
-        .where(is_finite("total_amount"))
-        .select(
-            "landed_at",
-            hour_start(pickup).alias("hour_start"),
-            (pickup > F.col("landed_at") + delay).alias("misdated"),
-            F.lit(1).alias("trips"),
-            F.col("total_amount").alias("revenue"),
-            pickup.alias("last_pickup"),
-        )
+    # Other lines stay, without an hour, so that a file without trips counts as read too.
+    is_trip = is_accepted() & is_finite("total_amount")
+    pickup, delay = F.when(is_trip, F.col("pickup_time")), minutes(delay_minutes)
+    rows = parse_lines(source.stream(spark)).select(
+        "landed_at",
+        "file_path",
+        hour_start(pickup).alias("hour_start"),
+        (pickup > F.col("landed_at") + delay).alias("misdated"),
+        F.lit(1).alias("trips"),
+        F.col("total_amount").alias("revenue"),
+        pickup.alias("last_pickup"),
     )
-    return start_query(rows, partial(_close_hours, output, delay), output, schedule)
+    return start_query(rows, partial(_close_hours, source, output, delay), output, schedule)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
@@ -86,32 +90,63 @@ def read(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _close_hours(output: str, delay: Column, batch: DataFrame, batch_id: int) -> None:
+def _close_hours(
+    source: LandingFolder, output: str, delay: Column, batch: DataFrame, batch_id: int
+) -> None:
     spark = batch.sparkSession
     arrivals, open_hours = _arrivals(spark, output), _open(spark, output)
-    held = open_hours.read_version(batch_id - 1)
-    with cached(_add_up(batch, "landed_at", "misdated")) as subtotals:
+    held, landing = open_hours.read_version(batch_id - 1), _last_landing(spark, output)
+    previous = landing.read_version(batch_id - 1 if landing.has_version(batch_id - 1) else -1)
+    with (
+        cached(_add_up(batch, "landed_at", "file_path", "misdated")) as subtotals,
+        cached(_watermarks(subtotals, held, previous, delay)) as watermarks,
+    ):
         late = _has_passed(F.col("watermark"))
         fate = F.when(F.col("misdated"), "misdated").when(late, "dropped").otherwise("accepted")
-        judged = subtotals.join(_watermarks(subtotals, held, delay), "landed_at")
+        judged = subtotals.where("hour_start IS NOT NULL").join(watermarks, "landed_at")
         arrivals.write(_add_up(judged, fate.alias("fate")), batch_id)
-
-    accepted = arrivals.read_version(batch_id).where("fate = 'accepted'")
-    hours = _add_up(accepted.unionByName(held, allowMissingColumns=True))
-    hours = hours.withColumn("watermark", hours.agg(F.max("last_pickup") - delay).scalar())
-    _closed(spark, output).write(hours.where(_has_passed(F.col("watermark"))), batch_id)
-    open_hours.write(hours.where(~_has_passed(F.col("watermark"))), batch_id)
-
-
-def _watermarks(subtotals: DataFrame, held: DataFrame, delay: Column) -> DataFrame:
+        landing.write(_progress(subtotals, previous, source.files(spark)), batch_id)
+
+        accepted = arrivals.read_version(batch_id).where("fate = 'accepted'")
+        hours = _add_up(accepted.unionByName(held, allowMissingColumns=True))
+        if landing.read_version(batch_id).where("unfinished").isEmpty():
+            watermark = hours.agg(F.max("last_pickup") - delay)
+        else:
+            met = watermarks.select("watermark").union(held.select("watermark"))
+            watermark = met.agg(F.max("watermark"))
+        hours = hours.withColumn("watermark", watermark.scalar())
+        _closed(spark, output).write(hours.where(_has_passed(F.col("watermark"))), batch_id)
+        open_hours.write(hours.where(~_has_passed(F.col("watermark"))), batch_id)
+
+
+def _watermarks(
+    subtotals: DataFrame, held: DataFrame, previous: DataFrame, delay: Column
+) -> DataFrame:
     """The watermark that each landing of a batch meets. The window has a row per file at most."""
     reached = F.max(F.when(~F.col("misdated"), F.col("last_pickup"))) - delay
     earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    before_batch = held.agg(F.max("watermark")).scalar()
+    continued = F.col("landed_at") == previous.agg(F.max("landed_at")).scalar()
+    before_batch = F.when(continued, held.agg(F.max("watermark")).scalar()).otherwise(
+        held.agg(F.max("last_pickup") - delay).scalar()
+    )
     landings = subtotals.groupBy("landed_at").agg(F.max(reached).over(earlier).alias("in_batch"))
     return landings.select("landed_at", F.greatest("in_batch", before_batch).alias("watermark"))
 
 
+def _progress(subtotals: DataFrame, previous: DataFrame, files: DataFrame) -> DataFrame:
+    """The last landing of a batch, how many of its `files` were read, and whether it has more."""
+    last = F.coalesce(*(rows.agg(F.max("landed_at")).scalar() for rows in (subtotals, previous)))
+    read_now = subtotals.groupBy("landed_at").agg(F.count_distinct("file_path").alias("files_read"))
+    return (
+        read_now.unionByName(previous.drop("unfinished"))
+        .unionByName(files, allowMissingColumns=True)
+        .groupBy("landed_at")
+        .agg(F.sum("files_read").alias("files_read"), F.count("file_path").alias("files"))
+        .where(F.col("landed_at") == last)
+        .withColumn("unfinished", F.col("files_read") < F.col("files"))
+    )
+
+
 def _add_up(rows: DataFrame, *more: Column | str) -> DataFrame:
     return rows.groupBy("hour_start", *more).agg(
         F.sum("trips").alias("trips"),
@@ -132,5 +167,9 @@ def _open(spark: SparkSession, output: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output}/open", OPEN_SCHEMA)
 
 
+def _last_landing(spark: SparkSession, output: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{output}/last_landing", LANDING_SCHEMA)
+
+
 def _closed(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/closed", HOUR_SCHEMA)
