@@ -59,10 +59,17 @@ def test_tempering_flattens_up_to_a_limit_and_keeps_small_values(spark):
     sizes = [("a", 81), ("b", 16), ("c", 2), (None, 1)]
     table = spark.createDataFrame(sizes, "source string, n_tokens long")
     targets = tempered_targets(table, ["source"], exponent=0.5, max_boost=3)
-    expected = {"a": 0.9, "b": 0.4, "c": 0.06, None: 0.03}
+    expected = {"a": 0.63, "b": 0.28, "c": 0.06, None: 0.03}
     assert dict(targets["source"].collect()) == pytest.approx(expected)
 
 
+def test_the_default_targets_even_out_sources_of_moderate_size(spark):
+    sizes = {"hot": 10, **{f"site {n}": 1 for n in range(20)}}
+    table = spark.createDataFrame(list(sizes.items()), "source string, n_tokens long")
+    expected = {source: size**0.7 / (10**0.7 + 20) for source, size in sizes.items()}
+    assert dict(tempered_targets(table, ["source"])["source"].collect()) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("limit", ["-1", "10000000"])
 def test_every_source_of_a_long_tail_is_raked(spark, configure, limit):
     configure({settings.BROADCAST_LIMIT: limit})

@@ -71,18 +71,20 @@ def tempered_targets(
     max_boost: float = 1.5,
     tokens_col: str = "n_tokens",
 ) -> dict[str, DataFrame]:
-    """Targets that flatten each margin: token shares to the power `exponent`.
+    """Targets that flatten each margin: token shares to the power `exponent`, scaled to sum to 1.
 
-    No value's share grows by more than `max_boost` times. Every value that has tokens, null too,
-    gets a target of its own.
+    No value's share grows by more than `max_boost` times; what that holds back goes to the other
+    values. Every value that has tokens, null too, gets a target of its own.
     """
+    if not max_boost >= 1:
+        raise ValueError("max_boost must be at least 1")
     (total,) = rows.agg(F.sum(_tokens(tokens_col))).first()
     targets = {}
     for name in margins:
         shares = rows.groupBy(F.col(name).cast("string").alias("value"))
         shares = shares.agg((F.sum(_tokens(tokens_col)) / (total or 1)).alias("share"))
         shares = store(shares.where("share > 0"), "mixture-shares")
-        weight = F.least(F.col("share") ** exponent, F.col("share") * max_boost)
+        weight = _normalised(shares, F.col("share") ** exponent, F.col("share") * max_boost)
         targets[name] = shares.select("value", weight.alias("weight"))
     return targets
 
@@ -174,6 +176,22 @@ def _tokens(tokens_col: str) -> Column:
     return F.greatest(F.col(tokens_col).cast("long"), F.lit(0))
 
 
+def _normalised(rows: DataFrame, weight: Column, limit: Column) -> Column:
+    """The weights, scaled so that they sum to 1 when each is held to its `limit`.
+
+    Each pass shares out what the values at their limit leave, until no further value reaches it.
+    """
+    scale = 0.0
+    while True:
+        at_limit = weight * scale >= limit
+        taken, free = rows.agg(
+            F.sum(F.when(at_limit, limit).otherwise(0.0)), F.sum(F.when(~at_limit, weight))
+        ).first()
+        if not free or taken + scale * free >= 1 - 1e-9:
+            return F.least(weight * scale, limit)
+        scale = (1 - taken) / free
+
+
 def _key(value: Column) -> Column:
     """A value as text that is never null, so that null joins like any other value."""
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
