@@ -42,6 +42,35 @@ def test_differences_in_wording_are_listed_and_weighed(spark):
     )
 
 
+def test_differences_cover_the_whole_license(spark):
+    mit, apache = (
+        max((template.wording for template in TEMPLATES if template.license == name), key=len)
+        for name in ("MIT", "Apache-2.0")
+    )
+    # These changes to the licenses are made up for the test.
+    rider = "The Software shall be used for Good, not Evil."
+    texts = [
+        mit,
+        mit.replace(MIT, f"{MIT} {rider}"),
+        f"{mit} {rider}",
+        mit.replace("WITHOUT WARRANTY", "WITH WARRANTY"),
+        f"{MIT} The authors accept all liability.",
+        apache.replace("In no event", "In every event"),
+    ]
+    found = scan_licenses(documents(spark, map(embedded, texts)))
+    assert_rows(
+        found.selectExpr("doc_id", "license", "wording", "missing_words", "size(added_words)"),
+        [
+            (0, "MIT", "exact", [], 0),
+            (1, "MIT", "altered", [], 9),
+            (2, "MIT", "altered", [], 9),
+            (3, "MIT", "altered", ["without"], 1),
+            (4, "MIT", "altered", [], 5),
+            (5, "Apache-2.0", "altered", ["no"], 1),
+        ],
+    )
+
+
 def test_all_statements_of_a_long_text_are_found_with_their_offsets(spark):
     text = "é😀 " * 50_000 + "All rights reserved. Released under the MIT License. " * 150
     found = scan_licenses(documents(spark, [text, text], ids=[None, None])).collect()

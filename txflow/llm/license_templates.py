@@ -1,16 +1,18 @@
 """The standard wording of common licenses and notices, by SPDX identifier."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One way to state a license."""
+    """One way to state a license, and whether it `has_terms` that later sentences can add to."""
 
     license: str
     wording: str
+    has_terms: bool = False
 
 
-# The grants and file headers that the licenses themselves prescribe.
+# How the licenses and their file headers begin. These openings are also quoted alone.
 _HEADERS = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
         this file except in compliance with the License. You may obtain a copy of the License""",
@@ -37,6 +39,74 @@ _HEADERS = {
 _THIRD_BSD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
     may be used to endorse or promote products derived from this software without specific prior
     written permission."""
+_HEADERS["BSD-3-Clause"] = f"{_HEADERS['BSD-2-Clause']} {_THIRD_BSD_CLAUSE}"
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+    ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+    MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+    COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+    ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+    OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+
+# All that follows each opening.
+_ENDINGS = {
+    "Apache-2.0": """at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law
+        or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+        BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the
+        License for the specific language governing permissions and limitations under the
+        License.""",
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+    "ISC": """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD
+        TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
+        EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES
+        OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION
+        OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+        USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "MIT": """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+        PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+        FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE.""",
+    "MPL-2.0": "at https://mozilla.org/MPL/2.0/.",
+    "Unlicense": """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this
+        software, either in source code form or as a compiled binary, for any purpose, commercial or
+        non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author
+        or authors of this software dedicate any and all copyright interest in the software to the
+        public domain. We make this dedication for the benefit of the public at large and to the
+        detriment of our heirs and successors. We intend this dedication to be an overt act of
+        relinquishment in perpetuity of all present and future rights to this software under
+        copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+        IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+        PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY
+        CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+        ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+        SOFTWARE. For more information, please refer to <https://unlicense.org/>""",
+}
+
+# Whole texts. For Apache and Mozilla these are the file header and the license itself.
+_WHOLE_TEXTS = [
+    *((name, f"{_HEADERS[name]} {ending}") for name, ending in _ENDINGS.items()),
+    *(
+        (name, (files(__package__) / "license_texts" / f"{name}.txt").read_text("utf-8"))
+        for name in ("Apache-2.0", "MPL-2.0")
+    ),
+]
+# Their links are given with either scheme, and the Apache License also without its appendix.
+_WHOLE_TEXTS += [
+    (name, variant)
+    for name, text in _WHOLE_TEXTS
+    for variant in (
+        text.replace("https:", "http:"),
+        text.replace("http:", "https:"),
+        text.partition("APPENDIX:")[0],
+    )
+    if variant != text
+]
+
 _GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the
     GNU {} Public License as published by the Free Software Foundation, either version {} of the
     License, or (at your option) any later version."""
@@ -88,8 +158,7 @@ _IDENTIFIERS = [
 ]
 
 TEMPLATES = (
-    *(Template(name, wording) for name, wording in _HEADERS.items()),
-    Template("BSD-3-Clause", f"{_HEADERS['BSD-2-Clause']} {_THIRD_BSD_CLAUSE}"),
+    *(Template(name, text, has_terms=True) for name, text in [*_HEADERS.items(), *_WHOLE_TEXTS]),
     *(
         Template(f"{name}-or-later", _GNU_HEADER.format(*words))
         for name, words in _GNU_LICENSES.items()
@@ -100,7 +169,12 @@ TEMPLATES = (
 )
 
 # Words of which every template has one every few lines. Only text near them is examined.
-CUES = r"licen[cs]|copyright|reserved|permission|distribut|software|\bcc\W{0,8}(?:by|0)"
+CUES = (
+    r"licen[cs]|copyright|reserved|permission|distribut|software|\bcc\W{0,8}(?:by|0)"
+    r"|warrant|\bliab|damages|contribut|dedicat|jurisdiction|enforceable|\bentit(?:y|ies)|notice"
+    r"|derivative|source\W{1,8}(?:code|form)|brackets|negligence|limitation|litigation|contract"
+    r"|authorship|disclaimer\W*"
+)
 
 # Words that say which license is meant. A text without them states another, however similar it is.
 NAMING_WORDS = frozenset("agpl apache bsd cc cc0 commons gnu gpl isc lgpl mit mozilla mpl".split())

@@ -6,6 +6,7 @@ most bytes are then compared with the block word by word, and the differences de
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -25,6 +26,13 @@ from txflow.llm.license_templates import CUES, DECISIVE_WORDS, NAMING_WORDS, TEM
 _WORD = re.compile(r"[^\W_]+")
 _CUE_REACH = 160
 _LONGEST_INSERTION = 12
+_SHORTEST_STEP = 128
+# A sentence that sets a condition on the software, or speaks of warranty or liability.
+_FURTHER_TERM = re.compile(
+    r"[\W\d]*+(?=[^.]*\b(?:warrant|liab)|(?=[^.]*\bsoftware\b)"
+    r"[^.]*\b(?:shall|must|may\W+(?:not|only)|cannot|prohibited)\b)[^.]*[^\W_]",
+    re.I,
+)
 _COMPRESSION = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 3, "search_log": 5}
 _FINDINGS = pa.schema(
     {
@@ -48,6 +56,7 @@ class _Finding(NamedTuple):
     bytes_saved: int
     missing_words: list[str]
     added_words: list[str]
+    has_terms: bool
 
     def agreement(self) -> int:
         return self.end - self.start - 2 * len(self.added_words) - len(self.missing_words)
@@ -71,7 +80,8 @@ def scan_licenses(
     license's name among them; the one that agrees best wins, the better compressor on ties, and the
     rest of the block is searched again. ``wording`` is ``exact``, ``edited`` if there are
     ``missing_words`` or ``added_words``, or ``altered`` if one of them is a number or a word such
-    as "not". Offsets are half-open, in characters.
+    as "not". Sentences right after a license's terms that set a condition on the software, or speak
+    of warranty or liability, are added words that alter it. Offsets are half-open, in characters.
 
     Whole texts are searched. A null or empty text has no findings. Repeated rows and null ids are
     passed through. Other columns are ignored; no rows give no rows. Nothing is shuffled.
@@ -97,9 +107,9 @@ class _Scanner:
 
     def __init__(self, templates: Sequence[Template], cues: str, finalists: int, coverage: float):
         self._cues, self._finalists, self._coverage = re.compile(cues, re.I), finalists, coverage
-        self._names = [template.license for template in templates]
+        self._templates = templates
         self._words = [_WORD.findall(template.wording.lower()) for template in templates]
-        self._longest = max(map(len, self._words), default=1)
+        self._counts = [Counter(words) for words in self._words]
         self._plain = _compressor([])
         self._primed = [_compressor(words) for words in self._words]
         self._most_saved = np.maximum(
@@ -108,6 +118,17 @@ class _Scanner:
 
     def scan(self, text: str) -> Iterator[_Finding]:
         """The statements in a text, in order."""
+        findings = list(self._matches(text))
+        for found, limit in zip(findings, [*(later.start for later in findings[1:]), len(text)]):
+            end = found.end
+            while found.has_terms and (term := _FURTHER_TERM.match(text, end, limit)):
+                end = term.end()
+            if end > found.end:
+                added = found.added_words + _WORD.findall(text[found.end : end].lower())
+                found = found._replace(end=end, wording="altered", added_words=added)
+            yield found
+
+    def _matches(self, text: str) -> Iterator[_Finding]:
         cues = np.array([cue.span() for cue in self._cues.finditer(text)], int).reshape(-1, 2)
         starts, ends = np.maximum(cues[:, 0] - _CUE_REACH, 0), cues[:, 1] + _CUE_REACH
         for start, end in zip(*merge_ranges(starts, ends)):
@@ -118,10 +139,13 @@ class _Scanner:
 
     def _scan_block(self, words: list[str]) -> Iterator[_Finding]:
         """A long block is searched in overlapping stretches, so that the work stays linear."""
-        first = 0
+        counts = Counter(words)
+        long = (n for n, own in enumerate(self._words) if len(own) > _SHORTEST_STEP)
+        lengths = (len(self._words[n]) for n in long if self._may_cover(counts, n))
+        first, step = 0, max(lengths, default=_SHORTEST_STEP)
         while first < len(words):
-            end = first + 3 * self._longest
-            settled = end if end >= len(words) else first + self._longest
+            end = first + 3 * step
+            settled = end if end >= len(words) else first + step
             found = [f for f in self._scan_stretch(words, first, end) if f.start < settled]
             yield from found
             first = max([settled, *(finding.end for finding in found)])
@@ -137,11 +161,20 @@ class _Scanner:
 
     def _best(self, words: list[str]) -> _Finding | None:
         """Templates rank by the bytes they save, weighed by the share of their own that this is."""
-        saved = np.maximum(self._bytes_saved(words, self._primed), 0)
-        ranked = np.argsort(-saved * saved / self._most_saved, kind="stable")[: self._finalists]
-        confirmed = (self._confirm(words, n, int(saved[n])) for n in ranked if saved[n])
+        counts = Counter(words)
+        possible = [n for n in range(len(self._words)) if self._may_cover(counts, n)]
+        saved = np.maximum(self._bytes_saved(words, [self._primed[n] for n in possible]), 0)
+        ranked = np.argsort(-saved * saved / self._most_saved[possible], kind="stable")
+        finalists = (n for n in ranked[: self._finalists] if saved[n])
+        confirmed = (self._confirm(words, possible[n], int(saved[n])) for n in finalists)
         return max(filter(None, confirmed), key=_Finding.agreement, default=None)
 
+    def _may_cover(self, counts: Counter, number: int) -> bool:
+        """Whether enough of a template's words are there, in any order, for it to be confirmed."""
+        own = self._counts[number]
+        common = sum(min(own[word], counts[word]) for word in own.keys() & counts.keys())
+        return common >= self._coverage * len(self._words[number])
+
     def _bytes_saved(self, words: list[str], compressors: list) -> np.ndarray:
         block = _spelled(words)
         sizes = np.array([len(compressor.compress(block)) for compressor in compressors], int)
@@ -164,7 +197,8 @@ class _Scanner:
             return None
         decisive = any(word in DECISIVE_WORDS or word.isdigit() for word in missing + added)
         wording = "altered" if decisive else "edited" if missing or added else "exact"
-        return _Finding(start, end, self._names[number], wording, bytes_saved, missing, added)
+        name, _, has_terms = self._templates[number]
+        return _Finding(start, end, name, wording, bytes_saved, missing, added, has_terms)
 
 
 def _aligned_runs(template: list[str], words: list[str]) -> list[tuple[int, int, int]]:
