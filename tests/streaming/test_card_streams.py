@@ -26,6 +26,7 @@ from txflow.streaming import (
     card_sessions,
     card_velocity,
     queries,
+    sessions,
 )
 from txflow.streaming.runner import UNTIL_CAUGHT_UP, Schedule, follow
 
@@ -200,6 +201,46 @@ def test_a_late_message_joins_two_sessions(step):
     assert_rows(joined, [("a", at(0), at(70), 4, 4.0), ("a", at(101), at(101), 1, 1.0)])
 
 
+def test_many_accounts_are_merged_in_a_bounded_number_of_steps(spark, topic, output, send):
+    accounts = range(17_000)
+    send([message(n, "t", n, f"a{n}") for n in accounts])
+    follow(query := card_sessions.start(spark, topic, output, UNTIL_CAUGHT_UP))
+
+    assert query.lastProgress.stateOperators[0].numRowsUpdated <= 16_384
+    expected = [(f"a{n}", NOON, NOON, 1, float(n)) for n in accounts]
+    assert_rows(card_sessions.read(spark, output), expected)
+
+
+def test_accounts_of_one_shard_keep_their_own_sessions(spark, output, step, monkeypatch):
+    def messages(*accounts_and_minutes):
+        return [message(m, "t", 1, account, m) for account, m in accounts_and_minutes]
+
+    monkeypatch.setattr(sessions, "_SHARDS", 1)
+    step(card_sessions, *messages(("a", 10), ("a", 70), ("ä😀", 20), ("ä😀", 80), ("A", 41)))
+    result = step(card_sessions, *messages(("b", 50), ("a", 40), ("ä😀", 79), ("ä😀", 20)))
+
+    changed = [
+        ("a", at(10), at(70), 3, 3.0),
+        ("ä😀", at(20), at(20), 2, 2.0),
+        ("ä😀", at(79), at(80), 2, 2.0),
+        ("b", at(50), at(50), 1, 1.0),
+    ]
+    assert_rows(result, [*changed, ("A", at(41), at(41), 1, 1.0)])
+    written = spark.read.parquet(f"{output}/sessions/v0000000001")
+    assert_rows(written.where("NOT _deleted").select(*result.columns), changed)
+    deleted = written.where("_deleted").select("account_number", "session_start")
+    assert_rows(deleted, [("a", at(70)), ("ä😀", at(80))])
+
+
+def test_shared_shards_survive_restarts(
+    spark, folder_of, topic, output, run_in_three_parts, monkeypatch
+):
+    monkeypatch.setattr(sessions, "_SHARDS", 3)
+    run_in_three_parts(partial(card_sessions.start, spark, topic, output, UNTIL_CAUGHT_UP))
+    statement = equivalent_sql(queries.card_sessions_stream)
+    assert_matches_sql(card_sessions.read(spark, output), folder_of("hostile"), statement)
+
+
 @pytest.mark.parametrize("job", [card_account_totals, card_sessions, card_hourly_totals])
 def test_a_batch_of_only_bad_messages_changes_nothing(step, job):
     before = step(job, message(1, "t1", 5)).collect()

@@ -29,8 +29,8 @@ def start(
 ) -> StreamingQuery:
     """Keep ``<output>/sessions`` current; more than `gap_minutes` of quiet end a session.
 
-    A batch is merged with the state of its own accounts, and only the sessions that changed are
-    written. It reads no table.
+    A batch is merged with the state of its accounts' shards, and only the sessions that changed
+    are written. It reads no table.
     """
     events = (
         timed_transactions(source.stream(spark))

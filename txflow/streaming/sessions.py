@@ -4,6 +4,9 @@ Spark's ``session_window`` either drops late events or emits all sessions in eve
 all events of a key in one task. Here each task first reduces its events to spans, one per key and
 time slot. The spans are merged into the key's sessions, which Spark's state store keeps, so a key's
 state and work grow with the time that it covers and not with its events.
+
+Handing a state row to pandas takes milliseconds, far longer than merging a key's sessions. Keys are
+therefore hashed into shards, each of which is one state row and is merged in one vectorised step.
 """
 
 from collections.abc import Iterator
@@ -17,7 +20,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from txflow.functions.clock import as_utc_clock, as_utc_instant, slot_start
 from txflow.streaming.combining import combined_in_tasks
 
-_SESSION = np.dtype([("start", "<i8"), ("end", "<i8"), ("events", "<i8"), ("total", "<f8")])
+# More shards mean more calls in a large batch, fewer mean more state rewritten by a small one.
+# Saved state is found by shard, so a stream cannot resume with another number.
+_SHARDS = 16_384
+
+_SPAN = {"start": "<i8", "end": "<i8", "events": "<i8", "total": "<f8"}
+# The owner is the key's position in its shard's list of keys.
+_SESSION = np.dtype([("owner", "<i4"), *_SPAN.items()])
 
 
 def session_changes(
@@ -30,23 +39,22 @@ def session_changes(
     """
     gap = gap_minutes * 60_000_000
 
-    def merge(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
-        held = np.frombuffer(state.get[0] if state.exists else b"", _SESSION)
-        new = [np.rec.fromarrays([f[name] for name in _SESSION.names], _SESSION) for f in frames]
-        spans = np.sort(np.concatenate([held, *new]), order="start")
-        reach = np.maximum.accumulate(spans["end"])
-        firsts = np.flatnonzero(np.append(True, spans["start"][1:] > reach[:-1] + gap))
-        sessions = spans[firsts]
-        for name, function in (("end", np.maximum), ("events", np.add), ("total", np.add)):
-            sessions[name] = function.reduceat(spans[name], firsts)
-        state.update((sessions.tobytes(),))
+    def merge(shard: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        keys, held = state.get if state.exists else ([], b"")
+        owners = {name: position for position, name in enumerate(keys)}
+        new = []
+        for frame in frames:
+            owner = [owners.setdefault(name, len(owners)) for name in frame[key].tolist()]
+            new.append(np.rec.fromarrays([owner, *(frame[name] for name in _SPAN)], _SESSION))
+        sessions, changed, gone = _merged(np.frombuffer(held, _SESSION), new, gap)
+        keys = list(owners)
+        state.update((keys, sessions.tobytes()))
 
-        new_starts = np.concatenate(new)["start"]
-        changed = sessions[np.unique(np.searchsorted(sessions["start"], new_starts, "right") - 1)]
-        rows = np.concatenate([changed, held[~np.isin(held["start"], sessions["start"])]])
-        columns = {name: rows[name] for name in _SESSION.names}
+        rows = np.concatenate([changed, gone])
+        names = np.array(keys, object)[rows["owner"]]
+        columns = {name: rows[name] for name in _SPAN}
         absorbed = np.arange(len(rows)) >= len(changed)
-        yield pd.DataFrame({key: group[0], **columns, "absorbed": absorbed})
+        yield pd.DataFrame({key: names, **columns, "absorbed": absorbed})
 
     # A slot is no longer than the gap, so all of its events belong to the same session.
     microseconds = F.unix_micros(as_utc_instant(F.col(time)))
@@ -60,8 +68,27 @@ def session_changes(
     )
     spans = combined_in_tasks(spans, start="min", end="max", events="sum", total="sum").drop("slot")
     schema = f"{key} string, start long, end long, events long, total double, absorbed boolean"
-    changes = spans.groupBy(key).applyInPandasWithState(
-        merge, schema, "sessions binary", "update", GroupStateTimeout.NoTimeout
+    shards = spans.withColumn("shard", F.pmod(F.xxhash64(key), _SHARDS)).groupBy("shard")
+    changes = shards.applyInPandasWithState(
+        merge, schema, "keys array<string>, sessions binary", "update", GroupStateTimeout.NoTimeout
     )
     times = [as_utc_clock(F.timestamp_micros(n)).alias(f"session_{n}") for n in ("start", "end")]
     return changes.select(key, *times, "events", "total", "absorbed")
+
+
+def _merged(
+    held: np.ndarray, new: list[np.ndarray], gap: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All sessions after adding `new` spans, those that changed, and the `held` ones absorbed."""
+    spans = np.concatenate([held, *new])
+    # The sort is stable, so a held session stays ahead of a new span with the same start.
+    order = np.lexsort((spans["start"], spans["owner"]))
+    spans, is_new = spans[order], order >= len(held)
+    # With an owner's starts and ends sorted separately, pauses lie between end n and start n + 1.
+    ends = spans["end"][np.lexsort((spans["end"], spans["owner"]))]
+    opens = np.append(True, (np.diff(spans["owner"]) > 0) | (spans["start"][1:] > ends[:-1] + gap))
+    firsts = np.flatnonzero(opens)
+    sessions = spans[firsts]
+    for name, function in (("end", np.maximum), ("events", np.add), ("total", np.add)):
+        sessions[name] = function.reduceat(spans[name], firsts)
+    return sessions, sessions[np.logical_or.reduceat(is_new, firsts)], spans[~opens & ~is_new]
